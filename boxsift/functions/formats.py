@@ -40,9 +40,11 @@ def si_text(value: Column, divisor: int = 1000) -> Column:
 def clock_text(seconds: Column) -> Column:
     """Whole seconds as ``MM:SS``, or as ``H:MM:SS`` from one hour on."""
     whole = seconds.try_cast("bigint")
-    minutes_and_seconds = F.format_string("%02d:%02d", F.floor(F.pmod(whole, 3600) / 60), F.pmod(whole, 60))
     hours = F.when(whole.between(0, 3599), "").otherwise(F.concat(F.floor(whole / 3600), F.lit(":")))
-    return F.concat(hours, minutes_and_seconds)
+    minutes, rest = (
+        F.lpad(part.cast("string"), 2, "0") for part in (F.floor(F.pmod(whole, 3600) / 60), F.pmod(whole, 60))
+    )
+    return F.concat(hours, minutes, F.lit(":"), rest)
 
 
 def rate_text(rate: Column, unit: str, si: bool = True) -> Column:
@@ -55,7 +57,8 @@ def rate_text(rate: Column, unit: str, si: bool = True) -> Column:
 
 def count_text(value: Column) -> Column:
     """A count with as many decimals as it needs: ``231``, ``2.25``."""
-    return decimal_text(value, "0." + "#" * 17)
+    is_whole = (value == F.rint(value)) & (F.abs(value) < 2**53)
+    return F.when(is_whole, value.try_cast("bigint").cast("string")).otherwise(value.cast("string"))
 
 
 def metric_text(value: Column) -> Column:

@@ -8,10 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 TypeLike = DataType | str
 
+_CONVERSION_ERRORS = (ValueError, TypeError, OverflowError)
+
 
 def spark_type(data_type: TypeLike) -> DataType:
     return DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
@@ -58,3 +60,36 @@ def python_function(
 
     udf = F.arrow_udf(on_batch, spark_type(result_type))
     return udf if deterministic else udf.asNondeterministic()
+
+
+def fallible_function(fn: Callable[[Any], Any], result_type: TypeLike) -> Callable[[Column | str], Column]:
+    """Like ``python_function``, giving ``struct<result, error_text>``. A value on which ``fn`` raises, or returns
+    something that is not of ``result_type``, gets an error and leaves the other values alone."""
+    outcome_type = StructType().add("result", spark_type(result_type)).add("error_text", "string")
+    outcome = arrow_type(outcome_type)
+
+    def attempt(value: Any) -> tuple:
+        try:
+            return fn(value), None
+        except Exception as error:
+            return None, describe_error(error)
+
+    def checked(attempted: tuple) -> tuple:
+        try:
+            pa.scalar(attempted, outcome)
+        except _CONVERSION_ERRORS as error:
+            return None, describe_error(error)
+        return attempted
+
+    def on_batch(values: pa.Array) -> pa.Array:
+        attempts = list(map(attempt, to_values(values)))
+        try:
+            return pa.array(attempts, outcome)
+        except _CONVERSION_ERRORS:
+            return pa.array(list(map(checked, attempts)), outcome)
+
+    return F.arrow_udf(on_batch, outcome_type).asNondeterministic()
+
+
+def describe_error(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"

@@ -67,7 +67,9 @@ def apply_column_groups(
     """
     groups = [[group] if isinstance(group, str) else list(group) for group in groups]
     per_group = [
-        F.struct(*(figure([F.col(name) for name in group]).alias(key) for key, figure in figures.items())).alias(f"group_{i}")
+        F.struct(*(figure([F.col(name) for name in group]).alias(key) for key, figure in figures.items())).alias(
+            f"group_{i}"
+        )
         for i, group in enumerate(groups)
     ]
     replaced = {

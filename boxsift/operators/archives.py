@@ -19,7 +19,9 @@ ASCII_SPACE = " \t\n\r\f\v"
 def listing_entries(lines: DataFrame) -> DataFrame:
     """Every line of a listing with ``size``, ``packed`` and ``name``, which are null unless it is an entry."""
     matched = F.regexp_extract("line_text", ENTRY_PATTERN, 0)
-    listed = lines.where(F.col("phase") == "list").select("archive_name", "line_id", F.split(matched, r"\s+", 3).alias("parts"))
+    listed = lines.where(F.col("phase") == "list").select(
+        "archive_name", "line_id", F.split(matched, r"\s+", 3).alias("parts")
+    )
     size, packed, name = (F.get("parts", i) for i in range(3))
     is_entry = F.greatest(F.length(size), F.length(packed)).between(1, MAX_SIZE_DIGITS)
     values = {"size": size.try_cast("bigint"), "packed": packed.try_cast("bigint"), "name": name}
@@ -60,7 +62,9 @@ def extraction_progress(lines: DataFrame, packed: bool = False) -> DataFrame:
 
     text = F.btrim("line_text", F.lit(ASCII_SPACE))
     name = F.btrim(F.substr(text, F.lit(len(EXTRACTING) + 1)), F.lit(ASCII_SPACE))
-    extracted = lines.where((F.col("phase") == "extract") & text.startswith(EXTRACTING)).select("line_id", "archive_name", name.alias("name"))
+    extracted = lines.where((F.col("phase") == "extract") & text.startswith(EXTRACTING)).select(
+        "line_id", "archive_name", name.alias("name")
+    )
     steps = join_summary(extracted, members, ["archive_name", "name"], "left").drop("name").fillna(0)
 
     done = running_sum(F.col("step_bytes"))

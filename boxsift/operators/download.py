@@ -46,13 +46,14 @@ def download_images(targets: DataFrame, receipts: KeyedTable, fetcher: Fetcher)
     work = pin(_plan_calls(targets, receipts))
     n_urls, n_finished = work.agg(F.count("*"), F.count_if("finished")).first()
     log.info("%d URLs: %d finished, %d to call.", n_urls, n_finished, n_urls - n_finished)
-    if n_finished < n_urls:
-        for wave in fetcher.wave_plan().split(work.where(~F.col("finished")), ["original_url"], n_urls - n_finished):
-            receipts.upsert(_fetch_and_save(wave, fetcher))
+    for wave in fetcher.in_waves(work.where(~F.col("finished")), n_urls - n_finished):
+        receipts.upsert(_fetch_and_save(wave, fetcher))
 
     outcomes = pin(_outcomes(targets, receipts))
     winners = outcomes.where((F.col("outcome") == "saved") & F.col("holds_body"))
-    bodies = receipts.batches.read().where("holds_body").select("original_url", "body_md5", F.col("body").alias("content"))
+    bodies = (
+        receipts.batches.read().where("holds_body").select("original_url", "body_md5", F.col("body").alias("content"))
+    )
     files = winners.select("original_url", "body_md5", F.col("savepath").alias("root"), _image_path().alias("path"))
     write_files(bodies.join(files, ["original_url", "body_md5"]))
     return outcomes.drop("holds_body")
@@ -72,7 +73,11 @@ def file_name_conflicts(urls: DataFrame, order: str, savepath: str) -> DataFrame
     """
     named = pin(urls.withColumn("file_name", file_name("original_url")))
     usable = is_usable_name(F.col("file_name"))
-    claims = named.where(usable).groupBy("file_name").agg(F.count("*").alias("n_urls"), F.max_by("original_url", order).alias("winner_url"))
+    claims = (
+        named.where(usable)
+        .groupBy("file_name")
+        .agg(F.count("*").alias("n_urls"), F.max_by("original_url", order).alias("winner_url"))
+    )
     verdict = (
         F.when(~usable, "bad_name")
         .when(F.col("n_urls") == 1, "alone")
@@ -106,13 +111,19 @@ def _plan_calls(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
         places = places.join(receipts.read("http_status", "body_md5", "holds_body"), "original_url", "left")
         needs_file = _can_be_saved() & ~F.col("holds_body")
         places = places.withColumn("file", file_digest(F.when(needs_file, _image_uri())))
-        finished = F.when(needs_file, F.col("file.md5").eqNullSafe(F.col("body_md5"))).otherwise(F.col("http_status").isNotNull())
+        finished = F.when(needs_file, F.col("file.md5").eqNullSafe(F.col("body_md5"))).otherwise(
+            F.col("http_status").isNotNull()
+        )
     alone = (F.count("*") == 1) & (F.count("n_rivals") == 0)
-    return places.groupBy("original_url").agg(F.when(alone, F.max("savepath")).alias("savepath"), F.bool_and(finished).alias("finished"))
+    return places.groupBy("original_url").agg(
+        F.when(alone, F.max("savepath")).alias("savepath"), F.bool_and(finished).alias("finished")
+    )
 
 
 def _fetch_and_save(work: DataFrame, fetcher: Fetcher) -> DataFrame:
-    responses = fetcher.fetch(work.select("original_url", "savepath")).withColumn("file_name", file_name("original_url"))
+    responses = fetcher.fetch(work.select("original_url", "savepath")).withColumn(
+        "file_name", file_name("original_url")
+    )
     holds_body = _can_be_saved() & F.col("savepath").isNull()
     files = {
         "root": F.col("savepath"),

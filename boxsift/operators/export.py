@@ -11,11 +11,12 @@ A savepath ends up with::
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxsift.operators.concurrency import side_by_side
 from boxsift.operators.download import download_images, receipt_table
 from boxsift.operators.fetch import Fetcher
 from boxsift.operators.journal import last_answers
@@ -60,8 +61,7 @@ def export_subset(subset: Subset, savepath: str, fetcher: Fetcher) -> DataFrame:
 
     Images of earlier exports into the same folder stay unless a file name recurs; their CSVs are replaced.
     """
-    _write_tables(subset, savepath)
-    return download_manifest(subset.manifest(), savepath, fetcher)
+    return _beside_tables(subset, savepath, lambda: download_manifest(subset.manifest(), savepath, fetcher))
 
 
 def download_manifest(manifest: DataFrame, savepath: str, fetcher: Fetcher) -> DataFrame:
@@ -70,7 +70,11 @@ def download_manifest(manifest: DataFrame, savepath: str, fetcher: Fetcher) -> D
     root = qualify(spark, savepath)
     target = F.concat_ws("/", F.lit(root), "folder") if "folder" in manifest.columns else F.lit(root)
     outcomes = BatchTable(spark, f"{root}/receipts/outcomes")
-    outcomes.replace(download_images(manifest.withColumn("savepath", target), receipt_table(spark, f"{root}/receipts/calls"), fetcher))
+    outcomes.replace(
+        download_images(
+            manifest.withColumn("savepath", target), receipt_table(spark, f"{root}/receipts/calls"), fetcher
+        )
+    )
     return outcomes.read()
 
 
@@ -83,12 +87,14 @@ def resume_from_journal(subset: Subset, journal: DataFrame, savepath: str, fetch
     manifest = pin(subset.manifest().join(last_answers(journal), "original_url", "left"))
     n_urls, n_finished = manifest.agg(F.count("*"), F.count("http_status")).first()
     log.info("%d URLs: %d finished in the journal, %d remaining.", n_urls, n_finished, n_urls - n_finished)
-    _write_tables(subset, savepath)
     answered = F.col("http_status").isNotNull()
-    called = download_manifest(manifest.where(~answered).select("original_url", "pos", "image_id"), savepath, fetcher)
+    remaining = manifest.where(~answered).select("original_url", "pos", "image_id")
+    called = _beside_tables(subset, savepath, lambda: download_manifest(remaining, savepath, fetcher))
     columns = "original_url", "origin", "new_calls", "http_status", "n_bytes"
     earlier = manifest.where(answered).withColumns({"origin": F.lit("journal"), "new_calls": F.lit(0)})
-    now = called.withColumns({"origin": F.when(answered, "fetched").otherwise("unreachable"), "new_calls": F.col("n_calls")})
+    now = called.withColumns(
+        {"origin": F.when(answered, "fetched").otherwise("unreachable"), "new_calls": F.col("n_calls")}
+    )
     return earlier.select(*columns).unionByName(now.select(*columns))
 
 
@@ -105,15 +111,26 @@ def export_requests(dataset: Dataset, requests: DataFrame, root: str, fetcher: F
     """
     subsets = RequestedSubsets(requests, dataset.classes)
     folders = request_folders(subsets.accepted)
-    write_classes(subsets.class_rows, root, folders)
-    write_boxes(subsets.boxes(dataset), root, dataset.headings, folders)
-    outcomes = download_manifest(pin(subsets.manifests(dataset).join(folders, "request_id")), root, fetcher)
-    delivered = outcomes.groupBy("request_id").agg(F.count("*").alias("n_urls"), F.count_if(F.col("outcome") == "saved").alias("n_files"))
+    outcomes, _, _ = side_by_side(
+        requests.sparkSession,
+        lambda: download_manifest(pin(subsets.manifests(dataset).join(folders, "request_id")), root, fetcher),
+        lambda: write_classes(subsets.class_rows, root, folders),
+        lambda: write_boxes(subsets.boxes(dataset), root, dataset.headings, folders),
+    )
+    delivered = outcomes.groupBy("request_id").agg(
+        F.count("*").alias("n_urls"), F.count_if(F.col("outcome") == "saved").alias("n_files")
+    )
     refused = F.col("verdict") != "ok"
     counts = (F.when(~refused, F.coalesce(name, F.lit(0))).alias(name) for name in ("n_urls", "n_files"))
     return subsets.checked.join(delivered, "request_id", "left").select("request_id", refused.alias("refused"), *counts)
 
 
-def _write_tables(subset: Subset, savepath: str) -> None:
-    write_classes(subset.categories.class_rows, savepath)
-    write_boxes(subset.boxes(), savepath, subset.dataset.headings)
+def _beside_tables(subset: Subset, savepath: str, download: Callable[[], DataFrame]) -> DataFrame:
+    """Write the two CSV exports while ``download``, which mostly waits, is under way."""
+    outcomes, _, _ = side_by_side(
+        subset.dataset.classes.sparkSession,
+        download,
+        lambda: write_classes(subset.categories.class_rows, savepath),
+        lambda: write_boxes(subset.boxes(), savepath, subset.dataset.headings),
+    )
+    return outcomes

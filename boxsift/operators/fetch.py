@@ -14,11 +14,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from boxsift.functions.numbers import sum_or_zero
-from boxsift.functions.python import to_values
+from boxsift.functions.python import describe_error, python_function, to_values
 from boxsift.functions.urls import is_accepted
 from boxsift.operators.resumable import Waves
 from boxsift.operators.sequences import enumerate_rows
-from boxsift.sources.scratch import store
+from boxsift.sources.scratch import pin, store
 from boxsift.sources.stores import BatchTable
 from boxsift.sources.transports import Connection, Transport, http_transport, recorded_transport
 
@@ -128,19 +128,38 @@ class Fetcher:
         lane = F.pmod(F.xxhash64("original_url") if lane_by is None else lane_by, F.lit(n_lanes)).cast("int")
         add_route = self.transport.add_route or (lambda rows: rows.withColumn("route", F.lit(None).cast("string")))
         dealt = add_route(work).select(*work.columns, "route", lane.alias("lane")).repartitionById(n_lanes, "lane")
-        caller = _Caller(self.transport.connect, self.clock, self.rate.interval, n_lanes, self.max_calls, earlier_calls)
-        responses = dealt.mapInArrow(caller.call_batches, StructType([*work.schema, *from_arrow_schema(_RESPONSE_SCHEMA)]))
+        caller = _Caller(
+            replace(self.transport, add_route=None),
+            self.clock,
+            self.rate.interval,
+            n_lanes,
+            self.max_calls,
+            earlier_calls,
+        )
+        responses = dealt.mapInArrow(
+            caller.call_batches, StructType([*work.schema, *from_arrow_schema(_RESPONSE_SCHEMA)])
+        )
         return responses.withColumns({"n_bytes": F.octet_length("body").cast("bigint"), "body_md5": F.md5("body")})
 
-    def wave_plan(self) -> Waves:
-        return self.waves or Waves(rows=math.ceil(SECONDS_PER_WAVE / self.rate.interval), at_most=10_000)
+    def in_waves(self, work: DataFrame, n_urls: int) -> Iterator[DataFrame]:
+        """``work`` in portions to fetch and store one after another."""
+        waves = self.waves or Waves(rows=math.ceil(SECONDS_PER_WAVE / self.rate.interval), at_most=10_000)
+        if self.transport.obstacle and n_urls > waves.rows:
+            # URLs that cannot be called take no time, so they all go into one wave.
+            obstacle = python_function(self.transport.obstacle, "string", deterministic=False)("original_url")
+            screened = pin(work.withColumn("_blocked", obstacle.isNotNull()))
+            yield screened.where("_blocked").drop("_blocked")
+            work = screened.where(~F.col("_blocked")).drop("_blocked")
+            n_urls = work.count()
+        if n_urls:
+            yield from waves.split(work, ["original_url"], n_urls)
 
 
 @dataclass(frozen=True)
 class _Caller:
     """The part of a ``Fetcher`` that runs inside a task."""
 
-    connect: Callable[[], Connection]
+    transport: Transport
     clock: Callable[[], Clock]
     interval: float
     n_lanes: int
@@ -149,7 +168,7 @@ class _Caller:
 
     def call_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pacer = None
-        with closing(self.connect()) as connection:
+        with closing(self.transport.connect()) as connection:
             for batch in batches:
                 pacer = pacer or Pacer(self.clock(), self.interval, batch["lane"][0].as_py(), self.n_lanes)
                 waiting, responses, n_bytes = batch.drop_columns(["route", "lane"]), [], 0
@@ -157,12 +176,15 @@ class _Caller:
                     responses.append(self._call(connection, pacer, url, route))
                     n_bytes += len(responses[-1].body or b"")
                     if n_bytes >= BYTES_PER_BATCH or len(responses) == waiting.num_rows:
-                        columns = waiting[: len(responses)].columns + pa.array(responses, pa.struct(_RESPONSE_SCHEMA)).flatten()
+                        columns = (
+                            waiting[: len(responses)].columns
+                            + pa.array(responses, pa.struct(_RESPONSE_SCHEMA)).flatten()
+                        )
                         yield pa.record_batch(columns, names=waiting.column_names + _RESPONSE_SCHEMA.names)
                         waiting, responses, n_bytes = waiting[len(responses) :], [], 0
 
     def _call(self, connection: Connection, pacer: Pacer, url: str, route: Any) -> _Response:
-        response = _Response(0, None, error_text=connection.obstacle(url))
+        response = _Response(0, None, error_text=self.transport.obstacle and self.transport.obstacle(url))
         if response.error_text:
             return response
         for n_calls in range(1, self.max_calls + 1):
@@ -171,7 +193,7 @@ class _Caller:
             try:
                 return _Response(n_calls, start_s, *connection.get(url, self.earlier_calls + n_calls, route))
             except Exception as error:
-                response = _Response(n_calls, start_s, error_text=f"{type(error).__name__}: {error}")
+                response = _Response(n_calls, start_s, error_text=describe_error(error))
         return response
 
 

@@ -41,13 +41,17 @@ def walk_folder_tree(entries: DataFrame) -> DataFrame:
             break
     files = paths.where(~F.col("is_dir"))
     reached = _climb(files, reduce(DataFrame.unionByName, rooted)).unionByName(files.where(at_root))
-    return reached.select("entry_id", F.col("top_id").alias("root_id"), F.col("path").alias("file_path"), "depth", "n_bytes")
+    return reached.select(
+        "entry_id", F.col("top_id").alias("root_id"), F.col("path").alias("file_path"), "depth", "n_bytes"
+    )
 
 
 def saved_images(entries: DataFrame) -> DataFrame:
     """The files that lie directly in a folder named ``images``: ``entry_id``, ``file_name``, ``n_bytes``."""
     folders = entries.where(F.col("is_dir") & (F.col("entry_name") == IMAGES_FOLDER))
-    files = entries.where(~F.col("is_dir")).join(folders.select(F.col("entry_id").alias("parent_id")), "parent_id", "left_semi")
+    files = entries.where(~F.col("is_dir")).join(
+        folders.select(F.col("entry_id").alias("parent_id")), "parent_id", "left_semi"
+    )
     return files.select("entry_id", F.col("entry_name").alias("file_name"), "n_bytes")
 
 
@@ -60,7 +64,9 @@ def match_files(entries: DataFrame, catalog: DataFrame, annotations: DataFrame)
     named = catalog.where(all_present(["image_id", "original_url"])).select(_url_name(), "image_id")
     images = pin(join_summary(named.distinct(), files.select("file_name").distinct(), "file_name", "left_semi"))
     n_images = F.count("*")
-    image_figures = images.groupBy("file_name").agg(n_images.alias("n_images"), F.when(n_images == 1, F.max("image_id")).alias("image_id"))
+    image_figures = images.groupBy("file_name").agg(
+        n_images.alias("n_images"), F.when(n_images == 1, F.max("image_id")).alias("image_id")
+    )
     box_figures = (
         images.join(annotations.groupBy("image_id", "label_name").count(), "image_id")
         .groupBy("file_name")
@@ -73,7 +79,11 @@ def match_files(entries: DataFrame, catalog: DataFrame, annotations: DataFrame)
 def reconcile_saved_images(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each file name that is offered or saved, with its ``state``: ``stray``, ``missing``, ``empty`` or ``present``."""
     offered = catalog_urls(catalog).select(_url_name()).where(is_usable_name(F.col("file_name")))
-    saved = saved_images(entries).groupBy("file_name").agg(F.count("*").alias("n_files"), F.count_if(F.col("n_bytes") == 0).alias("n_empty"))
+    saved = (
+        saved_images(entries)
+        .groupBy("file_name")
+        .agg(F.count("*").alias("n_files"), F.count_if(F.col("n_bytes") == 0).alias("n_empty"))
+    )
     state = (
         F.when(F.col("n_urls") == 0, "stray")
         .when(F.col("n_files") == 0, "missing")

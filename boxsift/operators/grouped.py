@@ -2,7 +2,7 @@
 
 By default the function is given each group whole, and the job is refused up front if a group has more than
 ``max_group_rows`` rows. For groups of any size, first give the rows what the function must know about their
-whole group (``with_group_figures``, ``with_median``, ``with_rank``) and ask for pieces: the function then gets
+whole group (``with_group_figures``, ``with_order_statistics``) and ask for pieces: the function then gets
 a few thousand rows of one group at a time, where they lie, without a shuffle.
 
 Rows with a null key belong to no group. An ``Observation`` receives ``n_groups``.
@@ -13,18 +13,22 @@ from typing import Any
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from boxsift.functions.numbers import whole_quotient
 from boxsift.functions.python import TypeLike, arrow_type, runs_of, spark_type
 from boxsift.operators.observe import all_present, observe_rows
-from boxsift.operators.ordered import OrderedGroups, running_count
-from boxsift.sources.scratch import materialize
+from boxsift.operators.ordered import OrderedGroups, running_sum
+from boxsift.sources.scratch import materialize, pin
 
 MAX_GROUP_ROWS = 2_000_000
 
+# Doubles span about 2,100 powers of two on either side of zero, so a histogram has under 70,000 bins.
+_BINS_PER_DOUBLING = 16
+_LOWEST_EXPONENT = -1075
+
 
 class GroupTooLarge(ValueError):
     """A group cannot be handed to a function whole."""
@@ -36,27 +40,46 @@ def with_group_figures(df: DataFrame, keys: Sequence[str], **aggregates: Column)
     return df.join(materialize(figures), list(keys), "left")
 
 
-def with_median(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Give every row the exact median of its group's non-null values of ``column``.
+def with_order_statistics(
+    df: DataFrame, keys: Sequence[str], column: str, **ranks: Callable[[Column], Column]
+) -> DataFrame:
+    """Give every row its group's count of non-null numbers, ``n_values``, and the exact values at ``ranks``.
 
-    Spark's own ``median`` holds all of a group's values in one task; this one sorts them across the cluster.
+    Each rank, from 0, is a function of that count. Spark's ``percentile`` would hold all of a group's values in
+    one task. Here a histogram finds the bin that each rank falls in, and only those bins' values are sorted.
     """
-    ranked = with_rank(df.where(all_present([*keys, column])).select(*keys, column), keys, column)
-    n = F.col("n_values")
-    middle = ranked.where(F.col("rank").between(whole_quotient(n - 1, 2), whole_quotient(n, 2)))
-    return df.join(materialize(middle.groupBy(*keys).agg(F.avg(column).alias(name))), list(keys), "left")
-
+    keys, rank, n, passed = list(keys), F.col("_rank"), F.col("count"), F.col("_passed")
+    values = df.where(all_present([*keys, column])).select(*keys, F.col(column).alias("_value"), _bin(F.col(column)))
+    group = Window.partitionBy(*keys)
+    wanted = F.array(
+        *(
+            F.struct(F.lit(name).alias("_name"), rank_of(F.col("n_values")).cast("bigint").alias("_rank"))
+            for name, rank_of in ranks.items()
+        )
+    )
+    holds_rank = rank.between(passed - n, passed - 1)
+    bins = (
+        values.groupBy(*keys, "_bin")
+        .count()
+        .withColumns({"n_values": F.sum(n).over(group), "_passed": F.sum(n).over(group.orderBy("_bin"))})
+        .select("*", F.inline(wanted))
+        .where(holds_rank)
+        .select(*keys, "_bin", "n_values", "_name", (rank - (passed - n)).alias("_rank"))
+    )
+    in_bins = (
+        values.join(materialize(bins), [*keys, "_bin"]).groupBy(*keys, "n_values", "_name", "_rank", "_value").count()
+    )
+    found = OrderedGroups.of(pin(in_bins), [*keys, "_name"], ["_value"]).running(_passed=running_sum(n)).to_df()
+    statistics = found.where(holds_rank).groupBy(*keys, "n_values").pivot("_name", list(ranks)).max("_value")
+    return df.join(materialize(statistics), keys, "left").fillna({"n_values": 0})
 
-def with_rank(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Give every row its group's count of non-null values, ``n_values``, and its ``rank`` from 0 by ``column``.
 
-    Equal values are ranked in any order, and nulls below 0.
-    """
-    # The tie breaker lets a hot group be sliced inside a long run of equal values.
-    groups = OrderedGroups.of(df.withColumn("_tie", F.monotonically_increasing_id()), keys, [column, "_tie"])
-    counted = groups.overall(n_values=F.count(column), _n_rows=F.count("*")).running(_number=running_count()).to_df()
-    rank = F.col("_number") - 1 - (F.col("_n_rows") - F.col("n_values"))
-    return counted.withColumn("rank", rank).drop("_tie", "_n_rows", "_number")
+def with_median(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Give every row the exact median of its group's non-null values of ``column``."""
+    middles = with_order_statistics(
+        df, keys, column, _low=lambda n: whole_quotient(n - 1, 2), _high=lambda n: whole_quotient(n, 2)
+    )
+    return middles.withColumn(name, (F.col("_low") + F.col("_high")) / 2).drop("_low", "_high", "n_values")
 
 
 def group_apply(
@@ -159,5 +182,11 @@ def _per_group(
     return grouped.groupBy(*keys).applyInArrow(on_rows, schema)
 
 
+def _bin(value: Column) -> Column:
+    """A logarithmic bin number that never falls as ``value`` rises."""
+    magnitude = F.rint((F.log2(F.abs(value.cast("double"))) - _LOWEST_EXPONENT) * _BINS_PER_DOUBLING)
+    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0)).alias("_bin")
+
+
 def _to_pandas(rows: pa.Table) -> pd.DataFrame:
     return rows.to_pandas(use_threads=False, integer_object_nulls=True)

@@ -57,7 +57,9 @@ def task_timelines(events: DataFrame, *passed_through: str) -> OrderedGroups:
     """
     at, restarts = F.col("at_us"), is_kind(START, RESET)
     return (
-        OrderedGroups.of(events.select(*EVENT_COLUMNS, *passed_through), ["task_id"], ["ts", "event_id"], drop_copies=True)
+        OrderedGroups.of(
+            events.select(*EVENT_COLUMNS, *passed_through), ["task_id"], ["ts", "event_id"], drop_copies=True
+        )
         .with_columns(at_us=F.unix_micros("ts"))
         .running(
             n_closes=running_count(is_kind(CLOSE)),
@@ -102,7 +104,9 @@ def smoothed_rate(events: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> Da
     """After every event: the moving average of ``seconds_per_item``, which resets keep, and its inverse ``rate``."""
     samples = applied_events(events).with_columns(sample=speed_sample()).keep("sample")
     averages = samples.scan("seconds_per_item", moving_average("sample", smoothing)).to_df()
-    return averages.select("event_id", "task_id", "seconds_per_item", F.try_divide(F.lit(1), "seconds_per_item").alias("rate"))
+    return averages.select(
+        "event_id", "task_id", "seconds_per_item", F.try_divide(F.lit(1), "seconds_per_item").alias("rate")
+    )
 
 
 def active_elapsed(events: DataFrame) -> DataFrame:
@@ -134,7 +138,12 @@ def progress_stats(events: DataFrame, unit_factor: float = 1.0) -> DataFrame:
 
     ``unit_factor`` scales counts, totals and speeds, for example from batches to samples.
     """
-    last = with_readings(applied_events(events)).to_df().groupBy("task_id").agg(at_last_event("n", "stated_total", "elapsed_us").alias("last"))
+    last = (
+        with_readings(applied_events(events))
+        .to_df()
+        .groupBy("task_id")
+        .agg(at_last_event("n", "stated_total", "elapsed_us").alias("last"))
+    )
     tasks = last.select(
         "task_id",
         (F.col("last.n") * unit_factor).alias("n"),
@@ -163,15 +172,24 @@ def progress_report(events: DataFrame, unit: str = "it", divisor: int = 1000) ->
         "left_text": clock_text(F.col("seconds_left")),
         "rate_text": rate_text(F.col("rate"), unit),
     }
-    return progress_stats(events).select("task_id", *(F.coalesce(text, F.lit("?")).alias(name) for name, text in texts.items()))
+    return progress_stats(events).select(
+        "task_id", *(F.coalesce(text, F.lit("?")).alias(name) for name, text in texts.items())
+    )
 
 
 def task_outcomes(events: DataFrame) -> DataFrame:
-    """Per task: ``running``, ``failed`` if it closed short of its total, else ``succeeded``; and the events after its close."""
+    """Per task: ``running``, ``failed`` if it closed short of its total, else ``succeeded``.
+
+    ``n_ignored`` counts the events after its close.
+    """
     tasks = with_readings(task_timelines(events)).to_df().groupBy("task_id")
-    tasks = tasks.agg(at_last_event("n", "stated_total", "kind").alias("last"), F.count_if(~F.col("applied")).alias("n_ignored"))
+    tasks = tasks.agg(
+        at_last_event("n", "stated_total", "kind").alias("last"), F.count_if(~F.col("applied")).alias("n_ignored")
+    )
     n, total = F.col("last.n"), finite(F.col("last.stated_total"))
-    outcome = F.when(F.col("last.kind") != CLOSE, "running").when((total != 0) & (n < total), "failed").otherwise("succeeded")
+    outcome = (
+        F.when(F.col("last.kind") != CLOSE, "running").when((total != 0) & (n < total), "failed").otherwise("succeeded")
+    )
     return tasks.select("task_id", n, total.alias("total"), outcome.alias("outcome"), "n_ignored")
 
 
@@ -188,7 +206,9 @@ def task_stalls(events: DataFrame, stall_seconds: float = STALL_SECONDS) -> Data
     )
 
 
-def score_smoothing_factors(events: DataFrame, factors: Sequence[float], stall_seconds: float = STALL_SECONDS) -> DataFrame:
+def score_smoothing_factors(
+    events: DataFrame, factors: Sequence[float], stall_seconds: float = STALL_SECONDS
+) -> DataFrame:
     """How well each ``smoothing`` factor predicts the time of an update from the average before it.
 
     Every prediction is of an update that the average has not seen. Stalls are left out. Gives ``n_predictions``,
@@ -217,4 +237,6 @@ def score_smoothing_factors(events: DataFrame, factors: Sequence[float], stall_s
     )
     best = F.array_min(F.transform("scores", lambda score: F.array(score["mean_error"], score["smoothing"])))[1]
     scored = samples.to_df().agg(F.array(*scores).alias("scores")).select(best.alias("best"), F.inline("scores"))
-    return scored.withColumn("is_best", (F.col("n_predictions") > 0) & (F.col("smoothing") == F.col("best"))).drop("best")
+    return scored.withColumn("is_best", (F.col("n_predictions") > 0) & (F.col("smoothing") == F.col("best"))).drop(
+        "best"
+    )

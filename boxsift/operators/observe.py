@@ -34,7 +34,9 @@ def work_units(df: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFra
     A row with a null key belongs to no group.
     """
     width = F.lit(len(df.columns)).cast("bigint")
-    shape = df.agg(F.count("*").alias("rows")).select("rows", width.alias("columns"), (F.col("rows") * width).alias("cells"))
+    shape = df.agg(F.count("*").alias("rows")).select(
+        "rows", width.alias("columns"), (F.col("rows") * width).alias("cells")
+    )
     counts = [shape.unpivot([], None, "unit_kind", "n_units")]
     for name, keys in groupings.items():
         groups = df.where(all_present(keys)).select(*keys).distinct()

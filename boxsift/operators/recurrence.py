@@ -59,8 +59,9 @@ def entry_states(rows: DataFrame, piece: Sequence[str], recurrence: Recurrence)
 
     All slices first run side by side as if each began its group. Then each runs from the state in which its
     predecessor ended, until no slice is offered a state that it has not run from. The true chain of states is
-    among those tried. Averages and throttles forget their start, so this takes two or three passes; a
-    recurrence that never forgets takes one per slice.
+    among those tried. That takes two or three passes if the recurrence forgets its start within a slice, as an
+    average does with time and a throttle does at a pause or restart. One that never forgets takes up to a pass
+    per slice, and so about as long as a single task would.
     """
     inputs = rows.select(*dict.fromkeys([*piece, *recurrence.inputs, *filter(None, [recurrence.seed])]))
     reached = _exit_states(inputs, piece, recurrence, {})

@@ -8,14 +8,14 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from boxsift.functions.python import TypeLike, python_function, spark_type
-from boxsift.sources.scratch import scratch_folder, store
+from boxsift.functions.python import TypeLike, fallible_function
+from boxsift.sources.scratch import materialize, scratch_folder, store
 from boxsift.sources.stores import BatchTable
 
 log = logging.getLogger(__name__)
@@ -74,15 +74,7 @@ class ResumableJob:
         An exception in ``fn`` is stored as that row's error and stops nothing. ``RowsFailed`` is raised at the
         end, naming the lowest key that failed; repair the input or the function and call again.
         """
-
-        def attempt(value: Any) -> tuple[Any, str | None]:
-            try:
-                return fn(value, **arguments), None
-            except Exception as error:
-                return None, f"{type(error).__name__}: {error}"
-
-        outcome_type = StructType().add("result", spark_type(result_type)).add("error_text", "string")
-        outcome = python_function(attempt, outcome_type, deterministic=False)("_value").alias("_outcome")
+        outcome = fallible_function(partial(fn, **arguments), result_type)("_value").alias("_outcome")
         work = self.pending_rows(df.select(self.key, column).toDF(self.key, "_value"))
         batches = [
             self._table.append(wave.select(self.key, outcome, "attempt").select(self.key, "_outcome.*", "attempt"))
@@ -96,7 +88,9 @@ class ResumableJob:
             raise RowsFailed(self.key, report)
         return report
 
-    def apply_rows(self, df: DataFrame, fn: Callable[..., Any], result_type: TypeLike, /, **arguments: Any) -> RunReport:
+    def apply_rows(
+        self, df: DataFrame, fn: Callable[..., Any], result_type: TypeLike, /, **arguments: Any
+    ) -> RunReport:
         """Like ``map``, with each whole row as a dict."""
         return self.map(df, F.struct(*df.columns), fn, result_type, **arguments)
 
@@ -112,7 +106,7 @@ class ResumableJob:
             F.max("attempt").alias("attempt"), F.bool_or(F.col("error_text").isNull()).alias("_finished")
         )
         pending = df.join(known, self.key, "left").where(~F.col("_finished").eqNullSafe(True))
-        return pending.withColumn("attempt", F.coalesce(F.col("attempt") + 1, F.lit(1))).drop("_finished")
+        return materialize(pending.withColumn("attempt", F.coalesce(F.col("attempt") + 1, F.lit(1))).drop("_finished"))
 
     def outcomes(self) -> DataFrame:
         """The latest try of every key: ``result``, ``error_text`` and ``attempt``."""
@@ -120,7 +114,9 @@ class ResumableJob:
         # A row that succeeded at once has no other try, so most rows need no shuffle.
         only_try = (F.col("attempt") == 1) & F.col("error_text").isNull()
         last_try = F.max_by(F.struct("result", "error_text", "attempt"), "attempt").alias("_last")
-        return tries.where(only_try).unionByName(tries.where(~only_try).groupBy(self.key).agg(last_try).select(self.key, "_last.*"))
+        return tries.where(only_try).unionByName(
+            tries.where(~only_try).groupBy(self.key).agg(last_try).select(self.key, "_last.*")
+        )
 
     def partial_results(self) -> DataFrame:
         """The key and ``result`` of every finished row."""

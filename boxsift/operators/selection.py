@@ -67,7 +67,9 @@ class Categories:
         self.class_rows = classes.withColumn("category_no", category_no).where(F.col("category_no") >= 0)
         pairs = self.class_rows.select("category_no", "label_name").distinct().take(MAX_INLINE_LABELS + 1)
         if len(pairs) <= MAX_INLINE_LABELS:
-            self._inline_labels = [[label for no, label in pairs if no == i and label is not None] for i in range(len(self.names))]
+            self._inline_labels = [
+                [label for no, label in pairs if no == i and label is not None] for i in range(len(self.names))
+            ]
         else:
             pairs = self.class_rows.select("category_no").distinct().collect()
         found = {row.category_no for row in pairs}
@@ -98,8 +100,14 @@ class Categories:
 
         One aggregation takes the place of a join per category, so boxes are never paired.
         """
-        firsts = {f"_first_{i}": F.min(F.when(F.col("category_no") == i, F.col("line_no"))) for i in range(len(self.names))}
-        images = self.boxes_by_category(annotations).groupBy("image_id").agg(*(line.alias(name) for name, line in firsts.items()))
+        firsts = {
+            f"_first_{i}": F.min(F.when(F.col("category_no") == i, F.col("line_no"))) for i in range(len(self.names))
+        }
+        images = (
+            self.boxes_by_category(annotations)
+            .groupBy("image_id")
+            .agg(*(line.alias(name) for name, line in firsts.items()))
+        )
         return images.where(all_present(list(firsts))).select("image_id", F.array(*firsts).alias("first_lines"))
 
 
@@ -123,7 +131,7 @@ def catalog_urls(catalog: DataFrame, *columns: str) -> DataFrame:
 
 
 def manifest_of(images: DataFrame, catalog: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The URLs of ``images`` (``image_id``, ``first_line_no``), each once per ``keys``, sortable by ``MANIFEST_ORDER``."""
+    """The URLs of ``images`` (``image_id``, ``first_line_no``), once per ``keys``, with ``MANIFEST_ORDER``."""
     urls = drop_null_urls(catalog).select("image_id", "original_url", F.col("line_no").alias("catalog_line_no"))
     return dedup_keep_first(join_summary(urls, images, "image_id"), [*keys, "original_url"], MANIFEST_ORDER)
 
@@ -159,7 +167,9 @@ class Subset:
 
     def manifest(self) -> DataFrame:
         """The URLs within the limit: ``original_url``, ``pos`` from 0 and ``image_id``."""
-        return enumerate_slice(self.urls(), MANIFEST_ORDER, self.selection.ndata).select("original_url", "pos", "image_id")
+        return enumerate_slice(self.urls(), MANIFEST_ORDER, self.selection.ndata).select(
+            "original_url", "pos", "image_id"
+        )
 
     def boxes(self) -> DataFrame:
         """Every box of the categories with its catalogue columns, whether or not its image is selected.

@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.functions.numbers import whole_quotient
@@ -67,7 +67,9 @@ def zip_by_position(*inputs: Ordered) -> DataFrame:
     _require_distinct_columns(inputs)
     counted = [_enumerate(*table) for table in inputs]
     shortest = min(length for _, length in counted)
-    return reduce(lambda left, right: left.join(right, "pos"), (rows.where(F.col("pos") < shortest) for rows, _ in counted))
+    return reduce(
+        lambda left, right: left.join(right, "pos"), (rows.where(F.col("pos") < shortest) for rows, _ in counted)
+    )
 
 
 def cross_product(*inputs: Ordered) -> DataFrame:
@@ -94,11 +96,14 @@ def scan_range(spark: SparkSession, start: int, stop: int, step: int = 1) -> Cou
     return Counted(rows, length)
 
 
-def cut_into_ranges(df: DataFrame, by: Column | str, n_ranges: int) -> list[DataFrame]:
-    """All rows in up to ``n_ranges`` consecutive ranges of similar size, by a number that is never null."""
-    value = (F.col(by) if isinstance(by, str) else by).cast("double")
-    cuts = df.select(value.alias("value")).approxQuantile("value", [i / n_ranges for i in range(1, n_ranges)], 0.01)
-    return [df.where((value > low) & (value <= high)) for low, high in pairwise([-math.inf, *sorted(set(cuts)), math.inf])]
+def cut_into_ranges(df: DataFrame, column: str, n_ranges: int) -> list[DataFrame]:
+    """All rows in up to ``n_ranges`` consecutive ranges of similar size, by a number or time that is never null."""
+    [ends] = df.agg(F.percentile_approx(column, [(i + 1) / n_ranges for i in range(n_ranges)], 100)).first()
+    ranges = []
+    for end in sorted(set(ends or []))[:-1]:
+        ranges.append(df.where(F.col(column) <= end))
+        df = df.where(F.col(column) > end)
+    return [*ranges, df]
 
 
 def enumerate_cells(df: DataFrame, column: str, index_names: Sequence[str], name: str = "cell") -> DataFrame:

@@ -56,39 +56,40 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     """An inner or left equi-join for keys that may be frequent on either side or on both.
 
     Adaptive execution judges skew by input bytes, and cannot split the right side of a left join. Here the
-    rows of a frequent key are salted into bands of about ``tile_side`` rows on each side, and each pair of
-    bands is joined on its own, so a task produces about ``tile_side ** 2`` rows for a key at most.
+    rows of a frequent key are salted, by a hash of all their columns, into bands of ``tile_side`` rows on each
+    side, or into one band per shuffle partition if that is fewer. Each pair of bands is joined on its own.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A tiled join is 'inner' or 'left', not {how!r}.")
+    n_tasks = shuffle_partitions(left.sparkSession)
+
+    def n_bands(on_this_side: Column) -> Column:
+        return F.least(F.ceil(F.count_if(on_this_side) / tile_side), F.lit(n_tasks))
+
     sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
     bands = materialize(
         sides.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(
-            F.ceil(F.count_if("_left") / tile_side).alias("_left_bands"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_side).alias("_right_bands"),
-        )
+        .agg(n_bands(F.col("_left")).alias("_left_bands"), n_bands(~F.col("_left")).alias("_right_bands"))
         .where(F.col("_left_bands") * F.col("_right_bands") > 1)
     )
     if bands.isEmpty():
         return left.join(right, key, how)
 
-    def own_band(side: DataFrame, n_bands: str) -> Column:
-        return F.pmod(F.xxhash64(*side.columns), F.col(n_bands))
-
-    def every_band(n_bands: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n_bands) - 1))
+    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own band, once for every band of the other side. A key's tiles go to the tasks in turn."""
+        return (
+            side.join(bands, key)
+            .withColumn(f"{own}_band", F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_bands")))
+            .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)))
+            .select(*side.columns, (F.col("_left_band") * F.col("_right_bands") + F.col("_right_band")).alias("_tile"))
+            .withColumn("_task", F.pmod(F.hash(key) + F.col("_tile"), F.lit(n_tasks)).cast("int"))
+            .repartitionById(n_tasks, "_task")
+        )
 
-    tile = [key, "_left_band", "_right_band"]
-    n_tasks = shuffle_partitions(left.sparkSession)
-    left_tiles = left.join(bands, key).select(
-        *left.columns, own_band(left, "_left_bands").alias("_left_band"), every_band("_right_bands").alias("_right_band")
-    )
-    right_tiles = right.join(bands, key).select(
-        *right.columns, every_band("_left_bands").alias("_left_band"), own_band(right, "_right_bands").alias("_right_band")
+    # The merge hint keeps Spark, which does not foresee the copies, from broadcasting a side.
+    frequent = tiles(left, "_left", "_right").join(
+        tiles(right, "_right", "_left").hint("merge"), [key, "_tile", "_task"]
     )
-    # A fixed number of partitions and a merge join keep Spark from gathering small inputs into one task.
-    frequent = left_tiles.repartition(n_tasks, *tile).join(right_tiles.repartition(n_tasks, *tile).hint("merge"), tile)
     ordinary = left.join(bands, key, "left_anti").join(right.join(bands, key, "left_anti"), key, how)
-    return ordinary.unionByName(frequent.drop("_left_band", "_right_band"))
+    return ordinary.unionByName(frequent.drop("_tile", "_task"))

@@ -80,19 +80,29 @@ def kept_updates(states: DataFrame) -> DataFrame:
 
 
 def throttle_events(events: DataFrame, throttle: Throttle = Throttle()) -> DataFrame:
-    """The updates that ``throttle`` keeps: the ``advance`` and ``gap_s`` since the one before, and the new ``threshold``."""
+    """The kept updates, with the ``advance`` and ``gap_s`` since the one before and the new ``threshold``."""
     return kept_updates(with_throttle_state(applied_events(events), throttle))
 
 
-def status_line(n: Column, total: Column, elapsed_s: Column, rate: Column, unit: str = "it") -> Column:
-    """A meter's figures as text: `` 23% 231/1000 [06:32<21:44,  1.70s/it]``, or ``10it [00:13,  1.30s/it]``
-    without a credible total. A null ``rate`` stands for the overall speed."""
-    total, rate = credible_total(n, total), F.coalesce(rate, F.try_divide(n, elapsed_s))
-    percent = pad_left(decimal_text(n / total * 100, "0"), 3)
-    left = F.coalesce(clock_text(F.try_divide(total - n, rate)), F.lit("?"))
-    count, elapsed, speed = count_text(n), clock_text(elapsed_s), rate_text(rate, unit, si=False)
-    return F.when(total.isNull(), F.format_string("%s%s [%s, %s]", count, F.lit(unit), elapsed, speed)).otherwise(
-        F.format_string("%s%% %s/%s [%s<%s, %s]", percent, count, count_text(total), elapsed, left, speed)
+def with_status_line(readings: DataFrame, unit: str = "it") -> DataFrame:
+    """Add the ``status_line`` for ``n``, ``total``, ``elapsed_s`` and ``rate``; a null rate means the overall one.
+
+    It reads `` 23% 231/1000 [06:32<21:44,  1.70s/it]``, or ``10it [00:13,  1.30s/it]`` without a credible total.
+    """
+    n, total, rate = F.col("n"), F.col("_total"), F.col("_rate")
+    percent = F.concat(pad_left(decimal_text(n / total * 100, "0"), 3), F.lit("% "))
+    of_total = F.coalesce(F.concat(F.lit("/"), count_text(total)), F.lit(unit))
+    left = F.concat(F.when(total.isNotNull(), "<"), F.coalesce(clock_text(F.col("_left_s")), F.lit("?")))
+    pieces = percent, count_text(n), of_total, " [", clock_text(F.col("elapsed_s")), left, ", ", rate_text(
+        rate, unit, si=False
+    ), "]"
+    return (
+        readings.withColumns(
+            {"_total": credible_total(n, F.col("total")), "_rate": F.coalesce("rate", F.try_divide(n, "elapsed_s"))}
+        )
+        .withColumn("_left_s", F.try_divide(total - n, rate))
+        .withColumn("status_line", F.concat_ws("", *map(F.lit, pieces)))
+        .drop("_total", "_rate", "_left_s")
     )
 
 
@@ -115,8 +125,10 @@ def replay_meter_lines(events: DataFrame, throttle: Throttle = Throttle(), unit:
     )
     shown = states.to_df().where(F.col("opens") | _is_kept() | is_kind(CLOSE))
     smoothed = F.when(~is_kind(CLOSE), F.try_divide(F.lit(1), "state.seconds_per_item"))
-    line = status_line(F.col("n"), F.col("stated_total"), to_seconds(F.col("elapsed_us")), smoothed, unit)
-    return shown.select("event_id", "task_id", "ts", "kind", line.alias("status_line"))
+    readings = shown.withColumns(
+        {"total": F.col("stated_total"), "elapsed_s": to_seconds(F.col("elapsed_us")), "rate": smoothed}
+    )
+    return with_status_line(readings, unit).select("event_id", "task_id", "ts", "kind", "status_line")
 
 
 def _gain() -> Column:

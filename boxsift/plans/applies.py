@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from boxsift.functions.numbers import whole_quotient
 from boxsift.operators import apply, grouped, observe, sequences, windows
 from boxsift.operators.journal import distinct_calls
 from boxsift.operators.sequences import Ordered
@@ -57,11 +58,17 @@ def relative_area(boxes: pd.DataFrame) -> pd.Series:
 
 
 def share_of_trimmed_mean(boxes: pd.DataFrame) -> dict:
-    """What some of a label's boxes add to its mean area without the smallest and the largest tenth."""
-    n_areas = boxes["n_values"].iat[0]
-    trimmed = n_areas // 10
-    kept = boxes["area"].to_numpy()[boxes["rank"].between(trimmed, n_areas - trimmed - 1)]
-    return {"n_areas": n_areas, "share": kept.sum() / (n_areas - 2 * trimmed) if n_areas else None}
+    """What some of a label's boxes add to its mean area without the smallest and the largest tenth.
+
+    Clipping to the ``lowest`` and ``highest`` area that stays makes the two tenths known sums, however many ties
+    there are. Every box takes an equal part of those sums off.
+    """
+    n_areas, lowest, highest = (boxes[name].iat[0] for name in ("n_values", "lowest", "highest"))
+    if n_areas == 0:
+        return {"n_areas": 0, "share": None}
+    areas, n_trimmed = boxes["area"].dropna().to_numpy(), n_areas // 10
+    kept_sum = areas.clip(lowest, highest).sum() - len(areas) / n_areas * n_trimmed * (lowest + highest)
+    return {"n_areas": n_areas, "share": kept_sum / (n_areas - 2 * n_trimmed)}
 
 
 def map_values(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
@@ -80,7 +87,9 @@ def apply_rows(spark: SparkSession, data_dir: str, observation: Observation | No
     """A credit line for every catalogue row, and whether its image lies on its side."""
     columns = ["title", "author", "license", "rotation"]
     images = load_table(spark, data_dir, "image_catalog").select("line_no", *columns)
-    credited = apply.apply_rows(images, credit, "credit_line string, sideways boolean", columns, observation=observation)
+    credited = apply.apply_rows(
+        images, credit, "credit_line string, sideways boolean", columns, observation=observation
+    )
     return credited.select("line_no", "result.*")
 
 
@@ -107,9 +116,15 @@ def group_aggregate(spark: SparkSession, data_dir: str, observation: Observation
     def combine(piece: Column) -> Column:
         return F.struct(F.max(piece["n_areas"]).alias("n_areas"), F.sum(piece["share"]).alias("trimmed_mean"))
 
-    ranked = grouped.with_rank(_areas(spark, data_dir), ["label_name"], "area")
+    cuts = {"lowest": lambda n: whole_quotient(n, 10), "highest": lambda n: n - 1 - whole_quotient(n, 10)}
+    boxes = grouped.with_order_statistics(_areas(spark, data_dir), ["label_name"], "area", **cuts)
     labels = grouped.group_aggregate(
-        ranked, ["label_name"], share_of_trimmed_mean, "n_areas bigint, share double", combine=combine, observation=observation
+        boxes,
+        ["label_name"],
+        share_of_trimmed_mean,
+        "n_areas bigint, share double",
+        combine=combine,
+        observation=observation,
     )
     return labels.select("label_name", "result.*")
 
@@ -117,14 +132,18 @@ def group_aggregate(spark: SparkSession, data_dir: str, observation: Observation
 def group_transform(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
     """Every box's area as a multiple of the mean area of its label."""
     boxes = grouped.with_group_figures(_areas(spark, data_dir, "line_no"), ["label_name"], mean_area=F.avg("area"))
-    sized = grouped.group_transform(boxes, ["label_name"], relative_area, "double", "relative_area", in_pieces=True, observation=observation)
+    sized = grouped.group_transform(
+        boxes, ["label_name"], relative_area, "double", "relative_area", in_pieces=True, observation=observation
+    )
     return sized.select("line_no", "label_name", "relative_area")
 
 
 def rolling_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median duration of each call and the nine before it, over all runs as one series."""
     calls = distinct_calls(load_table(spark, data_dir, "fetch_journal"), "called_at", "elapsed_ms")
-    medians = windows.rolling_apply(calls, CALL_ORDER, "elapsed_ms", 10, statistics.median, "double", name="rolling_median")
+    medians = windows.rolling_apply(
+        calls, CALL_ORDER, "elapsed_ms", 10, statistics.median, "double", name="rolling_median"
+    )
     return medians.select("call_id", "rolling_median")
 
 
@@ -135,7 +154,9 @@ def expanding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct((so_far.sum / so_far.n).alias("mean_ms"), (so_far.max - so_far.min).alias("spread_ms"))
 
     calls = load_table(spark, data_dir, "fetch_journal").select("run_id", *CALL_ORDER, "elapsed_ms")
-    rows = windows.expanding_apply(calls, CALL_ORDER, "elapsed_ms", mean_and_spread, ["run_id"], min_values=10, drop_copies=True)
+    rows = windows.expanding_apply(
+        calls, CALL_ORDER, "elapsed_ms", mean_and_spread, ["run_id"], min_values=10, drop_copies=True
+    )
     return rows.select("call_id", "run_id", "n_values", "result.*")
 
 
@@ -177,12 +198,16 @@ def scan_range_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observe_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copy the recorded responses to a table, counting rows, bytes and empty bodies on the way."""
-    return observe.copy_and_count(load_table(spark, data_dir, "web_responses"), folder or scratch_folder(spark, "copy"), "body")
+    return observe.copy_and_count(
+        load_table(spark, data_dir, "web_responses"), folder or scratch_folder(spark, "copy"), "body"
+    )
 
 
 def work_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many calls a function on the boxes would get: per row, column, cell, image, label, or both."""
-    groupings = {"image_groups": ["image_id"], "label_groups": ["label_name"], "image_label_groups": ["image_id", "label_name"]}
+    groupings = {
+        "image_groups": ["image_id"], "label_groups": ["label_name"], "image_label_groups": ["image_id", "label_name"]
+    }
     return observe.work_units(_boxes(spark, data_dir), groupings)
 
 

@@ -31,8 +31,10 @@ FROM (SELECT *, min(least(x_min, x_max)) OVER () AS x_low, min(least(y_min, y_ma
       FROM box_annotations)"""
 
 GROUP_APPLY = f"""
-WITH sorted AS (SELECT label_name, list(area ORDER BY area) AS areas FROM ({_AREAS}) WHERE area IS NOT NULL GROUP BY ALL),
-medians AS (SELECT label_name, (areas[(len(areas) + 1) // 2] + areas[len(areas) // 2 + 1]) / 2 AS median_area FROM sorted)
+WITH sorted AS (
+    SELECT label_name, list(area ORDER BY area) AS areas FROM ({_AREAS}) WHERE area IS NOT NULL GROUP BY ALL),
+medians AS (
+    SELECT label_name, (areas[(len(areas) + 1) // 2] + areas[len(areas) // 2 + 1]) / 2 AS median_area FROM sorted)
 SELECT line_no, label_name, image_id, area, median_area
 FROM ({_AREAS}) JOIN medians USING (label_name) WHERE area > 8 * median_area"""
 

@@ -22,7 +22,9 @@ def recorded_network(spark: SparkSession, data_dir: str, **options: Any) -> Fetc
 
 def fetch_urls(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Call every catalogue URL up to three times, and store accepted bodies and rejects as tables."""
-    responses = fetch_to_table(_urls(spark, data_dir), recorded_network(spark, data_dir), folder or scratch_folder(spark, "responses"))
+    responses = fetch_to_table(
+        _urls(spark, data_dir), recorded_network(spark, data_dir), folder or scratch_folder(spark, "responses")
+    )
     return responses.select("original_url", "n_calls", "http_status", "n_bytes", "body_md5", "accepted")
 
 
@@ -34,7 +36,9 @@ def fetch_paced(spark: SparkSession, data_dir: str, rate: RateLimit = RateLimit(
 
 def retry_until_done(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Call the unanswered catalogue URLs again and again while that brings answers, and give each pass's figures."""
-    return fetch_until_done(_urls(spark, data_dir), recorded_network(spark, data_dir), folder or scratch_folder(spark, "retries"))
+    return fetch_until_done(
+        _urls(spark, data_dir), recorded_network(spark, data_dir), folder or scratch_folder(spark, "retries")
+    )
 
 
 def download_from_live_hosts(
@@ -45,7 +49,9 @@ def download_from_live_hosts(
     A URL that is not ``http`` or ``https``, or whose host name does not resolve, is reported without a call.
     """
     manifest = _urls(spark, data_dir, "line_no").withColumnRenamed("line_no", "pos")
-    outcomes = download_manifest(materialize(manifest), savepath or scratch_folder(spark, "download"), fetcher or Fetcher())
+    outcomes = download_manifest(
+        materialize(manifest), savepath or scratch_folder(spark, "download"), fetcher or Fetcher()
+    )
     return outcomes.select("original_url", "file_name", "outcome", "n_calls", "http_status", "n_bytes", "error_text")
 
 

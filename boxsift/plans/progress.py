@@ -51,7 +51,9 @@ def task_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_smoothing_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which smoothing factor, in tenths, would have predicted the duration of updates best."""
     scores = meters.score_smoothing_factors(_events(spark, data_dir), [tenths / 10 for tenths in range(1, 11)])
-    return scores.select(F.rint(F.col("smoothing") * 10).cast("int").alias("tenths"), "n_predictions", "mean_error", "is_best")
+    return scores.select(
+        F.rint(F.col("smoothing") * 10).cast("int").alias("tenths"), "n_predictions", "mean_error", "is_best"
+    )
 
 
 def throttle_events(spark: SparkSession, data_dir: str) -> DataFrame:

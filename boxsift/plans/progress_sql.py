@@ -8,7 +8,8 @@ ordered AS (
     SELECT *, epoch_us(ts) AS at_us, row_number() OVER so_far AS place,
            epoch_us(ts) - lag(epoch_us(ts)) OVER so_far AS gap_us, lag(event_id) OVER so_far AS previous_id,
            last_value(total IGNORE NULLS) OVER so_far AS stated_total,
-           count(*) FILTER (kind = 'close') OVER (so_far ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0 AS applied,
+           count(*) FILTER (kind = 'close') OVER (so_far ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0
+               AS applied,
            CASE WHEN kind = 'update' THEN coalesce(delta, 1) END AS added
     FROM (SELECT DISTINCT * FROM {events}) WINDOW so_far AS (PARTITION BY task_id ORDER BY ts, event_id)),
 stretches AS (
@@ -38,7 +39,8 @@ steps AS MATERIALIZED (SELECT event_id, task_id, place, kind, at_us, added FROM
 walk(event_id, task_id, place, mark_us, unreported, threshold, kept, advance, gap_s) AS (
     SELECT event_id, task_id, 0::BIGINT, at_us, 0e0, {first_threshold}, false, 0e0, 0e0 FROM steps WHERE place = 1
     UNION ALL
-    SELECT event_id, task_id, place, CASE WHEN kept OR kind IN ('start', 'reset', 'unpause') THEN at_us ELSE mark_us END,
+    SELECT event_id, task_id, place,
+           CASE WHEN kept OR kind IN ('start', 'reset', 'unpause') THEN at_us ELSE mark_us END,
            CASE WHEN kept OR kind IN ('start', 'reset') THEN 0 ELSE advance END,
            CASE WHEN kept THEN {next_threshold} ELSE threshold END, kept, advance, gap_s
     FROM (SELECT *, kind = 'update' AND advance >= threshold AND gap_s >= 0.1e0 AS kept
@@ -128,7 +130,8 @@ TUNE_SMOOTHING_FACTOR = f"""
 WITH {meter_tables()},
 samples AS (
     SELECT gap_us / 1e6 AS seconds, added,
-           list(sample) OVER (PARTITION BY task_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+           list(sample) OVER (PARTITION BY task_id ORDER BY place
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
     FROM readings WHERE sample IS NOT NULL AND gap_us < 10000000),
 scores AS (
     SELECT tenths::INT AS tenths, count(earlier) AS n_predictions,
@@ -196,7 +199,8 @@ FROM forms GROUP BY ALL"""
 
 SMOOTHED_LOSS = f"""
 SELECT log_id, run_id, {moving_average("losses")} AS smoothed_loss
-FROM (SELECT log_id, run_id, list(loss) FILTER (loss IS NOT NULL) OVER (PARTITION BY run_id ORDER BY ts, log_id) AS losses
+FROM (SELECT log_id, run_id,
+             list(loss) FILTER (loss IS NOT NULL) OVER (PARTITION BY run_id ORDER BY ts, log_id) AS losses
       FROM ({TRAINING_LOGS}) WHERE hook = 'batch_end')"""
 
 _LISTING_ENTRIES = r"""
@@ -219,7 +223,8 @@ LEFT JOIN ({_LISTING_ENTRIES}) USING (archive_name) GROUP BY archive_name"""
 
 ARCHIVE_EXTRACTION_PROGRESS = f"""
 WITH members AS (
-    SELECT archive_name, name, arg_max(size, line_id) AS size FROM ({_LISTING_ENTRIES}) WHERE NOT is_total GROUP BY ALL),
+    SELECT archive_name, name, arg_max(size, line_id) AS size
+    FROM ({_LISTING_ENTRIES}) WHERE NOT is_total GROUP BY ALL),
 extracted AS (
     SELECT line_id, archive_name,
            regexp_extract(line_text, '(?s)Extracting[[:space:]]*(.*?)[[:space:]]*$', 1) AS name

@@ -69,7 +69,9 @@ def read_partial_results(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "url-pieces")
     with _failures_logged():
         catalog = load_table(spark, data_dir, "image_catalog")
-        ResumableJob(spark, folder, "line_no").map(catalog, "original_url", split_url, "scheme string, pieces array<string>")
+        ResumableJob(spark, folder, "line_no").map(
+            catalog, "original_url", split_url, "scheme string, pieces array<string>"
+        )
     return ResumableJob(spark, folder, "line_no").partial_results().select("line_no", "result.*")
 
 
@@ -126,4 +128,7 @@ def _failed() -> Column:
 
 def _in_order(low: str, high: str) -> dict[str, Column]:
     swapped = F.col(high) < F.col(low)
-    return {low: F.when(swapped, F.col(high)).otherwise(F.col(low)), high: F.when(swapped, F.col(low)).otherwise(F.col(high))}
+    return {
+        low: F.when(swapped, F.col(high)).otherwise(F.col(low)),
+        high: F.when(swapped, F.col(low)).otherwise(F.col(high)),
+    }

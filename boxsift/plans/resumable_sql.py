@@ -8,7 +8,8 @@ FROM (SELECT line_no, regexp_replace(original_size, '[^0-9]', '', 'g') AS digits
       FROM image_catalog)"""
 
 UNPARSED_SIZES = f"""
-SELECT line_no, image_id, original_size, attempt FROM ({PARSED_SIZES}) JOIN image_catalog USING (line_no) WHERE failed"""
+SELECT line_no, image_id, original_size, attempt
+FROM ({PARSED_SIZES}) JOIN image_catalog USING (line_no) WHERE failed"""
 
 READ_PARTIAL_RESULTS = """
 SELECT line_no, left(original_url, strpos(original_url, '://') - 1) AS scheme,

@@ -1,7 +1,6 @@
 """Backfills: each replays a stored table through a streaming job, with a stop after every batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxsift.plans.downloads import recorded_network
 from boxsift.sources.dataset import load_dataset
@@ -18,7 +17,9 @@ from boxsift.streaming.training import TrainingStream
 def stream_select_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the manifest of images with a football and a person as their boxes arrive."""
     dataset = load_dataset(spark, data_dir)
-    job = IntersectionStream(scratch_folder(spark, "manifest"), dataset.classes, dataset.catalog, ["Football", "Person"])
+    job = IntersectionStream(
+        scratch_folder(spark, "manifest"), dataset.classes, dataset.catalog, ["Football", "Person"]
+    )
     return replay(job, dataset.annotations.select("line_no", "image_id", "label_name"), "line_no")
 
 
@@ -51,8 +52,10 @@ def stream_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_training_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each training run's finished epochs and current samples as its logs arrive."""
-    return replay(TrainingStream(spark, scratch_folder(spark, "training")), load_table(spark, data_dir, "training_logs"), "log_id")
+    return replay(
+        TrainingStream(spark, scratch_folder(spark, "training")), load_table(spark, data_dir, "training_logs"), "log_id"
+    )
 
 
 def _replay_events(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, load_table(job.spark, data_dir, "progress_events"), F.unix_micros("received_at"))
+    return replay(job, load_table(job.spark, data_dir, "progress_events"), "received_at")

@@ -1,6 +1,7 @@
 """DuckDB SQL for the final results of the jobs of ``streams``."""
 
 from boxsift.plans.downloads_sql import CATALOG_URLS, outcomes
+from boxsift.plans.inputs_sql import SOURCE_FILE_TOTALS
 from boxsift.plans.progress_sql import ADAPTED_THRESHOLD, TRAINING_LOGS, kept_updates, meter_tables, moving_average
 from boxsift.plans.subsets_sql import boxes_of
 
@@ -35,6 +36,8 @@ SELECT event_id, task_id, ts + INTERVAL 10 SECONDS AS alert_at FROM readings
 QUALIFY kind <> 'close' AND coalesce(
     lead(at_us) OVER (PARTITION BY task_id ORDER BY place), (SELECT max(at_us) FROM ordered)) - at_us >= 10000000"""
 
+STREAM_RECORD_COUNTS = SOURCE_FILE_TOTALS
+
 STREAM_TRAINING_PROGRESS = f"""
 SELECT run_id, count(*) FILTER (hook = 'epoch_end') AS epochs_done,
        last(params.epochs ORDER BY ts, log_id) FILTER (params.epochs IS NOT NULL) AS epochs_planned, current_epoch,

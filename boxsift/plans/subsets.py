@@ -46,21 +46,27 @@ def select_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored request with its defaults filled in, its unknown categories and a verdict."""
-    checked = requests.validate_requests(load_table(spark, data_dir, "subset_requests"), load_table(spark, data_dir, "class_descriptions"))
+    checked = requests.validate_requests(
+        load_table(spark, data_dir, "subset_requests"), load_table(spark, data_dir, "class_descriptions")
+    )
     return checked.select("request_id", "set_mode", "savepath", "n_names", "unknown_names", "verdict")
 
 
 def name_box_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box of a known class with its category; of a label's several categories the last one listed wins."""
     dataset = load_dataset(spark, data_dir)
-    return selection.name_categories(dataset.annotations, dataset.classes).select("line_no", "image_id", "label_name", "category")
+    return selection.name_categories(dataset.annotations, dataset.classes).select(
+        "line_no", "image_id", "label_name", "category"
+    )
 
 
 def union_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boxes of dogs, then bicycles, then pushbikes, numbered through; a box of two of them comes twice."""
     dataset = load_dataset(spark, data_dir)
     boxes = dataset.annotations.select("line_no", "image_id", "label_name")
-    return selection.union_boxes(boxes, dataset.classes, ["Dog", "Bicycle", "Pushbike"]).select("pos", "category", *boxes.columns)
+    return selection.union_boxes(boxes, dataset.classes, ["Dog", "Bicycle", "Pushbike"]).select(
+        "pos", "category", *boxes.columns
+    )
 
 
 def cooccurring_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,9 @@ def category_pair_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_subset_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of the number of images of every category and of every stored request's categories."""
     dataset = load_dataset(spark, data_dir)
-    return sizing.approx_subset_sizes(dataset.annotations, dataset.classes, load_table(spark, data_dir, "subset_requests"))
+    return sizing.approx_subset_sizes(
+        dataset.annotations, dataset.classes, load_table(spark, data_dir, "subset_requests")
+    )
 
 
 def audit_input_links(spark: SparkSession, data_dir: str) -> DataFrame:

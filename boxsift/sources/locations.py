@@ -10,6 +10,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxsift.operators.concurrency import side_by_side
 from boxsift.sources.csv_inputs import ANNOTATIONS, CATALOG, CLASSES, CsvLayout, ingest, split_files, widen
 from boxsift.sources.dataset import Dataset
 from boxsift.sources.staging import stage_files
@@ -55,16 +56,19 @@ def read_dataset(
     spark: SparkSession, classes: str, annotations: str, catalog: str, folder: str, may_share: Collection[str] = ()
 ) -> Dataset:
     """The dataset at three locations. Staged copies, parsed tables and quarantines are kept in ``folder``."""
-    return assemble_dataset(
-        read_input(spark, classes, CLASSES, folder, "classes"),
-        read_input(spark, annotations, ANNOTATIONS, folder, "annotations"),
-        read_input(spark, catalog, CATALOG, folder, "catalog"),
-        may_share,
+    inputs = side_by_side(
+        spark,
+        lambda: read_input(spark, classes, CLASSES, folder, "classes"),
+        lambda: read_input(spark, annotations, ANNOTATIONS, folder, "annotations"),
+        lambda: read_input(spark, catalog, CATALOG, folder, "catalog"),
     )
+    return assemble_dataset(*inputs, may_share)
 
 
 def _staged_copy(spark: SparkSession, url: str, folder: str) -> str:
     # The extension is kept because Spark recognises compressed files by it.
     name = hashlib.sha256(url.encode()).hexdigest()[:32] + posixpath.splitext(urlsplit(url).path)[1]
-    stage_files(spark.range(1, numPartitions=1).select(F.lit(url).alias("url"), F.lit(name).alias("staged_path")), folder)
+    stage_files(
+        spark.range(1, numPartitions=1).select(F.lit(url).alias("url"), F.lit(name).alias("staged_path")), folder
+    )
     return f"{folder}/{name}"

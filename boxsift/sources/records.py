@@ -22,10 +22,13 @@ def scan_records(spark: SparkSession, location: str, delimiter: str = "\n") -> D
     """Each ``record`` of a file or tree of files, with its path as ``file_id`` and a ``record_no`` to sort by.
 
     ``record_no`` is a struct whose values depend on how Spark splits the files; only its order has a meaning.
+    A byte order mark at the start of a file is dropped.
     """
     lines = spark.read.text(location, lineSep=delimiter, recursiveFileLookup=True)
     place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
-    return lines.select(F.col("_metadata.file_path").alias("file_id"), place.alias("record_no"), F.col("value").alias("record"))
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_id"), place.alias("record_no"), F.col("value").alias("record")
+    )
 
 
 def cut_records(files: DataFrame, delimiter: Column | str, keep_empty_files: bool = False) -> DataFrame:
@@ -42,7 +45,9 @@ def cut_records(files: DataFrame, delimiter: Column | str, keep_empty_files: boo
         .withColumn("n_pieces", F.size("pieces"))
         .select("file_id", "delimiter", "n_pieces", F.posexplode_outer("pieces").alias("index", "record_text"))
         .withColumn("record_no", F.col("index").cast("bigint") + 1)
-        .select("file_id", "record_no", "record_text", F.when(is_last, "").otherwise(F.col("delimiter")).alias("ending"))
+        .select(
+            "file_id", "record_no", "record_text", F.when(is_last, "").otherwise(F.col("delimiter")).alias("ending")
+        )
         .withColumn("n_bytes", F.octet_length("record_text").cast("bigint") + F.octet_length("ending"))
         .where((F.col("n_bytes") > 0) | ((F.col("record_no") == 1) & F.lit(keep_empty_files)))
     )

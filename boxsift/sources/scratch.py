@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,20 @@ from boxsift.sources.storage import escape_glob, qualify
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SETTING_UP = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="boxsift-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _SETTING_UP:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+            folder = tempfile.mkdtemp(prefix="boxsift-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder
 
 

@@ -25,10 +25,6 @@ class Answer(NamedTuple):
 class Connection:
     """What one task calls URLs through. Any exception from ``get`` counts as a transport error."""
 
-    def obstacle(self, url: str) -> str | None:
-        """Why a call to ``url`` could not even leave this machine. Such a URL uses none of the rate limit."""
-        return None
-
     def get(self, url: str, call_no: int, route: Any) -> Answer:
         """Call ``url`` for the ``call_no``-th time in this job."""
         raise NotImplementedError
@@ -39,14 +35,44 @@ class Connection:
 
 @dataclass(frozen=True)
 class Transport:
-    """``connect`` opens a connection inside a task. ``add_route`` may give each URL a ``route`` column for it."""
-
     connect: Callable[[], Connection]
+    """Opens a connection inside a task."""
     add_route: Callable[[DataFrame], DataFrame] | None = None
+    """Gives each URL a column ``route``, which the connection receives with the call."""
+    obstacle: Callable[[str], str | None] | None = None
+    """Says why a call to a URL could not even leave the machine. Such a URL uses none of the rate limit."""
+
+
+class HttpObstacles:
+    """Only ``http`` and ``https`` URLs of existing hosts are called, since manifests come from outside."""
+
+    def __init__(self) -> None:
+        self._lookups: dict[tuple[str, str], tuple[float, str | None]] = {}
+
+    def __call__(self, url: str) -> str | None:
+        try:
+            parts = urlsplit(url)
+        except ValueError as error:
+            return f"malformed URL: {error}"
+        if parts.scheme not in ("http", "https") or not parts.hostname:
+            return "not an http or https URL"
+        origin, now = (parts.scheme, parts.hostname), time.monotonic()
+        if origin not in self._lookups or now - self._lookups[origin][0] > SECONDS_BETWEEN_LOOKUPS:
+            self._lookups[origin] = now, self._lookup_failure(*origin)
+        return self._lookups[origin][1]
+
+    @staticmethod
+    def _lookup_failure(scheme: str, host: str) -> str | None:
+        if {scheme, "all"}.isdisjoint(getproxies()):
+            try:
+                socket.getaddrinfo(host, None)
+            except (OSError, UnicodeError) as error:
+                return f"host not found: {error}"
+        return None
 
 
 class HttpConnection(Connection):
-    """A pooled HTTP session. Only ``http`` and ``https`` are called, since manifests come from outside."""
+    """A pooled HTTP session."""
 
     def __init__(self, timeout: float = 10.0, deadline: float = 120.0, max_bytes: int = 256 << 20) -> None:
         try:
@@ -55,17 +81,6 @@ class HttpConnection(Connection):
             raise ImportError("Calling live hosts needs the 'requests' package on every executor.") from error
         self.session = requests.Session()
         self._timeout, self._deadline, self._max_bytes = timeout, deadline, max_bytes
-        self._proxied_schemes = set(getproxies())
-        self._lookups: dict[str, tuple[float, str | None]] = {}
-
-    def obstacle(self, url: str) -> str | None:
-        try:
-            parts = urlsplit(url)
-        except ValueError as error:
-            return f"malformed URL: {error}"
-        if parts.scheme not in ("http", "https") or not parts.hostname:
-            return "not an http or https URL"
-        return None if parts.scheme in self._proxied_schemes else self._lookup_failure(parts.hostname)
 
     def get(self, url: str, call_no: int, route: Any) -> Answer:
         give_up_at, body = time.monotonic() + self._deadline, bytearray()
@@ -87,16 +102,6 @@ class HttpConnection(Connection):
     def close(self) -> None:
         self.session.close()
 
-    def _lookup_failure(self, host: str) -> str | None:
-        now = time.monotonic()
-        if host not in self._lookups or now - self._lookups[host][0] > SECONDS_BETWEEN_LOOKUPS:
-            try:
-                socket.getaddrinfo(host, None)
-                self._lookups[host] = now, None
-            except (OSError, UnicodeError) as error:
-                self._lookups[host] = now, f"host not found: {error}"
-        return self._lookups[host][1]
-
 
 class _RecordedConnection(Connection):
     def get(self, url: str, call_no: int, route: dict | None) -> Answer:
@@ -117,7 +122,7 @@ class _FunctionConnection(Connection):
 
 def http_transport(timeout: float = 10.0, deadline: float = 120.0) -> Transport:
     """Real hosts. A call fails after ``timeout`` seconds of silence or ``deadline`` seconds in all."""
-    return Transport(partial(HttpConnection, timeout, deadline))
+    return Transport(partial(HttpConnection, timeout, deadline), obstacle=HttpObstacles())
 
 
 def recorded_transport(responses: DataFrame) -> Transport:
@@ -125,7 +130,9 @@ def recorded_transport(responses: DataFrame) -> Transport:
 
     The first ``dropped_calls`` calls to a URL fail, and so does every call to a URL that is not listed.
     """
-    routes = responses.select(F.col("url").alias("original_url"), F.struct("dropped_calls", "http_status", "body").alias("route"))
+    routes = responses.select(
+        F.col("url").alias("original_url"), F.struct("dropped_calls", "http_status", "body").alias("route")
+    )
     return Transport(_RecordedConnection, lambda work: work.join(routes, "original_url", "left"))
 
 

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from boxsift.operators.sequences import cut_into_ranges
@@ -52,8 +52,8 @@ class StreamJob(ABC):
         """Declare that nothing more will arrive, which releases whatever the job still holds back."""
 
 
-def replay(job: StreamJob, table: DataFrame, order: Column | str, n_batches: int = 3) -> DataFrame:
-    """Backfill: feed a stored table to ``job`` as a file stream, in the order of a number, and return its result.
+def replay(job: StreamJob, table: DataFrame, order: str, n_batches: int = 3) -> DataFrame:
+    """Backfill: feed a stored table to ``job`` as a file stream, in the order of one column, and return its result.
 
     The job is stopped after each delivery and continued from its checkpoint for the next.
     """

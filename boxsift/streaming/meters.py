@@ -93,7 +93,11 @@ class _MeterStream(StreamJob):
         if not self._tasks.batches.has(name):
             settled = events.where(is_settled)
             active = settled.select("task_id", F.lit(True).alias("active")).distinct()
-            summaries = self._tasks.read().join(active, "task_id", "left").where(F.col("active") | self._wakes_without_events(step))
+            summaries = (
+                self._tasks.read()
+                .join(active, "task_id", "left")
+                .where(F.col("active") | self._wakes_without_events(step))
+            )
             self._tasks.upsert(self._apply(settled.unionByName(pin(summaries), allowMissingColumns=True), step), name)
         self._held.replace(events.where(~is_settled), name)
 
@@ -102,19 +106,31 @@ class ProgressStream(_MeterStream):
     """Keeps each task's count, speed and time left."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, smoothing: float = DEFAULT_SMOOTHING, max_delay: float = MAX_DELAY_SECONDS
+        self,
+        spark: SparkSession,
+        folder: str,
+        smoothing: float = DEFAULT_SMOOTHING,
+        max_delay: float = MAX_DELAY_SECONDS,
     ) -> None:
-        super().__init__(spark, folder, max_delay, "delta double, total double, earlier_us bigint, earlier_average double")
+        super().__init__(
+            spark, folder, max_delay, "delta double, total double, earlier_us bigint, earlier_average double"
+        )
         self._average = moving_average("sample", smoothing, seed="earlier_average")
 
     def result(self) -> DataFrame:
         """``n``, ``closed``, ``rate`` and ``seconds_left``. The rate is smoothed while a task is open, then overall."""
         n = F.col("delta")
         smoothed = ~is_kind(CLOSE) & F.col("earlier_average").isNotNull()
-        rate = F.when(smoothed, F.try_divide(F.lit(1), "earlier_average")).otherwise(F.try_divide(n, to_seconds(F.col("earlier_us"))))
+        rate = F.when(smoothed, F.try_divide(F.lit(1), "earlier_average")).otherwise(
+            F.try_divide(n, to_seconds(F.col("earlier_us")))
+        )
         seconds_left = F.try_divide(credible_total(n, F.col("total")) - n, rate)
         return self._tasks.read().select(
-            "task_id", n.alias("n"), is_kind(CLOSE).alias("closed"), rate.alias("rate"), seconds_left.alias("seconds_left")
+            "task_id",
+            n.alias("n"),
+            is_kind(CLOSE).alias("closed"),
+            rate.alias("rate"),
+            seconds_left.alias("seconds_left"),
         )
 
     def _apply(self, events: DataFrame, step: _Step) -> DataFrame:
@@ -123,7 +139,11 @@ class ProgressStream(_MeterStream):
         applied = applied_events(events, "earlier_us", "earlier_average").where(~closed_earlier)
         readings = with_readings(applied).with_columns(sample=speed_sample())
         figures = "kind", "n", "stated_total", "elapsed_us", "stretch_no"
-        rows = readings.keep(*figures, "applied", "sample", "earlier_us", "earlier_average").scan("average", self._average).to_df()
+        rows = (
+            readings.keep(*figures, "applied", "sample", "earlier_us", "earlier_average")
+            .scan("average", self._average)
+            .to_df()
+        )
         tasks = rows.groupBy("task_id").agg(
             at_last_event("event_id", "ts", "average", *figures).alias("last"), F.max("earlier_us").alias("earlier_us")
         )
@@ -148,7 +168,11 @@ class ThrottleStream(_MeterStream):
     ) -> None:
         super().__init__(spark, folder, max_delay, f"earlier_state struct<{THROTTLE_STATE}>")
         self._throttle = throttle
-        self._kept = BatchTable(spark, f"{self.folder}/kept", "event_id bigint, task_id bigint, advance double, gap_s double, threshold double")
+        self._kept = BatchTable(
+            spark,
+            f"{self.folder}/kept",
+            "event_id bigint, task_id bigint, advance double, gap_s double, threshold double",
+        )
 
     def result(self) -> DataFrame:
         return self._kept.read()
@@ -164,14 +188,18 @@ class StallStream(_MeterStream):
     """Appends one alert for each silence of ``stall_seconds`` in an open task, whether or not it ever ends."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, stall_seconds: float = STALL_SECONDS, max_delay: float = MAX_DELAY_SECONDS
+        self,
+        spark: SparkSession,
+        folder: str,
+        stall_seconds: float = STALL_SECONDS,
+        max_delay: float = MAX_DELAY_SECONDS,
     ) -> None:
         super().__init__(spark, folder, max_delay)
         self._stall_us = to_micros(stall_seconds)
         self._alerts = BatchTable(spark, f"{self.folder}/alerts", "event_id bigint, task_id bigint, alert_at timestamp")
 
     def result(self) -> DataFrame:
-        """The ``event_id`` and ``task_id`` of the event before each silence, and the time ``alert_at`` which it was due."""
+        """The ``event_id`` and ``task_id`` of the event before each silence, and the due time ``alert_at``."""
         return self._alerts.read()
 
     def _wakes_without_events(self, step: _Step) -> Column:
@@ -190,4 +218,8 @@ class StallStream(_MeterStream):
 
 
 def _last_per_task(events: DataFrame, *columns: str | Column) -> DataFrame:
-    return events.groupBy("task_id").agg(at_last_event("event_id", "ts", *columns).alias("last")).select("task_id", "last.*")
+    return (
+        events.groupBy("task_id")
+        .agg(at_last_event("event_id", "ts", *columns).alias("last"))
+        .select("task_id", "last.*")
+    )

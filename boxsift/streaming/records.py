@@ -15,7 +15,9 @@ class RecordCountStream(StreamJob):
         super().__init__(spark, folder)
         self.output = f"{self.folder}/output"
         self._delimiter = delimiter
-        self._counts = BatchTable(spark, f"{self.folder}/counts", "kind string, n_files bigint, n_records bigint, n_bytes bigint")
+        self._counts = BatchTable(
+            spark, f"{self.folder}/counts", "kind string, n_files bigint, n_records bigint, n_bytes bigint"
+        )
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         counts = transfer_totals(stream, ["kind"], self._delimiter).writeStream.outputMode("complete")

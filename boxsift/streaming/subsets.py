@@ -25,7 +25,9 @@ class IntersectionStream(StreamJob):
         super().__init__(catalog.sparkSession, folder)
         self._categories = Categories(classes, Selection(categories, INTERSECTION).categories)
         self._catalog = catalog
-        self._manifest = BatchTable(self.spark, f"{self.folder}/manifest", "original_url string, image_id string, completed_line_no bigint")
+        self._manifest = BatchTable(
+            self.spark, f"{self.folder}/manifest", "original_url string, image_id string, completed_line_no bigint"
+        )
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         return [self._categories.images_with_all(stream).writeStream.outputMode("update").foreachBatch(self._add)]
@@ -37,7 +39,9 @@ class IntersectionStream(StreamJob):
     def _add(self, images: DataFrame, number: int) -> None:
         completed = materialize(images.select("image_id", F.array_max("first_lines").alias("first_line_no")))
         new = manifest_of(completed, self._catalog).join(self._manifest.read(), "original_url", "left_anti")
-        self._manifest.append(new.select("original_url", "image_id", F.col("first_line_no").alias("completed_line_no")), f"batch-{number}")
+        self._manifest.append(
+            new.select("original_url", "image_id", F.col("first_line_no").alias("completed_line_no")), f"batch-{number}"
+        )
 
 
 class DownloadStream(StreamJob):
@@ -56,7 +60,7 @@ class DownloadStream(StreamJob):
         return [stream.select("line_no", "original_url").writeStream.foreachBatch(self._download)]
 
     def result(self) -> DataFrame:
-        """Each URL with its ``first_line_no``, ``file_name``, ``outcome``, and the ``body_md5`` of its file if saved."""
+        """Each URL with its ``first_line_no``, ``file_name``, ``outcome`` and, if saved, ``body_md5``."""
         return self._receipts.read()
 
     def _download(self, rows: DataFrame, number: int) -> None:
@@ -65,7 +69,9 @@ class DownloadStream(StreamJob):
             return
         new = catalog_urls(rows, "line_no").join(self._receipts.batches.read(), "original_url", "left_anti")
         targets = materialize(new.withColumnRenamed("line_no", "pos")).withColumn("savepath", F.lit(self.folder))
-        outcomes = download_images(targets, receipt_table(self.spark, f"{self.folder}/receipts/calls/{name}"), self._fetcher)
+        outcomes = download_images(
+            targets, receipt_table(self.spark, f"{self.folder}/receipts/calls/{name}"), self._fetcher
+        )
 
         saved = F.col("outcome") == "saved"
         displaced = self._receipts.read().where(saved).join(outcomes.where(saved), "file_name", "left_semi")

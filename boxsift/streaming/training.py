@@ -13,7 +13,9 @@ _EPOCH_SCHEMA = (
     "run_id bigint, epoch int, n_ends bigint, n_samples double, "
     "plan struct<place: struct<ts: timestamp, log_id: bigint>, epochs: int>"
 )
-_RUN_SCHEMA = "run_id bigint, epochs_done bigint, epochs_planned int, current_epoch int, n_samples double, finished boolean"
+_RUN_SCHEMA = (
+    "run_id bigint, epochs_done bigint, epochs_planned int, current_epoch int, n_samples double, finished boolean"
+)
 
 
 class TrainingStream(StreamJob):
@@ -39,7 +41,9 @@ class TrainingStream(StreamJob):
             F.when(planned.isNotNull(), F.struct(log_place().alias("place"), planned)).alias("plan"),
         )
         epochs = logs.dropDuplicates(["log_id"]).groupBy("run_id", "epoch").agg(
-            F.count_if("ends_epoch").alias("n_ends"), sum_or_zero("n_samples").alias("n_samples"), F.max("plan").alias("plan")
+            F.count_if("ends_epoch").alias("n_ends"),
+            sum_or_zero("n_samples").alias("n_samples"),
+            F.max("plan").alias("plan"),
         )
         return [epochs.writeStream.outputMode("update").foreachBatch(self._update)]
 
@@ -55,4 +59,6 @@ class TrainingStream(StreamJob):
             F.max("epoch").alias("current_epoch"),
             F.max_by("n_samples", "epoch").alias("n_samples"),
         )
-        self._runs.upsert(runs.withColumn("finished", (F.col("epochs_done") >= F.col("epochs_planned")).eqNullSafe(True)))
+        self._runs.upsert(
+            runs.withColumn("finished", (F.col("epochs_done") >= F.col("epochs_planned")).eqNullSafe(True))
+        )

@@ -6,7 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from boxsift.operators.export import export
 from boxsift.operators.fetch import Fetcher, RateLimit
@@ -44,11 +44,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _export(options: argparse.Namespace) -> None:
     spark = build_session()
-    pacing = {"rate": RateLimit(options.calls, options.period), "lanes": options.lanes}
+    rate = RateLimit(options.calls, options.period)
     if options.responses:
-        fetcher = Fetcher.recorded(spark.read.parquet(options.responses), **pacing)
+        fetcher = Fetcher.recorded(spark.read.parquet(options.responses), rate=rate)
     else:
-        fetcher = Fetcher(http_transport(options.timeout), **pacing)
+        fetcher = Fetcher(http_transport(options.timeout), rate, lanes=options.lanes)
     outcomes = export(
         spark,
         classes=options.classes,
@@ -66,15 +66,11 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = jobs()[options.job]
-    reporting = {"observation": Observation()} if "observation" in inspect.signature(job).parameters else {}
-    result = job(build_session(), options.data_dir, **reporting)
-    if not options.output:
+    result = jobs()[options.job](build_session(), options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
         result.show(truncate=60)
-        return
-    result.write.parquet(options.output)
-    for observation in reporting.values():
-        print(", ".join(f"{name}: {value}" for name, value in observation.get.items()))
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -107,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     how = exporter.add_argument_group("download")
     how.add_argument("--calls", type=float, default=RateLimit.calls, help="per period, cluster-wide (default: 5)")
     how.add_argument("--period", type=float, default=RateLimit.period, help="in seconds (default: 5)")
-    how.add_argument("--lanes", type=int, help="tasks that call side by side (default: one per core)")
+    how.add_argument("--lanes", type=int, help="tasks that call side by side (default: what the rate needs)")
     how.add_argument("--timeout", type=float, default=10.0, help="seconds of silence that fail a call")
     how.add_argument("--responses", metavar="TABLE", help="take answers from this table and not from the network")
 

@@ -31,7 +31,3 @@ def parse_decimal(text: Column) -> Column:
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division towards zero, without a detour through doubles."""
     return F.call_function("div", dividend, F.lit(divisor))
-
-
-def sum_or_zero(value: Column | str) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsift.functions.numbers import sum_or_zero
+from boxsift.functions.nulls import sum_or_zero
 from boxsift.operators.ordered import OrderedGroups, running_sum
 from boxsift.operators.skew import join_summary
 from boxsift.sources.scratch import pin

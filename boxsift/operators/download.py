@@ -121,7 +121,7 @@ def _plan_calls(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
 
 
 def _fetch_and_save(work: DataFrame, fetcher: Fetcher) -> DataFrame:
-    responses = fetcher.fetch(work.select("original_url", "savepath")).withColumn(
+    responses = fetcher.fetch(work.drop("finished")).withColumn(
         "file_name", file_name("original_url")
     )
     holds_body = _can_be_saved() & F.col("savepath").isNull()

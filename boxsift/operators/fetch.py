@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from boxsift.functions.numbers import sum_or_zero
-from boxsift.functions.python import describe_error, python_function, to_values
+from boxsift.functions.nulls import sum_or_zero
+from boxsift.functions.python import describe_error, to_values
 from boxsift.functions.urls import is_accepted
 from boxsift.operators.resumable import Waves
 from boxsift.operators.sequences import enumerate_rows
-from boxsift.sources.scratch import pin, store
+from boxsift.session import shuffle_partitions
+from boxsift.sources.scratch import store
 from boxsift.sources.stores import BatchTable
 from boxsift.sources.transports import Connection, Transport, http_transport, recorded_transport
 
@@ -28,6 +29,9 @@ BYTES_PER_BATCH = 32 << 20
 # By default a stop loses about this much calling time.
 SECONDS_PER_WAVE = 600
 
+# By default there are enough lanes to reach the rate limit with calls that take this long.
+SECONDS_PER_CALL = 8
+
 
 @dataclass(frozen=True)
 class RateLimit:
@@ -90,13 +94,14 @@ class Pacer:
 
 
 class _Response(NamedTuple):
-    n_calls: int
-    start_s: float | None
+    n_calls: int = 0
+    start_s: float | None = None
     http_status: int | None = None
     body: bytes | None = None
     error_text: str | None = None
 
 
+_CALL_COLUMNS = ["obstacle", "route", "lane"]
 _RESPONSE_SCHEMA = pa.schema(zip(_Response._fields, [pa.int32(), pa.float64(), pa.int32(), pa.binary(), pa.string()]))
 
 
@@ -109,14 +114,16 @@ class Fetcher:
     max_calls: int = 3
     clock: Callable[[], Clock] = Clock
     lanes: int | None = None
-    """The number of tasks that call side by side; by default one per core of the cluster."""
+    """The number of tasks that call side by side; by default as many as the rate needs, up to one per core."""
     waves: Waves | None = None
     """How often a download stores its receipts; by default after every ten minutes' worth of calls."""
 
     @classmethod
     def recorded(cls, responses: DataFrame, **options: Any) -> "Fetcher":
-        """Answers from a table of responses. Nothing waits, so waves can be large."""
-        return cls(recorded_transport(responses), **{"clock": VirtualClock, "waves": Waves(at_most=8), **options})
+        """Answers from a table of responses. Nothing waits, so waves can be large and all cores be used."""
+        n_lanes = shuffle_partitions(responses.sparkSession)
+        fetcher = cls(recorded_transport(responses), clock=VirtualClock, lanes=n_lanes, waves=Waves(at_most=8))
+        return replace(fetcher, **options)
 
     def fetch(self, work: DataFrame, lane_by: Column | None = None, earlier_calls: int = 0) -> DataFrame:
         """Call each row's ``original_url``. Every action on the result calls again, so store it once.
@@ -124,42 +131,39 @@ class Fetcher:
         Adds ``n_calls``, the ``start_s`` of the first, and ``http_status``, ``body``, ``n_bytes`` and ``body_md5``
         of the answer or else ``error_text``. Rows are dealt to the lanes by the integer ``lane_by``.
         """
-        n_lanes = self.lanes or work.sparkSession.sparkContext.defaultParallelism
+        n_cores = work.sparkSession.sparkContext.defaultParallelism
+        n_lanes = self.lanes or min(n_cores, math.ceil(SECONDS_PER_CALL / self.rate.interval))
         lane = F.pmod(F.xxhash64("original_url") if lane_by is None else lane_by, F.lit(n_lanes)).cast("int")
-        add_route = self.transport.add_route or (lambda rows: rows.withColumn("route", F.lit(None).cast("string")))
-        dealt = add_route(work).select(*work.columns, "route", lane.alias("lane")).repartitionById(n_lanes, "lane")
-        caller = _Caller(
-            replace(self.transport, add_route=None),
-            self.clock,
-            self.rate.interval,
-            n_lanes,
-            self.max_calls,
-            earlier_calls,
-        )
-        responses = dealt.mapInArrow(
-            caller.call_batches, StructType([*work.schema, *from_arrow_schema(_RESPONSE_SCHEMA)])
-        )
+        if "obstacle" not in work.columns:
+            work = _add(work, "obstacle", self.transport.add_obstacle)
+        dealt = _add(work, "route", self.transport.add_route).withColumn("lane", lane).repartitionById(n_lanes, "lane")
+        caller = _Caller(self.transport.connect, self.clock, self.rate.interval, n_lanes, self.max_calls, earlier_calls)
+        schema = StructType([*dealt.drop(*_CALL_COLUMNS).schema, *from_arrow_schema(_RESPONSE_SCHEMA)])
+        responses = dealt.mapInArrow(caller.call_batches, schema)
         return responses.withColumns({"n_bytes": F.octet_length("body").cast("bigint"), "body_md5": F.md5("body")})
 
     def in_waves(self, work: DataFrame, n_urls: int) -> Iterator[DataFrame]:
         """``work`` in portions to fetch and store one after another."""
         waves = self.waves or Waves(rows=math.ceil(SECONDS_PER_WAVE / self.rate.interval), at_most=10_000)
-        if self.transport.obstacle and n_urls > waves.rows:
+        if self.transport.add_obstacle and n_urls > waves.rows:
             # URLs that cannot be called take no time, so they all go into one wave.
-            obstacle = python_function(self.transport.obstacle, "string", deterministic=False)("original_url")
-            screened = pin(work.withColumn("_blocked", obstacle.isNotNull()))
-            yield screened.where("_blocked").drop("_blocked")
-            work = screened.where(~F.col("_blocked")).drop("_blocked")
+            screened = self.transport.add_obstacle(work)
+            yield screened.where(F.col("obstacle").isNotNull())
+            work = screened.where(F.col("obstacle").isNull())
             n_urls = work.count()
         if n_urls:
             yield from waves.split(work, ["original_url"], n_urls)
 
 
+def _add(work: DataFrame, column: str, add_column: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    return add_column(work) if add_column else work.withColumn(column, F.lit(None).cast("string"))
+
+
 @dataclass(frozen=True)
 class _Caller:
     """The part of a ``Fetcher`` that runs inside a task."""
 
-    transport: Transport
+    connect: Callable[[], Connection]
     clock: Callable[[], Clock]
     interval: float
     n_lanes: int
@@ -168,25 +172,21 @@ class _Caller:
 
     def call_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pacer = None
-        with closing(self.transport.connect()) as connection:
+        with closing(self.connect()) as connection:
             for batch in batches:
                 pacer = pacer or Pacer(self.clock(), self.interval, batch["lane"][0].as_py(), self.n_lanes)
-                waiting, responses, n_bytes = batch.drop_columns(["route", "lane"]), [], 0
-                for url, route in zip(to_values(batch["original_url"]), to_values(batch["route"])):
-                    responses.append(self._call(connection, pacer, url, route))
-                    n_bytes += len(responses[-1].body or b"")
+                waiting, responses, n_bytes = batch.drop_columns(_CALL_COLUMNS), [], 0
+                columns = (to_values(batch[name]) for name in ("original_url", "obstacle", "route"))
+                for url, obstacle, route in zip(*columns):
+                    response = _Response(error_text=obstacle) if obstacle else self._call(connection, pacer, url, route)
+                    responses.append(response)
+                    n_bytes += len(response.body or b"")
                     if n_bytes >= BYTES_PER_BATCH or len(responses) == waiting.num_rows:
-                        columns = (
-                            waiting[: len(responses)].columns
-                            + pa.array(responses, pa.struct(_RESPONSE_SCHEMA)).flatten()
-                        )
-                        yield pa.record_batch(columns, names=waiting.column_names + _RESPONSE_SCHEMA.names)
+                        yield _beside(waiting[: len(responses)], responses)
                         waiting, responses, n_bytes = waiting[len(responses) :], [], 0
 
     def _call(self, connection: Connection, pacer: Pacer, url: str, route: Any) -> _Response:
-        response = _Response(0, None, error_text=self.transport.obstacle and self.transport.obstacle(url))
-        if response.error_text:
-            return response
+        response = _Response()
         for n_calls in range(1, self.max_calls + 1):
             now = pacer.wait()
             start_s = now if n_calls == 1 else response.start_s
@@ -197,6 +197,11 @@ class _Caller:
         return response
 
 
+def _beside(rows: pa.RecordBatch, responses: list[_Response]) -> pa.RecordBatch:
+    columns = pa.array(responses, pa.struct(_RESPONSE_SCHEMA)).flatten()
+    return pa.record_batch(rows.columns + columns, names=rows.column_names + _RESPONSE_SCHEMA.names)
+
+
 def fetch_to_table(urls: DataFrame, fetcher: Fetcher, folder: str) -> DataFrame:
     """Call every URL and store the responses, ``accepted`` ones and rejects in a partition each."""
     responses = fetcher.fetch(urls).withColumn("accepted", is_accepted(F.col("http_status")))

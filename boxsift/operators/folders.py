@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxsift.functions.nulls import all_present
 from boxsift.functions.urls import file_name, is_usable_name
 from boxsift.operators.download import IMAGES_FOLDER
-from boxsift.operators.observe import all_present
 from boxsift.operators.selection import catalog_urls
 from boxsift.operators.skew import join_summary
 from boxsift.sources.scratch import pin

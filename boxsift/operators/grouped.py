@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from boxsift.functions.nulls import all_present
 from boxsift.functions.numbers import whole_quotient
 from boxsift.functions.python import TypeLike, arrow_type, runs_of, spark_type
-from boxsift.operators.observe import all_present, observe_rows
+from boxsift.operators.observe import observe_rows
 from boxsift.operators.ordered import OrderedGroups, running_sum
 from boxsift.sources.scratch import materialize, pin
 

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.formats import clock_text, rate_text, si_text
-from boxsift.functions.numbers import finite, sum_or_zero, to_micros, to_seconds
+from boxsift.functions.nulls import sum_or_zero
+from boxsift.functions.numbers import finite, to_micros, to_seconds
 from boxsift.operators.ordered import OrderedGroups, earliest, latest, previous, running_count, running_sum
 from boxsift.operators.recurrence import Recurrence
 from boxsift.operators.windows import DEFAULT_SMOOTHING, moving_average

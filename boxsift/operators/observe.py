@@ -6,11 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from boxsift.functions.numbers import sum_or_zero
+from boxsift.functions.nulls import all_present, sum_or_zero
 
 
-def observe_rows(df: DataFrame, observation: Observation | None, **figures: Column) -> DataFrame:
-    """Pass ``df`` on unchanged. After an action, ``observation.get`` has ``figures``, by default ``n_rows``."""
+def observe_rows(df: DataFrame, observation: Observation | str | None, **figures: Column) -> DataFrame:
+    """Pass ``df`` on unchanged. After an action, ``observation.get`` has ``figures``, by default ``n_rows``.
+
+    For a stream, give a name: the figures then appear under it in the progress of every micro-batch.
+    """
     if observation is None:
         return df
     figures = figures or {"n_rows": F.count("*")}
@@ -42,8 +45,3 @@ def work_units(df: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFra
         groups = df.where(all_present(keys)).select(*keys).distinct()
         counts.append(groups.agg(F.lit(name).alias("unit_kind"), F.count("*").alias("n_units")))
     return reduce(DataFrame.unionByName, counts)
-
-
-def all_present(columns: Sequence[str]) -> Column:
-    """Whether none of ``columns`` is null."""
-    return reduce(lambda so_far, name: so_far & F.col(name).isNotNull(), columns, F.lit(True))

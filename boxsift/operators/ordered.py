@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxsift.operators.recurrence import Recurrence, entry_states, run_recurrence
-from boxsift.operators.skew import join_null_safe, shuffle_partitions, split_hot_groups
+from boxsift.operators.skew import join_null_safe, split_hot_groups
+from boxsift.session import shuffle_partitions
 from boxsift.sources.scratch import pin
 
 _SLICE = "_slice"

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxsift.operators.observe import all_present
+from boxsift.functions.nulls import all_present
 from boxsift.operators.sequences import enumerate_rows, enumerate_slice
 from boxsift.operators.skew import join_summary, tiled_join
 from boxsift.sources.dataset import Dataset

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.functions.numbers import whole_quotient
-from boxsift.operators.skew import join_null_safe, shuffle_partitions
+from boxsift.operators.skew import join_null_safe
+from boxsift.session import shuffle_partitions
 from boxsift.sources.scratch import materialize, pin
 
 # Up to this many rows, Spark's top-k replaces a full sort. It merges this many rows from each partition.

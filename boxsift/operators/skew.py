@@ -2,19 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxsift.session import shuffle_partitions
 from boxsift.sources.scratch import materialize, pin
 
 HOT_ROWS_SETTING = "spark.boxsift.minHotGroupRows"
-DEFAULT_HOT_ROWS = 50_000
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+DEFAULT_HOT_ROWS = 200_000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,15 +32,15 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups if there are any.
 
-    A group is hot if it would fill more than half of an average shuffle partition and has more rows than
-    ``spark.boxsift.minHotGroupRows``. So there are fewer than two hot keys per partition at any data size,
-    which is the bound on what is broadcast here.
+    A group is hot if it is larger than an average shuffle partition and than ``spark.boxsift.minHotGroupRows``,
+    below which one task is done sooner than a split. So there are fewer hot keys than partitions at any data
+    size, which is the bound on what is broadcast here.
     """
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
     floor = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    limit = max(floor, (total or 0) // (2 * shuffle_partitions(spark)))
+    limit = max(floor, (total or 0) // shuffle_partitions(spark))
     if (largest or 0) <= limit:
         return rows, None
     hot_keys = F.broadcast(pin(sizes.where(F.col("_size") > limit).select(*keys)))

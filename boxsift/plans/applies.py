@@ -1,6 +1,6 @@
 """Jobs that run a function of their own on values, rows, groups, windows and sequences.
 
-Where a job takes an ``observation``, it reports there how many values, cells, rows or groups it processed.
+Those on values, cells, rows and groups store their result, and log how many they processed.
 """
 
 import logging
@@ -18,7 +18,7 @@ from boxsift.functions.numbers import whole_quotient
 from boxsift.operators import apply, grouped, observe, sequences, windows
 from boxsift.operators.journal import distinct_calls
 from boxsift.operators.sequences import Ordered
-from boxsift.sources.scratch import scratch_folder
+from boxsift.sources.scratch import materialize, scratch_folder
 from boxsift.sources.tables import EDGES, load_table
 
 log = logging.getLogger(__name__)
@@ -71,26 +71,27 @@ def share_of_trimmed_mean(boxes: pd.DataFrame) -> dict:
     return {"n_areas": n_areas, "share": kept_sum / (n_areas - 2 * n_trimmed)}
 
 
-def map_values(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+def map_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy every title: one Unicode form, and single spaces between words only."""
     titles = load_table(spark, data_dir, "image_catalog").select("line_no", "title")
-    return apply.map_values(titles, "title", tidy_title, "string", "tidy_title", observation).drop("title")
+    counted = Observation()
+    return _store(apply.map_values(titles, "title", tidy_title, "string", "tidy_title", counted).drop("title"), counted)
 
 
-def map_cells(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+def map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the four relative edges of every box into whole pixels."""
     boxes = _boxes(spark, data_dir).select("line_no", "image_id", *EDGES)
-    return apply.map_cells(boxes, EDGES, to_pixels, "int", observation)
+    counted = Observation()
+    return _store(apply.map_cells(boxes, EDGES, to_pixels, "int", counted), counted)
 
 
-def apply_rows(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+def apply_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A credit line for every catalogue row, and whether its image lies on its side."""
     columns = ["title", "author", "license", "rotation"]
     images = load_table(spark, data_dir, "image_catalog").select("line_no", *columns)
-    credited = apply.apply_rows(
-        images, credit, "credit_line string, sideways boolean", columns, observation=observation
-    )
-    return credited.select("line_no", "result.*")
+    counted = Observation()
+    credited = apply.apply_rows(images, credit, "credit_line string, sideways boolean", columns, observation=counted)
+    return _store(credited.select("line_no", "result.*"), counted)
 
 
 def apply_column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +104,16 @@ def apply_column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def group_apply(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+def group_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boxes that are more than eight times as large as the exact median of their label."""
     boxes = grouped.with_median(_areas(spark, data_dir, "line_no", "image_id"), ["label_name"], "area", "median_area")
     schema = "line_no bigint, label_name string, image_id string, area double, median_area double"
-    return grouped.group_apply(boxes, ["label_name"], unusually_large, schema, in_pieces=True, observation=observation)
+    counted = Observation()
+    large = grouped.group_apply(boxes, ["label_name"], unusually_large, schema, in_pieces=True, observation=counted)
+    return _store(large, counted)
 
 
-def group_aggregate(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+def group_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's exact mean box area, leaving out the smallest and the largest tenth."""
 
     def combine(piece: Column) -> Column:
@@ -118,24 +121,21 @@ def group_aggregate(spark: SparkSession, data_dir: str, observation: Observation
 
     cuts = {"lowest": lambda n: whole_quotient(n, 10), "highest": lambda n: n - 1 - whole_quotient(n, 10)}
     boxes = grouped.with_order_statistics(_areas(spark, data_dir), ["label_name"], "area", **cuts)
+    result_type, counted = "n_areas bigint, share double", Observation()
     labels = grouped.group_aggregate(
-        boxes,
-        ["label_name"],
-        share_of_trimmed_mean,
-        "n_areas bigint, share double",
-        combine=combine,
-        observation=observation,
+        boxes, ["label_name"], share_of_trimmed_mean, result_type, combine=combine, observation=counted
     )
-    return labels.select("label_name", "result.*")
+    return _store(labels.select("label_name", "result.*"), counted)
 
 
-def group_transform(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+def group_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box's area as a multiple of the mean area of its label."""
     boxes = grouped.with_group_figures(_areas(spark, data_dir, "line_no"), ["label_name"], mean_area=F.avg("area"))
+    counted = Observation()
     sized = grouped.group_transform(
-        boxes, ["label_name"], relative_area, "double", "relative_area", in_pieces=True, observation=observation
+        boxes, ["label_name"], relative_area, "double", "relative_area", in_pieces=True, observation=counted
     )
-    return sized.select("line_no", "label_name", "relative_area")
+    return _store(sized.select("line_no", "label_name", "relative_area"), counted)
 
 
 def rolling_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +211,13 @@ def work_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return observe.work_units(_boxes(spark, data_dir), groupings)
 
 
+def _store(result: DataFrame, counted: Observation) -> DataFrame:
+    """Compute ``result`` once, and log what was counted on the way."""
+    stored = materialize(result)
+    log.info("Processed %s.", counted.get)
+    return stored
+
+
 def _boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "box_annotations")
 

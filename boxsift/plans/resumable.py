@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxsift.functions.numbers import sum_or_zero
+from boxsift.functions.nulls import sum_or_zero
 from boxsift.operators.resumable import ResumableColumnJob, ResumableJob, RowsFailed
 from boxsift.sources.scratch import scratch_folder
 from boxsift.sources.tables import EDGES, load_table

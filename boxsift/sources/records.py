@@ -6,7 +6,8 @@ Every delimiter ends a record, so empty records count. Text after the last delim
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxsift.functions.numbers import sum_or_zero, whole_quotient
+from boxsift.functions.nulls import sum_or_zero
+from boxsift.functions.numbers import whole_quotient
 from boxsift.sources.files import write_files
 from boxsift.sources.storage import qualify
 

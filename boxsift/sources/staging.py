@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.python import python_function
+from boxsift.session import shuffle_partitions
 from boxsift.sources.storage import Storage, qualify
 from boxsift.sources.transports import HttpConnection
 
@@ -31,4 +32,5 @@ def stage_files(files: DataFrame, folder: str, download: Callable[[dict], Iterab
         return True
 
     copied = python_function(stage, "boolean", deterministic=False)(F.struct(*files.columns))
-    return files.select(copied.alias("copied")).where("copied").count()
+    spread = files.repartition(shuffle_partitions(files.sparkSession), "staged_path")
+    return spread.select(copied.alias("copied")).where("copied").count()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boxsift.sources.scratch import materialize
 from boxsift.sources.storage import Storage, escape_glob, qualify
 
 
@@ -137,6 +138,16 @@ class KeyedTable:
         history = self.batches.read()
         return self._newest(history, wanted) if self.batches.n_batches() > 1 else history.select(wanted)
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted``, whose columns are keys or follow from the keys.
+
+        A few wanted rows filter the scan, so that a small batch does not shuffle a large table.
+        """
+        if not self.batches.n_batches():
+            return self.read()
+        history = self.batches.read().join(materialize(wanted.distinct()), wanted.columns, "left_semi")
+        return self._newest(history, self.columns) if self.batches.n_batches() > 1 else history.select(self.columns)
+
     def _newest(self, history: DataFrame, columns: Sequence[str]) -> DataFrame:
         values = F.struct(*(name for name in columns if name not in self.keys))
         newest = history.groupBy(self.keys).agg(F.max_by(values, "_version").alias("_row"))

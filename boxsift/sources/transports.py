@@ -6,15 +6,18 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
-from urllib.parse import urlsplit
 from urllib.request import getproxies
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxsift.functions.python import python_function
+from boxsift.session import shuffle_partitions
+from boxsift.sources.scratch import materialize
 from boxsift.sources.storage import CHUNK_BYTES
 
-SECONDS_BETWEEN_LOOKUPS = 30.0
+# The host of an http or https URL: a name or address after any user name, or an IPv6 address in brackets.
+_WEB_HOST = r"(?i)\Ahttps?://(?:[^/?#]*@)?(\[[^\]]+\]|[^/?#:]+)"
 
 
 class Answer(NamedTuple):
@@ -39,36 +42,9 @@ class Transport:
     """Opens a connection inside a task."""
     add_route: Callable[[DataFrame], DataFrame] | None = None
     """Gives each URL a column ``route``, which the connection receives with the call."""
-    obstacle: Callable[[str], str | None] | None = None
-    """Says why a call to a URL could not even leave the machine. Such a URL uses none of the rate limit."""
-
-
-class HttpObstacles:
-    """Only ``http`` and ``https`` URLs of existing hosts are called, since manifests come from outside."""
-
-    def __init__(self) -> None:
-        self._lookups: dict[tuple[str, str], tuple[float, str | None]] = {}
-
-    def __call__(self, url: str) -> str | None:
-        try:
-            parts = urlsplit(url)
-        except ValueError as error:
-            return f"malformed URL: {error}"
-        if parts.scheme not in ("http", "https") or not parts.hostname:
-            return "not an http or https URL"
-        origin, now = (parts.scheme, parts.hostname), time.monotonic()
-        if origin not in self._lookups or now - self._lookups[origin][0] > SECONDS_BETWEEN_LOOKUPS:
-            self._lookups[origin] = now, self._lookup_failure(*origin)
-        return self._lookups[origin][1]
-
-    @staticmethod
-    def _lookup_failure(scheme: str, host: str) -> str | None:
-        if {scheme, "all"}.isdisjoint(getproxies()):
-            try:
-                socket.getaddrinfo(host, None)
-            except (OSError, UnicodeError) as error:
-                return f"host not found: {error}"
-        return None
+    add_obstacle: Callable[[DataFrame], DataFrame] | None = None
+    """Gives each URL a column ``obstacle``: why a call could not even leave the machine, or null. A URL with an
+    obstacle is not called and uses none of the rate limit."""
 
 
 class HttpConnection(Connection):
@@ -120,9 +96,29 @@ class _FunctionConnection(Connection):
         return Answer(*self._call(url))
 
 
+def lookup_failure(host: str) -> str | None:
+    """Why ``host`` has no address. Behind a proxy, which looks names up itself, there is no telling."""
+    if {"http", "https", "all"}.isdisjoint(getproxies()):
+        try:
+            socket.getaddrinfo(host.strip("[]"), None)
+        except (OSError, ValueError) as error:
+            return f"host not found: {error}"
+    return None
+
+
+def add_web_obstacle(work: DataFrame, check_host: Callable[[str], str | None] = lookup_failure) -> DataFrame:
+    """Manifests come from outside, so only web URLs of existing hosts are called. Each host is looked up once."""
+    hosted = work.withColumn("_host", F.lower(F.regexp_extract("original_url", _WEB_HOST, 1)))
+    hosts = hosted.select("_host").where(F.col("_host") != "").distinct()
+    failure = python_function(check_host, "string", deterministic=False)("_host")
+    checked = hosts.repartition(shuffle_partitions(work.sparkSession), "_host").withColumn("obstacle", failure)
+    obstacle = F.when(F.col("_host") == "", "not an http or https URL").otherwise(F.col("obstacle"))
+    return hosted.join(materialize(checked), "_host", "left").withColumn("obstacle", obstacle).drop("_host")
+
+
 def http_transport(timeout: float = 10.0, deadline: float = 120.0) -> Transport:
     """Real hosts. A call fails after ``timeout`` seconds of silence or ``deadline`` seconds in all."""
-    return Transport(partial(HttpConnection, timeout, deadline), obstacle=HttpObstacles())
+    return Transport(partial(HttpConnection, timeout, deadline), add_obstacle=add_web_obstacle)
 
 
 def recorded_transport(responses: DataFrame) -> Transport:

@@ -39,6 +39,7 @@ from boxsift.streaming.job import StreamJob
 MAX_DELAY_SECONDS = 600.0
 
 _BEGINNING_US = -(1 << 62)
+_MAX_HELD_BATCHES = 32
 
 
 class _Step(NamedTuple):
@@ -68,9 +69,8 @@ class _MeterStream(StreamJob):
     def _apply(self, events: DataFrame, step: _Step) -> DataFrame:
         """Commit the output for summary and settled ``events``, and return their tasks' new summaries."""
 
-    def _wakes_without_events(self, step: _Step) -> Column:
-        """Which summaries ``_apply`` must see although their task has no settled event."""
-        return F.lit(False)
+    def _tasks_to_update(self, settled: DataFrame, step: _Step) -> DataFrame:
+        return settled.select("task_id")
 
     def _advance(self, name: str, arrived: DataFrame | None) -> None:
         """Commits go output first, then summaries, then held events: each after all that is computed from it."""
@@ -88,18 +88,17 @@ class _MeterStream(StreamJob):
         if end is None:
             return
         step = _Step(name, old_horizon, end if arrived is None else new_horizon)
-        events = events.where(at >= old_horizon).drop("was_held")
+        events = events.where(at >= old_horizon)
         is_settled = F.lit(True) if arrived is None else at < new_horizon
         if not self._tasks.batches.has(name):
             settled = events.where(is_settled)
-            active = settled.select("task_id", F.lit(True).alias("active")).distinct()
-            summaries = (
-                self._tasks.read()
-                .join(active, "task_id", "left")
-                .where(F.col("active") | self._wakes_without_events(step))
-            )
-            self._tasks.upsert(self._apply(settled.unionByName(pin(summaries), allowMissingColumns=True), step), name)
-        self._held.replace(events.where(~is_settled), name)
+            summaries = pin(self._tasks.lookup(self._tasks_to_update(settled, step)))
+            self._tasks.upsert(self._apply(settled.unionByName(summaries, allowMissingColumns=True), step), name)
+        # Events that have settled since they were stored are skipped above, and cleared out now and then.
+        if arrived is not None and self._held.n_batches() < _MAX_HELD_BATCHES:
+            self._held.append(arrived.where(~is_settled), name)
+        else:
+            self._held.replace(events.where(~is_settled).drop("was_held"), name)
 
 
 class ProgressStream(_MeterStream):
@@ -202,8 +201,9 @@ class StallStream(_MeterStream):
         """The ``event_id`` and ``task_id`` of the event before each silence, and the due time ``alert_at``."""
         return self._alerts.read()
 
-    def _wakes_without_events(self, step: _Step) -> Column:
-        return ~is_kind(CLOSE) & (F.unix_micros("ts") + self._stall_us > step.old_horizon)
+    def _tasks_to_update(self, settled: DataFrame, step: _Step) -> DataFrame:
+        may_fall_due = self._tasks.batches.read().where(F.unix_micros("ts") + self._stall_us > step.old_horizon)
+        return settled.select("task_id").union(may_fall_due.select("task_id"))
 
     def _apply(self, events: DataFrame, step: _Step) -> DataFrame:
         applied = applied_events(events).to_df()

@@ -74,7 +74,7 @@ class DownloadStream(StreamJob):
         )
 
         saved = F.col("outcome") == "saved"
-        displaced = self._receipts.read().where(saved).join(outcomes.where(saved), "file_name", "left_semi")
+        displaced = self._receipts.lookup(outcomes.where(saved).select("file_name")).where(saved)
         changes = displaced.withColumn("outcome", F.lit("overwritten")).unionByName(
             outcomes.withColumnRenamed("pos", "first_line_no").select(self._receipts.columns)
         )

@@ -1,10 +1,14 @@
 """Following training runs live."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boxsift.functions.numbers import sum_or_zero
+from boxsift.functions.nulls import sum_or_zero
 from boxsift.operators.training import BATCH_END, EPOCH_END, batch_samples, log_place
 from boxsift.sources.stores import KeyedTable
 from boxsift.streaming.job import StreamJob
@@ -40,7 +44,8 @@ class TrainingStream(StreamJob):
             F.when(F.col("hook") == BATCH_END, batch_samples()).alias("n_samples"),
             F.when(planned.isNotNull(), F.struct(log_place().alias("place"), planned)).alias("plan"),
         )
-        epochs = logs.dropDuplicates(["log_id"]).groupBy("run_id", "epoch").agg(
+        distinct = logs.mapInArrow(_drop_nearby_copies, logs.schema).dropDuplicates(["log_id"])
+        epochs = distinct.groupBy("run_id", "epoch").agg(
             F.count_if("ends_epoch").alias("n_ends"),
             sum_or_zero("n_samples").alias("n_samples"),
             F.max("plan").alias("plan"),
@@ -53,7 +58,7 @@ class TrainingStream(StreamJob):
     def _update(self, epochs: DataFrame, number: int) -> None:
         # The rows are totals and not increments, so a repeated batch only writes them again.
         changed = self._epochs.batches.read_batches(self._epochs.upsert(epochs))
-        runs = self._epochs.read().join(changed, "run_id", "left_semi").groupBy("run_id").agg(
+        runs = self._epochs.lookup(changed.select("run_id")).groupBy("run_id").agg(
             F.sum("n_ends").alias("epochs_done"),
             F.max("plan")["epochs"].alias("epochs_planned"),
             F.max("epoch").alias("current_epoch"),
@@ -62,3 +67,10 @@ class TrainingStream(StreamJob):
         self._runs.upsert(
             runs.withColumn("finished", (F.col("epochs_done") >= F.col("epochs_planned")).eqNullSafe(True))
         )
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` has no step before its shuffle, so a flood of copies would go to one task."""
+    for batch in batches:
+        _, first_rows = np.unique(batch["log_id"].to_numpy(), return_index=True)
+        yield batch.take(first_rows)

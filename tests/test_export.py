@@ -188,7 +188,7 @@ def test_each_valid_request_gets_its_own_folder_and_urls_are_called_once(spark,
     assert box_export(out / "4__up") == (box_export(out / "1_same")[0], [])
 
 
-def test_the_command_line(spark, data_root, out, tmp_path, capsys):
+def test_the_command_line(spark, data_root, out, tmp_path, capsys, caplog):
     tables = {
         "classes": "class_descriptions",
         "annotations": "box_annotations",
@@ -210,4 +210,4 @@ def test_the_command_line(spark, data_root, out, tmp_path, capsys):
     assert f"saved: {len(list(out.glob('images/*')))}" in capsys.readouterr().out
 
     assert cli.main(["run", "map_values", str(data_root / "sf0.001"), "--output", str(tmp_path / "titles")]) == 0
-    assert f"n_values: {spark.read.parquet(str(tmp_path / 'titles')).count()}" in capsys.readouterr().out
+    assert f"'n_values': {spark.read.parquet(str(tmp_path / 'titles')).count()}" in caplog.text

@@ -3,7 +3,9 @@
 import io
 import random
 import socket
+from functools import partial
 from itertools import pairwise
+from types import SimpleNamespace
 
 import pytest
 import requests
@@ -15,7 +17,7 @@ from boxsift.plans.downloads import download_from_live_hosts
 from boxsift.sources import transports
 from boxsift.sources.stores import BatchTable
 from boxsift.sources.tables import SCHEMAS
-from boxsift.sources.transports import HttpConnection, HttpObstacles, Transport, function_transport
+from boxsift.sources.transports import HttpConnection, Transport, add_web_obstacle, function_transport, lookup_failure
 from tests.small_collection import LoggedNetwork
 from tests.support import rows_of
 
@@ -40,7 +42,8 @@ def canned_http(**limits):
 
     def connect():
         connection = HttpConnection(**limits)
-        connection.session.mount("https://", Echo())
+        for scheme in ("http://", "https://"):
+            connection.session.mount(scheme, Echo())
         return connection
 
     return connect
@@ -109,20 +112,24 @@ def test_a_rate_limit_must_be_positive(limit):
         RateLimit(**limit)
 
 
-def test_only_web_urls_of_existing_hosts_are_called(monkeypatch):
-    looked_up = []
+def test_only_web_urls_of_existing_hosts_are_called(spark):
+    callable_urls = ["HTTP://UP.example:8080?a", "https://[::1]/a", "https://up.example/a@b", "https://who@up.example"]
+    others = ["https://down.example/up.example", "file:///etc/hosts", "ftp://up.example/a", "a.jpg", "http:///a"]
+    screened = add_web_obstacle(
+        urls(spark, *callable_urls, *others), lambda host: None if host in ("up.example", "[::1]") else "no"
+    )
+    assert rows_of(screened.where("obstacle IS NULL"), "original_url") == [(url,) for url in callable_urls]
 
-    def lookup(host, _):
-        looked_up.append(host)
-        if host != "up.example":
-            raise socket.gaierror("unknown")
 
-    monkeypatch.setattr(socket, "getaddrinfo", lookup)
+def test_names_are_looked_up_unless_a_proxy_does_that(monkeypatch):
+    def no_such_host(*_):
+        raise socket.gaierror("unknown")
+
+    monkeypatch.setattr(transports, "socket", SimpleNamespace(getaddrinfo=no_such_host))
     monkeypatch.setattr(transports, "getproxies", dict)
-    obstacle = HttpObstacles()
-    assert obstacle("https://up.example/a") is None and obstacle("https://UP.example/b") is None
-    assert all(map(obstacle, ["https://down.example/a", "file:///etc/hosts", "a.jpg", "http://[", "http:///a"]))
-    assert looked_up == ["up.example", "down.example"]
+    assert lookup_failure("down.example") == "host not found: unknown"
+    monkeypatch.setattr(transports, "getproxies", lambda: {"https": "http://proxy.example"})
+    assert lookup_failure("down.example") is None
 
 
 def test_an_http_call_is_bounded_in_size_and_time():
@@ -137,10 +144,11 @@ def test_an_http_call_is_bounded_in_size_and_time():
 
 
 def test_a_live_download_over_http_sessions(spark, data_root, tmp_path):
-    transport = Transport(canned_http(), obstacle=lambda url: None if url.startswith("https://s") else "host not found")
+    only_first_host = partial(add_web_obstacle, check_host=lambda host: None if host.startswith("s1.") else "not found")
+    transport = Transport(canned_http(), add_obstacle=only_first_host)
     fetcher = Fetcher(transport, clock=VirtualClock, lanes=2, waves=Waves(rows=100))
     outcomes = download_from_live_hosts(spark, str(data_root / "sf0.001"), str(tmp_path), fetcher).collect()
     assert {"saved", "unreachable", "http_error"} <= {row.outcome for row in outcomes}
-    assert all(row.n_calls == row.original_url.startswith("https://s") for row in outcomes)
+    assert all(row.n_calls == row.original_url.lower().startswith(("http://s1.", "https://s1.")) for row in outcomes)
     saved = {row.file_name: row.n_bytes for row in outcomes if row.outcome == "saved"}
     assert {file.name: file.stat().st_size for file in tmp_path.glob("images/*")} == saved

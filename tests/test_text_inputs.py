@@ -13,10 +13,11 @@ from tests.support import rows_of
 
 
 @pytest.fixture(params=["in a table", "on storage"])
-def split(request, spark, tmp_path, configure, as_if_large):
-    """Gives the CSV records of texts. On storage, every file is cut into many splits."""
+def split(request, spark, tmp_path, configure, as_if_large, monkeypatch):
+    """Gives the CSV records of texts. Every file is cut into many portions or splits."""
 
     def in_table(layout, *texts):
+        monkeypatch.setattr("boxsift.sources.csv_inputs.RECORDS_PER_PORTION", 2)
         return split_texts(spark.createDataFrame(list(enumerate(texts)), "file_id bigint, file_text string"), layout)
 
     def on_storage(layout, *texts):

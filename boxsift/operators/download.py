@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.urls import file_name, is_accepted, is_http_error, is_usable_name
 from boxsift.operators.fetch import Fetcher
-from boxsift.operators.skew import join_summary
 from boxsift.sources.files import file_digest, save_files, write_files
-from boxsift.sources.scratch import pin
+from boxsift.sources.scratch import materialize, pin
 from boxsift.sources.stores import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -71,25 +70,30 @@ def file_name_conflicts(urls: DataFrame, order: str, savepath: str) -> DataFrame
     Adds ``file_name``, ``target_path``, the ``winner_url`` that gets the file, and a ``verdict``: ``bad_name``,
     ``alone``, ``wins`` or ``loses``.
     """
-    named = pin(urls.withColumn("file_name", file_name("original_url")))
+    named = materialize(urls).withColumn("file_name", file_name("original_url"))
     usable = is_usable_name(F.col("file_name"))
-    claims = (
-        named.where(usable)
-        .groupBy("file_name")
-        .agg(F.count("*").alias("n_urls"), F.max_by("original_url", order).alias("winner_url"))
-    )
+    contests = _contests(named.where(usable), ["file_name"], F.max_by("original_url", order).alias("last_url"))
     verdict = (
         F.when(~usable, "bad_name")
-        .when(F.col("n_urls") == 1, "alone")
-        .when(F.col("winner_url") == F.col("original_url"), "wins")
+        .when(F.col("last_url").isNull(), "alone")
+        .when(F.col("last_url") == F.col("original_url"), "wins")
         .otherwise("loses")
     )
-    target_path = F.when(usable, F.concat(F.lit(f"{savepath}/"), _image_path()))
-    return join_summary(named, claims, "file_name", "left").select(
-        "original_url", "file_name", verdict.alias("verdict"), target_path.alias("target_path"), "winner_url"
+    return named.join(contests, "file_name", "left").select(
+        "original_url",
+        "file_name",
+        verdict.alias("verdict"),
+        F.when(usable, F.concat(F.lit(f"{savepath}/"), _image_path())).alias("target_path"),
+        F.when(usable, F.coalesce("last_url", "original_url")).alias("winner_url"),
     )
 
 
+def _contests(claims: DataFrame, file: list[str], figure: Column) -> DataFrame:
+    """``figure`` for each file with several claims. Stored, so that a join broadcasts these if they are few."""
+    files = claims.groupBy(file).agg(F.count("*").alias("n_claims"), figure)
+    return materialize(files.where(F.col("n_claims") > 1).drop("n_claims"))
+
+
 def _image_path() -> Column:
     return F.concat(F.lit(f"{IMAGES_FOLDER}/"), "file_name")
 
@@ -104,8 +108,8 @@ def _can_be_saved() -> Column:
 
 def _plan_calls(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
     """Each URL once: whether it is ``finished``, and its ``savepath`` if it has exactly one file all to itself."""
-    contested = targets.groupBy(_FILE).agg(F.count("*").alias("n_rivals")).where(F.col("n_rivals") > 1)
-    places = join_summary(targets.select("original_url", *_FILE), contested, _FILE, "left")
+    contests = _contests(targets, _FILE, F.lit(True).alias("contested"))
+    places = targets.select("original_url", *_FILE).join(contests, _FILE, "left")
     finished = F.lit(False)
     if receipts.batches.n_batches():
         places = places.join(receipts.read("http_status", "body_md5", "holds_body"), "original_url", "left")
@@ -114,7 +118,7 @@ def _plan_calls(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
         finished = F.when(needs_file, F.col("file.md5").eqNullSafe(F.col("body_md5"))).otherwise(
             F.col("http_status").isNotNull()
         )
-    alone = (F.count("*") == 1) & (F.count("n_rivals") == 0)
+    alone = (F.count("*") == 1) & (F.count("contested") == 0)
     return places.groupBy("original_url").agg(
         F.when(alone, F.max("savepath")).alias("savepath"), F.bool_and(finished).alias("finished")
     )
@@ -138,13 +142,7 @@ def _fetch_and_save(work: DataFrame, fetcher: Fetcher) -> DataFrame:
 def _outcomes(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
     answers = receipts.read("n_calls", "http_status", "n_bytes", "body_md5", "error_text", "holds_body")
     tried = targets.join(answers, "original_url")
-    contests = (
-        tried.where(_can_be_saved())
-        .groupBy(_FILE)
-        .agg(F.min("pos").alias("first_pos"), F.max("pos").alias("winning_pos"))
-        .where(F.col("first_pos") < F.col("winning_pos"))
-        .drop("first_pos")
-    )
+    contests = _contests(tried.where(_can_be_saved()), _FILE, F.max("pos").alias("winning_pos"))
     outcome = (
         F.when(F.col("http_status").isNull(), "unreachable")
         .when(is_http_error(F.col("http_status")), "http_error")
@@ -152,4 +150,4 @@ def _outcomes(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
         .when(F.col("pos") < F.col("winning_pos"), "overwritten")
         .otherwise("saved")
     )
-    return join_summary(tried, contests, _FILE, "left").withColumn("outcome", outcome).drop("winning_pos")
+    return tried.join(contests, _FILE, "left").withColumn("outcome", outcome).drop("winning_pos")

@@ -3,32 +3,20 @@
 import hashlib
 import posixpath
 import re
-from collections.abc import Collection, Mapping
-from typing import NamedTuple
+from collections.abc import Collection
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.operators.concurrency import side_by_side
-from boxsift.sources.csv_inputs import ANNOTATIONS, CATALOG, CLASSES, CsvLayout, ingest, split_files, widen
+from boxsift.sources.csv_files import CsvLayout, StoredFiles
+from boxsift.sources.csv_inputs import ANNOTATIONS, CATALOG, CLASSES, Input, csv_input
 from boxsift.sources.dataset import Dataset
 from boxsift.sources.staging import stage_files
 from boxsift.sources.storage import escape_glob
 
 
-class Input(NamedTuple):
-    """One input of a dataset, with the headings that its columns had in a CSV file."""
-
-    rows: DataFrame
-    headings: Mapping[str, str] = {}
-
-
-def csv_input(records: DataFrame, layout: CsvLayout, folder: str, role: str) -> Input:
-    """Ingest CSV records into ``<folder>/<role>``, where their quarantine is kept too."""
-    return Input(*widen(ingest(records, layout, f"{folder}/{role}"), role))
-
-
 def assemble_dataset(classes: Input, annotations: Input, catalog: Input, may_share: Collection[str] = ()) -> Dataset:
     """Put three inputs together, refusing a heading that both the annotations and the catalogue have.
 
@@ -49,7 +37,7 @@ def read_input(spark: SparkSession, location: str, layout: CsvLayout, folder: st
         location = escape_glob(_staged_copy(spark, location, f"{folder}/staged"))
     if location.rstrip("/").endswith(".parquet"):
         return Input(spark.read.parquet(location))
-    return csv_input(split_files(spark, location, layout), layout, folder, role)
+    return csv_input(StoredFiles(spark, location), layout, folder, role)
 
 
 def read_dataset(

@@ -3,12 +3,13 @@
 Every delimiter ends a record, so empty records count. Text after the last delimiter is a record too.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxsift.functions.nulls import sum_or_zero
 from boxsift.functions.numbers import whole_quotient
 from boxsift.sources.files import write_files
+from boxsift.sources.scratch import materialize
 from boxsift.sources.storage import qualify
 
 RECORDS_PER_PART = 100_000
@@ -20,16 +21,23 @@ def delimiter_of_kind() -> Column:
 
 
 def scan_records(spark: SparkSession, location: str, delimiter: str = "\n") -> DataFrame:
-    """Each ``record`` of a file or tree of files, with its path as ``file_id`` and a ``record_no`` to sort by.
+    """Each ``record`` of a file or tree of files, with its path as ``file_id`` and its ``record_no`` from 1.
 
-    ``record_no`` is a struct whose values depend on how Spark splits the files; only its order has a meaning.
-    A byte order mark at the start of a file is dropped.
+    A byte order mark at the start of a file is dropped. Records are numbered inside the blocks that Spark reads,
+    without a shuffle. They are stored first, because another scan might cut the files into other blocks.
     """
-    lines = spark.read.text(location, lineSep=delimiter, recursiveFileLookup=True)
-    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_id"), place.alias("record_no"), F.col("value").alias("record")
+    records = materialize(
+        spark.read.text(location, lineSep=delimiter, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("record"),
+        )
     )
+    blocks = records.groupBy("file_id", "block").agg(F.count("*").alias("n_records"), F.max("row").alias("last_row"))
+    shift = F.sum("n_records").over(Window.partitionBy("file_id").orderBy("block")) - F.col("last_row")
+    shifted = records.join(materialize(blocks.withColumn("shift", shift)), ["file_id", "block"])
+    return shifted.select("file_id", (F.col("row") + F.col("shift")).alias("record_no"), "record")
 
 
 def cut_records(files: DataFrame, delimiter: Column | str, keep_empty_files: bool = False) -> DataFrame:

@@ -5,38 +5,37 @@ import io
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from boxsift.sources.csv_inputs import BOXES, CATALOG, CLASSES, ingest, split_files, split_texts, widen
+from boxsift.sources.csv_files import StoredFiles, TextFiles
+from boxsift.sources.csv_inputs import BOXES, CATALOG, CLASSES, csv_input, ingest
 from boxsift.sources.records import cut_records, scan_records, transfer_totals, write_records
 from tests.support import rows_of
 
 
 @pytest.fixture(params=["in a table", "on storage"])
-def split(request, spark, tmp_path, configure, as_if_large, monkeypatch):
-    """Gives the CSV records of texts. Every file is cut into many portions or splits."""
+def as_files(request, spark, tmp_path, configure, as_if_large, monkeypatch):
+    """Makes CSV files of texts. Every file is cut into many portions or splits."""
 
-    def in_table(layout, *texts):
-        monkeypatch.setattr("boxsift.sources.csv_inputs.RECORDS_PER_PORTION", 2)
-        return split_texts(spark.createDataFrame(list(enumerate(texts)), "file_id bigint, file_text string"), layout)
+    def in_table(*texts):
+        monkeypatch.setattr("boxsift.sources.csv_files.RECORDS_PER_PORTION", 2)
+        return TextFiles(spark.createDataFrame(list(enumerate(texts)), "file_id bigint, file_text string"))
 
-    def on_storage(layout, *texts):
-        configure(
-            {"spark.sql.files.maxPartitionBytes": max(map(len, texts)) // 5 + 1, "spark.sql.files.openCostInBytes": 1}
-        )
+    def on_storage(*texts):
+        configure({"spark.sql.files.minPartitionNum": 4 * len(texts), "spark.sql.files.openCostInBytes": 1})
         (tmp_path / "files").mkdir()
         for n, text in enumerate(texts):
             (tmp_path / "files" / f"{n}.csv").write_bytes(text.encode())
-        return split_files(spark, str(tmp_path / "files"), layout)
+        return StoredFiles(spark, str(tmp_path / "files"))
 
     return in_table if request.param == "in a table" else on_storage
 
 
-def fields_in_order(records):
-    return [row.fields for row in records.where("record_no IS NOT NULL").orderBy("file_id", "record_no").collect()]
+def fields_in_order(files, layout):
+    records = files.records(layout).where("record_no IS NOT NULL")
+    return [row.fields for row in records.orderBy("file_id", "record_no").collect()]
 
 
-def test_whatever_the_csv_module_writes_is_read_back(split):
+def test_whatever_the_csv_module_writes_is_read_back(as_files):
     rng, texts, wanted = random.Random(5), [], []
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
         for ending in ("\n", "\r\n"):
@@ -48,36 +47,35 @@ def test_whatever_the_csv_module_writes_is_read_back(split):
             csv.writer(text, quoting=quoting, lineterminator=ending).writerows([["ImageID", "OriginalURL"], *rows])
             texts.append("\ufeff" + text.getvalue())
             wanted += rows
-    assert fields_in_order(split(CATALOG, *texts)) == wanted
+    assert fields_in_order(as_files(*texts), CATALOG) == wanted
 
 
-def test_a_quote_inside_an_unquoted_field_is_text(split):
-    assert fields_in_order(split(CLASSES, 'a,12" platter\n\nb,"x\ny"\nc,3" nail')) == [
+def test_a_quote_inside_an_unquoted_field_is_text(as_files):
+    assert fields_in_order(as_files('a,12" platter\n\nb,"x\ny"\nc,3" nail'), CLASSES) == [
         ["a", '12" platter'], ["b", "x\ny"], ["c", '3" nail']
     ]
 
 
-def test_very_long_fields_and_records(split):
+def test_very_long_fields_and_records(as_files):
     long_field = 'x,"' * 100_000
     text = '"' + long_field.replace('"', '""') + '",y\n"a"' + ",b" * 50_000
-    assert fields_in_order(split(CLASSES, text)) == [[long_field, "y"], ["a"] + ["b"] * 50_000]
+    assert fields_in_order(as_files(text), CLASSES) == [[long_field, "y"], ["a"] + ["b"] * 50_000]
 
 
-def test_columns_are_found_by_name_and_misfits_are_quarantined(split, tmp_path):
-    records = split(
-        BOXES,
+def test_columns_are_found_by_name_and_misfits_are_quarantined(as_files, tmp_path):
+    files = as_files(
         "ImageID,LabelName,XMin,Note\n007,/a,.5,first\n1,/b,?,x\n2,/c,1,x,\n",
         "XMin,LabelName,Extra,ImageID,ImageID\r\n1e-1,/d,e,12e4,ignored\r\n,/e",
         "ImageID1,LabelName\n1,2\n3,4\n",
         "ImageID,LabelName\n",
     )
-    ingested = ingest(records, BOXES, str(tmp_path / "table"))
+    ingested = ingest(files, BOXES, str(tmp_path / "table"))
     assert rows_of(ingested.quarantine(), "reject_reason", "rejected_fields") == [
         ("bad_number", ["1", "/b", "?", "x"]),
         ("missing_column", None),
         ("too_many_fields", ["2", "/c", "1", "x", ""]),
     ]
-    table, headings = widen(ingested, "box")
+    table, headings = csv_input(files, BOXES, str(tmp_path), "box")
     assert list(headings.values()) == ["ImageID", "LabelName", "XMin", "Note", "Extra"]
     assert [tuple(row) for row in table.orderBy("line_no").select(*headings).collect()] == [
         ("007", "/a", 0.5, "first", None),
@@ -103,8 +101,8 @@ def test_records_are_counted_and_written_out_byte_for_byte(spark, tmp_path, deli
 
 
 def test_a_large_file_keeps_its_order_across_splits(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 50})
+    configure({"spark.sql.files.minPartitionNum": 8, "spark.sql.files.openCostInBytes": 1})
     (tmp_path / "paths").write_text("\0".join(map(str, range(123))))
     records = scan_records(spark, str(tmp_path), "\0")
-    assert records.select(F.spark_partition_id()).distinct().count() > 5
-    assert [int(row.record) for row in records.orderBy("record_no").collect()] == list(range(123))
+    assert sum(file.endswith(".parquet") for file in records.inputFiles()) > 5
+    assert rows_of(records, "record_no", "record") == [(n + 1, str(n)) for n in range(123)]

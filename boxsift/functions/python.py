@@ -5,7 +5,7 @@ from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -91,5 +91,11 @@ def fallible_function(fn: Callable[[Any], Any], result_type: TypeLike) -> Callab
     return F.arrow_udf(on_batch, outcome_type).asNondeterministic()
 
 
+def call_on_rows(df: DataFrame, fn: Callable[[dict], Any]) -> int:
+    """Call ``fn`` on every row for its effect, inside tasks, and count the calls that return something true."""
+    done = python_function(lambda row: bool(fn(row)), "boolean", deterministic=False)(F.struct(*df.columns))
+    return df.select(done.alias("done")).where("done").count()
+
+
 def describe_error(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"

@@ -48,16 +48,26 @@ def download_images(targets: DataFrame, receipts: KeyedTable, fetcher: Fetcher)
     for wave in fetcher.in_waves(work.where(~F.col("finished")), n_urls - n_finished):
         receipts.upsert(_fetch_and_save(wave, fetcher))
 
-    outcomes = pin(_outcomes(targets, receipts))
-    winners = outcomes.where((F.col("outcome") == "saved") & F.col("holds_body"))
-    bodies = (
-        receipts.batches.read().where("holds_body").select("original_url", "body_md5", F.col("body").alias("content"))
-    )
-    files = winners.select("original_url", "body_md5", F.col("savepath").alias("root"), _image_path().alias("path"))
-    write_files(bodies.join(files, ["original_url", "body_md5"]))
+    outcomes = _outcomes(targets, receipts)
+    _save_held_bodies(outcomes.where((F.col("outcome") == "saved") & F.col("holds_body")), receipts)
     return outcomes.drop("holds_body")
 
 
+def adopt_files(answers: DataFrame, savepath: str, receipts: KeyedTable) -> DataFrame:
+    """Give receipts to downloads that were made without any, and return their rows.
+
+    ``answers`` has ``original_url``, ``http_status`` and ``n_bytes``. A download is recognised by a file of its
+    name and length in the savepath.
+    """
+    located = answers.withColumns({"savepath": F.lit(savepath), "file_name": file_name("original_url")})
+    files = located.where(_can_be_saved()).withColumn("file", file_digest(_image_uri()))
+    found = materialize(files.where(F.col("file.n_bytes") == F.col("n_bytes")))
+    receipt = {"n_calls": F.lit(0), "body_md5": F.col("file.md5"), "holds_body": F.lit(False)}
+    blanks = {"error_text": F.lit(None).cast("string"), "body": F.lit(None).cast("binary")}
+    receipts.upsert(found.withColumns(receipt | blanks))
+    return found.select(answers.columns)
+
+
 def read_back(outcomes: DataFrame) -> DataFrame:
     """``outcomes`` with ``n_bytes`` and ``body_md5`` taken from the saved files themselves; null if not saved."""
     saved = outcomes.withColumn("_file", file_digest(F.when(F.col("outcome") == "saved", _image_uri())))
@@ -115,9 +125,8 @@ def _plan_calls(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
         places = places.join(receipts.read("http_status", "body_md5", "holds_body"), "original_url", "left")
         needs_file = _can_be_saved() & ~F.col("holds_body")
         places = places.withColumn("file", file_digest(F.when(needs_file, _image_uri())))
-        finished = F.when(needs_file, F.col("file.md5").eqNullSafe(F.col("body_md5"))).otherwise(
-            F.col("http_status").isNotNull()
-        )
+        intact = F.col("file.md5").eqNullSafe(F.col("body_md5"))
+        finished = F.col("http_status").isNotNull() & (intact | ~needs_file)
     alone = (F.count("*") == 1) & (F.count("contested") == 0)
     return places.groupBy("original_url").agg(
         F.when(alone, F.max("savepath")).alias("savepath"), F.bool_and(finished).alias("finished")
@@ -125,9 +134,7 @@ def _plan_calls(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
 
 
 def _fetch_and_save(work: DataFrame, fetcher: Fetcher) -> DataFrame:
-    responses = fetcher.fetch(work.drop("finished")).withColumn(
-        "file_name", file_name("original_url")
-    )
+    responses = fetcher.fetch(work.drop("finished")).withColumn("file_name", file_name("original_url"))
     holds_body = _can_be_saved() & F.col("savepath").isNull()
     files = {
         "root": F.col("savepath"),
@@ -139,6 +146,13 @@ def _fetch_and_save(work: DataFrame, fetcher: Fetcher) -> DataFrame:
     return save_files(responses.withColumns(files).drop(*_FILE))
 
 
+def _save_held_bodies(winners: DataFrame, receipts: KeyedTable) -> None:
+    body_of = ["original_url", "body_md5"]
+    files = winners.select(*body_of, F.col("savepath").alias("root"), _image_path().alias("path"))
+    bodies = receipts.batches.read().where("holds_body").select(*body_of, F.col("body").alias("content"))
+    write_files(bodies.join(materialize(files), body_of))
+
+
 def _outcomes(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
     answers = receipts.read("n_calls", "http_status", "n_bytes", "body_md5", "error_text", "holds_body")
     tried = targets.join(answers, "original_url")

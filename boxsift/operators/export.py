@@ -16,18 +16,20 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxsift.functions.urls import file_name
 from boxsift.operators.concurrency import side_by_side
-from boxsift.operators.download import download_images, receipt_table
+from boxsift.operators.download import IMAGES_FOLDER, adopt_files, download_images, receipt_table
 from boxsift.operators.fetch import Fetcher
 from boxsift.operators.journal import last_answers
 from boxsift.operators.requests import DEFAULT_SAVEPATH, RequestedSubsets
 from boxsift.operators.selection import UNION, Selection, Subset
 from boxsift.sources.csv_exports import write_boxes, write_classes
 from boxsift.sources.dataset import Dataset
+from boxsift.sources.files import make_folders
 from boxsift.sources.locations import read_dataset
-from boxsift.sources.scratch import pin
-from boxsift.sources.storage import qualify
-from boxsift.sources.stores import BatchTable
+from boxsift.sources.scratch import materialize, pin
+from boxsift.sources.storage import Storage, qualify
+from boxsift.sources.stores import BatchTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -65,17 +67,11 @@ def export_subset(subset: Subset, savepath: str, fetcher: Fetcher) -> DataFrame:
 
 
 def download_manifest(manifest: DataFrame, savepath: str, fetcher: Fetcher) -> DataFrame:
-    """Download distinct URLs (``original_url``, ``pos``) into ``savepath``, or into their ``folder`` under it."""
+    """Download distinct URLs (``original_url``, ``pos``) into ``savepath``, and return what became of each."""
     spark = manifest.sparkSession
     root = qualify(spark, savepath)
-    target = F.concat_ws("/", F.lit(root), "folder") if "folder" in manifest.columns else F.lit(root)
-    outcomes = BatchTable(spark, f"{root}/receipts/outcomes")
-    outcomes.replace(
-        download_images(
-            manifest.withColumn("savepath", target), receipt_table(spark, f"{root}/receipts/calls"), fetcher
-        )
-    )
-    return outcomes.read()
+    Storage().make_folder(f"{root}/{IMAGES_FOLDER}")
+    return _download(manifest.withColumn("savepath", F.lit(root)), root, fetcher)
 
 
 def resume_from_journal(subset: Subset, journal: DataFrame, savepath: str, fetcher: Fetcher) -> DataFrame:
@@ -88,14 +84,17 @@ def resume_from_journal(subset: Subset, journal: DataFrame, savepath: str, fetch
     n_urls, n_finished = manifest.agg(F.count("*"), F.count("http_status")).first()
     log.info("%d URLs: %d finished in the journal, %d remaining.", n_urls, n_finished, n_urls - n_finished)
     answered = F.col("http_status").isNotNull()
-    remaining = manifest.where(~answered).select("original_url", "pos", "image_id")
-    called = _beside_tables(subset, savepath, lambda: download_manifest(remaining, savepath, fetcher))
-    columns = "original_url", "origin", "new_calls", "http_status", "n_bytes"
-    earlier = manifest.where(answered).withColumns({"origin": F.lit("journal"), "new_calls": F.lit(0)})
-    now = called.withColumns(
-        {"origin": F.when(answered, "fetched").otherwise("unreachable"), "new_calls": F.col("n_calls")}
+    finished, remaining = manifest.where(answered), manifest.where(~answered)
+    targets = remaining.unionByName(_files_to_defend(finished, remaining, savepath)).select(
+        "original_url", "pos", "image_id"
     )
-    return earlier.select(*columns).unionByName(now.select(*columns))
+    outcomes = _beside_tables(subset, savepath, lambda: download_manifest(targets, savepath, fetcher))
+
+    columns = "original_url", "origin", "new_calls", "http_status", "n_bytes"
+    earlier = finished.withColumns({"origin": F.lit("journal"), "new_calls": F.lit(0)})
+    called = outcomes.where(~answered | (F.col("n_calls") > 0)).withColumnRenamed("n_calls", "new_calls")
+    called = called.withColumn("origin", F.when(answered, "fetched").otherwise("unreachable"))
+    return earlier.select(*columns).unionByName(called.select(*columns))
 
 
 def request_folders(requests: DataFrame) -> DataFrame:
@@ -109,11 +108,14 @@ def export_requests(dataset: Dataset, requests: DataFrame, root: str, fetcher: F
 
     Returns per ``request_id`` whether it was ``refused``, and if not its ``n_urls`` and ``n_files``.
     """
+    root = qualify(requests.sparkSession, root)
     subsets = RequestedSubsets(requests, dataset.classes)
     folders = request_folders(subsets.accepted)
-    outcomes, _, _ = side_by_side(
+    savepaths = folders.select("request_id", F.concat(F.lit(f"{root}/"), "folder").alias("savepath"))
+    outcomes, *_ = side_by_side(
         requests.sparkSession,
-        lambda: download_manifest(pin(subsets.manifests(dataset).join(folders, "request_id")), root, fetcher),
+        lambda: _download(materialize(subsets.manifests(dataset).join(savepaths, "request_id")), root, fetcher),
+        lambda: make_folders(savepaths.select(F.concat("savepath", F.lit(f"/{IMAGES_FOLDER}")).alias("uri"))),
         lambda: write_classes(subsets.class_rows, root, folders),
         lambda: write_boxes(subsets.boxes(dataset), root, dataset.headings, folders),
     )
@@ -125,9 +127,29 @@ def export_requests(dataset: Dataset, requests: DataFrame, root: str, fetcher: F
     return subsets.checked.join(delivered, "request_id", "left").select("request_id", refused.alias("refused"), *counts)
 
 
+def _receipts(spark: SparkSession, root: str) -> KeyedTable:
+    return receipt_table(spark, f"{root}/receipts/calls")
+
+
+def _download(targets: DataFrame, root: str, fetcher: Fetcher) -> DataFrame:
+    outcomes = BatchTable(targets.sparkSession, f"{root}/receipts/outcomes")
+    outcomes.replace(download_images(targets, _receipts(targets.sparkSession, root), fetcher))
+    return outcomes.read()
+
+
+def _files_to_defend(finished: DataFrame, remaining: DataFrame, savepath: str) -> DataFrame:
+    """The finished URLs whose saved file has the name of a remaining URL. They keep it unless that URL is later."""
+    spark = finished.sparkSession
+    root, name = qualify(spark, savepath), file_name("original_url").alias("file_name")
+    if not Storage().exists(f"{root}/{IMAGES_FOLDER}"):
+        return finished.limit(0)
+    rivals = finished.select("*", name).join(remaining.select(name).distinct(), "file_name", "left_semi")
+    return adopt_files(rivals.drop("file_name"), root, _receipts(spark, root))
+
+
 def _beside_tables(subset: Subset, savepath: str, download: Callable[[], DataFrame]) -> DataFrame:
     """Write the two CSV exports while ``download``, which mostly waits, is under way."""
-    outcomes, _, _ = side_by_side(
+    outcomes, *_ = side_by_side(
         subset.dataset.classes.sparkSession,
         download,
         lambda: write_classes(subset.categories.class_rows, savepath),

@@ -18,7 +18,6 @@ from boxsift.functions.python import describe_error, to_values
 from boxsift.functions.urls import is_accepted
 from boxsift.operators.resumable import Waves
 from boxsift.operators.sequences import enumerate_rows
-from boxsift.session import shuffle_partitions
 from boxsift.sources.scratch import store
 from boxsift.sources.stores import BatchTable
 from boxsift.sources.transports import Connection, Transport, http_transport, recorded_transport
@@ -121,7 +120,7 @@ class Fetcher:
     @classmethod
     def recorded(cls, responses: DataFrame, **options: Any) -> "Fetcher":
         """Answers from a table of responses. Nothing waits, so waves can be large and all cores be used."""
-        n_lanes = shuffle_partitions(responses.sparkSession)
+        n_lanes = responses.sparkSession.sparkContext.defaultParallelism
         fetcher = cls(recorded_transport(responses), clock=VirtualClock, lanes=n_lanes, waves=Waves(at_most=8))
         return replace(fetcher, **options)
 

@@ -7,7 +7,7 @@ and nulls match nothing. A manifest has each URL once, in the order of the first
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.nulls import all_present
@@ -167,9 +167,8 @@ class Subset:
 
     def manifest(self) -> DataFrame:
         """The URLs within the limit: ``original_url``, ``pos`` from 0 and ``image_id``."""
-        return enumerate_slice(self.urls(), MANIFEST_ORDER, self.selection.ndata).select(
-            "original_url", "pos", "image_id"
-        )
+        numbered = enumerate_slice(self.urls(), MANIFEST_ORDER, self.selection.ndata)
+        return numbered.select("original_url", "pos", "image_id")
 
     def boxes(self) -> DataFrame:
         """Every box of the categories with its catalogue columns, whether or not its image is selected.
@@ -216,7 +215,7 @@ def cooccurring_boxes(annotations: DataFrame, classes: DataFrame, first: str, se
     boxes = categories.boxes_by_category(annotations)
 
     def side(category: str, suffix: str) -> DataFrame:
-        own: list[Column] = [F.col(name).alias(name + suffix) for name in annotations.columns if name != "image_id"]
+        own = [F.col(name).alias(name + suffix) for name in annotations.columns if name != "image_id"]
         return boxes.where(F.col("category_no") == categories.names.index(category)).select("image_id", *own)
 
     return tiled_join(side(first, "_x"), side(second, "_y"), "image_id")

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 
 from boxsift.sources.tables import load_table
 
+_NEEDED_COLUMNS = {
+    "classes": ("line_no", "label_name", "category"),
+    "annotations": ("line_no", "image_id", "label_name"),
+    "catalog": ("line_no", "image_id", "original_url"),
+}
+
 
 class SharedColumns(ValueError):
     """The annotations and the catalogue have a column of one name, which an export could not tell apart."""
@@ -28,6 +34,9 @@ class Dataset:
     headings: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        for role, needed in _NEEDED_COLUMNS.items():
+            if missing := [name for name in needed if name not in getattr(self, role).columns]:
+                raise ValueError(f"The {role} table lacks the columns {missing}.")
         if shared := sorted(self._own_headings(self.annotations) & self._own_headings(self.catalog)):
             raise SharedColumns(f"The annotations and the catalogue both have the columns {shared}.")
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxsift.functions.python import python_function, to_values
+from boxsift.functions.python import call_on_rows, python_function, to_values
 from boxsift.sources.scratch import pin
 from boxsift.sources.storage import PARTIAL_FOLDER, Storage, qualify
 
@@ -43,6 +43,11 @@ def write_files(rows: DataFrame) -> int:
     return save_files(files).count()
 
 
+def make_folders(rows: DataFrame) -> None:
+    """Make the folder at each row's ``uri``."""
+    call_on_rows(rows, lambda row: Storage().make_folder(row["uri"]))
+
+
 def file_digest(uri: Column) -> Column:
     """Read the file at ``uri`` into ``struct<n_bytes, md5>``; null if there is no such file."""
     storage = Storage()

@@ -4,10 +4,8 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from boxsift.functions.python import python_function
-from boxsift.session import shuffle_partitions
+from boxsift.functions.python import call_on_rows
 from boxsift.sources.storage import Storage, qualify
 from boxsift.sources.transports import HttpConnection
 
@@ -31,6 +29,4 @@ def stage_files(files: DataFrame, folder: str, download: Callable[[dict], Iterab
         storage.write(root, row["staged_path"], download(row))
         return True
 
-    copied = python_function(stage, "boolean", deterministic=False)(F.struct(*files.columns))
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "staged_path")
-    return spread.select(copied.alias("copied")).where("copied").count()
+    return call_on_rows(files.repartition(files.sparkSession.sparkContext.defaultParallelism, "staged_path"), stage)

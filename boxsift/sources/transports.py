@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.python import python_function
-from boxsift.session import shuffle_partitions
 from boxsift.sources.scratch import materialize
 from boxsift.sources.storage import CHUNK_BYTES
 
@@ -109,9 +108,9 @@ def lookup_failure(host: str) -> str | None:
 def add_web_obstacle(work: DataFrame, check_host: Callable[[str], str | None] = lookup_failure) -> DataFrame:
     """Manifests come from outside, so only web URLs of existing hosts are called. Each host is looked up once."""
     hosted = work.withColumn("_host", F.lower(F.regexp_extract("original_url", _WEB_HOST, 1)))
-    hosts = hosted.select("_host").where(F.col("_host") != "").distinct()
-    failure = python_function(check_host, "string", deterministic=False)("_host")
-    checked = hosts.repartition(shuffle_partitions(work.sparkSession), "_host").withColumn("obstacle", failure)
+    n_cores = work.sparkSession.sparkContext.defaultParallelism
+    hosts = hosted.select("_host").where(F.col("_host") != "").distinct().repartition(n_cores, "_host")
+    checked = hosts.withColumn("obstacle", python_function(check_host, "string", deterministic=False)("_host"))
     obstacle = F.when(F.col("_host") == "", "not an http or https URL").otherwise(F.col("obstacle"))
     return hosted.join(materialize(checked), "_host", "left").withColumn("obstacle", obstacle).drop("_host")
 

@@ -111,20 +111,28 @@ class ProgressStream(_MeterStream):
         smoothing: float = DEFAULT_SMOOTHING,
         max_delay: float = MAX_DELAY_SECONDS,
     ) -> None:
-        super().__init__(
-            spark, folder, max_delay, "delta double, total double, earlier_us bigint, earlier_average double"
-        )
+        state = "delta double", "total double", "earlier_us bigint", "earlier_average double"
+        super().__init__(spark, folder, max_delay, *state)
         self._average = moving_average("sample", smoothing, seed="earlier_average")
 
     def result(self) -> DataFrame:
         """``n``, ``closed``, ``rate`` and ``seconds_left``. The rate is smoothed while a task is open, then overall."""
+        return self._readings(self._tasks.read())
+
+    def provisional_result(self) -> DataFrame:
+        """``result`` with the held events applied too: up to date, but open to correction by late arrivals."""
+        held, summaries = self._held.read(), pin(self._tasks.read())
+        settled_until = summaries.select("task_id", F.col("ts").alias("settled_until"))
+        unapplied = held.join(settled_until, "task_id", "left").where("settled_until IS NULL OR ts > settled_until")
+        updated = self._summarise(unapplied.unionByName(summaries, allowMissingColumns=True))
+        return self._readings(updated.unionByName(summaries.where(is_kind(CLOSE))))
+
+    def _readings(self, summaries: DataFrame) -> DataFrame:
         n = F.col("delta")
-        smoothed = ~is_kind(CLOSE) & F.col("earlier_average").isNotNull()
-        rate = F.when(smoothed, F.try_divide(F.lit(1), "earlier_average")).otherwise(
-            F.try_divide(n, to_seconds(F.col("earlier_us")))
-        )
+        overall, smoothed = F.try_divide(n, to_seconds(F.col("earlier_us"))), F.try_divide(F.lit(1), "earlier_average")
+        rate = F.when(is_kind(CLOSE) | F.col("earlier_average").isNull(), overall).otherwise(smoothed)
         seconds_left = F.try_divide(credible_total(n, F.col("total")) - n, rate)
-        return self._tasks.read().select(
+        return summaries.select(
             "task_id",
             n.alias("n"),
             is_kind(CLOSE).alias("closed"),
@@ -133,6 +141,9 @@ class ProgressStream(_MeterStream):
         )
 
     def _apply(self, events: DataFrame, step: _Step) -> DataFrame:
+        return self._summarise(events)
+
+    def _summarise(self, events: DataFrame) -> DataFrame:
         # An open task's summary is a start at its count. The time before it counts until the next restart.
         closed_earlier = is_kind(CLOSE) & F.col("earlier_us").isNotNull()
         applied = applied_events(events, "earlier_us", "earlier_average").where(~closed_earlier)
@@ -167,11 +178,8 @@ class ThrottleStream(_MeterStream):
     ) -> None:
         super().__init__(spark, folder, max_delay, f"earlier_state struct<{THROTTLE_STATE}>")
         self._throttle = throttle
-        self._kept = BatchTable(
-            spark,
-            f"{self.folder}/kept",
-            "event_id bigint, task_id bigint, advance double, gap_s double, threshold double",
-        )
+        schema = "event_id bigint, task_id bigint, advance double, gap_s double, threshold double"
+        self._kept = BatchTable(spark, f"{self.folder}/kept", schema)
 
     def result(self) -> DataFrame:
         return self._kept.read()

@@ -69,9 +69,8 @@ class DownloadStream(StreamJob):
             return
         new = catalog_urls(rows, "line_no").join(self._receipts.batches.read(), "original_url", "left_anti")
         targets = materialize(new.withColumnRenamed("line_no", "pos")).withColumn("savepath", F.lit(self.folder))
-        outcomes = download_images(
-            targets, receipt_table(self.spark, f"{self.folder}/receipts/calls/{name}"), self._fetcher
-        )
+        calls = receipt_table(self.spark, f"{self.folder}/receipts/calls/{name}")
+        outcomes = materialize(download_images(targets, calls, self._fetcher))
 
         saved = F.col("outcome") == "saved"
         displaced = self._receipts.lookup(outcomes.where(saved).select("file_name")).where(saved)

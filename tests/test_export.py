@@ -164,6 +164,17 @@ def test_urls_that_the_journal_has_an_answer_for_are_not_called(spark, network,
     assert list(images(out)) == ["e.jpg?s=1"] and len(box_export(out)[1]) == 4
 
 
+@pytest.mark.parametrize("finished, remaining", [("a1", "b2"), ("b2", "a1")])
+def test_the_later_url_has_the_file_whichever_was_finished_before_the_stop(spark, network, out, finished, remaining):
+    (out / "images").mkdir(parents=True)
+    n_bytes = (out / "images/a.jpg").write_text(URLS[finished])
+    journal = spark.createDataFrame([(1, 1, URLS[finished], EPOCH, 200, None, n_bytes, 1)], SCHEMAS["fetch_journal"])
+    subset = Subset(small_dataset(spark), Selection(["Person"], ndata=2))
+    result = resume_from_journal(subset, journal, str(out), network.fetcher())
+    assert rows_of(result, "origin", "original_url") == [("fetched", URLS[remaining]), ("journal", URLS[finished])]
+    assert network.take_calls() == [URLS[remaining]] and images(out) == {"a.jpg": URLS["b2"]}
+
+
 def test_each_valid_request_gets_its_own_folder_and_urls_are_called_once(spark, network, out):
     requests = [
         (1, "inter", ["Football", "Person"], None, "same"),

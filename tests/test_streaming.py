@@ -85,6 +85,17 @@ def test_a_stop_between_any_two_commits_changes_nothing(spark, folder, deliver):
     assert rows_of(job.result(), "event_id", "advance") == [(n, 3) for n in range(2, 30, 3)]
 
 
+def test_provisional_readings_include_the_events_still_held(spark, folder, deliver, monkeypatch):
+    monkeypatch.setattr("boxsift.streaming.meters._MAX_HELD_BATCHES", 1)
+    job, schema = ProgressStream(spark, folder, max_delay=20), SCHEMAS["progress_events"]
+    deliver(job, schema, [event(1, 1, 0), event(2, 2, 0, "close"), event(3, 1, 15), event(4, 1, 30)])
+    deliver(job, schema, [event(5, 3, 40), event(6, 2, 40), event(4, 1, 30)])
+    assert rows_of(job.result(), "task_id", "n", "closed") == [(1, 2, False), (2, 0, True)]
+    provisional = rows_of(job.provisional_result())
+    job.finish()
+    assert rows_of(job.result()) == provisional and [row[:2] for row in provisional] == [(1, 3), (2, 0), (3, 1)]
+
+
 def test_an_alert_does_not_wait_for_the_silent_task(spark, folder, deliver):
     job, schema = StallStream(spark, folder, max_delay=20), SCHEMAS["progress_events"]
     deliver(job, schema, [event(1, 1, 0), event(2, 2, 0), event(3, 3, 0, "close"), event(4, 4, 25)])

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.urls import file_name, is_accepted, is_http_error, is_usable_name
 from boxsift.operators.fetch import Fetcher
-from boxsift.sources.files import file_digest, save_files, write_files
-from boxsift.sources.scratch import materialize, pin
+from boxsift.sources.files import save_files, with_file_digest, write_files
+from boxsift.sources.scratch import materialize
 from boxsift.sources.stores import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def download_images(targets: DataFrame, receipts: KeyedTable, fetcher: Fetcher)
     called again, unless its file has been changed or lost since.
     """
     targets = targets.withColumn("file_name", file_name("original_url"))
-    work = pin(_plan_calls(targets, receipts))
+    work = materialize(_plan_calls(targets, receipts))
     n_urls, n_finished = work.agg(F.count("*"), F.count_if("finished")).first()
     log.info("%d URLs: %d finished, %d to call.", n_urls, n_finished, n_urls - n_finished)
     for wave in fetcher.in_waves(work.where(~F.col("finished")), n_urls - n_finished):
@@ -60,7 +60,7 @@ def adopt_files(answers: DataFrame, savepath: str, receipts: KeyedTable) -> Data
     name and length in the savepath.
     """
     located = answers.withColumns({"savepath": F.lit(savepath), "file_name": file_name("original_url")})
-    files = located.where(_can_be_saved()).withColumn("file", file_digest(_image_uri()))
+    files = with_file_digest(located.where(_can_be_saved()), _image_uri())
     found = materialize(files.where(F.col("file.n_bytes") == F.col("n_bytes")))
     receipt = {"n_calls": F.lit(0), "body_md5": F.col("file.md5"), "holds_body": F.lit(False)}
     blanks = {"error_text": F.lit(None).cast("string"), "body": F.lit(None).cast("binary")}
@@ -70,8 +70,8 @@ def adopt_files(answers: DataFrame, savepath: str, receipts: KeyedTable) -> Data
 
 def read_back(outcomes: DataFrame) -> DataFrame:
     """``outcomes`` with ``n_bytes`` and ``body_md5`` taken from the saved files themselves; null if not saved."""
-    saved = outcomes.withColumn("_file", file_digest(F.when(F.col("outcome") == "saved", _image_uri())))
-    return saved.withColumns({"n_bytes": F.col("_file.n_bytes"), "body_md5": F.col("_file.md5")}).drop("_file")
+    files = with_file_digest(outcomes, F.when(F.col("outcome") == "saved", _image_uri()))
+    return files.withColumns({"n_bytes": F.col("file.n_bytes"), "body_md5": F.col("file.md5")}).drop("file")
 
 
 def file_name_conflicts(urls: DataFrame, order: str, savepath: str) -> DataFrame:
@@ -124,7 +124,7 @@ def _plan_calls(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
     if receipts.batches.n_batches():
         places = places.join(receipts.read("http_status", "body_md5", "holds_body"), "original_url", "left")
         needs_file = _can_be_saved() & ~F.col("holds_body")
-        places = places.withColumn("file", file_digest(F.when(needs_file, _image_uri())))
+        places = with_file_digest(places, F.when(needs_file, _image_uri()))
         intact = F.col("file.md5").eqNullSafe(F.col("body_md5"))
         finished = F.col("http_status").isNotNull() & (intact | ~needs_file)
     alone = (F.count("*") == 1) & (F.count("contested") == 0)

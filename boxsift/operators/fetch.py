@@ -18,6 +18,7 @@ from boxsift.functions.python import describe_error, to_values
 from boxsift.functions.urls import is_accepted
 from boxsift.operators.resumable import Waves
 from boxsift.operators.sequences import enumerate_rows
+from boxsift.session import n_cores
 from boxsift.sources.scratch import store
 from boxsift.sources.stores import BatchTable
 from boxsift.sources.transports import Connection, Transport, http_transport, recorded_transport
@@ -120,7 +121,7 @@ class Fetcher:
     @classmethod
     def recorded(cls, responses: DataFrame, **options: Any) -> "Fetcher":
         """Answers from a table of responses. Nothing waits, so waves can be large and all cores be used."""
-        n_lanes = responses.sparkSession.sparkContext.defaultParallelism
+        n_lanes = n_cores(responses.sparkSession)
         fetcher = cls(recorded_transport(responses), clock=VirtualClock, lanes=n_lanes, waves=Waves(at_most=8))
         return replace(fetcher, **options)
 
@@ -130,8 +131,7 @@ class Fetcher:
         Adds ``n_calls``, the ``start_s`` of the first, and ``http_status``, ``body``, ``n_bytes`` and ``body_md5``
         of the answer or else ``error_text``. Rows are dealt to the lanes by the integer ``lane_by``.
         """
-        n_cores = work.sparkSession.sparkContext.defaultParallelism
-        n_lanes = self.lanes or min(n_cores, math.ceil(SECONDS_PER_CALL / self.rate.interval))
+        n_lanes = self.lanes or min(n_cores(work.sparkSession), math.ceil(SECONDS_PER_CALL / self.rate.interval))
         lane = F.pmod(F.xxhash64("original_url") if lane_by is None else lane_by, F.lit(n_lanes)).cast("int")
         if "obstacle" not in work.columns:
             work = _add(work, "obstacle", self.transport.add_obstacle)

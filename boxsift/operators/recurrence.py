@@ -8,7 +8,7 @@ import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain, islice, pairwise
+from itertools import accumulate, chain, count, islice, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pyspark.sql.types import StructField, StructType
 
 from boxsift.functions.python import TypeLike, arrow_type, runs_of, spark_type, to_values
 
+MAX_GUESSING_PASSES = 5
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -57,11 +59,10 @@ def run_recurrence(
 def entry_states(rows: DataFrame, piece: Sequence[str], recurrence: Recurrence) -> dict[tuple, Any]:
     """The exact state in which each slice of a hot group is entered. ``piece`` is the slice, then the keys.
 
-    All slices first run side by side as if each began its group. Then each runs from the state in which its
-    predecessor ended, until no slice is offered a state that it has not run from. The true chain of states is
-    among those tried. That takes two or three passes if the recurrence forgets its start within a slice, as an
-    average does with time and a throttle does at a pause or restart. One that never forgets takes up to a pass
-    per slice, and so about as long as a single task would.
+    All slices first run side by side as if each began its group, and then from the state in which their
+    predecessor ended. As soon as a slice has run from its true state, the next one's is known. That takes two or
+    three passes if the recurrence forgets its start within a slice, as an average does with time and a throttle
+    does at a pause or restart. For one that does not, guessing is given up and the slices run one after another.
     """
     inputs = rows.select(*dict.fromkeys([*piece, *recurrence.inputs, *filter(None, [recurrence.seed])]))
     reached = _exit_states(inputs, piece, recurrence, {})
@@ -72,20 +73,22 @@ def entry_states(rows: DataFrame, piece: Sequence[str], recurrence: Recurrence)
 
     # States are compared by their text, in which NaN equals NaN.
     exits = {(key, repr(None)): state for key, state in reached.items()}
-    while untried := {
-        successors[key]: state
-        for key, state in reached.items()
-        if successors.get(key) in successors and (successors[key], repr(state)) not in exits
-    }:
-        due = inputs.where(F.col(piece[0]).isin({key[0] for key in untried}))
-        reached = _exit_states(due, piece, recurrence, untried)
-        reached = {key: reached[key] for key in untried}
-        exits.update({(key, repr(untried[key])): state for key, state in reached.items()})
-
-    entries = {}
-    for key, successor in successors.items():
-        entries[successor] = exits[key, repr(entries.get(key))]
-    return entries
+    known = {keys[0]: None for keys in slices_of.values()}
+    for n_passes in count(1):
+        for key, successor in successors.items():
+            if key in known and (key, repr(known[key])) in exits:
+                known[successor] = exits[key, repr(known[key])]
+        due = {key: known[key] for key, successor in successors.items() if key in known and successor not in known}
+        if not due:
+            return {key: known[key] for key in successors.values()}
+        if n_passes <= MAX_GUESSING_PASSES:
+            guesses = {successors[key]: state for key, state in reached.items() if key in successors}
+            due |= {
+                key: state for key, state in guesses.items() if key not in known and (key, repr(state)) not in exits
+            }
+        ran = _exit_states(inputs.where(F.col(piece[0]).isin({key[0] for key in due})), piece, recurrence, due)
+        reached = {key: ran[key] for key in due}
+        exits |= {(key, repr(due[key])): state for key, state in reached.items()}
 
 
 def _exit_states(

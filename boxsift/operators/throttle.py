@@ -85,24 +85,23 @@ def throttle_events(events: DataFrame, throttle: Throttle = Throttle()) -> DataF
 
 
 def with_status_line(readings: DataFrame, unit: str = "it") -> DataFrame:
-    """Add the ``status_line`` for ``n``, ``total``, ``elapsed_s`` and ``rate``; a null rate means the overall one.
+    """Add ``seconds_left`` and the ``status_line`` for ``n``, ``total``, ``elapsed_s`` and ``rate``.
 
-    It reads `` 23% 231/1000 [06:32<21:44,  1.70s/it]``, or ``10it [00:13,  1.30s/it]`` without a credible total.
+    A total that is not credible becomes null, and a null rate becomes the overall one. The line reads
+    `` 23% 231/1000 [06:32<21:44,  1.70s/it]``, or ``10it [00:13,  1.30s/it]`` without a total.
     """
-    n, total, rate = F.col("n"), F.col("_total"), F.col("_rate")
+    n, total, rate = F.col("n"), F.col("total"), F.col("rate")
     percent = F.concat(pad_left(decimal_text(n / total * 100, "0"), 3), F.lit("% "))
-    of_total = F.coalesce(F.concat(F.lit("/"), count_text(total)), F.lit(unit))
-    left = F.concat(F.when(total.isNotNull(), "<"), F.coalesce(clock_text(F.col("_left_s")), F.lit("?")))
-    pieces = percent, count_text(n), of_total, " [", clock_text(F.col("elapsed_s")), left, ", ", rate_text(
-        rate, unit, si=False
-    ), "]"
+    counts = F.concat(count_text(n), F.coalesce(F.concat(F.lit("/"), count_text(total)), F.lit(unit)))
+    left = F.when(total.isNotNull(), F.coalesce(clock_text(F.col("seconds_left")), F.lit("?")))
+    times = F.concat_ws("<", clock_text(F.col("elapsed_s")), left)
+    pieces = percent, counts, " [", times, ", ", rate_text(rate, unit, si=False), "]"
     return (
         readings.withColumns(
-            {"_total": credible_total(n, F.col("total")), "_rate": F.coalesce("rate", F.try_divide(n, "elapsed_s"))}
+            {"total": credible_total(n, total), "rate": F.coalesce(rate, F.try_divide(n, "elapsed_s"))}
         )
-        .withColumn("_left_s", F.try_divide(total - n, rate))
+        .withColumn("seconds_left", F.try_divide(total - n, rate))
         .withColumn("status_line", F.concat_ws("", *map(F.lit, pieces)))
-        .drop("_total", "_rate", "_left_s")
     )
 
 
@@ -128,7 +127,9 @@ def replay_meter_lines(events: DataFrame, throttle: Throttle = Throttle(), unit:
     readings = shown.withColumns(
         {"total": F.col("stated_total"), "elapsed_s": to_seconds(F.col("elapsed_us")), "rate": smoothed}
     )
-    return with_status_line(readings, unit).select("event_id", "task_id", "ts", "kind", "status_line")
+    return with_status_line(
+        readings.select("event_id", "task_id", "ts", "kind", "n", "total", "elapsed_s", "rate"), unit
+    )
 
 
 def _gain() -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.functions.python import call_on_rows, python_function, to_values
+from boxsift.session import n_cores
 from boxsift.sources.scratch import pin
 from boxsift.sources.storage import PARTIAL_FOLDER, Storage, qualify
 
@@ -48,13 +49,14 @@ def make_folders(rows: DataFrame) -> None:
     call_on_rows(rows, lambda row: Storage().make_folder(row["uri"]))
 
 
-def file_digest(uri: Column) -> Column:
-    """Read the file at ``uri`` into ``struct<n_bytes, md5>``; null if there is no such file."""
+def with_file_digest(rows: DataFrame, uri: Column | str) -> DataFrame:
+    """Read the file at each row's ``uri`` into the column ``file``: its ``n_bytes`` and ``md5``, or null if missing.
+
+    The rows are spread over all cores first, since their size says nothing about the size of the files.
+    """
     storage = Storage()
-    digest = python_function(
-        lambda value: value and storage.digest(value), "n_bytes bigint, md5 string", deterministic=False
-    )
-    return digest(uri)
+    digest = python_function(lambda at: at and storage.digest(at), "n_bytes bigint, md5 string", deterministic=False)
+    return rows.repartition(n_cores(rows.sparkSession)).withColumn("file", digest(uri))
 
 
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +81,7 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
     levels = []
     folders, n_folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1
     while n_folders:
-        spread = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism), "path")
+        spread = folders.repartition(min(n_folders, n_cores(spark)), "path")
         entries = pin(spread.mapInArrow(list_folders, "path string, is_file boolean, n_bytes bigint"))
         levels.append(entries.where("is_file"))
         folders = entries.where(~F.col("is_file")).select("path")

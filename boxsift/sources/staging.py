@@ -6,6 +6,7 @@ from contextlib import closing
 from pyspark.sql import DataFrame
 
 from boxsift.functions.python import call_on_rows
+from boxsift.session import n_cores
 from boxsift.sources.storage import Storage, qualify
 from boxsift.sources.transports import HttpConnection
 
@@ -29,4 +30,4 @@ def stage_files(files: DataFrame, folder: str, download: Callable[[dict], Iterab
         storage.write(root, row["staged_path"], download(row))
         return True
 
-    return call_on_rows(files.repartition(files.sparkSession.sparkContext.defaultParallelism, "staged_path"), stage)
+    return call_on_rows(files.repartition(n_cores(files.sparkSession), "staged_path"), stage)

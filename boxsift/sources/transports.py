@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.python import python_function
+from boxsift.session import n_cores
 from boxsift.sources.scratch import materialize
 from boxsift.sources.storage import CHUNK_BYTES
 
@@ -108,8 +109,9 @@ def lookup_failure(host: str) -> str | None:
 def add_web_obstacle(work: DataFrame, check_host: Callable[[str], str | None] = lookup_failure) -> DataFrame:
     """Manifests come from outside, so only web URLs of existing hosts are called. Each host is looked up once."""
     hosted = work.withColumn("_host", F.lower(F.regexp_extract("original_url", _WEB_HOST, 1)))
-    n_cores = work.sparkSession.sparkContext.defaultParallelism
-    hosts = hosted.select("_host").where(F.col("_host") != "").distinct().repartition(n_cores, "_host")
+    hosts = (
+        hosted.select("_host").where(F.col("_host") != "").distinct().repartition(n_cores(work.sparkSession), "_host")
+    )
     checked = hosts.withColumn("obstacle", python_function(check_host, "string", deterministic=False)("_host"))
     obstacle = F.when(F.col("_host") == "", "not an http or https URL").otherwise(F.col("obstacle"))
     return hosted.join(materialize(checked), "_host", "left").withColumn("obstacle", obstacle).drop("_host")
@@ -125,10 +127,14 @@ def recorded_transport(responses: DataFrame) -> Transport:
 
     The first ``dropped_calls`` calls to a URL fail, and so does every call to a URL that is not listed.
     """
-    routes = responses.select(
-        F.col("url").alias("original_url"), F.struct("dropped_calls", "http_status", "body").alias("route")
-    )
-    return Transport(_RecordedConnection, lambda work: work.join(routes, "original_url", "left"))
+    route = F.struct("dropped_calls", "http_status", "body").alias("route")
+
+    def add_route(work: DataFrame) -> DataFrame:
+        # The semi join lets a short work list filter the responses before their bodies are shuffled.
+        wanted = responses.withColumnRenamed("url", "original_url").join(work, "original_url", "left_semi")
+        return work.join(wanted.select("original_url", route), "original_url", "left")
+
+    return Transport(_RecordedConnection, add_route)
 
 
 def function_transport(call: Callable[[str], tuple[int, bytes]]) -> Transport:

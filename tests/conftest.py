@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from boxsift.operators.skew import HOT_ROWS_SETTING
 from boxsift.session import build_session
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -55,11 +57,4 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict], None]) -> None:
-    """Sends a few rows down the paths meant for many: hot groups are sliced and Arrow batches end mid-group."""
-    configure(
-        {
-            HOT_ROWS_SETTING: 0,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
-        }
-    )
+    configure(AS_IF_LARGE)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from boxsift.operators.fetch import Fetcher, VirtualClock
 from boxsift.sources.dataset import Dataset
 from boxsift.sources.transports import function_transport
+from tests.support import table_of
 
 CLASSES = [("/m/ball", "Football"), ("/m/person", "Person"), ("/m/dog", "Dog"), ("/m/pup", "Dog")]
 LABELS_ON = {
@@ -41,7 +42,7 @@ def small_dataset(spark: SparkSession) -> Dataset:
     }
     return Dataset(
         *(
-            spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], f"line_no bigint, {columns}").coalesce(2)
+            table_of(spark, [(n, *row) for n, row in enumerate(rows)], f"line_no bigint, {columns}")
             for columns, rows in tables.items()
         )
     )

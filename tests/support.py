@@ -7,10 +7,19 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from boxsift.functions.python import arrow_type
+from boxsift.operators.skew import HOT_ROWS_SETTING
 from boxsift.sources.tables import SCHEMAS, table_path
 
+# Sends a few rows down the paths meant for many: hot groups are sliced, and Arrow batches end mid-group.
+AS_IF_LARGE = {
+    HOT_ROWS_SETTING: 0,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
+
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each input table."""
@@ -21,6 +30,11 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return db
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Like ``createDataFrame``, but held by the JVM, so that a scan of it starts no Python worker."""
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(list(rows), arrow_type(schema))), schema)
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted, with nulls first."""
     return _in_order(map(tuple, (df.select(*columns) if columns else df).collect()))
@@ -31,8 +45,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Iterable
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     if isinstance(expected, pa.Table):
         assert actual.column_names == expected.column_names
-        expected = _tuples(expected)
-    actual, expected = _in_order(_tuples(actual)), _in_order(expected)
+        expected = tuples_of(expected)
+    actual, expected = _in_order(tuples_of(actual)), _in_order(expected)
     for got, wanted in zip(actual, expected):
         assert _same(got, wanted), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
@@ -44,8 +58,8 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _tuples(table: pa.Table) -> Iterable[tuple]:
-    return zip(*(column.to_pylist() for column in table.columns))
+def tuples_of(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:

@@ -14,7 +14,7 @@ from boxsift.functions.python import to_values
 from boxsift.operators import apply, grouped, windows
 from boxsift.operators.observe import copy_and_count
 from boxsift.operators.sequences import Ordered
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, table_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -58,7 +58,7 @@ def test_arrow_values_arrive_unchanged(values):
 
 
 def test_values_cells_and_rows_are_mapped_and_counted(spark):
-    df = spark.createDataFrame([(2**60, 3), (None, 4)], "a bigint, b bigint")
+    df = table_of(spark, [(2**60, 3), (None, 4)], "a bigint, b bigint")
     values, cells, rows = Observation(), Observation(), Observation()
 
     def successor(n):
@@ -73,7 +73,7 @@ def test_values_cells_and_rows_are_mapped_and_counted(spark):
 
 
 def test_a_column_group_may_be_one_column(spark):
-    df = spark.createDataFrame([(1, 10, 100), (3, 30, 300)], "a int, b int, c int")
+    df = table_of(spark, [(1, 10, 100), (3, 30, 300)], "a int, b int, c int")
     shares = apply.apply_column_groups(
         df, ["a", ("b", "c")], lambda value, total: total - value, {"total": lambda columns: F.sum(sum(columns))}
     )
@@ -87,7 +87,7 @@ def test_a_function_of_three_zipped_inputs(spark):
 
 
 def test_a_copy_is_unchanged_and_counted(spark, tmp_path):
-    df = spark.createDataFrame([(b"abc",), (b"",), (b"d",)], "body binary")
+    df = table_of(spark, [(b"abc",), (b"",), (b"d",)], "body binary")
     assert rows_of(copy_and_count(df, str(tmp_path / "copy"), "body")) == [(3, 4, 1)]
     assert rows_of(spark.read.parquet(str(tmp_path / "copy"))) == rows_of(df)
 
@@ -141,8 +141,8 @@ def test_medians_are_exact_for_ties_and_extreme_values(spark):
         "one": [7.0],
         "none": [],
     }
-    df = spark.createDataFrame(
-        [(key, value) for key, values in groups.items() for value in [None, *values]], "key string, value double"
+    df = table_of(
+        spark, [(key, value) for key, values in groups.items() for value in [None, *values]], "key string, value double"
     )
     medians = grouped.with_median(df, ["key"], "value", "median").select("key", "median").distinct()
     assert dict(rows_of(medians)) == {

@@ -16,7 +16,7 @@ from boxsift.sources.stores import BatchTable, KeyedTable
 from boxsift.sources.tables import SCHEMAS, table_path
 from tests.awkward_tables import EPOCH
 from tests.small_collection import BOXES, CLASSES, URLS, LoggedNetwork, small_dataset
-from tests.support import rows_of
+from tests.support import rows_of, table_of
 
 
 @pytest.fixture
@@ -61,7 +61,7 @@ def run(spark, savepath, fetcher, *selection):
 
 
 def manifest(spark, urls):
-    return spark.createDataFrame(list(enumerate(urls)), "pos bigint, original_url string")
+    return table_of(spark, list(enumerate(urls)), "pos bigint, original_url string")
 
 
 def test_an_export_from_csv_files(spark, csv_files, network, out):
@@ -155,7 +155,7 @@ def test_odd_file_names_are_kept_and_nothing_escapes_the_folder(spark, network,
 
 def test_urls_that_the_journal_has_an_answer_for_are_not_called(spark, network, out):
     calls = [(1, 1, URLS["a1"], EPOCH, 500, None, 9, 1), (2, 1, URLS["e5"], EPOCH, None, "reset", None, 1)]
-    journal = spark.createDataFrame(calls, SCHEMAS["fetch_journal"])
+    journal = table_of(spark, calls, SCHEMAS["fetch_journal"])
     result = resume_from_journal(
         Subset(small_dataset(spark), Selection(["Football"])), journal, str(out), network.fetcher()
     )
@@ -168,7 +168,7 @@ def test_urls_that_the_journal_has_an_answer_for_are_not_called(spark, network,
 def test_the_later_url_has_the_file_whichever_was_finished_before_the_stop(spark, network, out, finished, remaining):
     (out / "images").mkdir(parents=True)
     n_bytes = (out / "images/a.jpg").write_text(URLS[finished])
-    journal = spark.createDataFrame([(1, 1, URLS[finished], EPOCH, 200, None, n_bytes, 1)], SCHEMAS["fetch_journal"])
+    journal = table_of(spark, [(1, 1, URLS[finished], EPOCH, 200, None, n_bytes, 1)], SCHEMAS["fetch_journal"])
     subset = Subset(small_dataset(spark), Selection(["Person"], ndata=2))
     result = resume_from_journal(subset, journal, str(out), network.fetcher())
     assert rows_of(result, "origin", "original_url") == [("fetched", URLS[remaining]), ("journal", URLS[finished])]
@@ -183,10 +183,10 @@ def test_each_valid_request_gets_its_own_folder_and_urls_are_called_once(spark,
         (4, None, ["Kite"], None, "../../up"),
     ]
     dataset = small_dataset(spark)
-    classes = dataset.classes.union(spark.createDataFrame([(9, "/m/kite", "Kite")]))
+    classes = dataset.classes.union(table_of(spark, [(9, "/m/kite", "Kite")], SCHEMAS["class_descriptions"]))
     dataset = replace(dataset, classes=classes)
     report = export_requests(
-        dataset, spark.createDataFrame(requests, SCHEMAS["subset_requests"]), str(out), network.fetcher()
+        dataset, table_of(spark, requests, SCHEMAS["subset_requests"]), str(out), network.fetcher()
     )
 
     assert rows_of(report) == [(1, False, 2, 2), (2, False, 3, 2), (3, True, None, None), (4, False, 0, 0)]

@@ -19,11 +19,11 @@ from boxsift.sources.stores import BatchTable
 from boxsift.sources.tables import SCHEMAS
 from boxsift.sources.transports import HttpConnection, Transport, add_web_obstacle, function_transport, lookup_failure
 from tests.small_collection import LoggedNetwork
-from tests.support import rows_of
+from tests.support import rows_of, table_of
 
 
 def urls(spark, *names):
-    return spark.createDataFrame([(name,) for name in names], "original_url string")
+    return table_of(spark, [(name,) for name in names], "original_url string")
 
 
 def canned_http(**limits):
@@ -68,7 +68,7 @@ def test_the_wall_clock_really_waits(spark):
 
 def test_only_transport_errors_are_retried_and_retries_use_slots(spark):
     responses = [("a", 2, 200, b"x"), ("b", 3, 200, b"x"), ("c", 0, 503, b"")]
-    fetcher = Fetcher.recorded(spark.createDataFrame(responses, SCHEMAS["web_responses"]), lanes=1)
+    fetcher = Fetcher.recorded(table_of(spark, responses, SCHEMAS["web_responses"]), lanes=1)
     calls = sorted(fetcher.fetch(urls(spark, *"abcd")).collect(), key=lambda row: row.start_s)
     assert {row.original_url: (row.n_calls, row.http_status, row.n_bytes, bool(row.error_text)) for row in calls} == {
         "a": (3, 200, 1, False),

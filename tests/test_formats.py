@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxsift.functions.formats import clock_text, metric_text, metrics_text, rate_text, si_text
+from tests.support import table_of
 
 
 def texts(spark, expression, values):
-    rows = spark.createDataFrame([(None if value is None else float(value),) for value in values], "x double")
+    rows = table_of(spark, [(None if value is None else float(value),) for value in values], "x double")
     return [text for (text,) in rows.select(expression(F.col("x"))).collect()]
 
 
@@ -56,5 +57,5 @@ def test_a_metric_is_its_value_or_that_rounded_half_to_even_to_three_digits(spar
 
 
 def test_metrics_are_listed_in_key_order(spark):
-    metrics = spark.createDataFrame([({"gen": 543.0, "float": 0.321034, "Z": None},)], "m map<string, double>")
+    metrics = table_of(spark, [({"gen": 543.0, "float": 0.321034, "Z": None},)], "m map<string, double>")
     assert metrics.select(metrics_text(F.col("m"))).first()[0] == "Z=None, float=0.321, gen=543"

@@ -9,14 +9,16 @@ from boxsift.operators import meters
 from boxsift.operators.throttle import Throttle, replay_meter_lines, throttle_events, with_status_line
 from boxsift.sources.tables import SCHEMAS, load_table
 from tests.awkward_tables import EPOCH
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, table_of
 
 
 def story(spark, *events):
     """One task's events, each as seconds, kind, delta and total."""
     times = [EPOCH + timedelta(seconds=event[0]) for event in events]
-    return spark.createDataFrame(
-        [(n, 1, ts, *event[1:], ts) for n, (ts, event) in enumerate(zip(times, events))], SCHEMAS["progress_events"]
+    return table_of(
+        spark,
+        [(n, 1, ts, *event[1:], ts) for n, (ts, event) in enumerate(zip(times, events))],
+        SCHEMAS["progress_events"],
     )
 
 
@@ -84,8 +86,9 @@ def test_status_lines(spark):
         (100.0, 1000.0, 12.0, 7.33): " 10% 100/1000 [00:12<02:02,  7.33it/s]",
         (2.25, None, 0.0, None): "2.25it [00:00, ?it/s]",
     }
-    readings = spark.createDataFrame(list(lines), "n double, total double, elapsed_s double, rate double")
-    assert {row[:4]: row.status_line for row in with_status_line(readings).collect()} == lines
+    schema = "n double, total double, elapsed_s double, rate double, wanted string"
+    readings = table_of(spark, [(*figures, line) for figures, line in lines.items()], schema)
+    assert rows_of(with_status_line(readings), "wanted", "status_line") == sorted(zip(lines.values(), lines.values()))
 
 
 def test_a_meter_shows_the_smoothed_speed_and_closes_with_the_overall_one(spark):

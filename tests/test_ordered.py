@@ -19,7 +19,7 @@ from boxsift.operators.ordered import (
     running_sum,
 )
 from boxsift.operators.recurrence import Recurrence
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, table_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -44,7 +44,7 @@ def groups_of(rows):
 
 
 def test_a_hot_group_is_spread_over_several_tasks(spark, rows):
-    groups = OrderedGroups.of(spark.createDataFrame(rows, SCHEMA), ["key"], ["place"])
+    groups = OrderedGroups.of(table_of(spark, rows, SCHEMA), ["key"], ["place"])
     assert rows_of(groups.sliced.select("key").distinct()) == [(None,), ("hot",)]
     counted = groups.running(n=running_count()).to_df().withColumn("task", F.spark_partition_id())
     per_task = Counter(row.task for row in counted.collect() if row.key == "hot")
@@ -53,7 +53,7 @@ def test_a_hot_group_is_spread_over_several_tasks(spark, rows):
 
 def test_running_figures(spark, rows):
     value = F.col("value")
-    result = OrderedGroups.of(spark.createDataFrame(rows, SCHEMA), ["key"], ["place"]).running(
+    result = OrderedGroups.of(table_of(spark, rows, SCHEMA), ["key"], ["place"]).running(
         n=running_count(),
         total=running_sum(value),
         low=running_min(value),
@@ -75,7 +75,7 @@ def test_running_figures(spark, rows):
 
 def test_figures_restart_and_cross_slices_that_a_filter_has_emptied(spark, rows):
     result = (
-        OrderedGroups.of(spark.createDataFrame(rows, SCHEMA), ["key"], ["place"])
+        OrderedGroups.of(table_of(spark, rows, SCHEMA), ["key"], ["place"])
         .where(F.col("value").isNotNull())
         .running(stretch=running_count(F.col("value") == 0))
         .running("stretch", total=running_sum(F.col("value")))
@@ -89,12 +89,12 @@ def test_figures_restart_and_cross_slices_that_a_filter_has_emptied(spark, rows)
 
 
 def test_copies_count_once(spark, rows):
-    copied = spark.createDataFrame(rows + rows[::3] + rows[:1] * 300, SCHEMA)
+    copied = table_of(spark, rows + rows[::3] + rows[:1] * 300, SCHEMA)
     assert_same_rows(OrderedGroups.of(copied, ["key"], ["place"], drop_copies=True).to_df(), rows)
 
 
 def test_a_table_without_keys_is_one_series(spark, rows):
-    result = OrderedGroups.of(spark.createDataFrame(rows, SCHEMA), [], ["place"]).running(n=running_count())
+    result = OrderedGroups.of(table_of(spark, rows, SCHEMA), [], ["place"]).running(n=running_count())
     assert_same_rows(result.to_df(), [(*row, row[1] + 1) for row in rows])
 
 
@@ -103,7 +103,7 @@ def test_a_recurrence_that_never_forgets_its_start_is_exact(spark, rows, before)
     def step(state, row):
         return ((state or 1) * 31 + (row[0] or 0)) % 1_000_003
 
-    groups = OrderedGroups.of(spark.createDataFrame(rows, SCHEMA), ["key"], ["place"])
+    groups = OrderedGroups.of(table_of(spark, rows, SCHEMA), ["key"], ["place"])
     wanted = []
     for group in groups_of(rows):
         states = list(accumulate([None, *(row[2:] for row in group)], step))

@@ -2,94 +2,87 @@
 
 import bisect
 import importlib
-from itertools import pairwise
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from boxsift.cli import jobs
-from boxsift.plans import downloads, downloads_sql, resumable, resumable_sql, subsets, subsets_sql
+from boxsift.plans import downloads_sql, resumable_sql, subsets_sql
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import assert_same_rows, open_tables
+from tests.support import AS_IF_LARGE, assert_same_rows, open_tables, tuples_of
 
 JOBS = jobs()
 STATEMENTS = {
     name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()
 }
 
+# These have tests of their own, below or beside those of their operators.
+WITHOUT_SQL = {
+    "approx_fetch_time_quantiles",
+    "approx_subset_sizes",
+    "download_from_live_hosts",
+    "fetch_paced",
+    "list_failed_rows",
+    "replay_meter_lines",
+    "resumable_map",
+}
 
-@pytest.fixture(scope="session")
-def awkward_dir(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("awkward"))
-    write_awkward_tables(folder)
-    return folder
-
-
-@pytest.fixture(params=["sample", "awkward"])
-def tables(request, data_dir):
-    if request.param == "sample":
-        return data_dir
-    request.getfixturevalue("as_if_large")
-    return request.getfixturevalue("awkward_dir")
-
-
-def expected(tables, statement):
-    return open_tables(tables).sql(statement).to_arrow_table()
-
-
-@pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_job_returns_what_its_sql_states(spark, tables, name):
-    assert_same_rows(JOBS[name](spark, tables), expected(tables, STATEMENTS[name]))
-
-
-def test_the_jobs_without_sql_are_those_with_tests_of_their_own():
-    assert {name for name, statement in STATEMENTS.items() if not statement} == {
-        "approx_fetch_time_quantiles",
-        "approx_subset_sizes",
-        "download_from_live_hosts",
-        "fetch_paced",
-        "list_failed_rows",
-        "replay_meter_lines",
-        "resumable_map",
-    }
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "audit_input_links",
-        "cross_product",
-        "export_box_table",
-        "export_label_tables",
-        "export_union_subset",
-        "observe_rows",
-        "restart_map",
-        "retry_until_done",
-        "stream_stalls",
-        "tune_smoothing_factor",
-        "work_units",
-    ],
-)
-def test_job_copes_with_empty_tables(spark, tmp_path, name):
-    write_empty_tables(str(tmp_path))
-    assert_same_rows(JOBS[name](spark, str(tmp_path)), expected(str(tmp_path), STATEMENTS[name]))
+
+class Runs(NamedTuple):
+    """Jobs on one folder of tables."""
+
+    data_dir: str
+    started: dict[str, Future]
+
+    def result(self, name: str) -> pa.Table:
+        return self.started[name].result()
+
+    def sql(self, statement: str) -> pa.Table:
+        return open_tables(self.data_dir).sql(statement).to_arrow_table()
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def runs(request, spark, data_dir, tmp_path_factory):
+    """Starts the jobs of all selected tests side by side, since one job on small tables leaves most cores idle."""
+    session = spark.newSession()
+    if request.param == "awkward":
+        data_dir = str(tmp_path_factory.mktemp("awkward"))
+        write_awkward_tables(data_dir)
+        for setting, value in AS_IF_LARGE.items():
+            session.conf.set(setting, value)
+    selected = (test.callspec.params for test in request.session.items if "runs" in test.fixturenames)
+    names = [params["name"] for params in selected if params["runs"] == request.param]
+    pool = ThreadPoolExecutor(6)
+    yield Runs(data_dir, {name: pool.submit(lambda job=JOBS[name]: job(session, data_dir).toArrow()) for name in names})
+    pool.shutdown(cancel_futures=True)
 
 
-def test_estimated_subset_sizes_are_close_to_the_exact_ones(spark, tables):
-    exact = {
-        (scope, subject): n for scope, subject, n in open_tables(tables).sql(subsets_sql.EXACT_SUBSET_SIZES).fetchall()
-    }
-    estimates = subsets.approx_subset_sizes(spark, tables).collect()
+def of_job(*names):
+    return pytest.mark.parametrize("name", names)
+
+
+@of_job(*(name for name in JOBS if name not in WITHOUT_SQL))
+def test_job_returns_what_its_sql_states(runs, name):
+    assert_same_rows(runs.result(name), runs.sql(STATEMENTS[name]))
+
+
+@of_job("approx_subset_sizes")
+def test_estimated_subset_sizes_are_close_to_the_exact_ones(runs, name):
+    exact = {(scope, subject): n for scope, subject, n in tuples_of(runs.sql(subsets_sql.EXACT_SUBSET_SIZES))}
+    estimates = tuples_of(runs.result(name))
     assert sorted(row[:2] for row in estimates) == sorted(exact)
     for scope, subject, estimate in estimates:
         n = exact[scope, subject]
         assert abs(estimate - n) <= (max(2, 0.05 * n) if n else 0)
 
 
-def test_estimated_quantiles_are_values_of_about_the_right_rank(spark, tables):
-    times_of = dict(open_tables(tables).sql(downloads_sql.FETCH_TIMES_PER_HOST).fetchall())
-    rows = downloads.approx_fetch_time_quantiles(spark, tables).collect()
-    assert sorted(row.host for row in rows) == sorted(times_of)
-    for host, n_calls, *estimates in rows:
+@of_job("approx_fetch_time_quantiles")
+def test_estimated_quantiles_are_values_of_about_the_right_rank(runs, name):
+    times_of = dict(tuples_of(runs.sql(downloads_sql.FETCH_TIMES_PER_HOST)))
+    assert sorted(runs.result(name)["host"].to_pylist()) == sorted(times_of)
+    for host, n_calls, *estimates in tuples_of(runs.result(name)):
         times = times_of[host]
         assert n_calls == len(times) and estimates == sorted(estimates)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -98,20 +91,42 @@ def test_estimated_quantiles_are_values_of_about_the_right_rank(spark, tables):
             assert bisect.bisect_right(times, estimate) >= (quantile - 0.005) * n_calls
 
 
-def test_paced_calls_are_a_second_apart_and_waste_no_slot(spark, tables):
-    calls = downloads.fetch_paced(spark, tables)
-    assert_same_rows(calls.drop("start_s"), expected(tables, downloads_sql.FIRST_CALL_STATUSES))
-    starts = sorted(row.start_s for row in calls.collect())
-    assert starts[0] == 0 and {later - earlier for earlier, later in pairwise(starts)} == {1.0}
+@of_job("fetch_paced")
+def test_paced_calls_are_a_second_apart_and_waste_no_slot(runs, name):
+    calls = runs.result(name)
+    assert_same_rows(calls.drop_columns("start_s"), runs.sql(downloads_sql.FIRST_CALL_STATUSES))
+    assert sorted(calls["start_s"].to_pylist()) == list(range(len(calls)))
+
 
+@of_job("resumable_map")
+def test_sizes_are_parsed_in_two_runs(runs, name):
+    sizes = runs.result(name)
+    assert_same_rows(sizes.drop_columns("error_text"), runs.sql(resumable_sql.PARSED_SIZES))
+    assert all((row["error_text"] is not None) == row["failed"] for row in sizes.to_pylist())
 
-def test_sizes_are_parsed_in_two_runs(spark, tables):
-    sizes = resumable.resumable_map(spark, tables)
-    assert_same_rows(sizes.drop("error_text"), expected(tables, resumable_sql.PARSED_SIZES))
-    assert all((row.error_text is not None) == row.failed for row in sizes.collect())
 
+@of_job("list_failed_rows")
+def test_unparsed_sizes_are_listed_with_their_errors(runs, name):
+    failed = runs.result(name)
+    assert_same_rows(failed.drop_columns("error_text"), runs.sql(resumable_sql.UNPARSED_SIZES))
+    assert all("not a whole number" in text for text in failed["error_text"].to_pylist())
 
-def test_unparsed_sizes_are_listed_with_their_errors(spark, tables):
-    failed = resumable.list_failed_rows(spark, tables)
-    assert_same_rows(failed.drop("error_text"), expected(tables, resumable_sql.UNPARSED_SIZES))
-    assert all("not a whole number" in row.error_text for row in failed.collect())
+
+@of_job(
+    "audit_input_links",
+    "cross_product",
+    "export_box_table",
+    "export_label_tables",
+    "export_union_subset",
+    "observe_rows",
+    "restart_map",
+    "retry_until_done",
+    "stream_stalls",
+    "tune_smoothing_factor",
+    "work_units",
+)
+def test_job_copes_with_empty_tables(spark, tmp_path, name):
+    write_empty_tables(str(tmp_path))
+    assert_same_rows(
+        JOBS[name](spark, str(tmp_path)), open_tables(str(tmp_path)).sql(STATEMENTS[name]).to_arrow_table()
+    )

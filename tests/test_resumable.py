@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from boxsift.operators.resumable import ResumableColumnJob, ResumableJob, RowsFailed, Waves
 from boxsift.sources.stores import BatchTable
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, table_of
 
 
 @pytest.fixture
@@ -48,7 +48,7 @@ def test_a_function_may_return_a_list_a_record_or_a_table(spark, open_job, resul
 
 
 def test_named_arguments_reach_a_function_on_rows(spark, open_job):
-    rows = spark.createDataFrame([(1, 3), (2, 4)], "id int, b int")
+    rows = table_of(spark, [(1, 3), (2, 4)], "id int, b int")
     open_job().apply_rows(rows, lambda row, column, fn: row["id"] + row[column] + fn, "int", column="b", fn=5)
     assert rows_of(open_job().partial_results()) == [(1, 9), (2, 11)]
 
@@ -83,7 +83,7 @@ def test_a_column_job_goes_on_with_the_column_that_failed(spark, tmp_path):
     def total(column, plus):
         return F.sum(column.cast("int")) + plus
 
-    table = spark.createDataFrame([("1", "x", "5"), ("2", "4", "6")], "a string, b string, c string")
+    table = table_of(spark, [("1", "x", "5"), ("2", "4", "6")], "a string, b string, c string")
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         ResumableColumnJob(spark, str(tmp_path)).apply(table, table.columns, total, plus=0)
     job = ResumableColumnJob(spark, str(tmp_path))

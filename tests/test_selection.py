@@ -8,7 +8,7 @@ from boxsift.plans import subsets
 from boxsift.sources.dataset import Dataset, SharedColumns
 from boxsift.sources.tables import SCHEMAS
 from tests.small_collection import small_dataset
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, rows_of, table_of
 
 
 @pytest.fixture(params=["labels in the plan", "labels joined"])
@@ -60,16 +60,16 @@ def test_an_intersection_of_very_many_categories(spark):
     names = [f"c{n}" for n in range(70)]
     boxes = [("complete", name) for name in names] + [("short", name) for name in names[:-1] + names[:6]]
     dataset = Dataset(
-        spark.createDataFrame([(n, name, name) for n, name in enumerate(names)], SCHEMAS["class_descriptions"]),
-        spark.createDataFrame(
-            [(n, *box) for n, box in enumerate(boxes)], "line_no int, image_id string, label_name string"
+        table_of(spark, [(n, name, name) for n, name in enumerate(names)], SCHEMAS["class_descriptions"]),
+        table_of(
+            spark, [(n, *box) for n, box in enumerate(boxes)], "line_no int, image_id string, label_name string"
         ),
-        spark.createDataFrame(
-            [(1, "complete", "u1"), (2, "short", "u2")], "line_no int, image_id string, original_url string"
+        table_of(
+            spark, [(1, "complete", "u1"), (2, "short", "u2")], "line_no int, image_id string, original_url string"
         ),
     )
-    requests = spark.createDataFrame(
-        [(1, "inter", names, None, None), (2, "inter", names[:64], None, None)], SCHEMAS["subset_requests"]
+    requests = table_of(
+        spark, [(1, "inter", names, None, None), (2, "inter", names[:64], None, None)], SCHEMAS["subset_requests"]
     )
     assert rows_of(selection.select_all(dataset, names), "image_id") == [("complete",)]
     manifests = RequestedSubsets(requests, dataset.classes).manifests(dataset)

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 
 from boxsift.operators import sequences
 from boxsift.operators.sequences import Ordered
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, rows_of, table_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def sequence(spark, name, values):
     rows = [(3 * place, value) for place, value in enumerate(values)][::-1]
-    return Ordered(spark.createDataFrame(rows, f"{name}_place int, {name} int"), [f"{name}_place"])
+    return Ordered(table_of(spark, rows, f"{name}_place int, {name} int"), [f"{name}_place"])
 
 
 @pytest.mark.parametrize("start", [0, 42, -5])
@@ -74,6 +74,6 @@ def test_ranges_are_consecutive_and_keep_ties_together(spark):
 def test_cells_of_three_dimensions(spark):
     cube = np.arange(24).reshape(2, 3, 4)
     cells = sequences.enumerate_cells(
-        spark.createDataFrame([(cube.tolist(),)], "m array<array<array<int>>>"), "m", ["i", "j", "k"]
+        table_of(spark, [(cube.tolist(),)], "m array<array<array<int>>>"), "m", ["i", "j", "k"]
     )
     assert rows_of(cells) == [(*index, value) for index, value in np.ndenumerate(cube)]

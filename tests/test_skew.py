@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxsift.operators.skew import join_summary, split_hot_groups, tiled_join
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, rows_of, table_of
 
 
 def skewed(spark, n_rows):
@@ -42,8 +42,8 @@ def test_a_tiled_join_equals_a_plain_one(spark, how):
         "rare": (2, 2),
     }
     left, right = (
-        spark.createDataFrame(
-            [(key, n // 2) for key, size in sizes.items() for n in range(size[i])], f"key string, {name} int"
+        table_of(
+            spark, [(key, n // 2) for key, size in sizes.items() for n in range(size[i])], f"key string, {name} int"
         )
         for i, name in enumerate("ab")
     )

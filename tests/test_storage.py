@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxsift.operators.journal import CallResults
-from boxsift.sources.files import file_digest, scan_files
+from boxsift.sources.files import scan_files, with_file_digest
 from boxsift.sources.scratch import scratch_folder, shared_folder
 from boxsift.sources.staging import stage_files
 from boxsift.sources.storage import Storage
 from boxsift.sources.stores import BatchTable, KeyedTable
 from boxsift.sources.tables import SCHEMAS
 from tests.awkward_tables import EPOCH
-from tests.support import rows_of
+from tests.support import rows_of, table_of
 
 
 def test_a_file_is_replaced_whole_or_not_at_all(tmp_path):
@@ -39,14 +39,14 @@ def test_a_listing_has_hidden_empty_and_oddly_named_files(spark, tmp_path):
     for path, content in files.items():
         Storage().write(f"file:{tmp_path}", path, [content])
     (tmp_path / ".partial/left-by-a-lost-task").write_bytes(b"ha")
-    listed = scan_files(spark, str(tmp_path)).withColumn("md5", file_digest(F.col("uri"))["md5"])
-    assert rows_of(listed, "path", "n_bytes", "md5") == sorted(
+    listed = with_file_digest(scan_files(spark, str(tmp_path)), "uri")
+    assert rows_of(listed, "path", "n_bytes", "file.md5") == sorted(
         (path, len(content), hashlib.md5(content).hexdigest()) for path, content in files.items()
     )
 
 
 def test_staging_again_skips_what_is_there(spark, tmp_path):
-    files = spark.createDataFrame([("u", "a/1.csv"), ("u", "a/2.csv")], "url string, staged_path string")
+    files = table_of(spark, [("u", "a/1.csv"), ("u", "a/2.csv")], "url string, staged_path string")
     assert stage_files(files.where("staged_path = 'a/1.csv'"), str(tmp_path), lambda row: [b"fir", b"st"]) == 1
     assert stage_files(files, str(tmp_path), lambda row: [b"second"]) == 1
     assert [file.read_bytes() for file in sorted(tmp_path.glob("a/*"))] == [b"first", b"second"]
@@ -81,7 +81,7 @@ def test_batches_are_written_once_and_a_failed_one_is_invisible(spark, tmp_path)
 def test_upserts_are_right_before_and_after_compaction(spark, tmp_path):
     table, wanted = KeyedTable(spark, str(tmp_path), ["key"], "key int, value int", compact_at=2), {}
     for changes in ({1: 1, 2: 1}, {2: None, 3: 2}, {1: 3}, {3: 4}, {2: 5}):
-        table.upsert(spark.createDataFrame(changes.items(), "key int, value int"))
+        table.upsert(table_of(spark, changes.items(), "key int, value int"))
         wanted |= changes
         assert rows_of(table.read()) == sorted(wanted.items()) and table.batches.n_batches() <= 2
 
@@ -90,5 +90,5 @@ def test_merged_calls_count_once_and_a_failure_never_replaces_an_answer(spark, t
     answer, failure = (1, 1, "u", EPOCH, 404, None, 7, 1), (2, 1, "u", EPOCH, None, "reset", None, 1)
     results = CallResults(spark, str(tmp_path))
     for name, calls in (("a", [answer]), ("b", [failure, answer, failure]), ("a", [answer]), ("c", [failure])):
-        results.merge(name, spark.createDataFrame(calls, SCHEMAS["fetch_journal"]))
+        results.merge(name, table_of(spark, calls, SCHEMAS["fetch_journal"]))
     assert rows_of(results.read(), "url", "call_id", "http_status", "error_text", "n_calls") == [("u", 1, 404, None, 2)]

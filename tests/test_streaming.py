@@ -17,7 +17,7 @@ from boxsift.streaming.subsets import DownloadStream, IntersectionStream
 from boxsift.streaming.training import TrainingStream
 from tests.awkward_tables import EPOCH
 from tests.small_collection import URLS, LoggedNetwork, small_dataset
-from tests.support import assert_same_rows, open_tables, rows_of
+from tests.support import assert_same_rows, open_tables, rows_of, table_of
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def deliver(spark, tmp_path, monkeypatch):
     commit = BatchTable._commit
 
     def run(job, schema, rows, stop_after=None):
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+        table_of(spark, rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
         stream, commits = spark.readStream.schema(schema).parquet(str(tmp_path / "inbox")), []
 
         def commit_and_stop(*arguments):

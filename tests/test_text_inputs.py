@@ -9,7 +9,7 @@ import pytest
 from boxsift.sources.csv_files import StoredFiles, TextFiles
 from boxsift.sources.csv_inputs import BOXES, CATALOG, CLASSES, csv_input, ingest
 from boxsift.sources.records import cut_records, scan_records, transfer_totals, write_records
-from tests.support import rows_of
+from tests.support import rows_of, table_of
 
 
 @pytest.fixture(params=["in a table", "on storage"])
@@ -18,7 +18,7 @@ def as_files(request, spark, tmp_path, configure, as_if_large, monkeypatch):
 
     def in_table(*texts):
         monkeypatch.setattr("boxsift.sources.csv_files.RECORDS_PER_PORTION", 2)
-        return TextFiles(spark.createDataFrame(list(enumerate(texts)), "file_id bigint, file_text string"))
+        return TextFiles(table_of(spark, list(enumerate(texts)), "file_id bigint, file_text string"))
 
     def on_storage(*texts):
         configure({"spark.sql.files.minPartitionNum": 4 * len(texts), "spark.sql.files.openCostInBytes": 1})
@@ -88,7 +88,7 @@ def test_columns_are_found_by_name_and_misfits_are_quarantined(as_files, tmp_pat
 def test_records_are_counted_and_written_out_byte_for_byte(spark, tmp_path, delimiter):
     records_of = [[], [""], ["a", "", "é\r"], [str(n) for n in range(23)]]
     texts = [delimiter.join(records) + delimiter * (n % 2) for n, records in enumerate(records_of)]
-    files = spark.createDataFrame(list(enumerate(texts)), "file_id int, file_text string")
+    files = table_of(spark, list(enumerate(texts)), "file_id int, file_text string")
 
     wanted = [(n, place, text) for n, records in enumerate(records_of) for place, text in enumerate(records, 1)]
     assert rows_of(cut_records(files, delimiter), "file_id", "record_no", "record_text") == wanted

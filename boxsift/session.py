@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A speculative copy of a download task would call its URLs twice and break the rate limit.
     "spark.speculation": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Waves and micro-batches run the same few dozen plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,14 +4,18 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxsift.sources.storage import escape_glob, qualify
+from boxsift.sources.storage import Storage, escape_glob, qualify
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SETTING_UP = threading.Lock()
+_TEMPORARY_TABLES: ContextVar[list[str]] = ContextVar("temporary_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,4 +55,19 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike after ``pin``, Spark then knows the true size: a join broadcasts the table if it is under
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it if not.
     """
-    return store(df, scratch_folder(df.sparkSession, "table"))
+    folder = scratch_folder(df.sparkSession, "table")
+    _TEMPORARY_TABLES.get([]).append(folder)
+    return store(df, folder)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """On leaving, remove the scratch tables that ``materialize`` made inside, so that a stream leaves no trail."""
+    made: list[str] = []
+    outer = _TEMPORARY_TABLES.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY_TABLES.reset(outer)
+    for client, path in map(Storage().locate, made):
+        client.delete_dir(path)

@@ -34,28 +34,40 @@ class Storage:
     def __init__(self) -> None:
         self._clients: dict[str, tuple[fs.FileSystem, str]] = {}
         self._folders_made: set[str] = set()
+        # Writers that share one folder for their unfinished files wait for each other's lock on it.
+        self._partial_folder = f"{PARTIAL_FOLDER}/{uuid.uuid4().hex}"
 
     def __reduce__(self) -> tuple:
         """A task opens clients of its own, with its own credentials."""
         return Storage, ()
 
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        """The client for ``uri``, and the path to give it."""
+        # Only the scheme and host are parsed as a URI: file names may hold "?", "#" and "%".
+        scheme, host, path = _URI.fullmatch(uri).groups(default="")
+        top = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
+        if top not in self._clients:
+            self._clients[top] = fs.FileSystem.from_uri(top)
+        client, prefix = self._clients[top]
+        return client, prefix.rstrip("/") + path
+
     def exists(self, uri: str) -> bool:
-        client, path = self._locate(uri)
+        client, path = self.locate(uri)
         return client.get_file_info(path).type != fs.FileType.NotFound
 
     def children(self, uri: str) -> list[fs.FileInfo]:
         """What lies directly in a folder; nothing if there is no such folder."""
-        client, path = self._locate(uri)
+        client, path = self.locate(uri)
         return client.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
     def read(self, uri: str) -> bytes:
-        client, path = self._locate(uri)
+        client, path = self.locate(uri)
         with client.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
     def digest(self, uri: str) -> tuple[int, str] | None:
         """A file's length and hex MD5, or None if it is missing."""
-        client, path = self._locate(uri)
+        client, path = self.locate(uri)
         md5 = hashlib.md5(usedforsecurity=False)
         try:
             with client.open_input_file(path) as stream:
@@ -71,7 +83,7 @@ class Storage:
         if any(piece in ("", ".", "..") for piece in relative_path.split("/")):
             raise ValueError(f"{relative_path!r} does not name a file under {root}")
         client, path = self._make_room(f"{root}/{relative_path}")
-        _, partial = self._make_room(f"{root}/{PARTIAL_FOLDER}/{uuid.uuid4().hex}")
+        _, partial = self._make_room(f"{root}/{self._partial_folder}/{uuid.uuid4().hex}")
         stream = client.open_output_stream(partial, compression=None)
         try:
             with stream:
@@ -84,7 +96,7 @@ class Storage:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder within one file system."""
-        client, path = self._locate(source)
+        client, path = self.locate(source)
         if client.type_name in _STORES_WITHOUT_FOLDERS and not client.get_file_info(path).is_file:
             for child in self.children(source):
                 self.move(f"{source}/{child.base_name}", f"{target}/{child.base_name}")
@@ -93,19 +105,10 @@ class Storage:
 
     def make_folder(self, uri: str) -> None:
         if uri not in self._folders_made:
-            client, path = self._locate(uri)
+            client, path = self.locate(uri)
             client.create_dir(path)
             self._folders_made.add(uri)
 
     def _make_room(self, uri: str) -> tuple[fs.FileSystem, str]:
         self.make_folder(posixpath.dirname(uri))
-        return self._locate(uri)
-
-    def _locate(self, uri: str) -> tuple[fs.FileSystem, str]:
-        # Only the scheme and host are parsed as a URI: file names may hold "?", "#" and "%".
-        scheme, host, path = _URI.fullmatch(uri).groups(default="")
-        top = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
-        if top not in self._clients:
-            self._clients[top] = fs.FileSystem.from_uri(top)
-        client, prefix = self._clients[top]
-        return client, prefix.rstrip("/") + path
+        return self.locate(uri)

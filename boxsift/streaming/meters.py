@@ -31,7 +31,7 @@ from boxsift.operators.meters import (
 )
 from boxsift.operators.throttle import THROTTLE_STATE, Throttle, kept_updates, with_throttle_state
 from boxsift.operators.windows import DEFAULT_SMOOTHING, moving_average
-from boxsift.sources.scratch import pin
+from boxsift.sources.scratch import pin, temporary_tables
 from boxsift.sources.stores import BatchTable, KeyedTable
 from boxsift.sources.tables import SCHEMAS
 from boxsift.streaming.job import StreamJob
@@ -72,6 +72,7 @@ class _MeterStream(StreamJob):
     def _tasks_to_update(self, settled: DataFrame, step: _Step) -> DataFrame:
         return settled.select("task_id")
 
+    @temporary_tables()
     def _advance(self, name: str, arrived: DataFrame | None) -> None:
         """Commits go output first, then summaries, then held events: each after all that is computed from it."""
         if self._held.has(name):

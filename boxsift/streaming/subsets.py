@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from boxsift.operators.download import download_images, receipt_table
 from boxsift.operators.fetch import Fetcher
 from boxsift.operators.selection import INTERSECTION, Categories, Selection, catalog_urls, manifest_of
-from boxsift.sources.scratch import materialize
+from boxsift.sources.scratch import materialize, temporary_tables
 from boxsift.sources.stores import BatchTable, KeyedTable
 from boxsift.streaming.job import StreamJob
 
@@ -36,6 +36,7 @@ class IntersectionStream(StreamJob):
         """Each ``original_url`` once, with the ``image_id`` and the ``completed_line_no`` that first qualified it."""
         return self._manifest.read()
 
+    @temporary_tables()
     def _add(self, images: DataFrame, number: int) -> None:
         completed = materialize(images.select("image_id", F.array_max("first_lines").alias("first_line_no")))
         new = manifest_of(completed, self._catalog).join(self._manifest.read(), "original_url", "left_anti")
@@ -63,6 +64,7 @@ class DownloadStream(StreamJob):
         """Each URL with its ``first_line_no``, ``file_name``, ``outcome`` and, if saved, ``body_md5``."""
         return self._receipts.read()
 
+    @temporary_tables()
     def _download(self, rows: DataFrame, number: int) -> None:
         name = f"batch-{number}"
         if self._receipts.batches.has(name):

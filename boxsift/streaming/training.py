@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from boxsift.functions.nulls import sum_or_zero
 from boxsift.operators.training import BATCH_END, EPOCH_END, batch_samples, log_place
+from boxsift.sources.scratch import temporary_tables
 from boxsift.sources.stores import KeyedTable
 from boxsift.streaming.job import StreamJob
 
@@ -55,6 +56,7 @@ class TrainingStream(StreamJob):
     def result(self) -> DataFrame:
         return self._runs.read()
 
+    @temporary_tables()
     def _update(self, epochs: DataFrame, number: int) -> None:
         # The rows are totals and not increments, so a repeated batch only writes them again.
         changed = self._epochs.batches.read_batches(self._epochs.upsert(epochs))

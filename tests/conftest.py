@@ -17,7 +17,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },

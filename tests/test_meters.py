@@ -1,14 +1,15 @@
 """Meters on short stories whose figures can be worked out by hand."""
 
+import math
 from datetime import timedelta
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pytest
 
 from boxsift.operators import meters
 from boxsift.operators.throttle import Throttle, replay_meter_lines, throttle_events, with_status_line
 from boxsift.sources.tables import SCHEMAS, load_table
-from tests.awkward_tables import EPOCH
+from tests.awkward_tables import EPOCH, write_awkward_tables
 from tests.support import assert_same_rows, rows_of, table_of
 
 
@@ -108,6 +109,45 @@ def test_a_meter_shows_the_smoothed_speed_and_closes_with_the_overall_one(spark)
     ]
 
 
+def plain_meter(events):
+    """The event id, count, total, elapsed seconds and speed of each line of one task, by a plain loop."""
+    n = advance = threshold = elapsed_us = 0
+    total = average = None
+    mark = before = events[0].ts
+    for event in events:
+        shown = event is events[0] or event.kind in ("start", "reset", "close")
+        total = total if event.total is None else event.total
+        if event.kind in ("start", "reset"):
+            n, advance, elapsed_us, mark = (event.delta or 0) * (event.kind == "start"), 0, 0, event.ts
+        elif event.kind == "unpause":
+            mark = event.ts
+        else:
+            elapsed_us += (event.ts - before) // timedelta(microseconds=1)
+        if event.kind == "update":
+            delta, gap = 1 if event.delta is None else event.delta, (event.ts - mark).total_seconds()
+            n, advance = n + delta, advance + max(delta, 0)
+            if advance >= threshold and gap >= 0.1:
+                if advance:
+                    average = gap / advance if average is None else 0.3 * gap / advance + 0.7 * average
+                threshold = advance * 0.1 / gap if gap >= 10 else 0.3 * advance * (0.1 / gap) + 0.7 * threshold
+                shown, advance, mark = True, 0, event.ts
+        if shown:
+            overall = n / (elapsed_us / 1e6) if elapsed_us else None
+            rate = overall if event.kind == "close" or average is None else 1 / average
+            yield event.event_id, n, total if total and n - 0.5 < total < math.inf else None, elapsed_us / 1e6, rate
+        if event.kind == "close":
+            return
+        before = event.ts
+
+
+def test_lines_equal_those_of_a_plain_meter_on_awkward_events(spark, tmp_path, as_if_large):
+    write_awkward_tables(str(tmp_path))
+    events = load_table(spark, str(tmp_path), "progress_events")
+    in_order = events.distinct().orderBy("task_id", "ts", "event_id").collect()
+    wanted = [line for _, task in groupby(in_order, lambda event: event.task_id) for line in plain_meter(list(task))]
+    assert_same_rows(replay_meter_lines(events).select("event_id", "n", "total", "elapsed_s", "rate"), wanted)
+
+
 def test_lines_cover_all_kept_updates_and_do_not_depend_on_slicing(spark, data_dir, request):
     events = load_table(spark, data_dir, "progress_events")
     lines = rows_of(replay_meter_lines(events))

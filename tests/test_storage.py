@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boxsift.operators.journal import CallResults
 from boxsift.sources.files import scan_files, with_file_digest
-from boxsift.sources.scratch import scratch_folder, shared_folder
+from boxsift.sources.scratch import materialize, scratch_folder, shared_folder, temporary_tables
 from boxsift.sources.staging import stage_files
 from boxsift.sources.storage import Storage
 from boxsift.sources.stores import BatchTable, KeyedTable
@@ -56,6 +56,14 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "x").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/x-")
 
 
+def test_only_the_tables_made_inside_are_temporary(spark):
+    kept = materialize(spark.range(1))
+    with temporary_tables():
+        [file] = materialize(kept.coalesce(1)).inputFiles()
+        assert Storage().exists(file)
+    assert not Storage().exists(file) and rows_of(kept) == [(0,)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -1,4 +1,4 @@
-"""The command line: export a subset, or run one of the ready-made jobs."""
+"""The command line: export a subset, run one of the ready-made jobs, or look at what a job stored."""
 
 import argparse
 import inspect
@@ -14,6 +14,7 @@ from boxsift.operators.requests import DEFAULT_SAVEPATH
 from boxsift.operators.selection import UNION
 from boxsift.plans import applies, downloads, exports, inputs, progress, resumable, streams, subsets
 from boxsift.session import build_session
+from boxsift.sources.stores import BatchTable
 from boxsift.sources.transports import http_transport
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -66,7 +67,14 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = jobs()[options.job](build_session(), options.data_dir)
+    _deliver(jobs()[options.job](build_session(), options.data_dir), options)
+
+
+def _show(options: argparse.Namespace) -> None:
+    _deliver(BatchTable(build_session(), options.table).read().where(options.where), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -111,7 +119,13 @@ def _parser() -> argparse.ArgumentParser:
     runner.set_defaults(command=_run)
     runner.add_argument("job", choices=list(jobs()), metavar="JOB")
     runner.add_argument("data_dir")
-    runner.add_argument("--output", help="write the result to this new Parquet table; by default show its first rows")
+
+    viewer = commands.add_parser("show", help="read a stored table, such as SAVEPATH/receipts/outcomes")
+    viewer.set_defaults(command=_show)
+    viewer.add_argument("table")
+    viewer.add_argument("--where", default="true", help="a SQL condition on its rows")
+    for command in (runner, viewer):
+        command.add_argument("--output", help="write the rows to this new Parquet table; by default show the first")
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)
     return parser

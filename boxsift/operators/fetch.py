@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from boxsift.functions.nulls import sum_or_zero
 from boxsift.functions.python import describe_error, to_values
 from boxsift.functions.urls import is_accepted
-from boxsift.operators.resumable import Waves
 from boxsift.operators.sequences import enumerate_rows
+from boxsift.operators.waves import Waves
 from boxsift.session import n_cores
 from boxsift.sources.scratch import store
 from boxsift.sources.stores import BatchTable

@@ -5,9 +5,7 @@ continues the job; a different folder is a different job.
 """
 
 import logging
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -15,31 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.functions.python import TypeLike, fallible_function
-from boxsift.sources.scratch import materialize, scratch_folder, store
+from boxsift.operators.waves import Waves
+from boxsift.sources.scratch import materialize
 from boxsift.sources.stores import BatchTable
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Waves:
-    """Cuts work into waves that are stored one after another, so that a stop loses only the wave under way."""
-
-    rows: int = 10_000_000
-    at_most: int = 64
-
-    def split(self, work: DataFrame, keys: Sequence[str], n_rows: int) -> Iterator[DataFrame]:
-        """Waves of about ``rows`` rows, or larger ones if there would be more than ``at_most``."""
-        n_waves = min(math.ceil(n_rows / self.rows), self.at_most)
-        if n_waves <= 1:
-            yield work
-            return
-        numbered = work.withColumn("_wave", F.pmod(F.xxhash64(*keys), F.lit(n_waves))).hint("rebalance", "_wave")
-        stored = store(numbered, scratch_folder(work.sparkSession, "waves"), "_wave")
-        for wave in range(n_waves):
-            yield stored.where(F.col("_wave") == wave).drop("_wave")
-
-
 class RunReport(NamedTuple):
     n_tried: int
     n_failed: int

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from boxsift.functions.numbers import whole_quotient
 from boxsift.operators.skew import join_null_safe
 from boxsift.session import shuffle_partitions
-from boxsift.sources.scratch import materialize, pin
+from boxsift.sources.scratch import materialize
 
 # Up to this many rows, Spark's top-k replaces a full sort. It merges this many rows from each partition.
 TOP_K_ROWS = 1_000
@@ -48,7 +48,7 @@ def take_first(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
 def drop_last(df: DataFrame, k: int, order: Sequence[str]) -> DataFrame:
     """All rows except the last ``k``."""
     if k <= TOP_K_ROWS:
-        df = pin(df)
+        df = materialize(df)
         last = df.select(*order).orderBy(*(F.desc(name) for name in order)).limit(k)
         return join_null_safe(df, F.broadcast(last), order, "left_anti")
     rows, length = _enumerate(df, order, name="_pos")
@@ -68,9 +68,8 @@ def zip_by_position(*inputs: Ordered) -> DataFrame:
     _require_distinct_columns(inputs)
     counted = [_enumerate(*table) for table in inputs]
     shortest = min(length for _, length in counted)
-    return reduce(
-        lambda left, right: left.join(right, "pos"), (rows.where(F.col("pos") < shortest) for rows, _ in counted)
-    )
+    heads = (rows.where(F.col("pos") < shortest) for rows, _ in counted)
+    return reduce(lambda left, right: left.join(right, "pos"), heads)
 
 
 def cross_product(*inputs: Ordered) -> DataFrame:
@@ -86,7 +85,7 @@ def cross_product(*inputs: Ordered) -> DataFrame:
     for rows, length in counted:
         stride //= max(length, 1)
         index = whole_quotient(F.col("pos"), max(stride, 1)) % max(length, 1)
-        product = product.withColumn("_index", index).join(materialize(rows), "_index").drop("_index")
+        product = product.withColumn("_index", index).join(rows, "_index").drop("_index")
     return product
 
 
@@ -119,10 +118,11 @@ def enumerate_cells(df: DataFrame, column: str, index_names: Sequence[str], name
 def _enumerate(df: DataFrame, order: Sequence[str], start: int = 0, name: str = "pos") -> Counted:
     """Sort by range, number the rows inside each partition, and add the sizes of the partitions before it."""
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = pin(ranges.withColumn("_id", F.monotonically_increasing_id()))
+    numbered = materialize(ranges.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_NUMBER_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
+    # One text literal, because a list literal costs a call into the JVM for every partition.
     offset = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")[partition]
     position = offset + F.col("_id").bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
     return Counted(numbered.withColumn(name, position).drop("_id"), sum(sizes.values()))

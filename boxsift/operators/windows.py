@@ -6,11 +6,14 @@
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxsift.functions.numbers import whole_quotient
 from boxsift.functions.python import TypeLike, python_function
+from boxsift.operators.grouped import group_transform
 from boxsift.operators.ordered import (
     OrderedGroups,
     earliest,
@@ -86,7 +89,7 @@ def expanding_apply(
     """Add ``n_values``, the count of non-null values so far, and ``name = fn(so_far)`` from ``min_values`` on.
 
     ``fn`` builds its result from running figures, which keeps the work linear and lets hot keys be sliced.
-    A function that needs the values themselves can use pandas' ``expanding`` inside ``group_transform``.
+    For a function that needs the values themselves, see ``expanding_apply_to_values``.
     """
     value, number = F.col(column), F.col(column).try_cast("double")
     figures = SoFar(
@@ -104,6 +107,25 @@ def expanding_apply(
     return rows.withColumns({"n_values": so_far.n, name: F.when(so_far.n >= min_values, fn(so_far))}).drop(*names)
 
 
+def expanding_apply_to_values(
+    df: DataFrame,
+    order: Sequence[str],
+    column: str,
+    fn: Callable[[np.ndarray], float],
+    keys: Sequence[str],
+    min_values: int = 1,
+    name: str = "result",
+    max_group_rows: int = 100_000,
+) -> DataFrame:
+    """Add ``name = fn(the non-null numbers so far)``. The work is quadratic, so long groups are refused up front."""
+
+    def on_group(rows: pd.DataFrame) -> pd.Series:
+        values = rows.sort_values(list(order))[column].astype(float)
+        return values.expanding(min_values).apply(lambda so_far: fn(so_far[~np.isnan(so_far)]), raw=True)
+
+    return group_transform(df, keys, on_group, "double", name, max_group_rows=max_group_rows)
+
+
 def blend(average: float | None, value: float | None, smoothing: float) -> float | None:
     """One step of an exponential moving average: the first value starts it, and None leaves it as it is."""
     if value is None or average is None:

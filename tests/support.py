@@ -30,6 +30,11 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return db
 
 
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    with open_tables(data_dir) as db:
+        return db.sql(statement).to_arrow_table()
+
+
 def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Like ``createDataFrame``, but held by the JVM, so that a scan of it starts no Python worker."""
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(list(rows), arrow_type(schema))), schema)

@@ -31,7 +31,7 @@ def frame():
 
 @pytest.fixture
 def df(spark, frame):
-    return spark.createDataFrame(pa.Table.from_pandas(frame))
+    return spark.createDataFrame(pa.Table.from_pandas(frame.sample(frac=1, random_state=0), preserve_index=False))
 
 
 def tuples(*columns):
@@ -174,6 +174,12 @@ def test_an_expanding_variance(df, frame):
     assert_same_rows(result, tuples(frame, wanted))
 
 
+def test_an_expanding_function_of_the_values_themselves(df, frame):
+    result = windows.expanding_apply_to_values(df, ["place"], "value", statistics.median, ["key"], min_values=2)
+    wanted = frame.groupby("key")["value"].transform(lambda values: values.expanding(2).median())
+    assert_same_rows(result, tuples(frame, wanted))
+
+
 @pytest.mark.parametrize("smoothing", [0.01, 0.3, 1.0])
 def test_moving_averages_skip_nulls(df, frame, smoothing):
     wanted = frame.groupby("key", dropna=False)["value"].transform(

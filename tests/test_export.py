@@ -9,8 +9,8 @@ import pytest
 
 from boxsift import cli
 from boxsift.operators.export import download_manifest, export, export_requests, export_subset, resume_from_journal
-from boxsift.operators.resumable import Waves
 from boxsift.operators.selection import Selection, Subset, UnknownCategories
+from boxsift.operators.waves import Waves
 from boxsift.sources.dataset import SharedColumns
 from boxsift.sources.stores import BatchTable, KeyedTable
 from boxsift.sources.tables import SCHEMAS, table_path
@@ -220,5 +220,8 @@ def test_the_command_line(spark, data_root, out, tmp_path, capsys, caplog):
     ) == 0
     assert f"saved: {len(list(out.glob('images/*')))}" in capsys.readouterr().out
 
+    assert cli.main(["show", str(out / "receipts/outcomes"), "--where", "pos = 0"]) == 0
+    assert "original_url" in capsys.readouterr().out
+
     assert cli.main(["run", "map_values", str(data_root / "sf0.001"), "--output", str(tmp_path / "titles")]) == 0
     assert f"'n_values': {spark.read.parquet(str(tmp_path / 'titles')).count()}" in caplog.text

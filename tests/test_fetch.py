@@ -12,7 +12,7 @@ import requests
 
 from boxsift.operators import fetch
 from boxsift.operators.fetch import Fetcher, Pacer, RateLimit, VirtualClock, fetch_to_table, fetch_until_done
-from boxsift.operators.resumable import Waves
+from boxsift.operators.waves import Waves
 from boxsift.plans.downloads import download_from_live_hosts
 from boxsift.sources import transports
 from boxsift.sources.stores import BatchTable

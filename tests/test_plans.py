@@ -11,7 +11,7 @@ import pytest
 from boxsift.cli import jobs
 from boxsift.plans import downloads_sql, resumable_sql, subsets_sql
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import AS_IF_LARGE, assert_same_rows, open_tables, tuples_of
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, tuples_of
 
 JOBS = jobs()
 STATEMENTS = {
@@ -40,7 +40,7 @@ class Runs(NamedTuple):
         return self.started[name].result()
 
     def sql(self, statement: str) -> pa.Table:
-        return open_tables(self.data_dir).sql(statement).to_arrow_table()
+        return run_sql(self.data_dir, statement)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -128,5 +128,5 @@ def test_unparsed_sizes_are_listed_with_their_errors(runs, name):
 def test_job_copes_with_empty_tables(spark, tmp_path, name):
     write_empty_tables(str(tmp_path))
     assert_same_rows(
-        JOBS[name](spark, str(tmp_path)), open_tables(str(tmp_path)).sql(STATEMENTS[name]).to_arrow_table()
+        JOBS[name](spark, str(tmp_path)), run_sql(str(tmp_path), STATEMENTS[name])
     )

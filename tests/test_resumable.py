@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from boxsift.operators.resumable import ResumableColumnJob, ResumableJob, RowsFailed, Waves
+from boxsift.operators.resumable import ResumableColumnJob, ResumableJob, RowsFailed
+from boxsift.operators.waves import Waves
 from boxsift.sources.stores import BatchTable
 from tests.support import assert_same_rows, rows_of, table_of
 

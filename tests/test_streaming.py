@@ -17,7 +17,7 @@ from boxsift.streaming.subsets import DownloadStream, IntersectionStream
 from boxsift.streaming.training import TrainingStream
 from tests.awkward_tables import EPOCH
 from tests.small_collection import URLS, LoggedNetwork, small_dataset
-from tests.support import assert_same_rows, open_tables, rows_of, table_of
+from tests.support import assert_same_rows, rows_of, run_sql, table_of
 
 
 @pytest.fixture
@@ -60,7 +60,7 @@ def test_readings_do_not_depend_on_the_batches(spark, data_root, folder, n_batch
     result = replay(
         ProgressStream(spark, folder), load_table(spark, tables, "progress_events"), "received_at", n_batches
     )
-    assert_same_rows(result, open_tables(tables).sql(streams_sql.STREAM_PROGRESS).to_arrow_table())
+    assert_same_rows(result, run_sql(tables, streams_sql.STREAM_PROGRESS))
 
 
 def test_a_stream_with_a_fixed_threshold_equals_the_batch_job(spark, data_root, folder):

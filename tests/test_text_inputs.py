@@ -9,6 +9,7 @@ import pytest
 from boxsift.sources.csv_files import StoredFiles, TextFiles
 from boxsift.sources.csv_inputs import BOXES, CATALOG, CLASSES, csv_input, ingest
 from boxsift.sources.records import cut_records, scan_records, transfer_totals, write_records
+from boxsift.sources.stores import BatchTable
 from tests.support import rows_of, table_of
 
 
@@ -62,15 +63,16 @@ def test_very_long_fields_and_records(as_files):
     assert fields_in_order(as_files(text), CLASSES) == [[long_field, "y"], ["a"] + ["b"] * 50_000]
 
 
-def test_columns_are_found_by_name_and_misfits_are_quarantined(as_files, tmp_path):
+def test_columns_are_found_by_name_and_misfits_are_quarantined(spark, as_files, tmp_path):
     files = as_files(
         "ImageID,LabelName,XMin,Note\n007,/a,.5,first\n1,/b,?,x\n2,/c,1,x,\n",
         "XMin,LabelName,Extra,ImageID,ImageID\r\n1e-1,/d,e,12e4,ignored\r\n,/e",
         "ImageID1,LabelName\n1,2\n3,4\n",
         "ImageID,LabelName\n",
     )
-    ingested = ingest(files, BOXES, str(tmp_path / "table"))
-    assert rows_of(ingested.quarantine(), "reject_reason", "rejected_fields") == [
+    ingest(files, BOXES, str(tmp_path / "table"))
+    quarantine = BatchTable(spark, str(tmp_path / "table/quarantine")).read()
+    assert rows_of(quarantine, "reject_reason", "rejected_fields") == [
         ("bad_number", ["1", "/b", "?", "x"]),
         ("missing_column", None),
         ("too_many_fields", ["2", "/c", "1", "x", ""]),

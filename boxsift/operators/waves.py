@@ -1,14 +1,19 @@
 """Long work in portions. A Spark write commits all or nothing, so one write for everything could lose days."""
 
+import logging
 import math
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.sources.scratch import scratch_folder, store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Waves:
@@ -25,5 +30,8 @@ class Waves:
             return
         numbered = work.withColumn("_wave", F.pmod(F.xxhash64(*keys), F.lit(n_waves))).hint("rebalance", "_wave")
         stored = store(numbered, scratch_folder(work.sparkSession, "waves"), "_wave")
-        for wave in range(n_waves):
-            yield stored.where(F.col("_wave") == wave).drop("_wave")
+        started = time.monotonic()
+        for n_done in range(1, n_waves + 1):
+            yield stored.where(F.col("_wave") == n_done - 1).drop("_wave")
+            seconds_left = (time.monotonic() - started) / n_done * (n_waves - n_done)
+            log.info("Wave %d of %d is done, about %s left.", n_done, n_waves, timedelta(seconds=round(seconds_left)))

@@ -7,9 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from boxsift.operators.sequences import cut_into_ranges
+from boxsift.session import default_settings
 from boxsift.sources.scratch import scratch_folder
 from boxsift.sources.storage import escape_glob, qualify
 
+# State grows with the number of images or logs, so it is kept on disk and not on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoints and tables in ``folder``.
@@ -33,10 +42,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start the job with the options of ``DataStreamWriter.trigger``; by default it runs until stopped."""
         trigger = trigger or {"processingTime": "10 seconds"}
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{i}").trigger(**trigger).start()
-            for i, writer in enumerate(self.writers(stream))
-        ]
+        with default_settings(stream.sparkSession, STATE_SETTINGS):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/queries/{i}").trigger(**trigger).start()
+                for i, writer in enumerate(self.writers(stream))
+            ]
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""

@@ -26,8 +26,7 @@ _RUN_SCHEMA = (
 class TrainingStream(StreamJob):
     """Keeps a row per run: the epochs finished and planned, and the samples seen in the current epoch.
 
-    Logs may come in any order and any time late. The price is that the state remembers every ``log_id``, so a
-    long-lived job should use Spark's RocksDB state store.
+    Logs may come in any order and any time late. The price is that the state remembers every ``log_id``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

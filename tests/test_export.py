@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from boxsift import cli
 from boxsift.operators.export import download_manifest, export, export_requests, export_subset, resume_from_journal
 from boxsift.operators.selection import Selection, Subset, UnknownCategories
 from boxsift.operators.waves import Waves
+from boxsift.sources.csv_exports import read_boxes, write_boxes
 from boxsift.sources.dataset import SharedColumns
 from boxsift.sources.stores import BatchTable, KeyedTable
 from boxsift.sources.tables import SCHEMAS, table_path
@@ -91,6 +93,19 @@ def test_a_refused_export_calls_and_exports_nothing(spark, csv_files, network, o
     assert len(labels(out)) == 1 + len(CLASSES)
 
 
+def test_any_text_and_number_survives_the_box_export(spark, out):
+    rng, schema = random.Random(7), "image_id string, edge double, title string"
+
+    def text():
+        return "".join(rng.choices('0a ,"\'\\#\t\r\n\x1a\x85\ufeff\U0001f600', k=rng.randrange(6))) or None
+
+    boxes = table_of(
+        spark, [(text(), rng.random() * 10 ** rng.randint(-30, 30), text()) for _ in range(20_000)], schema
+    )
+    write_boxes(boxes, str(out))
+    assert rows_of(read_boxes(spark, str(out), boxes.schema)) == rows_of(boxes)
+
+
 def test_a_rerun_calls_only_what_has_no_answer(spark, network, out):
     first = run(spark, out, network.fetcher({URLS["b2"]: None, URLS["e5"]: 404}))
     assert dict(rows_of(first, "image_id", "outcome")) == {

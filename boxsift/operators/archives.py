@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boxsift.functions.nulls import sum_or_zero
 from boxsift.operators.ordered import OrderedGroups, running_sum
 from boxsift.operators.skew import join_summary
-from boxsift.sources.scratch import pin
+from boxsift.sources.scratch import materialize, pin
 
 # An entry of a listing: size, packed size and name, from the first two numbers that only white space parts.
 ENTRY_PATTERN = r"(?s)(?<![0-9])([0-9]++)\s++([0-9]++)\s++(.*)"
@@ -51,7 +51,7 @@ def extraction_progress(lines: DataFrame, packed: bool = False) -> DataFrame:
 
     Sizes come from the listings, unpacked or ``packed``. A member that is not listed counts as 0.
     """
-    entries = pin(listing_entries(lines)).where(F.col("size").isNotNull())
+    entries = materialize(listing_entries(lines)).where(F.col("size").isNotNull())
     totals_lines = entries.groupBy("archive_name").agg(F.max("line_id").alias("line_id"))
     members = (
         entries.join(totals_lines, "line_id", "left_anti")

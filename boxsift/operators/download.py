@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.urls import file_name, is_accepted, is_http_error, is_usable_name
 from boxsift.operators.fetch import Fetcher
+from boxsift.operators.skew import join_summary
 from boxsift.sources.files import save_files, with_file_digest, write_files
 from boxsift.sources.scratch import materialize
 from boxsift.sources.stores import KeyedTable
@@ -89,7 +90,7 @@ def file_name_conflicts(urls: DataFrame, order: str, savepath: str) -> DataFrame
         .when(F.col("last_url") == F.col("original_url"), "wins")
         .otherwise("loses")
     )
-    return named.join(contests, "file_name", "left").select(
+    return join_summary(named, contests, "file_name", "left").select(
         "original_url",
         "file_name",
         verdict.alias("verdict"),
@@ -99,9 +100,9 @@ def file_name_conflicts(urls: DataFrame, order: str, savepath: str) -> DataFrame
 
 
 def _contests(claims: DataFrame, file: list[str], figure: Column) -> DataFrame:
-    """``figure`` for each file with several claims. Stored, so that a join broadcasts these if they are few."""
+    """``figure`` for each file with several claims."""
     files = claims.groupBy(file).agg(F.count("*").alias("n_claims"), figure)
-    return materialize(files.where(F.col("n_claims") > 1).drop("n_claims"))
+    return files.where(F.col("n_claims") > 1).drop("n_claims")
 
 
 def _image_path() -> Column:
@@ -119,7 +120,7 @@ def _can_be_saved() -> Column:
 def _plan_calls(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
     """Each URL once: whether it is ``finished``, and its ``savepath`` if it has exactly one file all to itself."""
     contests = _contests(targets, _FILE, F.lit(True).alias("contested"))
-    places = targets.select("original_url", *_FILE).join(contests, _FILE, "left")
+    places = join_summary(targets.select("original_url", *_FILE), contests, _FILE, "left")
     finished = F.lit(False)
     if receipts.batches.n_batches():
         places = places.join(receipts.read("http_status", "body_md5", "holds_body"), "original_url", "left")
@@ -150,7 +151,7 @@ def _save_held_bodies(winners: DataFrame, receipts: KeyedTable) -> None:
     body_of = ["original_url", "body_md5"]
     files = winners.select(*body_of, F.col("savepath").alias("root"), _image_path().alias("path"))
     bodies = receipts.batches.read().where("holds_body").select(*body_of, F.col("body").alias("content"))
-    write_files(bodies.join(materialize(files), body_of))
+    write_files(join_summary(bodies, files, body_of))
 
 
 def _outcomes(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
@@ -164,4 +165,4 @@ def _outcomes(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
         .when(F.col("pos") < F.col("winning_pos"), "overwritten")
         .otherwise("saved")
     )
-    return tried.join(contests, _FILE, "left").withColumn("outcome", outcome).drop("winning_pos")
+    return join_summary(tried, contests, _FILE, "left").withColumn("outcome", outcome).drop("winning_pos")

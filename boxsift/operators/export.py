@@ -23,11 +23,12 @@ from boxsift.operators.fetch import Fetcher
 from boxsift.operators.journal import last_answers
 from boxsift.operators.requests import DEFAULT_SAVEPATH, RequestedSubsets
 from boxsift.operators.selection import UNION, Selection, Subset
+from boxsift.operators.skew import broadcast_if_small, join_summary
 from boxsift.sources.csv_exports import write_boxes, write_classes
 from boxsift.sources.dataset import Dataset
 from boxsift.sources.files import make_folders
 from boxsift.sources.locations import read_dataset
-from boxsift.sources.scratch import materialize, pin
+from boxsift.sources.scratch import materialize
 from boxsift.sources.storage import Storage, qualify
 from boxsift.sources.stores import BatchTable, KeyedTable
 
@@ -80,7 +81,7 @@ def resume_from_journal(subset: Subset, journal: DataFrame, savepath: str, fetch
     Returns each URL with its ``origin`` (``journal``, ``fetched`` or ``unreachable``), the ``new_calls`` made,
     and the ``http_status`` and ``n_bytes`` of its answer.
     """
-    manifest = pin(subset.manifest().join(last_answers(journal), "original_url", "left"))
+    manifest = materialize(subset.manifest().join(last_answers(journal), "original_url", "left"))
     n_urls, n_finished = manifest.agg(F.count("*"), F.count("http_status")).first()
     log.info("%d URLs: %d finished in the journal, %d remaining.", n_urls, n_finished, n_urls - n_finished)
     answered = F.col("http_status").isNotNull()
@@ -112,9 +113,14 @@ def export_requests(dataset: Dataset, requests: DataFrame, root: str, fetcher: F
     subsets = RequestedSubsets(requests, dataset.classes)
     folders = request_folders(subsets.accepted)
     savepaths = folders.select("request_id", F.concat(F.lit(f"{root}/"), "folder").alias("savepath"))
+
+    def download() -> DataFrame:
+        targets = subsets.manifests(dataset).join(broadcast_if_small(savepaths), "request_id")
+        return _download(materialize(targets), root, fetcher)
+
     outcomes, *_ = side_by_side(
         requests.sparkSession,
-        lambda: _download(materialize(subsets.manifests(dataset).join(savepaths, "request_id")), root, fetcher),
+        download,
         lambda: make_folders(savepaths.select(F.concat("savepath", F.lit(f"/{IMAGES_FOLDER}")).alias("uri"))),
         lambda: write_classes(subsets.class_rows, root, folders),
         lambda: write_boxes(subsets.boxes(dataset), root, dataset.headings, folders),
@@ -143,7 +149,7 @@ def _files_to_defend(finished: DataFrame, remaining: DataFrame, savepath: str) -
     root, name = qualify(spark, savepath), file_name("original_url").alias("file_name")
     if not Storage().exists(f"{root}/{IMAGES_FOLDER}"):
         return finished.limit(0)
-    rivals = finished.select("*", name).join(remaining.select(name).distinct(), "file_name", "left_semi")
+    rivals = join_summary(finished.select("*", name), remaining.select(name).distinct(), "file_name", "left_semi")
     return adopt_files(rivals.drop("file_name"), root, _receipts(spark, root))
 
 

@@ -9,8 +9,8 @@ from boxsift.functions.nulls import all_present
 from boxsift.functions.urls import file_name, is_usable_name
 from boxsift.operators.download import IMAGES_FOLDER
 from boxsift.operators.selection import catalog_urls
-from boxsift.operators.skew import join_summary
-from boxsift.sources.scratch import pin
+from boxsift.operators.skew import broadcast_if_small, join_summary
+from boxsift.sources.scratch import materialize, pin
 
 
 def walk_folder_tree(entries: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def walk_folder_tree(entries: DataFrame) -> DataFrame:
         if not (n_rooted and n_climbing):
             break
     files = paths.where(~F.col("is_dir"))
-    reached = _climb(files, reduce(DataFrame.unionByName, rooted)).unionByName(files.where(at_root))
+    all_rooted = broadcast_if_small(materialize(reduce(DataFrame.unionByName, rooted)))
+    reached = _climb(files, all_rooted).unionByName(files.where(at_root))
     return reached.select(
         "entry_id", F.col("top_id").alias("root_id"), F.col("path").alias("file_path"), "depth", "n_bytes"
     )
@@ -49,9 +50,8 @@ def walk_folder_tree(entries: DataFrame) -> DataFrame:
 def saved_images(entries: DataFrame) -> DataFrame:
     """The files that lie directly in a folder named ``images``: ``entry_id``, ``file_name``, ``n_bytes``."""
     folders = entries.where(F.col("is_dir") & (F.col("entry_name") == IMAGES_FOLDER))
-    files = entries.where(~F.col("is_dir")).join(
-        folders.select(F.col("entry_id").alias("parent_id")), "parent_id", "left_semi"
-    )
+    parents = folders.select(F.col("entry_id").alias("parent_id"))
+    files = join_summary(entries.where(~F.col("is_dir")), parents, "parent_id", "left_semi")
     return files.select("entry_id", F.col("entry_name").alias("file_name"), "n_bytes")
 
 
@@ -62,7 +62,7 @@ def match_files(entries: DataFrame, catalog: DataFrame, annotations: DataFrame)
     """
     files = saved_images(entries)
     named = catalog.where(all_present(["image_id", "original_url"])).select(_url_name(), "image_id")
-    images = pin(join_summary(named.distinct(), files.select("file_name").distinct(), "file_name", "left_semi"))
+    images = materialize(join_summary(named.distinct(), files.select("file_name").distinct(), "file_name", "left_semi"))
     n_images = F.count("*")
     image_figures = images.groupBy("file_name").agg(
         n_images.alias("n_images"), F.when(n_images == 1, F.max("image_id")).alias("image_id")

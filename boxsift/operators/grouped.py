@@ -22,6 +22,7 @@ from boxsift.functions.numbers import whole_quotient
 from boxsift.functions.python import TypeLike, arrow_type, runs_of, spark_type
 from boxsift.operators.observe import observe_rows
 from boxsift.operators.ordered import OrderedGroups, running_sum
+from boxsift.operators.skew import broadcast_if_small, join_summary
 from boxsift.sources.scratch import materialize, pin
 
 MAX_GROUP_ROWS = 2_000_000
@@ -38,7 +39,7 @@ class GroupTooLarge(ValueError):
 def with_group_figures(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give every row the value of ``aggregates`` over its group."""
     figures = df.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return df.join(materialize(figures), list(keys), "left")
+    return df.join(broadcast_if_small(materialize(figures)), list(keys), "left")
 
 
 def with_order_statistics(
@@ -67,12 +68,10 @@ def with_order_statistics(
         .where(holds_rank)
         .select(*keys, "_bin", "n_values", "_name", (rank - (passed - n)).alias("_rank"))
     )
-    in_bins = (
-        values.join(materialize(bins), [*keys, "_bin"]).groupBy(*keys, "n_values", "_name", "_rank", "_value").count()
-    )
+    in_bins = join_summary(values, bins, [*keys, "_bin"]).groupBy(*keys, "n_values", "_name", "_rank", "_value").count()
     found = OrderedGroups.of(pin(in_bins), [*keys, "_name"], ["_value"]).running(_passed=running_sum(n)).to_df()
     statistics = found.where(holds_rank).groupBy(*keys, "n_values").pivot("_name", list(ranks)).max("_value")
-    return df.join(materialize(statistics), keys, "left").fillna({"n_values": 0})
+    return df.join(broadcast_if_small(materialize(statistics)), keys, "left").fillna({"n_values": 0})
 
 
 def with_median(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:

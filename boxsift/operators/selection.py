@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.nulls import all_present
 from boxsift.operators.sequences import enumerate_rows, enumerate_slice
-from boxsift.operators.skew import join_summary, tiled_join
+from boxsift.operators.skew import broadcast_if_small, join_summary, tiled_join
 from boxsift.sources.dataset import Dataset
 
 INTERSECTION = "inter"
@@ -79,13 +79,14 @@ class Categories:
     def boxes_of_any(self, annotations: DataFrame) -> DataFrame:
         """Each box of at least one of the categories, once."""
         if self._inline_labels is None:
-            return annotations.join(self.class_rows, "label_name", "left_semi").select(annotations.columns)
+            labels = broadcast_if_small(self.class_rows.select("label_name"))
+            return annotations.join(labels, "label_name", "left_semi").select(annotations.columns)
         return annotations.where(F.col("label_name").isin(sum(self._inline_labels, [])))
 
     def boxes_by_category(self, annotations: DataFrame) -> DataFrame:
         """Each box once for each category it is of, with the category's place in the names as ``category_no``."""
         if self._inline_labels is None:
-            labels = self.class_rows.select("label_name", "category_no").distinct()
+            labels = broadcast_if_small(self.class_rows.select("label_name", "category_no").distinct())
             return annotations.join(labels, "label_name").select(*annotations.columns, "category_no")
         matches = (F.when(F.col("label_name").isin(labels), i) for i, labels in enumerate(self._inline_labels))
         numbered = self.boxes_of_any(annotations).withColumn("category_no", F.explode(F.array(*matches)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.functions.numbers import whole_quotient
-from boxsift.operators.skew import join_null_safe
+from boxsift.operators.skew import broadcast_if_small, join_null_safe
 from boxsift.session import shuffle_partitions
 from boxsift.sources.scratch import materialize
 
@@ -85,7 +85,7 @@ def cross_product(*inputs: Ordered) -> DataFrame:
     for rows, length in counted:
         stride //= max(length, 1)
         index = whole_quotient(F.col("pos"), max(stride, 1)) % max(length, 1)
-        product = product.withColumn("_index", index).join(rows, "_index").drop("_index")
+        product = product.withColumn("_index", index).join(broadcast_if_small(rows), "_index").drop("_index")
     return product
 
 

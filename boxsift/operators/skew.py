@@ -11,15 +11,24 @@ from boxsift.sources.scratch import materialize, pin
 HOT_ROWS_SETTING = "spark.boxsift.minHotGroupRows"
 DEFAULT_HOT_ROWS = 200_000
 
+BROADCAST_SETTING = "spark.boxsift.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 10 << 20
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if the files it comes from are small enough; otherwise a join shuffles it."""
+    return F.broadcast(df) if _is_small(df) else df
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join skewed ``rows`` to a ``summary`` that was aggregated on the join key.
 
-    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle, which a side
-    that reuses the partitioning of its aggregation does not. Coalescing drops that partitioning.
+    A summary of a large table is stored first. If it turns out small it is broadcast, and ``rows`` are not
+    shuffled at all. If not, adaptive execution splits the hot keys. It does that only when both sides come
+    straight out of a shuffle, which a side that still has the partitioning of its aggregation does not.
     """
-    on = [on] if isinstance(on, str) else list(on)
-    return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), on, how)
+    sized = summary if _is_small(summary) else materialize(summary)
+    return rows.join(broadcast_if_small(sized), [on] if isinstance(on, str) else list(on), how)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -70,6 +79,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     )
     if bands.isEmpty():
         return left.join(right, key, how)
+    bands = broadcast_if_small(bands)
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in its own band, once for every band of the other side. A key's tiles go to the tasks in turn."""
@@ -83,8 +93,13 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
         )
 
     # The merge hint keeps Spark, which does not foresee the copies, from broadcasting a side.
-    frequent = tiles(left, "_left", "_right").join(
-        tiles(right, "_right", "_left").hint("merge"), [key, "_tile", "_task"]
-    )
+    right_tiles = tiles(right, "_right", "_left").hint("merge")
+    frequent = tiles(left, "_left", "_right").join(right_tiles, [key, "_tile", "_task"])
     ordinary = left.join(bands, key, "left_anti").join(right.join(bands, key, "left_anti"), key, how)
     return ordinary.unionByName(frequent.drop("_tile", "_task"))
+
+
+def _is_small(df: DataFrame) -> bool:
+    """Spark's size for a plan starts from its files, and takes no credit for filters or aggregations."""
+    n_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return n_bytes <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.nulls import sum_or_zero
 from boxsift.functions.numbers import whole_quotient
+from boxsift.operators.skew import broadcast_if_small
 from boxsift.sources.files import write_files
 from boxsift.sources.scratch import materialize
 from boxsift.sources.storage import qualify
@@ -36,7 +37,7 @@ def scan_records(spark: SparkSession, location: str, delimiter: str = "\n") -> D
     )
     blocks = records.groupBy("file_id", "block").agg(F.count("*").alias("n_records"), F.max("row").alias("last_row"))
     shift = F.sum("n_records").over(Window.partitionBy("file_id").orderBy("block")) - F.col("last_row")
-    shifted = records.join(materialize(blocks.withColumn("shift", shift)), ["file_id", "block"])
+    shifted = records.join(broadcast_if_small(materialize(blocks.withColumn("shift", shift))), ["file_id", "block"])
     return shifted.select("file_id", (F.col("row") + F.col("shift")).alias("record_no"), "record")
 
 

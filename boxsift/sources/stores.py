@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boxsift.sources.scratch import materialize
+from boxsift.operators.skew import join_summary
 from boxsift.sources.storage import Storage, escape_glob, qualify
 
 
@@ -145,7 +145,7 @@ class KeyedTable:
         """
         if not self.batches.n_batches():
             return self.read()
-        history = self.batches.read().join(materialize(wanted.distinct()), wanted.columns, "left_semi")
+        history = join_summary(self.batches.read(), wanted.distinct(), wanted.columns, "left_semi")
         return self._newest(history, self.columns) if self.batches.n_batches() > 1 else history.select(self.columns)
 
     def _newest(self, history: DataFrame, columns: Sequence[str]) -> DataFrame:

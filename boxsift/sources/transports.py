@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.python import python_function
+from boxsift.operators.skew import broadcast_if_small
 from boxsift.session import n_cores
 from boxsift.sources.scratch import materialize
 from boxsift.sources.storage import CHUNK_BYTES
@@ -114,7 +115,8 @@ def add_web_obstacle(work: DataFrame, check_host: Callable[[str], str | None] =
     )
     checked = hosts.withColumn("obstacle", python_function(check_host, "string", deterministic=False)("_host"))
     obstacle = F.when(F.col("_host") == "", "not an http or https URL").otherwise(F.col("obstacle"))
-    return hosted.join(materialize(checked), "_host", "left").withColumn("obstacle", obstacle).drop("_host")
+    screened = hosted.join(broadcast_if_small(materialize(checked)), "_host", "left")
+    return screened.withColumn("obstacle", obstacle).drop("_host")
 
 
 def http_transport(timeout: float = 10.0, deadline: float = 120.0) -> Transport:

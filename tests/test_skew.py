@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from boxsift.operators.skew import join_summary, split_hot_groups, tiled_join
+from boxsift.operators.skew import BROADCAST_SETTING, join_summary, split_hot_groups, tiled_join
 from tests.support import final_plan, rows_of, table_of
 
 
@@ -15,6 +15,7 @@ def skewed(spark, n_rows):
 def test_adaptive_execution_splits_a_join_to_a_summary(spark, configure):
     configure(
         {
+            BROADCAST_SETTING: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
@@ -25,6 +26,13 @@ def test_adaptive_execution_splits_a_join_to_a_summary(spark, configure):
     assert "skew=true" in final_plan(join_summary(rows, rows.groupBy("key").count(), "key", "left"))
 
 
+def test_a_summary_that_turns_out_small_is_broadcast(spark, configure):
+    configure({BROADCAST_SETTING: 50_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = skewed(spark, 60_000)
+    plan = final_plan(join_summary(rows, rows.groupBy("key").count().where("count > 1"), "key", "left"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_a_small_table_has_no_hot_groups(spark):
     rows = skewed(spark, 300)
     assert split_hot_groups(rows, ["key"]) == (rows, None)

@@ -1,10 +1,12 @@
 """Plain Python functions as Arrow-batched column expressions."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from functools import reduce
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -41,12 +43,11 @@ def to_values(array: pa.Array) -> list:
 
 
 def runs_of(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, int, int]]:
-    """The key, first row and length of each run of rows that are equal in ``keys``."""
-    start = 0
-    for key, rows in groupby(zip(*(to_values(batch[name]) for name in keys))):
-        length = len(list(rows))
-        yield key, start, length
-        start += length
+    """The key, first row and length of each run of rows that are equal in ``keys``, which are not nested."""
+    ends = reduce(np.union1d, (pc.run_end_encode(batch[name]).run_ends.to_numpy() for name in keys))
+    lengths = np.diff(ends, prepend=0)
+    starts = ends - lengths
+    return zip(zip(*(to_values(batch[name].take(starts)) for name in keys)), starts.tolist(), lengths.tolist())
 
 
 def python_function(

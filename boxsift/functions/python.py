@@ -5,6 +5,7 @@ from functools import reduce
 from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,6 @@ from pyspark.sql.types import DataType, StructType
 
 TypeLike = DataType | str
 
-_CONVERSION_ERRORS = (ValueError, TypeError, OverflowError)
-
 
 def spark_type(data_type: TypeLike) -> DataType:
     return DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
@@ -64,8 +63,11 @@ def python_function(
 
 
 def fallible_function(fn: Callable[[Any], Any], result_type: TypeLike) -> Callable[[Column | str], Column]:
-    """Like ``python_function``, giving ``struct<result, error_text>``. A value on which ``fn`` raises, or returns
-    something that is not of ``result_type``, gets an error and leaves the other values alone."""
+    """Like ``python_function``, giving ``struct<result, error_text>``.
+
+    A value on which ``fn`` raises, or returns something that is not of ``result_type``, gets an error and leaves
+    the other values alone. A pandas Series may stand for a record, and a DataFrame for an array of records.
+    """
     outcome_type = StructType().add("result", spark_type(result_type)).add("error_text", "string")
     outcome = arrow_type(outcome_type)
 
@@ -75,19 +77,24 @@ def fallible_function(fn: Callable[[Any], Any], result_type: TypeLike) -> Callab
         except Exception as error:
             return None, describe_error(error)
 
-    def checked(attempted: tuple) -> tuple:
+    def checked(result: Any, error_text: str | None) -> tuple:
+        if isinstance(result, pd.DataFrame):
+            result = result.to_dict("records")
+        elif isinstance(result, pd.Series) and pa.types.is_struct(outcome["result"].type):
+            result = result.to_dict()
         try:
-            pa.scalar(attempted, outcome)
-        except _CONVERSION_ERRORS as error:
+            pa.scalar((result, error_text), outcome)
+        except Exception as error:
             return None, describe_error(error)
-        return attempted
+        return result, error_text
 
     def on_batch(values: pa.Array) -> pa.Array:
         attempts = list(map(attempt, to_values(values)))
         try:
             return pa.array(attempts, outcome)
-        except _CONVERSION_ERRORS:
-            return pa.array(list(map(checked, attempts)), outcome)
+        except Exception:
+            # Arrow passes on whatever a result raises when it is read, so the kind of error says nothing.
+            return pa.array([checked(*attempted) for attempted in attempts], outcome)
 
     return F.arrow_udf(on_batch, outcome_type).asNondeterministic()
 

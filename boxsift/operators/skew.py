@@ -11,6 +11,9 @@ from boxsift.sources.scratch import materialize, pin
 HOT_ROWS_SETTING = "spark.boxsift.minHotGroupRows"
 DEFAULT_HOT_ROWS = 200_000
 
+# A table with less room than this for each row of one hot group is not worth searching for any.
+_BYTES_PER_NARROW_ROW = 10
+
 BROADCAST_SETTING = "spark.boxsift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 << 20
 
@@ -46,9 +49,11 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     size, which is the bound on what is broadcast here.
     """
     spark = rows.sparkSession
+    floor = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    if _estimated_bytes(rows) < floor * _BYTES_PER_NARROW_ROW:
+        return rows, None
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
-    floor = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     limit = max(floor, (total or 0) // shuffle_partitions(spark))
     if (largest or 0) <= limit:
         return rows, None
@@ -100,6 +105,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
 
 
 def _is_small(df: DataFrame) -> bool:
-    """Spark's size for a plan starts from its files, and takes no credit for filters or aggregations."""
-    n_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return n_bytes <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return _estimated_bytes(df) <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """Spark's size for a plan, which starts from its files and takes no credit for filters or aggregations."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

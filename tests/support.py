@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pathlib import Path
 from typing import Any
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,17 +20,15 @@ AS_IF_LARGE = {
 }
 
 
-def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each input table."""
-    db = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return db
-
-
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    with open_tables(data_dir) as db:
+    """Run a statement in an in-memory DuckDB with a view for each input table."""
+    # Held in a global, the module would outlive the session in Spark's callback threads and report leaks at exit.
+    import duckdb
+
+    with duckdb.connect() as db:
+        for name in SCHEMAS:
+            path = Path(table_path(data_dir, name))
+            db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return db.sql(statement).to_arrow_table()
 
 

@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,13 @@ def test_a_function_may_return_a_list_a_record_or_a_table(spark, open_job, resul
     assert_same_rows(open_job().partial_results(), [(0, result)])
 
 
+def test_records_and_tables_may_come_from_pandas(spark, open_job):
+    open_job("record").map(spark.range(1), "id", lambda n: pd.Series({"b": "x", "a": n}), "a int, b string")
+    open_job("table").map(spark.range(1), "id", lambda n: pd.DataFrame({"a": [n, 5]}), "array<struct<a: int>>")
+    assert_same_rows(open_job("record").partial_results(), [(0, {"a": 0, "b": "x"})])
+    assert_same_rows(open_job("table").partial_results(), [(0, [{"a": 0}, {"a": 5}])])
+
+
 def test_named_arguments_reach_a_function_on_rows(spark, open_job):
     rows = table_of(spark, [(1, 3), (2, 4)], "id int, b int")
     open_job().apply_rows(rows, lambda row, column, fn: row["id"] + row[column] + fn, "int", column="b", fn=5)

@@ -33,9 +33,10 @@ def test_a_summary_that_turns_out_small_is_broadcast(spark, configure):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_a_small_table_has_no_hot_groups(spark):
-    rows = skewed(spark, 300)
-    assert split_hot_groups(rows, ["key"]) == (rows, None)
+@pytest.mark.parametrize("n_rows, n_hot", [(300, None), (450_000, None), (900_000, 300_000)])
+def test_a_group_is_hot_only_if_it_is_large_in_itself(spark, n_rows, n_hot):
+    ordinary, hot = split_hot_groups(skewed(spark, n_rows), ["key"])
+    assert (ordinary.count(), hot and hot.count()) == (n_rows - (n_hot or 0), n_hot)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

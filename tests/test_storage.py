@@ -1,13 +1,17 @@
 """Files, staged copies, durable tables and the shared folder."""
 
+import gzip
 import hashlib
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from boxsift.operators.journal import CallResults
+from boxsift.sources.csv_inputs import CLASSES
 from boxsift.sources.files import scan_files, with_file_digest
+from boxsift.sources.locations import read_input
 from boxsift.sources.scratch import materialize, scratch_folder, shared_folder, temporary_tables
 from boxsift.sources.staging import stage_files
 from boxsift.sources.storage import Storage
@@ -52,6 +56,24 @@ def test_staging_again_skips_what_is_there(spark, tmp_path):
     assert [file.read_bytes() for file in sorted(tmp_path.glob("a/*"))] == [b"first", b"second"]
 
 
+def test_an_input_given_as_a_url_is_staged_once_and_read_from_storage(spark, tmp_path, monkeypatch):
+    for served in (b"/m/dog,Dog\n", b"changed since"):
+        staging = partial(stage_files, download=lambda row, body=gzip.compress(served): [body])
+        monkeypatch.setattr("boxsift.sources.locations.stage_files", staging)
+        classes = read_input(spark, "https://x.example/classes.csv.gz?v=1", CLASSES, str(tmp_path), "classes")
+        assert rows_of(classes.rows, "label_name", "category") == [("/m/dog", "Dog")]
+
+
+def test_a_folder_is_moved_file_by_file_where_the_store_has_no_folders(tmp_path, monkeypatch):
+    monkeypatch.setattr("boxsift.sources.storage._STORES_WITHOUT_FOLDERS", ["local"])
+    for path in ("old/a", "old/b/c"):
+        Storage().write(f"file:{tmp_path}", path, [b""])
+    Storage().move(f"file:{tmp_path}/old", f"file:{tmp_path}/new/place")
+    assert sorted(str(file.relative_to(tmp_path)) for file in tmp_path.rglob("*") if file.is_file()) == [
+        "new/place/a", "new/place/b/c"
+    ]
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "x").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/x-")
 

@@ -82,10 +82,10 @@ def entry_states(rows: DataFrame, piece: Sequence[str], recurrence: Recurrence)
         if not due:
             return {key: known[key] for key in successors.values()}
         if n_passes <= MAX_GUESSING_PASSES:
-            guesses = {successors[key]: state for key, state in reached.items() if key in successors}
-            due |= {
-                key: state for key, state in guesses.items() if key not in known and (key, repr(state)) not in exits
-            }
+            for key, state in reached.items():
+                successor = successors.get(key)
+                if successor in successors and successor not in known and (successor, repr(state)) not in exits:
+                    due[successor] = state
         ran = _exit_states(inputs.where(F.col(piece[0]).isin({key[0] for key in due})), piece, recurrence, due)
         reached = {key: ran[key] for key in due}
         exits |= {(key, repr(due[key])): state for key, state in reached.items()}

@@ -100,7 +100,10 @@ def apply_column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         _boxes(spark, data_dir).select("line_no", *EDGES),
         groups=[("x_min", "x_max"), ("y_min", "y_max")],
         fn=lambda edge, low, high: F.try_divide(edge - low, high - low),
-        figures={"low": lambda edges: F.min(F.least(*edges)), "high": lambda edges: F.max(F.greatest(*edges))},
+        figures={
+            "low": lambda edges: F.min(F.array_min(F.array(edges))),
+            "high": lambda edges: F.max(F.array_max(F.array(edges))),
+        },
     )
 
 

@@ -12,6 +12,7 @@ One task may have a large share of all events; see ``OrderedGroups``.
 """
 
 from collections.abc import Sequence
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from boxsift.functions.nulls import sum_or_zero
 from boxsift.functions.numbers import finite, to_micros, to_seconds
 from boxsift.operators.ordered import OrderedGroups, earliest, latest, previous, running_count, running_sum
 from boxsift.operators.recurrence import Recurrence
-from boxsift.operators.windows import DEFAULT_SMOOTHING, moving_average
+from boxsift.operators.windows import DEFAULT_SMOOTHING, blend, moving_average
 
 START, UPDATE, RESET, UNPAUSE, CLOSE = "start", "update", "reset", "unpause", "close"
 
@@ -57,10 +58,9 @@ def task_timelines(events: DataFrame, *passed_through: str) -> OrderedGroups:
     ``stated_total`` in force, and the ``stretch_no``, which every start or reset after the first event raises.
     """
     at, restarts = F.col("at_us"), is_kind(START, RESET)
+    events = events.select(*EVENT_COLUMNS, *passed_through)
     return (
-        OrderedGroups.of(
-            events.select(*EVENT_COLUMNS, *passed_through), ["task_id"], ["ts", "event_id"], drop_copies=True
-        )
+        OrderedGroups.of(events, ["task_id"], ["ts", "event_id"], drop_copies=True)
         .with_columns(at_us=F.unix_micros("ts"))
         .running(
             n_closes=running_count(is_kind(CLOSE)),
@@ -105,9 +105,8 @@ def smoothed_rate(events: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> Da
     """After every event: the moving average of ``seconds_per_item``, which resets keep, and its inverse ``rate``."""
     samples = applied_events(events).with_columns(sample=speed_sample()).keep("sample")
     averages = samples.scan("seconds_per_item", moving_average("sample", smoothing)).to_df()
-    return averages.select(
-        "event_id", "task_id", "seconds_per_item", F.try_divide(F.lit(1), "seconds_per_item").alias("rate")
-    )
+    rate = F.try_divide(F.lit(1), "seconds_per_item")
+    return averages.select("event_id", "task_id", "seconds_per_item", rate.alias("rate"))
 
 
 def active_elapsed(events: DataFrame) -> DataFrame:
@@ -126,7 +125,8 @@ def rate_series(events: DataFrame, trailing_seconds: float = TRAILING_SECONDS) -
     last = at_last_event("at_us", "stated_total")
     readings = with_readings(applied_events(events)).overall(last=last).to_df()
     is_recent = F.col("last.at_us") - F.col("at_us") <= to_micros(trailing_seconds)
-    return readings.where(is_kind(UPDATE) & (is_recent | (finite(F.col("last.stated_total")) != 0))).select(
+    has_total = finite(F.col("last.stated_total")) != 0
+    return readings.where(is_kind(UPDATE) & (has_total | is_recent)).select(
         "event_id",
         "task_id",
         F.try_divide(increment(), to_seconds(F.col("gap_us"))).alias("instant_rate"),
@@ -188,9 +188,8 @@ def task_outcomes(events: DataFrame) -> DataFrame:
         at_last_event("n", "stated_total", "kind").alias("last"), F.count_if(~F.col("applied")).alias("n_ignored")
     )
     n, total = F.col("last.n"), finite(F.col("last.stated_total"))
-    outcome = (
-        F.when(F.col("last.kind") != CLOSE, "running").when((total != 0) & (n < total), "failed").otherwise("succeeded")
-    )
+    fell_short = (total != 0) & (n < total)
+    outcome = F.when(F.col("last.kind") != CLOSE, "running").when(fell_short, "failed").otherwise("succeeded")
     return tasks.select("task_id", n, total.alias("total"), outcome.alias("outcome"), "n_ignored")
 
 
@@ -217,9 +216,8 @@ def score_smoothing_factors(
     """
 
     def step(averages: tuple | None, row: tuple) -> tuple:
-        if averages is None:
-            return row * len(factors)
-        return tuple([factor * row[0] + (1 - factor) * average for factor, average in zip(factors, averages)])
+        [sample] = row
+        return tuple([blend(average, sample, factor) for factor, average in zip(factors, averages or repeat(None))])
 
     samples = (
         applied_events(events)
@@ -238,6 +236,5 @@ def score_smoothing_factors(
     )
     best = F.array_min(F.transform("scores", lambda score: F.array(score["mean_error"], score["smoothing"])))[1]
     scored = samples.to_df().agg(F.array(*scores).alias("scores")).select(best.alias("best"), F.inline("scores"))
-    return scored.withColumn("is_best", (F.col("n_predictions") > 0) & (F.col("smoothing") == F.col("best"))).drop(
-        "best"
-    )
+    is_best = (F.col("n_predictions") > 0) & (F.col("smoothing") == F.col("best"))
+    return scored.withColumn("is_best", is_best).drop("best")

@@ -96,10 +96,9 @@ def with_status_line(readings: DataFrame, unit: str = "it") -> DataFrame:
     left = F.when(total.isNotNull(), F.coalesce(clock_text(F.col("seconds_left")), F.lit("?")))
     times = F.concat_ws("<", clock_text(F.col("elapsed_s")), left)
     pieces = percent, counts, " [", times, ", ", rate_text(rate, unit, si=False), "]"
+    overall_rate = F.try_divide(n, "elapsed_s")
     return (
-        readings.withColumns(
-            {"total": credible_total(n, total), "rate": F.coalesce(rate, F.try_divide(n, "elapsed_s"))}
-        )
+        readings.withColumns({"total": credible_total(n, total), "rate": F.coalesce(rate, overall_rate)})
         .withColumn("seconds_left", F.try_divide(total - n, rate))
         .withColumn("status_line", F.concat_ws("", *map(F.lit, pieces)))
     )
@@ -124,12 +123,17 @@ def replay_meter_lines(events: DataFrame, throttle: Throttle = Throttle(), unit:
     )
     shown = states.to_df().where(F.col("opens") | _is_kept() | is_kind(CLOSE))
     smoothed = F.when(~is_kind(CLOSE), F.try_divide(F.lit(1), "state.seconds_per_item"))
-    readings = shown.withColumns(
-        {"total": F.col("stated_total"), "elapsed_s": to_seconds(F.col("elapsed_us")), "rate": smoothed}
-    )
-    return with_status_line(
-        readings.select("event_id", "task_id", "ts", "kind", "n", "total", "elapsed_s", "rate"), unit
+    readings = shown.select(
+        "event_id",
+        "task_id",
+        "ts",
+        "kind",
+        "n",
+        F.col("stated_total").alias("total"),
+        to_seconds(F.col("elapsed_us")).alias("elapsed_s"),
+        smoothed.alias("rate"),
     )
+    return with_status_line(readings, unit)
 
 
 def _gain() -> Column:

@@ -230,9 +230,8 @@ def test_the_command_line(spark, data_root, out, tmp_path, capsys, caplog):
     assert cli.main([*command, "--category", "Unicorn"]) == 2
     assert "'Unicorn'" in capsys.readouterr().err and not out.exists()
 
-    assert cli.main(
-        [*command, "--category", "Football", "--category", "Person", "--type", "inter", "--ndata", "-1"]
-    ) == 0
+    subset = ["--category", "Football", "--category", "Person", "--type", "inter", "--ndata", "-1"]
+    assert cli.main([*command, *subset]) == 0
     assert f"saved: {len(list(out.glob('images/*')))}" in capsys.readouterr().out
 
     assert cli.main(["show", str(out / "receipts/outcomes"), "--where", "pos = 0"]) == 0

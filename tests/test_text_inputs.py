@@ -97,9 +97,8 @@ def test_records_are_counted_and_written_out_byte_for_byte(spark, tmp_path, deli
     assert rows_of(transfer_totals(files, [], delimiter)) == [(4, len(wanted), len("".join(texts).encode()))]
 
     assert write_records(cut_records(files, delimiter, keep_empty_files=True), str(tmp_path), records_per_part=10) == 6
-    assert [
-        b"".join(part.read_bytes() for part in sorted(tmp_path.glob(f"{n}.part-*"))).decode() for n in range(4)
-    ] == texts
+    parts_of = (sorted(tmp_path.glob(f"{n}.part-*")) for n in range(4))
+    assert [b"".join(part.read_bytes() for part in parts).decode() for parts in parts_of] == texts
 
 
 def test_a_large_file_keeps_its_order_across_splits(spark, tmp_path, configure):

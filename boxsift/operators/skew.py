@@ -20,7 +20,7 @@ DEFAULT_BROADCAST_BYTES = 10 << 20
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if the files it comes from are small enough; otherwise a join shuffles it."""
-    return F.broadcast(df) if _is_small(df) else df
+    return F.broadcast(df) if is_small(df) else df
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,7 +30,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], h
     shuffled at all. If not, adaptive execution splits the hot keys. It does that only when both sides come
     straight out of a shuffle, which a side that still has the partitioning of its aggregation does not.
     """
-    sized = summary if _is_small(summary) else materialize(summary)
+    sized = summary if is_small(summary) else materialize(summary)
     return rows.join(broadcast_if_small(sized), [on] if isinstance(on, str) else list(on), how)
 
 
@@ -50,7 +50,7 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     """
     spark = rows.sparkSession
     floor = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if _estimated_bytes(rows) < floor * _BYTES_PER_NARROW_ROW:
+    if estimated_bytes(rows) < floor * _BYTES_PER_NARROW_ROW:
         return rows, None
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
@@ -104,10 +104,10 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     return ordinary.unionByName(frequent.drop("_tile", "_task"))
 
 
-def _is_small(df: DataFrame) -> bool:
-    return _estimated_bytes(df) <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def is_small(df: DataFrame) -> bool:
+    return estimated_bytes(df) <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int:
     """Spark's size for a plan, which starts from its files and takes no credit for filters or aggregations."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

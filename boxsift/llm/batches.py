@@ -121,6 +121,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    return data | (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(0x20)
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of the bytes ``data``, read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from boxsift.llm import kneser_ney
 from boxsift.llm.batches import strings_of, text_function
 from boxsift.llm.columns import with_fields
+from boxsift.llm.sampling import chance_of
 from boxsift.operators.skew import join_summary
 from boxsift.sources.scratch import materialize
 
@@ -108,7 +109,7 @@ def _sample(labelled: DataFrame, chars_per_language: int) -> DataFrame:
     """Texts in the order of their hashes. A first cut at the scan leaves about twice as much as is needed."""
     texts = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = texts.groupBy("lang").agg(F.sum(F.length("text")).alias("all_chars"), F.count("*").alias("n_texts"))
-    chance = F.xxhash64("text") / 2.0**64 + 0.5
+    chance = chance_of("text")
     share = F.greatest(2 * chars_per_language / F.col("all_chars"), 64 / F.col("n_texts"))
     in_order = Window.partitionBy("lang").orderBy(chance, "text")
     chars_before = F.sum(F.length("text")).over(in_order) - F.length("text")

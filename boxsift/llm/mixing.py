@@ -70,14 +70,14 @@ def plan_mix(
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents, each as often as its ``plan_mix`` takes it, range-sorted by ``position``.
+    """The documents, each as often as its ``plan_mix`` takes it, unchanged and range-sorted by position.
 
     Rows that agree in id, source and text stand for each other.
     """
     rows = boxed(docs, "doc_id", _row_hash()).dropDuplicates(list(_ROW_KEY))
     uses = materialize(plan.select(*_ROW_KEY, F.explode("positions").alias("position")))
     placed = join_null_safe(rows, broadcast_if_small(uses), _ROW_KEY, "inner")
-    return unboxed(placed.orderBy("position", *_ROW_KEY), "position")
+    return unboxed(placed.orderBy("position", *_ROW_KEY))
 
 
 def running_integral(schedule: Column) -> Column:

@@ -3,9 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxsift.llm import exact_dedup, language_id, mixing, packing, sharding, token_counts
+from boxsift.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    pii,
+    sharding,
+    token_counts,
+)
 from boxsift.llm.columns import text_or_empty
-from boxsift.llm.tables import load_documents, tokenizer_file
+from boxsift.llm.pii_patterns import PATTERN_KINDS
+from boxsift.llm.tables import load_documents, load_embeddings, tokenizer_file
 
 N_SHARDS = 8
 SEQUENCE_LENGTH = 1024
@@ -21,6 +33,11 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one, exactly or nearly, and which those were."""
+    return line_dedup.drop_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot after a uniform shuffle, with the size and checksum of the text that arrived."""
     sharded = sharding.shard_documents(load_documents(spark, data_dir).select("doc_id", "text"), N_SHARDS)
@@ -63,6 +80,30 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(load_documents(spark, data_dir))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted by kind and digested, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs, matches = load_documents(spark, data_dir), F.filter("spans", lambda span: span["by_pattern"])
+    return pii.find_personal_data(docs, pii.fit_tagger_to_corpus(docs)).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product that the forest finds."""
+    embeddings = load_embeddings(spark, data_dir)
+    return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0))
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the curriculum takes from each document and where in training, in the order of first use."""
     docs = load_documents(spark, data_dir)
@@ -70,3 +111,8 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id").select(
         "doc_id", "size", "source_size", "target", "taken", "source", "positions"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of at least 80% Jaccard similarity on shingles of five words."""
+    return jaccard_join.near_duplicate_groups(load_documents(spark, data_dir))

@@ -40,12 +40,15 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: bool
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 _SLICE_BYTES = 1 << 17
 _TEXTS_PER_STEP = 16
+# Between neighbours, a skip edge would close a tight loop with the chain, in which a guess confirms itself.
+_MIN_SKIP = 2
 
 # A token is letters and digits, with single joiners between them. Its shape has one bit for each of the first
 # classes of characters that it holds, and the gap after it has one bit for each of the second.
-_TOKEN_CLASSES = (string.ascii_uppercase, string.digits, string.ascii_lowercase, "@", ".", "_%+-")
+_BEYOND_ASCII = "".join(map(chr, range(0x80, 0x100)))
+_TOKEN_CLASSES = (string.ascii_uppercase, string.digits, string.ascii_lowercase, _BEYOND_ASCII, "@", ".", "_%+-")
 _GAP_CLASSES = ("\n", ".!?", ",;", ":=", "\"'", "+", "()[]", "#$%&*/<>\\^_`{|}~@-")
-_UPPER, _DIGIT, _LOWER = 1, 2, 4
+_UPPER, _DIGIT, _LETTER_OR_DIGIT = 0b1, 0b10, 0b1111
 _LENGTH_CLASS = np.searchsorted([1, 2, 3, 4, 6, 8, 12, 16, 24], np.arange(26))
 _N_SHAPES, _N_GAPS = 2 << len(_TOKEN_CLASSES), 1 << len(_GAP_CLASSES)
 
@@ -71,7 +74,7 @@ class _Tokens(NamedTuple):
     mention_keys: np.ndarray
 
 
-def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 8, min_word_count: int = 6) -> Tagger:
+def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 6, min_word_count: int = 6) -> Tagger:
     """Train on texts with all their spans."""
     steps = [(part, _tokenize([text for text, _ in part])) for part in batched(examples, _TEXTS_PER_STEP)]
     words, counts = np.unique(np.concatenate([tokens.word for _, tokens in steps]), return_counts=True)
@@ -82,7 +85,7 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 8,
     return Tagger(vocabulary, skip_chain.train(graphs, n_features, len(KINDS) + 1, epochs))
 
 
-def fit_tagger_to_corpus(docs: DataFrame, sample_texts: int = 480, max_text_bytes: int = 1500) -> Tagger:
+def fit_tagger_to_corpus(docs: DataFrame, sample_texts: int = 960, max_text_bytes: int = 1500) -> Tagger:
     """Train on ``planted_examples`` made of at most ``sample_texts`` of the texts of up to ``max_text_bytes``."""
     short = docs.select("text").where(F.octet_length("text") <= max_text_bytes)
     texts = strings_of(bounded_sample(short, sample_texts).toArrow()["text"])
@@ -143,16 +146,14 @@ def tag(tagger: Tagger, texts: Sequence[str], confidence: float) -> list[list[tu
 def _class_bits(classes: Sequence[str]) -> np.ndarray:
     table = np.zeros(256, np.uint8)
     for bit, characters in enumerate(classes):
-        table[list(characters.encode())] = 1 << bit
+        table[list(characters.encode("latin-1"))] = 1 << bit
     return table
 
 
 def _tokenize(texts: Sequence[str]) -> _Tokens:
     data, offsets = bytes_of(pa.array(texts, pa.large_string()))
-    token_bits = _class_bits(_TOKEN_CLASSES)
-    token_bits[0x80:] = _LOWER
-    classes = token_bits.take(data)
-    plain = classes & (_UPPER | _DIGIT | _LOWER) > 0
+    classes = _class_bits(_TOKEN_CLASSES).take(data)
+    plain = classes & _LETTER_OR_DIGIT > 0
     joins = np.roll(plain, 1) & np.roll(plain, -1) & (classes > 0)
     joins[np.concatenate([offsets[offsets < len(data)], offsets[offsets > 0] - 1])] = False
     inside = plain | joins
@@ -208,6 +209,7 @@ def _graph(tokens: _Tokens, matched: np.ndarray, vocabulary: np.ndarray) -> tupl
 
     keys = tokens.mention_keys + tokens.text[tokens.mentions].astype(np.uint64) * GOLDEN
     order = np.argsort(keys, kind="stable")
-    repeats, mentions = np.flatnonzero(~run_starts(keys[order])), tokens.mentions[order]
+    mentions = tokens.mentions[order]
+    repeats = np.flatnonzero(~run_starts(keys[order]) & (np.diff(mentions, prepend=0) >= _MIN_SKIP))
     breaks = np.flatnonzero(np.diff(tokens.text))
     return skip_chain.Graph(np.array(features), breaks, mentions[repeats - 1], mentions[repeats]), n_features

@@ -6,6 +6,7 @@ succeed by reading contexts and by passing labels between mentions.
 """
 
 import random
+import re
 import string
 from collections.abc import Sequence
 
@@ -31,23 +32,29 @@ _PLANTS_PER_TEXT = 5
 
 
 def planted_examples(texts: Sequence[str], n_examples: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """Texts with their spans: the planted values, and whatever the fixed patterns match."""
+    """Texts with their spans: the planted values, and whatever the fixed patterns match.
+
+    A text that already holds a cue is not used, because what follows the cue would go unlabelled.
+    """
     rng = random.Random(seed)
+    openings = "|".join(re.escape(cue.split("{}")[0]) for cues in CUES.values() for cue in cues)
+    texts = [text for text in texts if not re.search(rf"\b(?:{openings})", text, re.IGNORECASE)]
     return [_plant(texts[number % len(texts)] if texts else "", rng) for number in range(n_examples)]
 
 
 def _plant(text: str, rng: random.Random) -> tuple[str, list[Span]]:
     words = text.split(" ")
     words += [_word(rng) for _ in range(_MIN_WORDS - len(words))]
-    pieces = [(word, "", "", None) for word in [*words, _well_formed(rng)]]
-    pieces.insert(rng.randrange(len(words)), pieces.pop())
+    for extra in _well_formed(rng), _heading(rng):
+        words.insert(rng.randrange(len(words)), extra)
+    pieces = [(word, "", "", None) for word in words]
     for kind in rng.choices(list(CUES), list(map(len, CUES.values())), k=_PLANTS_PER_TEXT):
         value, label = _value(kind, rng), kind if rng.random() < 0.5 else None
         before, after = rng.choice(CUES[kind] if label else NEUTRAL).split("{}")
         pieces.insert(rng.randrange(len(pieces)), (before, value, after, label))
-        for _ in range(rng.choice((0, 0, 1, 1, 2, 3))):
-            again = rng.choice([value, *value.split(" ")]) if kind == "name" else value
-            pieces.insert(rng.randrange(len(pieces)), ("", again, rng.choice(("", "", ",", ".")), label))
+        for _ in range(rng.choice((0, 0, 1, 1, 2, 3 if label else 9))):
+            again = "", _mentioned_again(kind, value, rng), rng.choice(("", "", ",", ".")), label
+            pieces.insert(rng.randrange(len(pieces)), again)
 
     result, spans = "", []
     for before, value, after, label in pieces:
@@ -64,10 +71,16 @@ def _value(kind: str, rng: random.Random) -> str:
         alphabet = rng.choice(("0123456789abcdef", string.ascii_letters + string.digits))
         return "".join(rng.choices(alphabet, k=rng.choice((8, 12, 20, 32, 40)))) + rng.choice(string.digits)
     if kind == "phone":
-        return _digits(rng.choice(("###-###-####", "(###) ###-####", "##########", "0## #######", "###-####")), rng)
+        return _digits(rng.choice(("###-###-####", "###.###.####", "(###) ###-####", "0## #######", "###-####")), rng)
     return _digits(rng.choice(("###############", "#### ###### #####", "####-####-####-####", "#" * 16)), rng)
 
 
+def _mentioned_again(kind: str, value: str, rng: random.Random) -> str:
+    """The value itself, a part of a name, or a number with other separators."""
+    variants = value.split(" ") if kind == "name" else [value.replace("-", "."), value.replace("-", "")]
+    return rng.choice([value, *variants])
+
+
 def _well_formed(rng: random.Random) -> str:
     """A value that a fixed pattern matches."""
     card = _digits("4" + "#" * 14, rng)
@@ -81,8 +94,14 @@ def _well_formed(rng: random.Random) -> str:
     )
 
 
+def _heading(rng: random.Random) -> str:
+    """Capitalised words that name nobody."""
+    words = [_word(rng).capitalize() for _ in range(rng.randint(1, 6))]
+    return rng.choice((" ", " ", ", ")).join(rng.choices(words, k=rng.randint(3, 12)))
+
+
 def _word(rng: random.Random) -> str:
-    return "".join(rng.choices(string.ascii_lowercase, k=rng.randint(3, 11)))
+    return "".join(rng.choices(string.ascii_lowercase + "é", k=rng.randint(3, 11)))
 
 
 def _digits(form: str, rng: random.Random) -> str:

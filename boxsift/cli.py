@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from boxsift.operators.requests import DEFAULT_SAVEPATH
 from boxsift.operators.selection import UNION
 from boxsift.plans import applies, downloads, exports, inputs, progress, resumable, streams, subsets
 from boxsift.session import build_session
+from boxsift.sources.locations import LOCATION_SETTINGS
 from boxsift.sources.stores import BatchTable
 from boxsift.sources.transports import http_transport
 
@@ -59,8 +61,9 @@ def _export(options: argparse.Namespace) -> None:
         subset_type=options.type,
         ndata=options.ndata,
         savepath=options.savepath,
-        fetcher=fetcher,
+        fetcher=replace(fetcher, verify_files=options.verify),
         may_share=options.may_share,
+        columns=dict(options.column),
     )
     for outcome, n_urls in sorted(outcomes.groupBy("outcome").count().collect()):
         print(f"{outcome}: {n_urls}")
@@ -98,11 +101,16 @@ def _parser() -> argparse.ArgumentParser:
 
     exporter = commands.add_parser("export", help="select images by category, download them and export their boxes")
     exporter.set_defaults(command=_export)
-    where = exporter.add_argument_group("inputs, each a Parquet table, a CSV file, a folder of CSV files or a URL")
-    where.add_argument("--classes", "--label", required=True, help="label ids and their categories")
-    where.add_argument("--annotations", "--annotation", required=True, help="one row per box, mask or relation")
-    where.add_argument("--catalog", "--imageURL", required=True, help="image ids and their URLs")
+    where = exporter.add_argument_group(
+        "inputs", f"Parquet tables, CSV files, folders of them or URLs; by default the settings {LOCATION_SETTINGS}*"
+    )
+    where.add_argument("--classes", "--label", help="label ids and their categories")
+    where.add_argument("--annotations", "--annotation", help="one row per box, mask or relation")
+    where.add_argument("--catalog", "--imageURL", help="image ids and their URLs")
     where.add_argument("--may-share", action="append", default=[], metavar="HEADING", help="a column both may have")
+    where.add_argument(
+        "--column", action="append", default=[], nargs=2, metavar=("ROLE", "NAME"), help="such as: image_id PhotoKey"
+    )
     what = exporter.add_argument_group("subset")
     what.add_argument("--category", action="append", default=[], help="repeatable; by default all classes")
     what.add_argument("--type", default=UNION, help="'inter' for images with all the categories, else with any")
@@ -113,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     how.add_argument("--period", type=float, default=RateLimit.period, help="in seconds (default: 5)")
     how.add_argument("--lanes", type=int, help="tasks that call side by side (default: what the rate needs)")
     how.add_argument("--timeout", type=float, default=10.0, help="seconds of silence that fail a call")
+    how.add_argument("--verify", action="store_true", help="on a rerun, hash the saved images; by default check sizes")
     how.add_argument("--responses", metavar="TABLE", help="take answers from this table and not from the network")
 
     runner = commands.add_parser("run", help="run a ready-made job on a folder of tables")

@@ -1,60 +1,78 @@
 """Downloading a manifest into image folders, with a durable receipt for every URL.
 
-Several URLs can end in one file name, and the last of them that can be fetched gets the file. A URL that has
-its file to itself, as nearly all do, is saved by the task that fetched it, and its body is neither stored nor
-shuffled. Only a URL that contests a name, or that several folders want, leaves its body in the receipt; an
-aggregation then picks the winners and these are written. So no task is responsible for a popular name.
+Several URLs can end in one file name, and the last of them that can be fetched gets the file. Wherever a URL has
+its file to itself, as nearly all do, it is saved by the task that fetched it, and its body is neither stored nor
+shuffled. Only a URL that contests a name leaves its body in the receipt; an aggregation then picks the winners
+and these are written. So no task is responsible for a popular name.
 """
 
-import logging
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from boxsift.functions.python import arrow_type, describe_error, spark_type, to_values
 from boxsift.functions.urls import file_name, is_accepted, is_http_error, is_usable_name
 from boxsift.operators.fetch import Fetcher
+from boxsift.operators.observe import observe_rows
+from boxsift.operators.receipts import WRITES, Progress, Receipts
 from boxsift.operators.skew import join_summary
-from boxsift.sources.files import save_files, with_file_digest, write_files
+from boxsift.sources.files import with_file_digest, with_file_size
 from boxsift.sources.scratch import materialize
-from boxsift.sources.stores import KeyedTable
-
-log = logging.getLogger(__name__)
+from boxsift.sources.storage import Storage
 
 IMAGES_FOLDER = "images"
 
-RECEIPT_SCHEMA = (
-    "original_url string, n_calls int, http_status int, n_bytes bigint, body_md5 string, error_text string, "
-    "holds_body boolean, body binary"
-)
-
 _FILE = ["savepath", "file_name"]
+_ANSWER = ("n_calls", "http_status", "n_bytes", "body_md5", "error_text")
 
 
-def receipt_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """What each URL answered. It is not compacted, because that would move the bodies in it."""
-    return KeyedTable(spark, folder, ["original_url"], RECEIPT_SCHEMA, compact_at=None)
-
-
-def download_images(targets: DataFrame, receipts: KeyedTable, fetcher: Fetcher) -> DataFrame:
+def download_images(targets: DataFrame, receipts: Receipts, fetcher: Fetcher) -> DataFrame:
     """Save each target's ``original_url`` in ``<savepath>/images``; ``pos`` orders the URLs of a savepath.
 
-    Returns the targets with ``file_name``, the receipt and an ``outcome``: ``unreachable``, ``http_error``,
-    ``bad_name``, ``overwritten`` by a later URL, or ``saved``. A URL that ``receipts`` has an answer for is not
-    called again, unless its file has been changed or lost since.
+    Returns the targets with ``file_name``, the answer and an ``outcome``: ``unreachable``, ``http_error``,
+    ``bad_name``, ``write_error`` with its ``error_text``, ``overwritten`` by a later URL, or ``saved``. A URL that
+    ``receipts`` has an answer for is called again only if its file is needed and was never written, or has been
+    lost or replaced since.
     """
-    targets = targets.withColumn("file_name", file_name("original_url"))
-    work = materialize(_plan_calls(targets, receipts))
-    n_urls, n_finished = work.agg(F.count("*"), F.count_if("finished")).first()
-    log.info("%d URLs: %d finished, %d to call.", n_urls, n_finished, n_urls - n_finished)
-    for wave in fetcher.in_waves(work.where(~F.col("finished")), n_urls - n_finished):
-        receipts.upsert(_fetch_and_save(wave, fetcher))
-
-    outcomes = _outcomes(targets, receipts)
-    _save_held_bodies(outcomes.where((F.col("outcome") == "saved") & F.col("holds_body")), receipts)
-    return outcomes.drop("holds_body")
+    targets, run_id = targets.withColumn("file_name", file_name("original_url")), receipts.next_run_id()
+    if run_id == 1:
+        places = targets.withColumns({"in_place": F.lit(False), "finished": F.lit(False)})
+    else:
+        places = materialize(_with_earlier_work(targets, receipts, fetcher.verify_files))
+    _call_in_waves(_plan_calls(places), receipts, fetcher, run_id)
+
+    written_at_once = (F.col("run_id") == run_id) & F.array_contains(F.col("writes.savepath"), F.col("savepath"))
+    own_write = F.get(F.filter("writes", lambda write: write["savepath"] == F.col("savepath")), 0)
+    tried = materialize(
+        _with_answers(places, receipts, "run_id", "writes").select(
+            *targets.columns,
+            *_ANSWER,
+            "loses",
+            (F.col("holds_body") & ~F.col("loses") & ~F.col("in_place") & ~written_at_once).alias("to_place"),
+            F.when(written_at_once, own_write["error_text"]).alias("own_error"),
+        )
+    )
+    failures = _place_held_bodies(tried.where("to_place"), receipts, fetcher.storage, run_id)
+    write_error = F.when(_can_be_saved(), F.coalesce("own_error", "later_error"))
+    outcome = (
+        F.when(F.col("http_status").isNull(), "unreachable")
+        .when(is_http_error(F.col("http_status")), "http_error")
+        .when(~is_usable_name(F.col("file_name")), "bad_name")
+        .when(write_error.isNotNull(), "write_error")
+        .when(F.col("loses"), "overwritten")
+        .otherwise("saved")
+    )
+    return (
+        join_summary(tried, failures, _FILE, "left")
+        .withColumn("error_text", F.coalesce("error_text", write_error))
+        .select(*targets.columns, *_ANSWER, outcome.alias("outcome"))
+    )
 
 
-def adopt_files(answers: DataFrame, savepath: str, receipts: KeyedTable) -> DataFrame:
+def adopt_files(answers: DataFrame, savepath: str, receipts: Receipts) -> DataFrame:
     """Give receipts to downloads that were made without any, and return their rows.
 
     ``answers`` has ``original_url``, ``http_status`` and ``n_bytes``. A download is recognised by a file of its
@@ -63,9 +81,15 @@ def adopt_files(answers: DataFrame, savepath: str, receipts: KeyedTable) -> Data
     located = answers.withColumns({"savepath": F.lit(savepath), "file_name": file_name("original_url")})
     files = with_file_digest(located.where(_can_be_saved()), _image_uri())
     found = materialize(files.where(F.col("file.n_bytes") == F.col("n_bytes")))
-    receipt = {"n_calls": F.lit(0), "body_md5": F.col("file.md5"), "holds_body": F.lit(False)}
-    blanks = {"error_text": F.lit(None).cast("string"), "body": F.lit(None).cast("binary")}
-    receipts.upsert(found.withColumns(receipt | blanks))
+    receipt = {
+        "run_id": F.lit(receipts.next_run_id()),
+        "writes": F.array(F.struct("savepath", F.lit(None))).cast(WRITES),
+        "n_calls": F.lit(0),
+        "body_md5": F.col("file.md5"),
+        "holds_body": F.lit(False),
+    }
+    no_receipts = receipts.calls.batches.read_batches()
+    receipts.calls.upsert(no_receipts.unionByName(found.withColumns(receipt), allowMissingColumns=True))
     return found.select(answers.columns)
 
 
@@ -117,52 +141,116 @@ def _can_be_saved() -> Column:
     return is_accepted(F.col("http_status")) & is_usable_name(F.col("file_name"))
 
 
-def _plan_calls(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
-    """Each URL once: whether it is ``finished``, and its ``savepath`` if it has exactly one file all to itself."""
-    contests = _contests(targets, _FILE, F.lit(True).alias("contested"))
-    places = join_summary(targets.select("original_url", *_FILE), contests, _FILE, "left")
-    finished = F.lit(False)
-    if receipts.batches.n_batches():
-        places = places.join(receipts.read("http_status", "body_md5", "holds_body"), "original_url", "left")
-        needs_file = _can_be_saved() & ~F.col("holds_body")
-        places = with_file_digest(places, F.when(needs_file, _image_uri()))
-        intact = F.col("file.md5").eqNullSafe(F.col("body_md5"))
-        finished = F.col("http_status").isNotNull() & (intact | ~needs_file)
-    alone = (F.count("*") == 1) & (F.count("contested") == 0)
-    return places.groupBy("original_url").agg(
-        F.when(alone, F.max("savepath")).alias("savepath"), F.bool_and(finished).alias("finished")
-    )
+def _with_answers(places: DataFrame, receipts: Receipts, *more: str) -> DataFrame:
+    """Add the receipt, if there is one, and whether the place ``loses`` its file to a later URL."""
+    tried = places.join(receipts.calls.read(*_ANSWER, "holds_body", *more), "original_url", "left")
+    contests = _contests(tried.where(_can_be_saved()), _FILE, F.max("pos").alias("winning_pos"))
+    loses = F.coalesce(F.col("pos") < F.col("winning_pos"), F.lit(False))
+    return join_summary(tried, contests, _FILE, "left").withColumn("loses", loses)
 
 
-def _fetch_and_save(work: DataFrame, fetcher: Fetcher) -> DataFrame:
-    responses = fetcher.fetch(work.drop("finished")).withColumn("file_name", file_name("original_url"))
-    holds_body = _can_be_saved() & F.col("savepath").isNull()
-    files = {
-        "root": F.col("savepath"),
-        "path": _image_path(),
-        "content": F.when(_can_be_saved() & ~holds_body, F.col("body")),
-        "holds_body": holds_body,
-        "body": F.when(holds_body, F.col("body")),
-    }
-    return save_files(responses.withColumns(files).drop(*_FILE))
+def _with_earlier_work(targets: DataFrame, receipts: Receipts, verify: bool) -> DataFrame:
+    """Add whether a target's file is ``in_place``, and whether it is ``finished`` and needs no call.
+
+    A file counts as in place if its URL was the last to write it and its length is right, and with ``verify`` its MD5.
+    """
+    places = join_summary(_with_answers(targets, receipts), receipts.holders(), _FILE, "left")
+    own_file = F.when(F.col("holder") == F.col("original_url"), _image_uri())
+    if verify:
+        places, in_place = with_file_digest(places, own_file), F.col("file.md5") == F.col("body_md5")
+    else:
+        places, in_place = with_file_size(places, own_file), F.col("file.n_bytes") == F.col("n_bytes")
+    in_place = F.coalesce(in_place, F.lit(False))
+    needs_body = _can_be_saved() & ~F.col("loses") & ~in_place & ~F.col("holds_body")
+    finished = F.col("http_status").isNotNull() & ~needs_body
+    return places.select(*targets.columns, in_place.alias("in_place"), finished.alias("finished"))
+
+
+def _plan_calls(places: DataFrame) -> DataFrame:
+    """Each URL once: whether it is ``finished`` or ``contested``, and the ``savepaths`` to save it in at once."""
+    contests = _contests(places, _FILE, F.lit(True).alias("contested"))
+    free = F.col("contested").isNull() & ~F.col("in_place")
+    return (
+        join_summary(places, contests, _FILE, "left")
+        .groupBy("original_url")
+        .agg(
+            F.collect_list(F.when(free, F.col("savepath"))).alias("savepaths"),
+            (F.count("contested") > 0).alias("contested"),
+            F.bool_and("finished").alias("finished"),
+        )
+    )
 
 
-def _save_held_bodies(winners: DataFrame, receipts: KeyedTable) -> None:
+def _call_in_waves(work: DataFrame, receipts: Receipts, fetcher: Fetcher, run_id: int) -> None:
+    work = materialize(work)
+    n_total, n_finished = work.agg(F.count("*"), F.count_if("finished")).first()
+    receipts.publish(Progress(n_total, n_finished))
+    n_called, began_s, free_s = 0, None, 0.0
+    for wave in fetcher.in_waves(work.where(~F.col("finished")), n_total - n_finished):
+        responses = fetcher.fetch(wave, not_before=free_s, bodies_folder=f"{receipts.folder}/bodies")
+        seen, last_start = Observation(), F.array_max("calls.start_s")
+        rows = _save_responses(responses, fetcher.storage).withColumn("run_id", F.lit(run_id).cast("bigint"))
+        receipts.calls.upsert(observe_rows(rows, seen, n=F.count("*"), first=F.min("start_s"), last=F.max(last_start)))
+        n_urls, first_s, last_s = seen.get.values()
+        if last_s is not None:
+            began_s, free_s = first_s if began_s is None else began_s, last_s + fetcher.rate.interval
+        n_called += n_urls
+        speed = None if began_s is None else n_called / (free_s - began_s)
+        n_done = n_finished + n_called
+        receipts.publish(Progress(n_total, n_done, speed, speed and (n_total - n_done) / speed))
+
+
+def _save_responses(responses: DataFrame, storage: Storage) -> DataFrame:
+    plan = {"savepaths": F.when(_can_be_saved(), F.col("savepaths")), "holds_body": _can_be_saved() & F.col("contested")}
+    saved = _save_bodies(responses.withColumn("file_name", file_name("original_url")).withColumns(plan), storage)
+    return saved.withColumn("body_uri", F.when(F.col("holds_body"), F.col("body_uri")))
+
+
+def _place_held_bodies(winners: DataFrame, receipts: Receipts, storage: Storage, run_id: int) -> DataFrame:
+    """Write the files of ``winners``, and return those that failed with the ``later_error``."""
     body_of = ["original_url", "body_md5"]
-    files = winners.select(*body_of, F.col("savepath").alias("root"), _image_path().alias("path"))
-    bodies = receipts.batches.read().where("holds_body").select(*body_of, F.col("body").alias("content"))
-    write_files(join_summary(bodies, files, body_of))
+    files = winners.select(*body_of, "file_name", F.array("savepath").alias("savepaths"))
+    bodies = receipts.calls.batches.read().where("holds_body").select(*body_of, "body", "body_uri")
+    placed = _save_bodies(join_summary(bodies, files, body_of), storage)
+    batch = receipts.placements.append(
+        placed.select("original_url", F.lit(run_id).cast("bigint").alias("run_id"), "writes")
+    )
+    return (
+        receipts.placements.read_batches(batch)
+        .select(file_name("original_url").alias("file_name"), F.inline("writes"))
+        .where(F.col("error_text").isNotNull())
+        .groupBy(_FILE)
+        .agg(F.max("error_text").alias("later_error"))
+    )
 
 
-def _outcomes(targets: DataFrame, receipts: KeyedTable) -> DataFrame:
-    answers = receipts.read("n_calls", "http_status", "n_bytes", "body_md5", "error_text", "holds_body")
-    tried = targets.join(answers, "original_url")
-    contests = _contests(tried.where(_can_be_saved()), _FILE, F.max("pos").alias("winning_pos"))
-    outcome = (
-        F.when(F.col("http_status").isNull(), "unreachable")
-        .when(is_http_error(F.col("http_status")), "http_error")
-        .when(~is_usable_name(F.col("file_name")), "bad_name")
-        .when(F.col("pos") < F.col("winning_pos"), "overwritten")
-        .otherwise("saved")
-    )
-    return join_summary(tried, contests, _FILE, "left").withColumn("outcome", outcome).drop("winning_pos")
+def _save_bodies(rows: DataFrame, storage: Storage) -> DataFrame:
+    """Write each row's body as ``file_name`` into all its ``savepaths``, and add the ``writes``, failed ones too.
+
+    Fresh responses have a column ``holds_body``. Their bodies are kept where it is true, and are let go otherwise,
+    with the file that this same task has put a long one in.
+    """
+    writes_type, fresh = arrow_type(WRITES), "holds_body" in rows.columns
+
+    def write(savepath: str, name: str, body: bytes | None, body_uri: str | None) -> tuple[str, str | None]:
+        try:
+            storage.write(savepath, f"{IMAGES_FOLDER}/{name}", storage.chunks(body_uri) if body_uri else [body])
+        except OSError as error:
+            return savepath, describe_error(error)
+        return savepath, None
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [to_values(batch[name]) for name in ("savepaths", "file_name", "body", "body_uri")]
+            held = to_values(batch["holds_body"]) if fresh else [False] * len(batch)
+            writes, kept = [], []
+            for savepaths, name, body, body_uri, holds_body in zip(*columns, held):
+                writes.append([write(savepath, name, body, body_uri) for savepath in savepaths or ()])
+                kept.append(body if holds_body else None)
+                if fresh and body_uri and not holds_body:
+                    client, path = storage.locate(body_uri)
+                    client.delete_file(path)
+            batch = batch.set_column(batch.schema.get_field_index("body"), "body", pa.array(kept, batch["body"].type))
+            yield batch.append_column("writes", pa.array(writes, writes_type))
+
+    return rows.mapInArrow(save, StructType([*rows.schema, StructField("writes", spark_type(WRITES))]))

@@ -5,60 +5,66 @@ A savepath ends up with::
     images/<file name>      one file per downloaded URL, named by the URL's last piece
     bbox/label_data.csv     the requested classes
     bbox/bbox_data.csv/     every box of the categories, with its catalogue columns
-    receipts/calls          what each URL answered; a rerun calls only the others
+    receipts/calls          every call and answer; a rerun calls only the URLs without one
+    receipts/placements     the files that were written after a contest for their name
+    receipts/progress.json  URLs done, speed and time left, kept current while the download runs
     receipts/outcomes       what became of each URL of the latest run, and why
     inputs/                 staged and parsed CSV inputs with their quarantines, if there were any
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.functions.urls import file_name
 from boxsift.operators.concurrency import side_by_side
-from boxsift.operators.download import IMAGES_FOLDER, adopt_files, download_images, receipt_table
-from boxsift.operators.fetch import Fetcher
-from boxsift.operators.journal import last_answers
+from boxsift.operators.download import IMAGES_FOLDER, adopt_files, download_images
+from boxsift.operators.fetch import Fetcher, RateLimit
+from boxsift.operators.journal import last_answers, rate_limit_audit, work_summary
+from boxsift.operators.receipts import Receipts
 from boxsift.operators.requests import DEFAULT_SAVEPATH, RequestedSubsets
 from boxsift.operators.selection import UNION, Selection, Subset
 from boxsift.operators.skew import broadcast_if_small, join_summary
-from boxsift.sources.csv_exports import write_boxes, write_classes
+from boxsift.sources.csv_exports import read_boxes, write_boxes, write_classes
 from boxsift.sources.dataset import Dataset
-from boxsift.sources.files import make_folders
+from boxsift.sources.files import make_folders, scan_files, with_file_digest
 from boxsift.sources.locations import read_dataset
-from boxsift.sources.scratch import materialize
+from boxsift.sources.scratch import materialize, temporary_tables
 from boxsift.sources.storage import Storage, qualify
-from boxsift.sources.stores import BatchTable, KeyedTable
+from boxsift.sources.stores import BatchTable
 
 log = logging.getLogger(__name__)
 
 MAX_FOLDER_NAME = 100
 
 
+@temporary_tables()
 def export(
     spark: SparkSession,
-    classes: str,
-    annotations: str,
-    catalog: str,
+    classes: str | None = None,
+    annotations: str | None = None,
+    catalog: str | None = None,
     categories: Sequence[str] = (),
     subset_type: str = UNION,
     ndata: int | None = None,
     savepath: str = DEFAULT_SAVEPATH,
     fetcher: Fetcher | None = None,
     may_share: Collection[str] = (),
+    columns: Mapping[str, str] = {},
 ) -> DataFrame:
     """Export a subset of the collection at three locations, each a Parquet table, CSV files or a URL.
 
     By default this takes every image of a known class, from live hosts at 5 calls per 5 seconds. See
-    ``Selection`` for the options and ``download_images`` for the result.
+    ``read_dataset`` for the inputs, ``Selection`` for the options and ``download_images`` for the result.
     """
     selection = Selection(categories, subset_type, ndata)
-    dataset = read_dataset(spark, classes, annotations, catalog, f"{savepath}/inputs", may_share)
+    dataset = read_dataset(spark, classes, annotations, catalog, f"{savepath}/inputs", may_share, columns)
     return export_subset(Subset(dataset, selection), savepath, fetcher or Fetcher())
 
 
+@temporary_tables()
 def export_subset(subset: Subset, savepath: str, fetcher: Fetcher) -> DataFrame:
     """Export ``subset`` into ``savepath``, and return what became of each URL.
 
@@ -67,6 +73,7 @@ def export_subset(subset: Subset, savepath: str, fetcher: Fetcher) -> DataFrame:
     return _beside_tables(subset, savepath, lambda: download_manifest(subset.manifest(), savepath, fetcher))
 
 
+@temporary_tables()
 def download_manifest(manifest: DataFrame, savepath: str, fetcher: Fetcher) -> DataFrame:
     """Download distinct URLs (``original_url``, ``pos``) into ``savepath``, and return what became of each."""
     spark = manifest.sparkSession
@@ -75,6 +82,7 @@ def download_manifest(manifest: DataFrame, savepath: str, fetcher: Fetcher) -> D
     return _download(manifest.withColumn("savepath", F.lit(root)), root, fetcher)
 
 
+@temporary_tables()
 def resume_from_journal(subset: Subset, journal: DataFrame, savepath: str, fetcher: Fetcher) -> DataFrame:
     """Finish an export whose earlier calls are in ``journal``, calling only the URLs it has no answer for.
 
@@ -95,7 +103,7 @@ def resume_from_journal(subset: Subset, journal: DataFrame, savepath: str, fetch
     earlier = finished.withColumns({"origin": F.lit("journal"), "new_calls": F.lit(0)})
     called = outcomes.where(~answered | (F.col("n_calls") > 0)).withColumnRenamed("n_calls", "new_calls")
     called = called.withColumn("origin", F.when(answered, "fetched").otherwise("unreachable"))
-    return earlier.select(*columns).unionByName(called.select(*columns))
+    return _kept(earlier.select(*columns).unionByName(called.select(*columns)), f"{savepath}/receipts/origins")
 
 
 def request_folders(requests: DataFrame) -> DataFrame:
@@ -104,6 +112,7 @@ def request_folders(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", F.concat_ws("_", "request_id", readable).alias("folder"))
 
 
+@temporary_tables()
 def export_requests(dataset: Dataset, requests: DataFrame, root: str, fetcher: Fetcher) -> DataFrame:
     """Export every valid request into a folder of its own under ``root``, calling each URL once for all.
 
@@ -130,17 +139,64 @@ def export_requests(dataset: Dataset, requests: DataFrame, root: str, fetcher: F
     )
     refused = F.col("verdict") != "ok"
     counts = (F.when(~refused, F.coalesce(name, F.lit(0))).alias(name) for name in ("n_urls", "n_files"))
-    return subsets.checked.join(delivered, "request_id", "left").select("request_id", refused.alias("refused"), *counts)
+    report = subsets.checked.join(delivered, "request_id", "left")
+    return _kept(report.select("request_id", refused.alias("refused"), *counts), f"{root}/receipts/requests")
 
 
-def _receipts(spark: SparkSession, root: str) -> KeyedTable:
-    return receipt_table(spark, f"{root}/receipts/calls")
+def call_journal(spark: SparkSession, savepath: str) -> DataFrame:
+    """The calls that exports into ``savepath`` have made so far, with the columns of ``fetch_journal``."""
+    return _receipts(spark, savepath).journal()
+
+
+@temporary_tables()
+def write_call_reports(dataset: Dataset, savepath: str, rate: RateLimit = RateLimit()) -> None:
+    """Audit an export from its own calls, into the tables ``reports/rate_limit_audit`` and ``reports/work_summary``."""
+    spark = dataset.classes.sparkSession
+    calls = call_journal(spark, savepath)
+    side_by_side(
+        spark,
+        lambda: _kept(rate_limit_audit(calls, rate), f"{savepath}/reports/rate_limit_audit"),
+        lambda: _kept(work_summary(dataset, calls, rate), f"{savepath}/reports/work_summary"),
+    )
+
+
+def link_files_to_boxes(spark: SparkSession, savepath: str, url_heading: str = "OriginalURL") -> DataFrame:
+    """Each image file of a finished export with the boxes that belong to it, from the folder alone.
+
+    Gives ``file_name``, the ``original_url`` that the latest run saved there, ``body_md5``, the ``n_boxes`` exported
+    with that URL, and the ``n_foreign_boxes`` of other URLs, which a join on the file name would wrongly attach.
+    """
+    outcomes = BatchTable(spark, f"{savepath}/receipts/outcomes").read()
+    saved = outcomes.where(F.col("outcome") == "saved").select("file_name", "original_url")
+    url = F.col(f"`{url_heading.replace('`', '``')}`")
+    boxes = read_boxes(spark, savepath).groupBy(url.alias("url")).count().withColumn("file_name", file_name("url"))
+    own = F.col("url").eqNullSafe(F.col("original_url"))
+    counts = join_summary(boxes, saved, "file_name", "left").groupBy("file_name").agg(
+        F.sum(F.when(own, F.col("count"))).alias("n_boxes"), F.sum(F.when(~own, F.col("count"))).alias("n_foreign_boxes")
+    )
+    files = with_file_digest(scan_files(spark, f"{savepath}/{IMAGES_FOLDER}"), "uri")
+    return (
+        files.select(F.col("path").alias("file_name"), F.col("file.md5").alias("body_md5"))
+        .join(saved, "file_name", "left")
+        .join(counts, "file_name", "left")
+        .select("file_name", "original_url", "body_md5", "n_boxes", "n_foreign_boxes")
+        .fillna(0)
+    )
+
+
+def _receipts(spark: SparkSession, root: str) -> Receipts:
+    return Receipts(spark, f"{root}/receipts")
+
+
+def _kept(rows: DataFrame, folder: str) -> DataFrame:
+    """Make ``rows`` the content of the table in ``folder``, and read them from there."""
+    table = BatchTable(rows.sparkSession, folder)
+    table.replace(rows)
+    return table.read()
 
 
 def _download(targets: DataFrame, root: str, fetcher: Fetcher) -> DataFrame:
-    outcomes = BatchTable(targets.sparkSession, f"{root}/receipts/outcomes")
-    outcomes.replace(download_images(targets, _receipts(targets.sparkSession, root), fetcher))
-    return outcomes.read()
+    return _kept(download_images(targets, _receipts(targets.sparkSession, root), fetcher), f"{root}/receipts/outcomes")
 
 
 def _files_to_defend(finished: DataFrame, remaining: DataFrame, savepath: str) -> DataFrame:

@@ -1,33 +1,39 @@
 """Calling URLs from many tasks, with bounded retries and one rate limit for the whole job."""
 
+import hashlib
 import math
 import time
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, field, replace
+from itertools import chain
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from boxsift.functions.nulls import sum_or_zero
-from boxsift.functions.python import describe_error, to_values
+from boxsift.functions.python import arrow_type, describe_error, spark_type, to_values
 from boxsift.functions.urls import is_accepted
 from boxsift.operators.sequences import enumerate_rows
 from boxsift.operators.waves import Waves
 from boxsift.session import n_cores
-from boxsift.sources.scratch import store
+from boxsift.sources.scratch import materialize, scratch_folder, temporary_tables
+from boxsift.sources.storage import Storage, escape_glob, qualify
 from boxsift.sources.stores import BatchTable
 from boxsift.sources.transports import Connection, Transport, http_transport, recorded_transport
 
 # Bodies are handed back to Spark once this many bytes have gathered, whatever the number of rows.
 BYTES_PER_BATCH = 32 << 20
 
-# By default a stop loses about this much calling time.
-SECONDS_PER_WAVE = 600
+# A longer body is streamed into a file of its own instead of a table cell.
+MAX_INLINE_BYTES = 32 << 20
+
+# By default a stop loses about this much calling time, and progress is published this often.
+SECONDS_PER_WAVE = 120
 
 # By default there are enough lanes to reach the rate limit with calls that take this long.
 SECONDS_PER_CALL = 8
@@ -81,28 +87,34 @@ class Pacer:
     """
 
     def __init__(self, clock: Clock, interval: float, lane: int, n_lanes: int) -> None:
-        self._clock, self._interval, self._n_lanes = clock, interval, n_lanes
+        self.clock, self._interval, self._n_lanes = clock, interval, n_lanes
         self._next_slot = lane
 
     def wait(self) -> float:
         """Wait for this lane's next slot, and return the time."""
-        behind = self._clock.now() / self._interval - self._next_slot
+        behind = self.clock.now() / self._interval - self._next_slot
         slot = self._next_slot + max(0, math.ceil(behind / self._n_lanes)) * self._n_lanes
         self._next_slot = slot + self._n_lanes
-        self._clock.wait_until(slot * self._interval)
-        return self._clock.now()
+        self.clock.wait_until(slot * self._interval)
+        return self.clock.now()
 
 
 class _Response(NamedTuple):
-    n_calls: int = 0
-    start_s: float | None = None
+    calls: list[tuple[float, int, str | None]]
+    error_text: str | None = None
     http_status: int | None = None
+    n_bytes: int | None = None
+    body_md5: str | None = None
     body: bytes | None = None
-    error_text: str | None = None
+    body_uri: str | None = None
 
 
+RESPONSE_FIELDS = (
+    "calls array<struct<start_s: double, elapsed_ms: bigint, error_text: string>>, error_text string, "
+    "http_status int, n_bytes bigint, body_md5 string, body binary, body_uri string"
+)
+
 _CALL_COLUMNS = ["obstacle", "route", "lane"]
-_RESPONSE_SCHEMA = pa.schema(zip(_Response._fields, [pa.int32(), pa.float64(), pa.int32(), pa.binary(), pa.string()]))
 
 
 @dataclass(frozen=True)
@@ -116,34 +128,53 @@ class Fetcher:
     lanes: int | None = None
     """The number of tasks that call side by side; by default as many as the rate needs, up to one per core."""
     waves: Waves | None = None
-    """How often a download stores its receipts; by default after every ten minutes' worth of calls."""
+    """How often a download stores its receipts; by default after every two minutes' worth of calls."""
+    earlier_calls: int = 0
+    """The calls that each URL has had before, from which the transport's call numbers go on."""
+    storage: Storage = field(default_factory=Storage)
+    """What a download writes its images through."""
+    verify_files: bool = False
+    """Whether a resumed download reads and hashes the images it has; by default it checks their lengths."""
 
     @classmethod
     def recorded(cls, responses: DataFrame, **options: Any) -> "Fetcher":
         """Answers from a table of responses. Nothing waits, so waves can be large and all cores be used."""
         n_lanes = n_cores(responses.sparkSession)
-        fetcher = cls(recorded_transport(responses), clock=VirtualClock, lanes=n_lanes, waves=Waves(at_most=8))
+        fetcher = cls(recorded_transport(responses), clock=VirtualClock, lanes=n_lanes, waves=Waves())
         return replace(fetcher, **options)
 
-    def fetch(self, work: DataFrame, lane_by: Column | None = None, earlier_calls: int = 0) -> DataFrame:
+    def fetch(
+        self, work: DataFrame, lane_by: Column | None = None, not_before: float = 0.0, bodies_folder: str | None = None
+    ) -> DataFrame:
         """Call each row's ``original_url``. Every action on the result calls again, so store it once.
 
-        Adds ``n_calls``, the ``start_s`` of the first, and ``http_status``, ``body``, ``n_bytes`` and ``body_md5``
-        of the answer or else ``error_text``. Rows are dealt to the lanes by the integer ``lane_by``.
+        Adds the ``calls``, their number ``n_calls``, the ``start_s`` of the first, and ``http_status``, ``n_bytes``,
+        ``body_md5`` and ``body`` of the answer or else ``error_text``. A body too long for a cell is in the file
+        ``body_uri`` in ``bodies_folder``. Rows are dealt to the lanes by the integer ``lane_by``, and no call starts
+        before the clock shows ``not_before``.
         """
         n_lanes = self.lanes or min(n_cores(work.sparkSession), math.ceil(SECONDS_PER_CALL / self.rate.interval))
         lane = F.pmod(F.xxhash64("original_url") if lane_by is None else lane_by, F.lit(n_lanes)).cast("int")
         if "obstacle" not in work.columns:
             work = _add(work, "obstacle", self.transport.add_obstacle)
         dealt = _add(work, "route", self.transport.add_route).withColumn("lane", lane).repartitionById(n_lanes, "lane")
-        caller = _Caller(self.transport.connect, self.clock, self.rate.interval, n_lanes, self.max_calls, earlier_calls)
-        schema = StructType([*dealt.drop(*_CALL_COLUMNS).schema, *from_arrow_schema(_RESPONSE_SCHEMA)])
+
+        def pacer_of(lane: int) -> Pacer:
+            pacer = Pacer(clock(), interval, lane, n_lanes)
+            pacer.clock.wait_until(not_before)
+            return pacer
+
+        clock, interval = self.clock, self.rate.interval
+        folder = bodies_folder or scratch_folder(work.sparkSession, "bodies")
+        response = arrow_type(RESPONSE_FIELDS)
+        caller = _Caller(self.transport.connect, pacer_of, self.max_calls, self.earlier_calls, folder, response)
+        schema = StructType([*dealt.drop(*_CALL_COLUMNS).schema, *spark_type(RESPONSE_FIELDS)])
         responses = dealt.mapInArrow(caller.call_batches, schema)
-        return responses.withColumns({"n_bytes": F.octet_length("body").cast("bigint"), "body_md5": F.md5("body")})
+        return responses.withColumns({"n_calls": F.size("calls"), "start_s": F.get("calls", 0)["start_s"]})
 
     def in_waves(self, work: DataFrame, n_urls: int) -> Iterator[DataFrame]:
         """``work`` in portions to fetch and store one after another."""
-        waves = self.waves or Waves(rows=math.ceil(SECONDS_PER_WAVE / self.rate.interval), at_most=10_000)
+        waves = self.waves or Waves(rows=math.ceil(SECONDS_PER_WAVE / self.rate.interval))
         if self.transport.add_obstacle and n_urls > waves.rows:
             # URLs that cannot be called take no time, so they all go into one wave.
             screened = self.transport.add_obstacle(work)
@@ -163,48 +194,90 @@ class _Caller:
     """The part of a ``Fetcher`` that runs inside a task."""
 
     connect: Callable[[], Connection]
-    clock: Callable[[], Clock]
-    interval: float
-    n_lanes: int
+    pacer_of: Callable[[int], Pacer]
     max_calls: int
     earlier_calls: int
+    bodies_folder: str
+    response_type: pa.StructType
 
     def call_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pacer = None
         with closing(self.connect()) as connection:
             for batch in batches:
-                pacer = pacer or Pacer(self.clock(), self.interval, batch["lane"][0].as_py(), self.n_lanes)
+                pacer = pacer or self.pacer_of(batch["lane"][0].as_py())
                 waiting, responses, n_bytes = batch.drop_columns(_CALL_COLUMNS), [], 0
                 columns = (to_values(batch[name]) for name in ("original_url", "obstacle", "route"))
                 for url, obstacle, route in zip(*columns):
-                    response = _Response(error_text=obstacle) if obstacle else self._call(connection, pacer, url, route)
+                    response = _Response([], obstacle) if obstacle else self._call(connection, pacer, url, route)
                     responses.append(response)
                     n_bytes += len(response.body or b"")
                     if n_bytes >= BYTES_PER_BATCH or len(responses) == waiting.num_rows:
-                        yield _beside(waiting[: len(responses)], responses)
+                        yield _beside(waiting[: len(responses)], pa.array(responses, self.response_type))
                         waiting, responses, n_bytes = waiting[len(responses) :], [], 0
 
     def _call(self, connection: Connection, pacer: Pacer, url: str, route: Any) -> _Response:
-        response = _Response()
-        for n_calls in range(1, self.max_calls + 1):
-            now = pacer.wait()
-            start_s = now if n_calls == 1 else response.start_s
+        calls = []
+        for call_no in range(1, self.max_calls + 1):
+            start_s, answer, error_text = pacer.wait(), (), None
             try:
-                return _Response(n_calls, start_s, *connection.get(url, self.earlier_calls + n_calls, route))
+                status, body = connection.get(url, self.earlier_calls + call_no, route)
+                answer = status, *self._receive([body] if isinstance(body, (bytes, bytearray)) else body)
             except Exception as error:
-                response = _Response(n_calls, start_s, error_text=describe_error(error))
-        return response
+                error_text = describe_error(error)
+            calls.append((start_s, max(0, round(1000 * (pacer.clock.now() - start_s))), error_text))
+            if answer:
+                break
+        return _Response(calls, error_text, *answer)
 
+    def _receive(self, body: Iterable[bytes]) -> tuple[int, str, bytes | None, str | None]:
+        """The body's length and MD5, and either its bytes or the file that they went into."""
+        md5, start, n_bytes = hashlib.md5(usedforsecurity=False), [], 0
 
-def _beside(rows: pa.RecordBatch, responses: list[_Response]) -> pa.RecordBatch:
-    columns = pa.array(responses, pa.struct(_RESPONSE_SCHEMA)).flatten()
-    return pa.record_batch(rows.columns + columns, names=rows.column_names + _RESPONSE_SCHEMA.names)
+        def measured() -> Iterator[bytes]:
+            nonlocal n_bytes
+            for piece in body:
+                md5.update(piece)
+                n_bytes += len(piece)
+                yield piece
+
+        pieces = measured()
+        for piece in pieces:
+            start.append(piece)
+            if n_bytes > MAX_INLINE_BYTES:
+                name = uuid.uuid4().hex
+                Storage().write(self.bodies_folder, name, chain(start, pieces))
+                return n_bytes, md5.hexdigest(), None, f"{self.bodies_folder}/{name}"
+        return n_bytes, md5.hexdigest(), b"".join(start), None
+
+
+def _beside(rows: pa.RecordBatch, responses: pa.StructArray) -> pa.RecordBatch:
+    return pa.record_batch(rows.columns + responses.flatten(), names=rows.column_names + responses.type.names)
 
 
 def fetch_to_table(urls: DataFrame, fetcher: Fetcher, folder: str) -> DataFrame:
-    """Call every URL and store the responses, ``accepted`` ones and rejects in a partition each."""
-    responses = fetcher.fetch(urls).withColumn("accepted", is_accepted(F.col("http_status")))
-    return store(responses, folder, "accepted")
+    """Call the URLs that have no answer in ``folder`` yet, and return the latest response to each of ``urls``.
+
+    Responses are appended wave by wave, ``accepted`` ones and rejects in a partition each, under their ``run_no``.
+    """
+    spark, root, answered = urls.sparkSession, qualify(urls.sparkSession, folder), F.col("http_status").isNotNull()
+    schema = f"{urls.schema.toDDL()}, {RESPONSE_FIELDS}, n_calls int, start_s double, run_no int, accepted boolean"
+
+    def stored() -> DataFrame:
+        return spark.read.schema(schema).parquet(escape_glob(root))
+
+    resumed, pending, run_no = bool(Storage().children(root)), urls, 1
+    if resumed:
+        pending = urls.join(stored().where(answered), "original_url", "left_anti")
+        run_no += stored().agg(F.max("run_no")).first()[0] or 0
+    Storage().make_folder(root)
+    with temporary_tables():
+        pending = materialize(pending)
+        for wave in fetcher.in_waves(pending, pending.count()):
+            responses = fetcher.fetch(wave, bodies_folder=f"{root}/_bodies")
+            responses = responses.withColumns({"run_no": F.lit(run_no), "accepted": is_accepted(F.col("http_status"))})
+            responses.write.mode("append").partitionBy("accepted").parquet(root)
+    latest = stored().where(answered | (F.col("run_no") == run_no))
+    return latest.join(urls, "original_url", "left_semi") if resumed else latest
 
 
 def fetch_evenly(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
@@ -215,19 +288,25 @@ def fetch_evenly(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
 def fetch_until_done(urls: DataFrame, fetcher: Fetcher, folder: str) -> DataFrame:
     """Call all unanswered URLs once per pass, until a pass answers none or leaves none.
 
-    Each pass is stored in ``<folder>/responses`` before the next begins, so a stopped job goes on where it
-    was; ``<folder>/unanswered`` gets the URLs left over. Returns the figures of each pass.
+    Responses are stored in ``<folder>/responses`` wave by wave, and ``<folder>/unanswered`` gets the URLs left
+    over. A rerun calls the new and the unanswered URLs, in passes numbered on from the last. Returns the figures
+    of all passes so far.
     """
-    spark, once = urls.sparkSession, replace(fetcher, max_calls=1)
-    responses = BatchTable(spark, f"{folder}/responses")
-    pending, number, progressing = urls.select("original_url"), 0, True
-    while progressing:
-        calls = once.fetch(pending, earlier_calls=number)
-        number += 1
-        stored = responses.read_batches(responses.append(calls.withColumn("round_no", F.lit(number)), f"pass-{number}"))
-        n_called, n_answered = stored.agg(F.count("*"), F.count("http_status")).first()
-        unanswered = stored.where(F.col("http_status").isNull())
-        pending, progressing = unanswered.select("original_url"), 0 < n_answered < n_called
+    spark = urls.sparkSession
+    responses = BatchTable(spark, f"{folder}/responses", f"original_url string, {RESPONSE_FIELDS}, round_no int")
+    answers = responses.read().where(F.col("http_status").isNotNull())
+    pending = urls.select("original_url").join(answers, "original_url", "left_anti")
+    number = responses.n_batches() and responses.read().agg(F.max("round_no")).first()[0] or 0
+    unanswered, n_pending, n_before = responses.read_batches(), pending.count(), math.inf
+    while 0 < n_pending < n_before:
+        once, batches = replace(fetcher, max_calls=1, earlier_calls=number), []
+        with temporary_tables():
+            for wave in once.in_waves(pending, n_pending):
+                calls = once.fetch(wave, bodies_folder=f"{responses.folder}/bodies")
+                batches.append(responses.append(calls.withColumn("round_no", F.lit(number + 1))))
+        unanswered = responses.read_batches(*batches).where(F.col("http_status").isNull())
+        pending, number = unanswered.select("original_url"), number + 1
+        n_pending, n_before = pending.count(), n_pending
     BatchTable(spark, f"{folder}/unanswered").replace(unanswered.select("original_url", "error_text"))
     return responses.read().groupBy("round_no").agg(
         F.count("*").alias("n_called"),

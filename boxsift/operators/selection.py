@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.nulls import all_present
 from boxsift.operators.sequences import enumerate_rows, enumerate_slice
-from boxsift.operators.skew import broadcast_if_small, join_summary, tiled_join
+from boxsift.operators.skew import broadcast_if_small, is_small, join_summary, tiled_join
 from boxsift.sources.dataset import Dataset
 
 INTERSECTION = "inter"
@@ -142,6 +142,10 @@ def attach_images(boxes: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A box whose image is not in the catalogue stays, and an image that is listed twice doubles its boxes.
     """
+    if not is_small(catalog):
+        # A short list of images filters the wide catalogue at the scan. A long one would only add a shuffle.
+        images = materialize(boxes.select("image_id").distinct())
+        catalog = catalog.join(F.broadcast(images), "image_id", "left_semi") if is_small(images) else catalog
     joined = tiled_join(boxes, catalog.withColumnRenamed("line_no", "_catalog_line_no"), "image_id", "left")
     return joined.drop("line_no", "_catalog_line_no")
 

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsift.sources.scratch import scratch_folder, store
+from boxsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -20,16 +20,15 @@ class Waves:
     """Cuts work into waves that are stored one after another, so that a stop loses only the wave under way."""
 
     rows: int = 10_000_000
-    at_most: int = 64
 
     def split(self, work: DataFrame, keys: Sequence[str], n_rows: int) -> Iterator[DataFrame]:
-        """Waves of about ``rows`` rows, or larger ones if there would be more than ``at_most``."""
-        n_waves = min(math.ceil(n_rows / self.rows), self.at_most)
+        """Waves of about ``rows`` rows, however many that takes."""
+        n_waves = math.ceil(n_rows / self.rows)
         if n_waves <= 1:
             yield work
             return
-        numbered = work.withColumn("_wave", F.pmod(F.xxhash64(*keys), F.lit(n_waves))).hint("rebalance", "_wave")
-        stored = store(numbered, scratch_folder(work.sparkSession, "waves"), "_wave")
+        numbered = work.withColumn("_wave", F.pmod(F.xxhash64(F.lit("wave"), *keys), F.lit(n_waves)))
+        stored = materialize(numbered.hint("rebalance", "_wave"), "_wave")
         started = time.monotonic()
         for n_done in range(1, n_waves + 1):
             yield stored.where(F.col("_wave") == n_done - 1).drop("_wave")

@@ -21,8 +21,9 @@ def _host(url: str) -> str:
     return f"translate(split_part({after_scheme}, '/', 1), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
-def outcomes(manifest: str) -> str:
+def outcomes(manifest: str, max_calls: int = 3, unwritable: str = "false") -> str:
     """What becomes of each URL of a manifest that is ordered by ``pos``."""
+    answers = f"SELECT url AS original_url, * FROM web_responses WHERE dropped_calls < {max_calls}"
     return f"""
     SELECT *, CASE WHEN outcome = 'saved' THEN md5(body) END AS body_md5, octet_length(body) AS n_bytes
     FROM (
@@ -32,8 +33,8 @@ def outcomes(manifest: str) -> str:
             SELECT *, {FILE_NAME} AS file_name,
                    CASE WHEN http_status IS NULL THEN 'unreachable'
                         WHEN http_status BETWEEN 400 AND 599 THEN 'http_error'
-                        WHEN {BAD_NAME} THEN 'bad_name' END AS fault
-            FROM ({manifest}) LEFT JOIN ({ANSWERS}) USING (original_url)))"""
+                        WHEN {BAD_NAME} THEN 'bad_name' WHEN {unwritable} THEN 'write_error' END AS fault
+            FROM ({manifest}) LEFT JOIN ({answers}) USING (original_url)))"""
 
 
 FETCH_URLS = f"""

@@ -36,6 +36,19 @@ SELECT original_url, CASE WHEN http_status IS NULL THEN 'unreachable' ELSE 'fetc
        coalesce(dropped_calls + 1, 3), http_status, octet_length(body)
 FROM wanted ANTI JOIN finished USING (original_url) LEFT JOIN ({ANSWERS}) USING (original_url)"""
 
+JOURNALLED_CALLS = f"""
+SELECT original_url, call_no::INT AS call_no, CASE WHEN call_no > dropped_calls THEN http_status END AS http_status,
+       CASE WHEN call_no > dropped_calls THEN octet_length(body) END AS n_bytes, n_urls AS n_total
+FROM (SELECT *, unnest(generate_series(1, least(dropped_calls::BIGINT + 1, 3))) AS call_no
+      FROM ({_EITHER}) LEFT JOIN web_responses ON url = original_url)"""
+
+_PERSONS = manifest(boxes_of("Person"))
+
+REPAIR_FAILED_EXPORT = f"""
+SELECT original_url, mended.file_name, broken.outcome AS first_outcome, mended.outcome, mended.body_md5
+FROM ({outcomes(_PERSONS, unwritable="file_name LIKE '1%'")}) broken
+JOIN ({outcomes(_PERSONS, max_calls=6)}) mended USING (original_url)"""
+
 EXPORT_REQUESTED_SUBSETS = f"""
 WITH {REQUEST_TABLES}
 SELECT request_id, verdict <> 'ok' AS refused, CASE WHEN verdict = 'ok' THEN count(original_url) END AS n_urls,

@@ -1,4 +1,4 @@
-"""Tables of files: write one file per row, list a tree, and check what the files hold.
+"""Tables of files: list or move a tree, and check what the files hold.
 
 Spark's ``binaryFile`` source is not used, because it passes over empty files and names that start with
 ``.`` or ``_``, and downloaded files can be either.
@@ -6,6 +6,7 @@ Spark's ``binaryFile`` source is not used, because it passes over empty files an
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,32 +17,22 @@ from boxsift.session import n_cores
 from boxsift.sources.scratch import pin
 from boxsift.sources.storage import PARTIAL_FOLDER, Storage, qualify
 
-_FILE_COLUMNS = ["root", "path", "content"]
 _ENTRY_SCHEMA = pa.schema([("path", pa.string()), ("is_file", pa.bool_()), ("n_bytes", pa.int64())])
 _ENTRIES_PER_BATCH = 10_000
 
 
-def save_files(rows: DataFrame) -> DataFrame:
-    """Write each row's ``content`` to ``<root>/<path>`` as the row passes, and drop these three columns.
-
-    A row without content writes nothing. A repeated task writes the same files again, which does no harm.
-    """
-
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = Storage()
-        for batch in batches:
-            for root, path, content in zip(*(to_values(batch[name]) for name in _FILE_COLUMNS)):
-                if content is not None:
-                    storage.write(root, path, [content])
-            yield batch.drop_columns(_FILE_COLUMNS)
-
-    return rows.mapInArrow(save, rows.drop(*_FILE_COLUMNS).schema)
+def move_tree(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder. On a store that cannot rename one, its files are moved by tasks."""
+    storage = Storage()
 
+    def move(file: dict) -> None:
+        if storage.exists(file["uri"]):
+            storage.move(file["uri"], f"{target}/{file['path']}")
 
-def write_files(rows: DataFrame) -> int:
-    """Run ``save_files`` now and return the number of files written."""
-    files = rows.where(F.col("content").isNotNull()).select(*_FILE_COLUMNS, F.lit(True).alias("written"))
-    return save_files(files).count()
+    if storage.renames_folders(source):
+        storage.move(source, target)
+    else:
+        call_on_rows(scan_files(spark, source).repartition(n_cores(spark)), move)
 
 
 def make_folders(rows: DataFrame) -> None:
@@ -59,6 +50,13 @@ def with_file_digest(rows: DataFrame, uri: Column | str) -> DataFrame:
     return rows.repartition(n_cores(rows.sparkSession)).withColumn("file", digest(uri))
 
 
+def with_file_size(rows: DataFrame, uri: Column | str) -> DataFrame:
+    """Like ``with_file_digest``, but ``file`` has only ``n_bytes``, so no file is opened."""
+    storage = Storage()
+    size = python_function(lambda at: at and (storage.size(at),), "n_bytes bigint", deterministic=False)
+    return rows.repartition(n_cores(rows.sparkSession)).withColumn("file", size(uri))
+
+
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` at any depth: its ``path`` below the root, its ``uri`` and ``n_bytes``.
 
@@ -71,12 +69,13 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
         for batch in batches:
             for folder in to_values(batch["path"]):
                 prefix = f"{folder}/" if folder else ""
-                entries = [
+                entries = (
                     {"path": prefix + child.base_name, "is_file": child.is_file, "n_bytes": child.size}
                     for child in storage.children(f"{root}/{folder}")
                     if prefix + child.base_name != PARTIAL_FOLDER
-                ]
-                yield from pa.Table.from_pylist(entries, _ENTRY_SCHEMA).to_batches(_ENTRIES_PER_BATCH)
+                )
+                for some in batched(entries, _ENTRIES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(some), _ENTRY_SCHEMA)
 
     levels = []
     folders, n_folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1

@@ -3,10 +3,10 @@
 import hashlib
 import posixpath
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.operators.concurrency import side_by_side
@@ -16,6 +16,9 @@ from boxsift.sources.dataset import Dataset
 from boxsift.sources.staging import stage_files
 from boxsift.sources.storage import escape_glob
 
+# A session can name default locations in these settings, followed by "classes", "annotations" or "catalog".
+LOCATION_SETTINGS = "spark.boxsift.input."
+
 
 def assemble_dataset(classes: Input, annotations: Input, catalog: Input, may_share: Collection[str] = ()) -> Dataset:
     """Put three inputs together, refusing a heading that both the annotations and the catalogue have.
@@ -31,24 +34,60 @@ def assemble_dataset(classes: Input, annotations: Input, catalog: Input, may_sha
     return Dataset(classes.rows, annotations.rows, catalog.rows, headings)
 
 
-def read_input(spark: SparkSession, location: str, layout: CsvLayout, folder: str, role: str) -> Input:
+def read_input(
+    spark: SparkSession, location: str, layout: CsvLayout, folder: str, role: str, columns: Mapping[str, str] = {}
+) -> Input:
     """Read a path ending in ``.parquet`` as a table, and anything else as CSV. A URL is staged first."""
     if re.match(r"https?://", location):
         location = escape_glob(_staged_copy(spark, location, f"{folder}/staged"))
     if location.rstrip("/").endswith(".parquet"):
-        return Input(spark.read.parquet(location))
-    return csv_input(StoredFiles(spark, location), layout, folder, role)
+        return table_input(spark.read.parquet(location), layout, role, columns)
+    return csv_input(StoredFiles(spark, location), layout.headed(columns), folder, role)
+
+
+def table_input(table: DataFrame, layout: CsvLayout, role: str, columns: Mapping[str, str] = {}) -> Input:
+    """A stored table as an input, which an export heads with the table's own column names.
+
+    ``columns`` says what the table calls ``image_id``, ``label_name``, ``category``, ``original_url`` and
+    ``line_no``. Otherwise these names are tried, and then the CSV headings. Without ``line_no``, rows are in the
+    order of their files' names and of their places there.
+    """
+    own_names = {}
+    for heading, name in {**layout.required, "line_no": "line_no"}.items():
+        choices = [columns[name]] if name in columns else [name, heading]
+        if found := [choice for choice in choices if choice in table.columns]:
+            own_names[found[0]] = name
+    headings = {own_names.get(text, f"{role}_{i}"): text for i, text in enumerate(table.columns)}
+    if "line_no" not in headings:
+        table = table.select("*", F.struct("_metadata.file_path", "_metadata.row_index"))
+    rows = table.toDF(*dict.fromkeys([*headings, "line_no"]))
+    return Input(rows, {name: text for name, text in headings.items() if name != "line_no"})
 
 
 def read_dataset(
-    spark: SparkSession, classes: str, annotations: str, catalog: str, folder: str, may_share: Collection[str] = ()
+    spark: SparkSession,
+    classes: str | None,
+    annotations: str | None,
+    catalog: str | None,
+    folder: str,
+    may_share: Collection[str] = (),
+    columns: Mapping[str, str] = {},
 ) -> Dataset:
-    """The dataset at three locations. Staged copies, parsed tables and quarantines are kept in ``folder``."""
+    """The dataset at three locations, by default those that the session names. See ``table_input`` for ``columns``.
+
+    Staged copies, parsed tables and quarantines are kept in ``folder``.
+    """
+
+    def read(location: str | None, layout: CsvLayout, role: str) -> Input:
+        if not (location := location or spark.conf.get(LOCATION_SETTINGS + role, None)):
+            raise ValueError(f"Give the location of the {role}, or set {LOCATION_SETTINGS}{role}.")
+        return read_input(spark, location, layout, folder, role, columns)
+
     inputs = side_by_side(
         spark,
-        lambda: read_input(spark, classes, CLASSES, folder, "classes"),
-        lambda: read_input(spark, annotations, ANNOTATIONS, folder, "annotations"),
-        lambda: read_input(spark, catalog, CATALOG, folder, "catalog"),
+        lambda: read(classes, CLASSES, "classes"),
+        lambda: read(annotations, ANNOTATIONS, "annotations"),
+        lambda: read(catalog, CATALOG, "catalog"),
     )
     return assemble_dataset(*inputs, may_share)
 

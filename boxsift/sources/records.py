@@ -3,17 +3,27 @@
 Every delimiter ends a record, so empty records count. Text after the last delimiter is a record too.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxsift.functions.nulls import sum_or_zero
 from boxsift.functions.numbers import whole_quotient
+from boxsift.functions.python import runs_of, to_values
 from boxsift.operators.skew import broadcast_if_small
-from boxsift.sources.files import write_files
-from boxsift.sources.scratch import materialize
-from boxsift.sources.storage import qualify
+from boxsift.sources.files import scan_files
+from boxsift.sources.scratch import materialize, scratch_folder
+from boxsift.sources.staging import stage_files
+from boxsift.sources.storage import Storage, escape_glob, expand_glob, qualify
 
-RECORDS_PER_PART = 100_000
+# What Spark, Hadoop and boxsift leave beside the files of a job, by the path below the job's folder.
+_JOB_MARKER = r"(^|/)((_SUCCESS|_(started|committed)_[^/]*|\.[^/]*\.crc)$|(_temporary|_spark_metadata|\.partial)/)"
+# The paths that Spark's readers pass over.
+_HIDDEN = r"(^|/)(\.|_(?![^/]*=|(common_)?metadata))|\._COPYING_$"
 
 
 def delimiter_of_kind() -> Column:
@@ -21,23 +31,49 @@ def delimiter_of_kind() -> Column:
     return F.when(F.col("kind") == "paths", "\0").otherwise("\n")
 
 
-def scan_records(spark: SparkSession, location: str, delimiter: str = "\n") -> DataFrame:
-    """Each ``record`` of a file or tree of files, with its path as ``file_id`` and its ``record_no`` from 1.
+def input_files(spark: SparkSession, location: str) -> DataFrame:
+    """The URI, as ``file_id``, of every file at a path or pattern but job markers, and whether it is ``hidden``."""
+    matches = expand_glob(spark, location)
+    single = pa.array([uri for uri, is_folder in matches.items() if not is_folder], pa.string())
+    files = spark.createDataFrame(pa.table({"uri": single})).withColumn("path", F.substring_index("uri", "/", -1))
+    trees = (scan_files(spark, uri).select("uri", "path") for uri, is_folder in matches.items() if is_folder)
+    files = reduce(DataFrame.union, trees, files).where(~F.col("path").rlike(_JOB_MARKER))
+    return materialize(files.select(F.col("uri").alias("file_id"), F.col("path").rlike(_HIDDEN).alias("hidden")))
+
+
+def scan_records(
+    spark: SparkSession, location: str, delimiter: str = "\n", files: DataFrame | None = None
+) -> DataFrame:
+    """Each ``record`` of the ``input_files`` of a location, with its ``file_id`` and its ``record_no`` from 1.
 
     A byte order mark at the start of a file is dropped. Records are numbered inside the blocks that Spark reads,
-    without a shuffle. They are stored first, because another scan might cut the files into other blocks.
+    without a shuffle. They are stored first, because another scan might cut the files into other blocks. Hidden
+    files are read from copies with plain names. Pass ``files`` if they have been listed already.
     """
+    copies, storage = scratch_folder(spark, "hidden-inputs"), Storage()
+    plain_name = F.concat(F.sha2("file_id", 256), F.regexp_extract("file_id", r"\.[A-Za-z0-9]+$", 0))
+    hidden = (files or input_files(spark, location)).where("hidden").withColumn("staged_path", plain_name)
+    locations = [location]
+    if not hidden.isEmpty():
+        stage_files(hidden, copies, lambda row: storage.chunks(row["file_id"]))
+        locations.append(escape_glob(copies))
     records = materialize(
-        spark.read.text(location, lineSep=delimiter, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_id"),
+        spark.read.text(locations, lineSep=delimiter, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("read_from"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
             F.col("value").alias("record"),
         )
     )
-    blocks = records.groupBy("file_id", "block").agg(F.count("*").alias("n_records"), F.max("row").alias("last_row"))
-    shift = F.sum("n_records").over(Window.partitionBy("file_id").orderBy("block")) - F.col("last_row")
-    shifted = records.join(broadcast_if_small(materialize(blocks.withColumn("shift", shift))), ["file_id", "block"])
+    shift = F.sum("n_records").over(Window.partitionBy("read_from").orderBy("block")) - F.col("last_row")
+    uri = F.regexp_replace(F.url_decode(F.regexp_replace("read_from", r"\+", "%2B")), r"^([^:/]+):///", "$1:/")
+    blocks = materialize(
+        records.groupBy("read_from", "block")
+        .agg(F.count("*").alias("n_records"), F.max("row").alias("last_row"))
+        .join(broadcast_if_small(hidden), F.substring_index("read_from", "/", -1) == F.col("staged_path"), "left")
+        .select("read_from", "block", F.coalesce("file_id", uri).alias("file_id"), shift.alias("shift"))
+    )
+    shifted = records.join(broadcast_if_small(blocks), ["read_from", "block"])
     return shifted.select("file_id", (F.col("row") + F.col("shift")).alias("record_no"), "record")
 
 
@@ -63,17 +99,26 @@ def cut_records(files: DataFrame, delimiter: Column | str, keep_empty_files: boo
     )
 
 
-def write_records(records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> int:
-    """Write the output of ``cut_records`` to ``<file_id>.part-<n>`` and return the number of parts.
+def write_records(records: DataFrame, folder: str, as_cut: bool = False) -> DataFrame:
+    """Write the output of ``cut_records`` to one file per ``file_id``, and return the records as a stored table.
 
-    A file's parts, in the order of their names, are the file byte for byte. Most files have one; the parts
-    keep a very long file from being gathered in one task.
+    A file is streamed out, so it may have any length. ``as_cut`` says that the records have not been shuffled since
+    they were cut, which spares bringing each file's together again.
     """
-    part = whole_quotient(F.col("record_no") - 1, records_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("record_no", F.concat("record_text", "ending").alias("text"))))
-    parts = records.groupBy("file_id", part).agg(F.array_join(in_order["text"], "").cast("binary").alias("content"))
-    root = F.lit(qualify(records.sparkSession, folder))
-    return write_files(parts.withColumns({"root": root, "path": F.format_string("%s.part-%08d", "file_id", "part")}))
+    root, storage = qualify(records.sparkSession, folder), Storage()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = ((key, batch, start, n) for batch in batches for key, start, n in runs_of(batch, ["file_id"]))
+        for [file_id], parts in groupby(runs, lambda run: run[0]):
+            with storage.creating(root, str(file_id)) as stream:
+                for _, batch, start, n_records in parts:
+                    stream.write(b"".join(to_values(batch["content"][start : start + n_records])))
+                    if start + n_records == len(batch):
+                        yield batch.drop_columns("content")
+
+    ordered = records if as_cut else records.repartition("file_id").sortWithinPartitions("file_id", "record_no")
+    content = F.concat("record_text", "ending").cast("binary")
+    return materialize(ordered.withColumn("content", content).mapInArrow(write, records.schema))
 
 
 def count_records(text: Column, delimiter: Column) -> Column:

@@ -4,9 +4,10 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +50,7 @@ def store(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``df`` once into a scratch table.
 
     Unlike after ``pin``, Spark then knows the true size: a join broadcasts the table if it is under
@@ -57,17 +58,33 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession, "table")
     _TEMPORARY_TABLES.get([]).append(folder)
-    return store(df, folder)
+    return store(df, folder, *partition_by)
 
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """On leaving, remove the scratch tables that ``materialize`` made inside, so that a stream leaves no trail."""
+    """On leaving, remove the scratch tables that ``materialize`` made inside, also after an error."""
     made: list[str] = []
     outer = _TEMPORARY_TABLES.set(made)
     try:
         yield
     finally:
         _TEMPORARY_TABLES.reset(outer)
-    for client, path in map(Storage().locate, made):
-        client.delete_dir(path)
+        storage = Storage()
+        for client, path in map(storage.locate, filter(storage.exists, made)):
+            client.delete_dir(path)
+
+
+def stored_alone[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``compute`` store its result in a scratch table and remove the others that it made on the way."""
+
+    @wraps(compute)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outer = _TEMPORARY_TABLES.get([])
+        with temporary_tables():
+            result = compute(*arguments, **options)
+            folder = scratch_folder(result.sparkSession, "table")
+            outer.append(folder)
+            return store(result, folder)
+
+    return run

@@ -10,6 +10,8 @@ from boxsift.session import n_cores
 from boxsift.sources.storage import Storage, qualify
 from boxsift.sources.transports import HttpConnection
 
+TRIES = 3
+
 
 def download_over_http(row: dict) -> Iterator[bytes]:
     with closing(HttpConnection(timeout=60.0)) as connection:
@@ -19,7 +21,7 @@ def download_over_http(row: dict) -> Iterator[bytes]:
 def stage_files(files: DataFrame, folder: str, download: Callable[[dict], Iterable[bytes]] = download_over_http) -> int:
     """Stream ``download(row)`` to ``<folder>/<staged_path>`` for each row, and return how many were copied.
 
-    A file appears whole or not at all, so one that is already there is skipped.
+    A file appears whole or not at all, so one that is already there is skipped. A broken transfer is tried again.
     """
     root, storage = qualify(files.sparkSession, folder), Storage()
     storage.make_folder(root)
@@ -27,7 +29,12 @@ def stage_files(files: DataFrame, folder: str, download: Callable[[dict], Iterab
     def stage(row: dict) -> bool:
         if storage.exists(f"{root}/{row['staged_path']}"):
             return False
-        storage.write(root, row["staged_path"], download(row))
-        return True
+        for tries_left in reversed(range(TRIES)):
+            try:
+                storage.write(root, row["staged_path"], download(row))
+                return True
+            except OSError:
+                if not tries_left:
+                    raise
 
     return call_on_rows(files.repartition(n_cores(files.sparkSession), "staged_path"), stage)

@@ -4,9 +4,10 @@ import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 PARTIAL_FOLDER = ".partial"
@@ -23,6 +24,13 @@ def qualify(spark: SparkSession, path: str) -> str:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
 
 
+def expand_glob(spark: SparkSession, pattern: str) -> dict[str, bool]:
+    """The URI of everything that Spark's readers would take ``pattern`` for, and whether it is a folder."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(pattern))
+    matches = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hadoop_path)
+    return {match.getPath().toString(): match.isDirectory() for match in matches or ()}
+
+
 def escape_glob(path: str) -> str:
     """``path`` in a form that Spark's readers do not take for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -39,7 +47,7 @@ class Storage:
 
     def __reduce__(self) -> tuple:
         """A task opens clients of its own, with its own credentials."""
-        return Storage, ()
+        return type(self), ()
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The client for ``uri``, and the path to give it."""
@@ -65,6 +73,20 @@ class Storage:
         with client.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
+    def chunks(self, uri: str) -> Iterator[bytes]:
+        client, path = self.locate(uri)
+        with client.open_input_stream(path, compression=None) as stream:
+            yield from iter(lambda: stream.read(CHUNK_BYTES), b"")
+
+    def size(self, uri: str) -> int | None:
+        """A file's length, without opening it, or None if it is missing."""
+        client, path = self.locate(uri)
+        return client.get_file_info(path).size
+
+    def renames_folders(self, uri: str) -> bool:
+        """Whether a folder moves in one step here, and not file by file."""
+        return self.locate(uri)[0].type_name not in _STORES_WITHOUT_FOLDERS
+
     def digest(self, uri: str) -> tuple[int, str] | None:
         """A file's length and hex MD5, or None if it is missing."""
         client, path = self.locate(uri)
@@ -80,6 +102,13 @@ class Storage:
 
     def write(self, root: str, relative_path: str, chunks: Iterable[bytes]) -> None:
         """Create or replace a file under ``root``, whole or not at all."""
+        with self.creating(root, relative_path) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+
+    @contextmanager
+    def creating(self, root: str, relative_path: str) -> Iterator[NativeFile]:
+        """A stream whose content becomes the file if the block ends without an error."""
         if any(piece in ("", ".", "..") for piece in relative_path.split("/")):
             raise ValueError(f"{relative_path!r} does not name a file under {root}")
         client, path = self._make_room(f"{root}/{relative_path}")
@@ -87,17 +116,16 @@ class Storage:
         stream = client.open_output_stream(partial, compression=None)
         try:
             with stream:
-                for chunk in chunks:
-                    stream.write(chunk)
+                yield stream
+            client.move(partial, path)
         except Exception:
             client.delete_file(partial)
             raise
-        client.move(partial, path)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder within one file system."""
         client, path = self.locate(source)
-        if client.type_name in _STORES_WITHOUT_FOLDERS and not client.get_file_info(path).is_file:
+        if not self.renames_folders(source) and not client.get_file_info(path).is_file:
             for child in self.children(source):
                 self.move(f"{source}/{child.base_name}", f"{target}/{child.base_name}")
         else:

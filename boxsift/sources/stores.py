@@ -84,8 +84,9 @@ class BatchTable:
         name = name or token
         if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
             raise ValueError(f"A batch name may hold letters, digits, '_' and '-', not {name!r}.")
-        if not self.has(name):
-            marker = _Marker(f"{len(self._markers()):09d}", action, name, token)
+        markers = self._markers()
+        if all(marker.name != name for marker in markers):
+            marker = _Marker(f"{len(markers):09d}", action, name, token)
             if rows is not None:
                 rows.write.parquet(f"{self.folder}/data/{marker}")
             schema = StructType() if rows is None else rows.schema

@@ -2,7 +2,7 @@
 
 import socket
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
@@ -20,10 +20,14 @@ from boxsift.sources.storage import CHUNK_BYTES
 # The host of an http or https URL: a name or address after any user name, or an IPv6 address in brackets.
 _WEB_HOST = r"(?i)\Ahttps?://(?:[^/?#]*@)?(\[[^\]]+\]|[^/?#:]+)"
 
+# Seconds to wait before each lookup of a host name.
+LOOKUP_PAUSES = (0.0, 0.1, 0.4)
+
 
 class Answer(NamedTuple):
     status: int
-    body: bytes
+    body: bytes | Iterable[bytes]
+    """The whole body, or its pieces as they arrive."""
 
 
 class Connection:
@@ -51,24 +55,17 @@ class Transport:
 class HttpConnection(Connection):
     """A pooled HTTP session."""
 
-    def __init__(self, timeout: float = 10.0, deadline: float = 120.0, max_bytes: int = 256 << 20) -> None:
+    def __init__(self, timeout: float = 10.0, deadline: float = 120.0) -> None:
         try:
             import requests
         except ImportError as error:
             raise ImportError("Calling live hosts needs the 'requests' package on every executor.") from error
         self.session = requests.Session()
-        self._timeout, self._deadline, self._max_bytes = timeout, deadline, max_bytes
+        self._timeout, self._deadline = timeout, deadline
 
     def get(self, url: str, call_no: int, route: Any) -> Answer:
-        give_up_at, body = time.monotonic() + self._deadline, bytearray()
-        with self.session.get(url, timeout=self._timeout, stream=True) as response:
-            for chunk in response.iter_content(1 << 16):
-                body += chunk
-                if len(body) > self._max_bytes:
-                    raise OSError(f"the body is longer than {self._max_bytes} bytes")
-                if time.monotonic() > give_up_at:
-                    raise TimeoutError(f"the body took longer than {self._deadline} s")
-            return Answer(response.status_code, bytes(body))
+        response = self.session.get(url, timeout=self._timeout, stream=True)
+        return Answer(response.status_code, self._pieces(response))
 
     def stream(self, url: str) -> Iterator[bytes]:
         """The body of a large file piece by piece. An error status raises."""
@@ -79,6 +76,15 @@ class HttpConnection(Connection):
     def close(self) -> None:
         self.session.close()
 
+    def _pieces(self, response: Any) -> Iterator[bytes]:
+        started, n_bytes = time.monotonic(), 0
+        with response:
+            for piece in response.iter_content(1 << 16):
+                n_bytes += len(piece)
+                if time.monotonic() - started > self._deadline * (1 + n_bytes // CHUNK_BYTES):
+                    raise TimeoutError(f"the body took longer than {self._deadline} s per MiB")
+                yield piece
+
 
 class _RecordedConnection(Connection):
     def get(self, url: str, call_no: int, route: dict | None) -> Answer:
@@ -98,17 +104,20 @@ class _FunctionConnection(Connection):
 
 
 def lookup_failure(host: str) -> str | None:
-    """Why ``host`` has no address. Behind a proxy, which looks names up itself, there is no telling."""
-    if {"http", "https", "all"}.isdisjoint(getproxies()):
+    """Why ``host`` has no address after three tries. Behind a proxy, which looks names up, there is no telling."""
+    failure = None
+    for pause in LOOKUP_PAUSES if {"http", "https", "all"}.isdisjoint(getproxies()) else ():
+        time.sleep(pause)
         try:
             socket.getaddrinfo(host.strip("[]"), None)
+            return None
         except (OSError, ValueError) as error:
-            return f"host not found: {error}"
-    return None
+            failure = f"host not found: {error}"
+    return failure
 
 
 def add_web_obstacle(work: DataFrame, check_host: Callable[[str], str | None] = lookup_failure) -> DataFrame:
-    """Manifests come from outside, so only web URLs of existing hosts are called. Each host is looked up once."""
+    """Manifests come from outside, so only web URLs of existing hosts are called. Each host is checked once."""
     hosted = work.withColumn("_host", F.lower(F.regexp_extract("original_url", _WEB_HOST, 1)))
     hosts = (
         hosted.select("_host").where(F.col("_host") != "").distinct().repartition(n_cores(work.sparkSession), "_host")
@@ -120,7 +129,7 @@ def add_web_obstacle(work: DataFrame, check_host: Callable[[str], str | None] =
 
 
 def http_transport(timeout: float = 10.0, deadline: float = 120.0) -> Transport:
-    """Real hosts. A call fails after ``timeout`` seconds of silence or ``deadline`` seconds in all."""
+    """Real hosts. A call fails after ``timeout`` seconds of silence or ``deadline`` seconds per MiB of body."""
     return Transport(partial(HttpConnection, timeout, deadline), add_obstacle=add_web_obstacle)
 
 

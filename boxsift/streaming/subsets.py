@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boxsift.operators.download import download_images, receipt_table
+from boxsift.operators.download import download_images
 from boxsift.operators.fetch import Fetcher
+from boxsift.operators.receipts import Receipts
 from boxsift.operators.selection import INTERSECTION, Categories, Selection, catalog_urls, manifest_of
 from boxsift.sources.scratch import materialize, temporary_tables
 from boxsift.sources.stores import BatchTable, KeyedTable
@@ -71,7 +72,7 @@ class DownloadStream(StreamJob):
             return
         new = catalog_urls(rows, "line_no").join(self._receipts.batches.read(), "original_url", "left_anti")
         targets = materialize(new.withColumnRenamed("line_no", "pos")).withColumn("savepath", F.lit(self.folder))
-        calls = receipt_table(self.spark, f"{self.folder}/receipts/calls/{name}")
+        calls = Receipts(self.spark, f"{self.folder}/receipts/batches/{name}")
         outcomes = materialize(download_images(targets, calls, self._fetcher))
 
         saved = F.col("outcome") == "saved"

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import json
 import random
 from dataclasses import replace
 from pathlib import Path
@@ -9,13 +10,24 @@ from pathlib import Path
 import pytest
 
 from boxsift import cli
-from boxsift.operators.export import download_manifest, export, export_requests, export_subset, resume_from_journal
+from boxsift.operators.export import (
+    call_journal,
+    download_manifest,
+    export,
+    export_requests,
+    export_subset,
+    link_files_to_boxes,
+    resume_from_journal,
+)
+from boxsift.operators.fetch import Fetcher, VirtualClock
+from boxsift.operators.journal import rate_limit_audit
 from boxsift.operators.selection import Selection, Subset, UnknownCategories
 from boxsift.operators.waves import Waves
 from boxsift.sources.csv_exports import read_boxes, write_boxes
 from boxsift.sources.dataset import SharedColumns
 from boxsift.sources.stores import BatchTable, KeyedTable
 from boxsift.sources.tables import SCHEMAS, table_path
+from boxsift.sources.transports import function_transport
 from tests.awkward_tables import EPOCH
 from tests.small_collection import BOXES, CLASSES, URLS, LoggedNetwork, small_dataset
 from tests.support import rows_of, table_of
@@ -159,6 +171,73 @@ def test_a_stop_loses_only_the_wave_under_way(spark, network, out, monkeypatch):
     assert len(images(out)) == 30
 
 
+def test_an_unwritable_file_stops_nothing_and_is_the_only_work_of_the_rerun(spark, network, out):
+    urls = manifest(spark, ["x/a", "x/b", "x/c", "y/c", "x/d", "y/d"])
+    for name in "bc":
+        (out / "images" / name).mkdir(parents=True)
+    first = rows_of(download_manifest(urls, str(out), network.fetcher()), "pos", "outcome", "error_text")
+    assert [row[1] for row in first] == ["saved", *["write_error"] * 3, "overwritten", "saved"]
+    assert all((outcome == "write_error") == bool(reason) for _, outcome, reason in first)
+
+    network.take_calls()
+    for name in "bc":
+        (out / "images" / name).rmdir()
+    untouched = {name: (out / "images" / name).stat().st_ino for name in "ad"}
+    download_manifest(urls, str(out), network.fetcher())
+    assert network.take_calls() == ["x/b"] and images(out) == {"a": "x/a", "b": "x/b", "c": "y/c", "d": "y/d"}
+    assert {name: (out / "images" / name).stat().st_ino for name in "ad"} == untouched
+
+
+def test_a_rerun_checks_lengths_and_reads_files_only_on_request(spark, network, out):
+    urls = manifest(spark, ["x/a", "x/b"])
+    download_manifest(urls, str(out), network.fetcher())
+    network.take_calls()
+    (out / "images/a").write_text("bad")
+    (out / "images/b").write_text("")
+    for verify, calls in (False, ["x/b"]), (True, ["x/a"]):
+        download_manifest(urls, str(out), network.fetcher(verify_files=verify))
+        assert network.take_calls() == calls
+
+
+def test_a_body_of_any_length_is_streamed_to_its_file(spark, out):
+    transport = function_transport(lambda url: (200, (bytes(1 << 20) for _ in range(int(url.split("/")[0])))))
+    outcomes = download_manifest(manifest(spark, ["257/a", "1/b", "33/b"]), str(out), Fetcher(transport, clock=VirtualClock))
+    assert rows_of(outcomes, "pos", "outcome") == [(0, "saved"), (1, "overwritten"), (2, "saved")]
+    assert {file.name: file.stat().st_size >> 20 for file in out.glob("images/*")} == {"a": 257, "b": 33}
+    assert [file.stat().st_size >> 20 for file in out.glob("receipts/bodies/[!.]*")] == [33]
+
+
+def test_calls_keep_their_pace_across_waves_and_progress_is_published(spark, network, out, caplog):
+    caplog.set_level("INFO", "boxsift")
+    fetcher = network.fetcher({"3": None}, waves=Waves(rows=4))
+    download_manifest(manifest(spark, map(str, range(12))), str(out), fetcher)
+    journal = call_journal(spark, str(out))
+    assert journal.dtypes == table_of(spark, [], SCHEMAS["fetch_journal"]).dtypes
+    assert rows_of(rate_limit_audit(journal), "n_calls", "within_limit") == [(14, True)]
+    progress = json.loads((out / "receipts/progress.json").read_text())
+    assert (progress["n_done"], progress["seconds_left"], caplog.text.count("12 URLs")) == (12, 0, 4)
+
+
+def test_own_tables_at_default_locations_are_exported_and_linked(spark, network, out, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr("boxsift.sources.storage._STORES_WITHOUT_FOLDERS", ["local"])
+    tables = {
+        "classes": (CLASSES, "LabelName string, Category string"),
+        "annotations": (BOXES, "`photo.key` string, LabelName string"),
+        "catalog": (URLS.items(), "`photo.key` string, OriginalURL string"),
+    }
+    for role, (rows, schema) in tables.items():
+        table_of(spark, rows, schema).coalesce(1).write.parquet(str(tmp_path / f"{role}.parquet"))
+        configure({f"spark.boxsift.input.{role}": str(tmp_path / f"{role}.parquet")})
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("table-*"))
+    export(spark, categories=["Person"], savepath=str(out), fetcher=network.fetcher(), columns={"image_id": "photo.key"})
+    assert set(scratch.glob("table-*")) == before
+    assert box_export(out)[0] == ["photo.key", "LabelName", "OriginalURL"]
+    assert rows_of(link_files_to_boxes(spark, str(out)).drop("body_md5")) == [
+        ("a.jpg", URLS["b2"], 1, 3), ("e.jpg?s=1", URLS["e5"], 1, 0)
+    ]
+
+
 def test_odd_file_names_are_kept_and_nothing_escapes_the_folder(spark, network, out):
     usable = [".hidden", "_x", "a b:c?d=%2F#e", "x.gz", "..\\up", "é" * 127, "..."]
     urls = [f"https://x.example/../{name}" for name in [*usable, "", ".", "..", "é" * 128, "nul\0"]]
@@ -211,6 +290,8 @@ def test_each_valid_request_gets_its_own_folder_and_urls_are_called_once(spark,
     assert images(out / "2_same") == {"a.jpg": URLS["b2"], "e.jpg?s=1": URLS["e5"]}
     assert labels(out / "1_same") == [",Category,LabelName", "0,Football,/m/ball", "1,Person,/m/person"]
     assert [len(box_export(out / folder)[1]) for folder in ("1_same", "2_same")] == [10, 6]
+    held = BatchTable(spark, str(out / "receipts/calls")).read().where("body IS NOT NULL")
+    assert rows_of(held, "original_url") == [(URLS["a1"],), (URLS["b2"],)]
     assert box_export(out / "4__up") == (box_export(out / "1_same")[0], [])
 
 

@@ -97,13 +97,29 @@ def test_accepted_bodies_and_rejects_are_stored_apart(spark, tmp_path):
     ]
 
 
-def test_stored_passes_are_not_repeated(spark, tmp_path):
-    network = LoggedNetwork(tmp_path)
-    for calls in (["a", "b", "b"], []):
-        passes = fetch_until_done(urls(spark, "a", "b"), network.fetcher({"b": None}), str(tmp_path / "job"))
-        assert rows_of(passes) == [(1, 2, 1, 1, 1), (2, 1, 0, 1, 0)]
-        assert network.take_calls() == calls
-    assert rows_of(BatchTable(spark, str(tmp_path / "job/unanswered")).read(), "original_url") == [("b",)]
+def test_a_rerun_of_the_passes_calls_the_new_and_the_unanswered_urls(spark, tmp_path):
+    network, folder = LoggedNetwork(tmp_path), str(tmp_path / "job")
+    passes = fetch_until_done(urls(spark, "a", "b"), network.fetcher({"b": None}), folder)
+    assert rows_of(passes) == [(1, 2, 1, 1, 1), (2, 1, 0, 1, 0)] and network.take_calls() == ["a", "b", "b"]
+    assert rows_of(BatchTable(spark, f"{folder}/unanswered").read(), "original_url") == [("b",)]
+    for calls in (["b", "c"], []):
+        passes = fetch_until_done(urls(spark, *"abc"), network.fetcher(), folder)
+        assert rows_of(passes)[2:] == [(3, 2, 2, 0, 2)] and network.take_calls() == calls
+    assert BatchTable(spark, f"{folder}/unanswered").read().isEmpty()
+
+
+def test_a_table_of_responses_is_continued_in_waves(spark, tmp_path):
+    network, folder = LoggedNetwork(tmp_path), str(tmp_path / "out")
+    fetch_to_table(urls(spark, *"abcx"), network.fetcher({"b": None, "c": 404}, waves=Waves(rows=2)), folder)
+    network.take_calls()
+    responses = fetch_to_table(urls(spark, *"abcd"), network.fetcher(), folder)
+    assert network.take_calls() == ["b", "d"]
+    assert rows_of(responses, "original_url", "http_status") == [("a", 200), ("b", 200), ("c", 404), ("d", 200)]
+
+
+def test_waves_keep_their_size_however_many_they_are(spark):
+    waves = list(Waves(rows=20).split(spark.range(2000), ["id"], 2000))
+    assert len(waves) == 100 and waves[0].count() < 50
 
 
 @pytest.mark.parametrize("limit", [{"calls": 0}, {"period": -1}])
@@ -132,13 +148,24 @@ def test_names_are_looked_up_unless_a_proxy_does_that(monkeypatch):
     assert lookup_failure("down.example") is None
 
 
-def test_an_http_call_is_bounded_in_size_and_time():
+def test_a_lookup_that_fails_once_is_tried_again(monkeypatch):
+    failures = [socket.gaierror("try again")]
+
+    def flaky(*_):
+        if failures:
+            raise failures.pop()
+
+    monkeypatch.setattr(transports, "socket", SimpleNamespace(getaddrinfo=flaky))
+    monkeypatch.setattr(transports, "getproxies", dict)
+    assert lookup_failure("up.example") is None
+
+
+def test_an_http_call_is_bounded_in_time():
     url = "https://x.example/a.jpg"
-    assert canned_http()().get(url, 1, None) == (200, url.encode())
-    with pytest.raises(OSError, match="longer than 5 bytes"):
-        canned_http(max_bytes=5)().get(url, 1, None)
+    status, pieces = canned_http()().get(url, 1, None)
+    assert (status, b"".join(pieces)) == (200, url.encode())
     with pytest.raises(TimeoutError):
-        canned_http(deadline=-1)().get(url, 1, None)
+        list(canned_http(deadline=-1)().get(url, 1, None).body)
     with pytest.raises(requests.HTTPError):
         list(canned_http()().stream("https://x.example/missing.png"))
 

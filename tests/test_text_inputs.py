@@ -7,7 +7,7 @@ import random
 import pytest
 
 from boxsift.sources.csv_files import StoredFiles, TextFiles
-from boxsift.sources.csv_inputs import BOXES, CATALOG, CLASSES, csv_input, ingest
+from boxsift.sources.csv_inputs import ANNOTATIONS, BOXES, CATALOG, CLASSES, csv_input, ingest
 from boxsift.sources.records import cut_records, scan_records, transfer_totals, write_records
 from boxsift.sources.stores import BatchTable
 from tests.support import rows_of, table_of
@@ -96,9 +96,32 @@ def test_records_are_counted_and_written_out_byte_for_byte(spark, tmp_path, deli
     assert rows_of(cut_records(files, delimiter), "file_id", "record_no", "record_text") == wanted
     assert rows_of(transfer_totals(files, [], delimiter)) == [(4, len(wanted), len("".join(texts).encode()))]
 
-    assert write_records(cut_records(files, delimiter, keep_empty_files=True), str(tmp_path), records_per_part=10) == 6
-    parts_of = (sorted(tmp_path.glob(f"{n}.part-*")) for n in range(4))
-    assert [b"".join(part.read_bytes() for part in parts).decode() for parts in parts_of] == texts
+    write_records(cut_records(files, delimiter, keep_empty_files=True).repartition(3), str(tmp_path))
+    assert [(tmp_path / str(n)).read_bytes().decode() for n in range(4)] == texts
+
+
+def test_a_very_long_file_is_copied_as_one(spark, tmp_path):
+    texts = ["a\nb", "line\n" * 120_000, "c"]
+    records = cut_records(table_of(spark, enumerate(texts), "file_id int, file_text string").coalesce(1), "\n")
+    assert write_records(records, str(tmp_path), as_cut=True).count() == 120_003
+    assert [file.read_text() for file in sorted(tmp_path.glob("[!.]*"))] == texts
+
+
+def test_every_stored_file_is_read_or_quarantined_but_job_markers(spark, tmp_path):
+    folder, names = tmp_path / "in put+", ["a b%20.csv", "_b.csv", ".c.csv", "_old/d.csv"]
+    (folder / "_old").mkdir(parents=True)
+    for name, text in {**{name: f"/m/x,{name}" for name in names}, "empty": "", "_SUCCESS": "", ".e.crc": "?"}.items():
+        (folder / name).write_text(text)
+    ingested = ingest(StoredFiles(spark, str(folder)), CLASSES, str(tmp_path / "table"))
+    assert rows_of(ingested.accepted(), "file_id", "category") == sorted((f"file:{folder}/{n}", n) for n in names)
+    assert rows_of(ingested.quarantine(), "file_id", "reject_reason") == [(f"file:{folder}/empty", "empty")]
+
+
+def test_headings_beyond_the_widest_table_share_a_column(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("boxsift.sources.csv_inputs.MAX_COLUMNS", 2)
+    files = TextFiles(table_of(spark, [(0, "A,ImageID,B,LabelName,C\na,i,b,l,c")], "file_id bigint, file_text string"))
+    table, headings = csv_input(files, ANNOTATIONS, str(tmp_path), "box")
+    assert rows_of(table, *headings) == [("a", "i", "l", '{"B":"b","C":"c"}')]
 
 
 def test_a_large_file_keeps_its_order_across_splits(spark, tmp_path, configure):

@@ -1,8 +1,8 @@
 """Plain Python functions as Arrow-batched column expressions."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,21 @@ from pyspark.sql.types import DataType, StructType
 TypeLike = DataType | str
 
 
+class OnArrays(NamedTuple):
+    """Marks a function that takes whole Arrow arrays and returns an array, where one on single values is expected."""
+
+    fn: Callable[..., Any]
+
+
+class OnColumns(NamedTuple):
+    """Marks a function that builds a Spark expression from columns, so that no value leaves the JVM."""
+
+    fn: Callable[..., Column]
+
+
+UserFunction = Callable[..., Any] | OnArrays | OnColumns
+
+
 def spark_type(data_type: TypeLike) -> DataType:
     return DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
 
@@ -49,14 +64,34 @@ def runs_of(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple,
     return zip(zip(*(to_values(batch[name].take(starts)) for name in keys)), starts.tolist(), lengths.tolist())
 
 
-def python_function(
-    fn: Callable[..., Any], result_type: TypeLike, deterministic: bool = True
-) -> Callable[..., Column]:
+def run_hash(*keys: str) -> Column:
+    """A number that tells neighbouring groups of sorted rows apart. Unlike their keys, it is never NaN or nested."""
+    return F.xxhash64(*keys, *(F.col(key).isNull() for key in keys))
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that do not cut through a run of equal values of ``key``."""
+    held, held_key = [], None
+    for batch in batches:
+        runs = pc.run_end_encode(batch[key])
+        start = runs.run_ends[-2].as_py() if len(runs.values) > 1 else 0
+        if start or (held and runs.values[-1] != held_key):
+            yield pa.concat_batches([*held, batch[:start]])
+            held = []
+        held.append(batch[start:])
+        held_key = runs.values[-1]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def python_function(fn: UserFunction, result_type: TypeLike, deterministic: bool = True) -> Callable[..., Column]:
     """Turn a function of values into a function of columns. Nulls arrive as None and structs as dicts."""
-    result = arrow_type(result_type)
+    if isinstance(fn, OnColumns):
+        return lambda *columns: fn.fn(*(F.col(c) if isinstance(c, str) else c for c in columns)).cast(result_type)
+    result, on_arrays = arrow_type(result_type), isinstance(fn, OnArrays)
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
-        return pa.array(list(map(fn, *map(to_values, arrays))), result)
+        return pa.array(fn.fn(*arrays) if on_arrays else list(map(fn, *map(to_values, arrays))), result)
 
     udf = F.arrow_udf(on_batch, spark_type(result_type))
     return udf if deterministic else udf.asNondeterministic()

@@ -1,16 +1,16 @@
 """A user's function on every value, cell, row or group of columns of a table.
 
-Functions on values and rows are plain Python: nulls arrive as None and rows as dicts. Pass an
-``Observation`` to learn how much was processed once the result has been computed.
+Functions on values and rows are plain Python: nulls arrive as None and rows as dicts. Wrap a function in
+``OnArrays`` or ``OnColumns`` to have it called once per batch or once per query instead. Pass an ``Observation`` to
+learn how much was processed once the result has been computed.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from boxsift.functions.python import TypeLike, python_function
+from boxsift.functions.python import TypeLike, UserFunction, python_function
 from boxsift.operators.observe import observe_rows
 from boxsift.operators.sequences import Ordered, zip_by_position
 
@@ -18,7 +18,7 @@ from boxsift.operators.sequences import Ordered, zip_by_position
 def map_values(
     df: DataFrame,
     column: str,
-    fn: Callable[[Any], Any],
+    fn: UserFunction,
     result_type: TypeLike,
     name: str = "result",
     observation: Observation | None = None,
@@ -31,7 +31,7 @@ def map_values(
 def map_cells(
     df: DataFrame,
     columns: Sequence[str],
-    fn: Callable[[Any], Any],
+    fn: UserFunction,
     result_type: TypeLike,
     observation: Observation | None = None,
 ) -> DataFrame:
@@ -43,7 +43,7 @@ def map_cells(
 
 def apply_rows(
     df: DataFrame,
-    fn: Callable[[dict], Any],
+    fn: UserFunction,
     result_type: TypeLike,
     columns: Sequence[str] | None = None,
     name: str = "result",
@@ -83,7 +83,7 @@ def apply_column_groups(
 def map_zipped(
     inputs: Sequence[Ordered],
     arguments: Sequence[str],
-    fn: Callable[..., Any],
+    fn: UserFunction,
     result_type: TypeLike,
     name: str = "result",
 ) -> DataFrame:

@@ -1,14 +1,16 @@
 """A user's pandas function on the groups of a table, also where a group is too large for one task.
 
-By default the function is given each group whole, and the job is refused up front if a group has more than
-``max_group_rows`` rows. For groups of any size, first give the rows what the function must know about their
-whole group (``with_group_figures``, ``with_order_statistics``) and ask for pieces: the function then gets
-a few thousand rows of one group at a time, where they lie, without a shuffle.
+By default the function is given each group whole, so a group must fit in one worker's memory. For groups of any
+size, first give the rows what the function must know about their whole group (``with_group_figures``,
+``with_order_statistics``) and ask for pieces: the function then gets a few thousand rows of one group at a time,
+where they lie, without a shuffle.
 
-Rows with a null key belong to no group. An ``Observation`` receives ``n_groups``.
+Rows with a null key belong to no group. An ``Observation`` receives ``n_groups``. Counting groups that come in
+pieces takes a scan of its own, which giving the observation to the ``with_`` function spares.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby
 from typing import Any
 
 import pandas as pd
@@ -17,38 +19,40 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from boxsift.functions.nulls import all_present
+from boxsift.functions.nulls import all_present, sum_or_zero
 from boxsift.functions.numbers import whole_quotient
-from boxsift.functions.python import TypeLike, arrow_type, runs_of, spark_type
+from boxsift.functions.python import TypeLike, arrow_type, run_hash, runs_of, spark_type, whole_runs
 from boxsift.operators.observe import observe_rows
 from boxsift.operators.ordered import OrderedGroups, running_sum
 from boxsift.operators.skew import broadcast_if_small, join_summary
 from boxsift.sources.scratch import materialize, pin
 
-MAX_GROUP_ROWS = 2_000_000
-
 # Doubles span about 2,100 powers of two on either side of zero, so a histogram has under 70,000 bins.
 _BINS_PER_DOUBLING = 16
 _LOWEST_EXPONENT = -1075
 
 
-class GroupTooLarge(ValueError):
-    """A group cannot be handed to a function whole."""
-
-
-def with_group_figures(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def with_group_figures(
+    df: DataFrame, keys: Sequence[str], observation: Observation | None = None, **aggregates: Column
+) -> DataFrame:
     """Give every row the value of ``aggregates`` over its group."""
     figures = df.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    figures = observe_rows(figures, observation, n_groups=F.count_if(all_present(keys)))
     return df.join(broadcast_if_small(materialize(figures)), list(keys), "left")
 
 
 def with_order_statistics(
-    df: DataFrame, keys: Sequence[str], column: str, **ranks: Callable[[Column], Column]
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    observation: Observation | None = None,
+    **ranks: Callable[[Column], Column],
 ) -> DataFrame:
     """Give every row its group's count of non-null numbers, ``n_values``, and the exact values at ``ranks``.
 
     Each rank, from 0, is a function of that count. Spark's ``percentile`` would hold all of a group's values in
     one task. Here a histogram finds the bin that each rank falls in, and only those bins' values are sorted.
+    ``observation`` counts the groups that have a number.
     """
     keys, rank, n, passed = list(keys), F.col("_rank"), F.col("count"), F.col("_passed")
     values = df.where(all_present([*keys, column])).select(*keys, F.col(column).alias("_value"), _bin(F.col(column)))
@@ -71,13 +75,16 @@ def with_order_statistics(
     in_bins = join_summary(values, bins, [*keys, "_bin"]).groupBy(*keys, "n_values", "_name", "_rank", "_value").count()
     found = OrderedGroups.of(pin(in_bins), [*keys, "_name"], ["_value"]).running(_passed=running_sum(n)).to_df()
     statistics = found.where(holds_rank).groupBy(*keys, "n_values").pivot("_name", list(ranks)).max("_value")
+    statistics = observe_rows(statistics, observation, n_groups=F.count("*"))
     return df.join(broadcast_if_small(materialize(statistics)), keys, "left").fillna({"n_values": 0})
 
 
-def with_median(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+def with_median(
+    df: DataFrame, keys: Sequence[str], column: str, name: str, observation: Observation | None = None
+) -> DataFrame:
     """Give every row the exact median of its group's non-null values of ``column``."""
     middles = with_order_statistics(
-        df, keys, column, _low=lambda n: whole_quotient(n - 1, 2), _high=lambda n: whole_quotient(n, 2)
+        df, keys, column, observation, _low=lambda n: whole_quotient(n - 1, 2), _high=lambda n: whole_quotient(n, 2)
     )
     return middles.withColumn(name, (F.col("_low") + F.col("_high")) / 2).drop("_low", "_high", "n_values")
 
@@ -85,23 +92,38 @@ def with_median(df: DataFrame, keys: Sequence[str], column: str, name: str) -> D
 def group_apply(
     df: DataFrame,
     keys: Sequence[str],
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[pd.DataFrame], pd.DataFrame | pd.Series | Mapping | None],
     schema: TypeLike,
     *,
+    with_keys: bool = False,
     in_pieces: bool = False,
-    max_group_rows: int = MAX_GROUP_ROWS,
     observation: Observation | None = None,
 ) -> DataFrame:
-    """Turn each group, or each piece of it, into zero or more rows of ``schema``."""
+    """Turn each group, or each piece of it, into zero or more rows of ``schema``.
+
+    ``fn`` returns a table, one record as a Series or a mapping, or None for no row. ``with_keys`` puts the
+    group's keys in front of them.
+    """
     result = pa.schema(arrow_type(schema))
+    added_keys = list(keys) if with_keys else []
 
-    def on_rows(rows: pa.Table) -> pa.Table:
-        frame = fn(_to_pandas(rows))
-        if frame.empty:
-            return pa.Table.from_batches([], result)
+    def as_table(frame: pd.DataFrame) -> pa.Table:
         return pa.table([pa.array(frame[field.name], field.type) for field in result], schema=result)
 
-    return _per_group(df, keys, on_rows, spark_type(schema), in_pieces, max_group_rows, observation)
+    def on_groups(rows: pa.Table, groups: dict[int, pd.DataFrame]) -> pa.Table:
+        returned = [(start, fn(frame)) for start, frame in groups.items()]
+        tables, origins = [result.empty_table()], []
+        filled = ((start, value) for start, value in returned if value is not None and len(value))
+        for are_tables, run in groupby(filled, lambda pair: isinstance(pair[1], pd.DataFrame)):
+            starts, values = zip(*run)
+            frame = pd.concat(values) if are_tables else pd.DataFrame(map(dict, values), dtype=object)
+            tables.append(as_table(frame))
+            origins += [start for start, value in zip(starts, values) for _ in range(len(value) if are_tables else 1)]
+        of_keys = [rows[key].take(pa.array(origins, pa.int64())) for key in added_keys]
+        return pa.table([*of_keys, *pa.concat_tables(tables).columns], [*added_keys, *result.names])
+
+    fields = StructType([*df.select(added_keys).schema, *spark_type(schema)])
+    return _per_group(df, keys, on_groups, fields, in_pieces, observation)
 
 
 def group_transform(
@@ -112,18 +134,17 @@ def group_transform(
     name: str = "result",
     *,
     in_pieces: bool = False,
-    max_group_rows: int = MAX_GROUP_ROWS,
     observation: Observation | None = None,
 ) -> DataFrame:
     """Add ``name``: ``fn`` returns one value per row it is given, or one for all. Rows in no group get null."""
     result = arrow_type(result_type)
 
-    def on_rows(rows: pa.Table) -> pa.Table:
-        frame = _to_pandas(rows)
-        return rows.append_column(name, pa.array(pd.Series(fn(frame), index=frame.index), result))
+    def on_groups(rows: pa.Table, groups: dict[int, pd.DataFrame]) -> pa.Table:
+        values = [pa.array(pd.Series(fn(frame), index=frame.index), result) for frame in groups.values()]
+        return rows.append_column(name, pa.concat_arrays(values))
 
     schema = StructType([*df.schema, StructField(name, spark_type(result_type))])
-    grouped = _per_group(df, keys, on_rows, schema, in_pieces, max_group_rows, observation)
+    grouped = _per_group(df, keys, on_groups, schema, in_pieces, observation)
     return grouped.unionByName(df.where(~all_present(keys)), allowMissingColumns=True)
 
 
@@ -135,7 +156,6 @@ def group_aggregate(
     name: str = "result",
     *,
     combine: Callable[[Column], Column] | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
     observation: Observation | None = None,
 ) -> DataFrame:
     """Reduce each group to the one value ``name``.
@@ -144,12 +164,12 @@ def group_aggregate(
     """
     keys, result = list(keys), arrow_type(result_type)
 
-    def on_rows(rows: pa.Table) -> pa.Table:
-        value = pa.array([fn(_to_pandas(rows))], result, from_pandas=True)
-        return rows.select(keys).slice(0, 1).append_column(name, value)
+    def on_groups(rows: pa.Table, groups: dict[int, pd.DataFrame]) -> pa.Table:
+        values = pa.array(list(map(fn, groups.values())), result, from_pandas=True)
+        return rows.select(keys).take(list(groups)).append_column(name, values)
 
     schema = StructType([*df.select(keys).schema, StructField(name, spark_type(result_type))])
-    values = _per_group(df, keys, on_rows, schema, combine is not None, max_group_rows, None)
+    values = _per_group(df, keys, on_groups, schema, combine is not None, None)
     if combine is not None:
         values = values.groupBy(keys).agg(combine(F.col(name)).alias(name))
     return observe_rows(values, observation, n_groups=F.count("*"))
@@ -158,35 +178,36 @@ def group_aggregate(
 def _per_group(
     df: DataFrame,
     keys: Sequence[str],
-    on_rows: Callable[[pa.Table], pa.Table],
+    on_groups: Callable[[pa.Table, dict[int, pd.DataFrame]], pa.Table],
     schema: StructType,
     in_pieces: bool,
-    max_group_rows: int,
     observation: Observation | None,
 ) -> DataFrame:
-    def on_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch)
-            results = [on_rows(rows.slice(start, length)) for _, start, length in runs_of(batch, keys)]
-            yield from pa.concat_tables(results).combine_chunks().to_batches()
+    """Call ``on_groups`` with batches of sorted rows, and the groups in each by their first row.
+
+    A batch goes to pandas once, however many small groups it has. It ends with a row that only counts them.
+    """
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches if in_pieces else whole_runs(batches, "_group"):
+            rows = pa.table(batch).drop_columns("_group")
+            frame = rows.to_pandas(use_threads=False, integer_object_nulls=True)
+            groups = {start: frame[start : start + length].copy() for _, start, length in runs_of(batch, ["_group"])}
+            results = on_groups(rows, groups)
+            tally = pa.table({"_n_groups": [len(groups)]})
+            yield from pa.concat_tables([results, tally], promote_options="default").combine_chunks().to_batches()
 
     grouped = df.where(all_present(keys))
-    if observation is not None or not in_pieces:
-        sizes = grouped.groupBy(*keys).agg(F.count("*").alias("_size"))
-        summary = sizes.agg(F.count("*").alias("n_groups"), F.max("_size").alias("largest"))
-        [(_, largest)] = observe_rows(summary, observation, n_groups=F.max("n_groups")).collect()
-        if not in_pieces and (largest or 0) > max_group_rows:
-            raise GroupTooLarge(f"A group of {keys} has {largest} rows, over {max_group_rows}; work on it in pieces.")
-    if in_pieces:
-        return grouped.sortWithinPartitions(*keys).mapInArrow(on_pieces, schema)
-    return grouped.groupBy(*keys).applyInArrow(on_rows, schema)
+    if in_pieces and observation is not None:
+        observe_rows(grouped.select(*keys).distinct(), observation, n_groups=F.count("*")).count()
+    ordered = (grouped if in_pieces else grouped.repartition(*keys)).sortWithinPartitions(*keys)
+    fields = schema.toNullable().add("_n_groups", "long")
+    results = ordered.withColumn("_group", run_hash(*keys)).mapInArrow(on_batches, fields)
+    counted = observe_rows(results, None if in_pieces else observation, n_groups=sum_or_zero("_n_groups"))
+    return counted.where(F.col("_n_groups").isNull()).drop("_n_groups")
 
 
 def _bin(value: Column) -> Column:
     """A logarithmic bin number that never falls as ``value`` rises."""
     magnitude = F.rint((F.log2(F.abs(value.cast("double"))) - _LOWEST_EXPONENT) * _BINS_PER_DOUBLING)
     return F.coalesce(F.signum(value) * magnitude, F.lit(0.0)).alias("_bin")
-
-
-def _to_pandas(rows: pa.Table) -> pd.DataFrame:
-    return rows.to_pandas(use_threads=False, integer_object_nulls=True)

@@ -12,7 +12,6 @@ One task may have a large share of all events; see ``OrderedGroups``.
 """
 
 from collections.abc import Sequence
-from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ from boxsift.functions.formats import clock_text, rate_text, si_text
 from boxsift.functions.nulls import sum_or_zero
 from boxsift.functions.numbers import finite, to_micros, to_seconds
 from boxsift.operators.ordered import OrderedGroups, earliest, latest, previous, running_count, running_sum
-from boxsift.operators.recurrence import Recurrence
-from boxsift.operators.windows import DEFAULT_SMOOTHING, blend, moving_average
+from boxsift.operators.recurrence import MovingAverage
+from boxsift.operators.windows import DEFAULT_SMOOTHING
 
 START, UPDATE, RESET, UNPAUSE, CLOSE = "start", "update", "reset", "unpause", "close"
 
@@ -104,7 +103,7 @@ def running_progress(events: DataFrame) -> DataFrame:
 def smoothed_rate(events: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> DataFrame:
     """After every event: the moving average of ``seconds_per_item``, which resets keep, and its inverse ``rate``."""
     samples = applied_events(events).with_columns(sample=speed_sample()).keep("sample")
-    averages = samples.scan("seconds_per_item", moving_average("sample", smoothing)).to_df()
+    averages = samples.scan("seconds_per_item", MovingAverage("sample", smoothing)).to_df()
     rate = F.try_divide(F.lit(1), "seconds_per_item")
     return averages.select("event_id", "task_id", "seconds_per_item", rate.alias("rate"))
 
@@ -214,17 +213,12 @@ def score_smoothing_factors(
     Every prediction is of an update that the average has not seen. Stalls are left out. Gives ``n_predictions``,
     the ``mean_error`` in seconds and ``is_best``, for all factors from one pass.
     """
-
-    def step(averages: tuple | None, row: tuple) -> tuple:
-        [sample] = row
-        return tuple([blend(average, sample, factor) for factor, average in zip(factors, averages or repeat(None))])
-
     samples = (
         applied_events(events)
         .with_columns(sample=speed_sample(), items=increment())
         .where(F.col("sample").isNotNull() & (F.col("gap_us") < to_micros(stall_seconds)))
         .keep("sample", "items", "gap_us")
-        .scan("averages", Recurrence(step, ["sample"], "array<double>", before=True))
+        .scan("averages", MovingAverage("sample", list(factors), before=True))
     )
     scores = (
         F.struct(

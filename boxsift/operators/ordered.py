@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxsift.operators.recurrence import Recurrence, entry_states, run_recurrence
+from boxsift.operators.recurrence import MovingAverage, Recurrence, entry_states, run_recurrence
 from boxsift.operators.skew import join_null_safe, split_hot_groups
 from boxsift.session import shuffle_partitions
 from boxsift.sources.scratch import pin
@@ -154,7 +154,7 @@ class OrderedGroups:
         result = self._each(lambda rows: rows.withColumns(so_far(*keys)), on_sliced)
         return replace(result, windowed=True)
 
-    def scan(self, name: str, recurrence: Recurrence) -> "OrderedGroups":
+    def scan(self, name: str, recurrence: Recurrence | MovingAverage) -> "OrderedGroups":
         """Add the column ``name`` with the state of ``recurrence`` at every row."""
 
         def on_whole(rows: DataFrame) -> DataFrame:

@@ -6,20 +6,25 @@ Rows stream through in Arrow batches, so no group is ever held in memory. Use th
 
 import pickle
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain, count, islice, pairwise
+from itertools import accumulate, chain, count, groupby, islice, pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from boxsift.functions.python import TypeLike, arrow_type, runs_of, spark_type, to_values
+from boxsift.sources.scratch import materialize
 
 MAX_GUESSING_PASSES = 5
 
+Folded = Iterator[tuple[pa.RecordBatch, Any, dict[tuple, Any]]]
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -34,12 +39,83 @@ class Recurrence:
     state_type: TypeLike
     seed: str | None = None
     before: bool = False
+    forecast: Callable[..., Callable[[Any], Any]] | None = None
+    """From a slice's ``inputs``, a small function that tells its last state for any first. Forecasts are checked."""
+    handed_on: Callable[[Any], Any] | None = None
+    """The part of a state that the next step reads, if that is not all of it."""
+
+    def fold(self, batches: Iterator[pa.RecordBatch], piece: Sequence[str], entries: Mapping[tuple, Any]) -> Folded:
+        """Each batch with the states of its rows and the state that each of its pieces has reached."""
+        current, state = None, None
+        for batch in batches:
+            values = zip(*(to_values(batch[name]) for name in self.inputs))
+            seeds = to_values(batch[self.seed]) if self.seed else [None] * batch.num_rows
+            states, reached = [], {}
+            for key, start, length in runs_of(batch, piece):
+                if key != current:
+                    seed = seeds[start]
+                    current, state = key, entries.get(key, tuple(seed.values()) if isinstance(seed, dict) else seed)
+                trail = list(accumulate(chain([state], islice(values, length)), self.step))
+                states += trail[:-1] if self.before else trail[1:]
+                reached[key] = state = self.handed_on(trail[-1]) if self.handed_on else trail[-1]
+            yield batch, states, reached
+
+
+@dataclass(frozen=True)
+class MovingAverage:
+    """The exponential moving average of ``column``, in which the newest value has the weight ``smoothing``.
+
+    The first value starts the average and a null leaves it as it is. Several factors give an array of averages.
+    Each value maps the average by ``decay * average + offset``, and such maps compose. So a whole batch is done in
+    a few array operations, and the slices of a hot group need one pass, whatever their number.
+    """
+
+    column: str
+    smoothing: float | Sequence[float]
+    before: bool = False
+
+    def __post_init__(self) -> None:
+        if not all(0 <= factor <= 1 for factor in np.atleast_1d(self.smoothing)):
+            raise ValueError(f"A smoothing factor lies between 0 and 1, not at {self.smoothing}.")
+
+    @property
+    def state_type(self) -> str:
+        return "array<double>" if np.ndim(self.smoothing) else "double"
+
+    def fold(self, batches: Iterator[pa.RecordBatch], piece: Sequence[str], entries: Mapping[tuple, Any]) -> Folded:
+        """Like ``Recurrence.fold``. A piece's state is the number it started from, and the map since then."""
+        factors, reached = np.atleast_1d(self.smoothing).astype(float), {}
+        for batch in batches:
+            keys, starts, lengths = zip(*runs_of(batch, piece))
+            present = batch[self.column].is_valid().to_numpy(zero_copy_only=False)
+            values = batch[self.column].drop_null().to_numpy(zero_copy_only=False).astype(float)
+            # Every piece gets an extra map in front, which stands for its earlier batches.
+            n_before, run = np.cumsum(present) - present, np.repeat(np.arange(len(keys)), lengths)
+            firsts = n_before[list(starts)]
+            heads, counts = firsts + np.arange(len(keys)), np.diff(firsts, append=len(values))
+            decay = np.insert(np.tile(1 - factors, (len(values), 1)), firsts, 1, axis=0)
+            offset = np.insert(values[:, None] * factors, firsts, 0, axis=0)
+            origin, begun = np.tile(np.append(values, 0)[firsts, None], len(factors)), np.zeros(len(keys), bool)
+            for index, key in enumerate(keys):
+                if state := reached.get(key) or entries.get(key):
+                    (origin[index], decay[heads[index]], offset[heads[index]]), begun[index] = state, True
+            _compose_in_runs(decay, offset, np.arange(len(decay)) - np.repeat(heads, counts + 1))
+
+            at = n_before + run + (0 if self.before else present)
+            averages, unknown = decay[at] * origin[run] + offset[at], (at == heads[run]) & ~begun[run]
+            ends = ((index, heads[index] + counts[index]) for index in {0, len(keys) - 1})
+            reached = {keys[i]: (origin[i], decay[end], offset[end]) if begun[i] or counts[i] else None for i, end in ends}
+            if np.ndim(self.smoothing):
+                bounds = np.arange(len(batch) + 1) * len(factors)
+                yield batch, pa.ListArray.from_arrays(bounds, averages.ravel(), mask=pa.array(unknown)), reached
+            else:
+                yield batch, pa.array(averages[:, 0], mask=unknown), reached
 
 
 def run_recurrence(
     rows: DataFrame,
     piece: Sequence[str],
-    recurrence: Recurrence,
+    recurrence: Recurrence | MovingAverage,
     name: str,
     entries: Mapping[tuple, Any] | None = None,
 ) -> DataFrame:
@@ -50,30 +126,30 @@ def run_recurrence(
     state_type = arrow_type(recurrence.state_type)
 
     def add_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, states, _ in _fold(batches, piece, recurrence, entries or {}):
+        for batch, states, _ in recurrence.fold(batches, piece, entries or {}):
             yield batch.append_column(name, pa.array(states, state_type))
 
     return rows.mapInArrow(add_states, StructType([*rows.schema, StructField(name, spark_type(recurrence.state_type))]))
 
 
-def entry_states(rows: DataFrame, piece: Sequence[str], recurrence: Recurrence) -> dict[tuple, Any]:
+def entry_states(rows: DataFrame, piece: Sequence[str], recurrence: Recurrence | MovingAverage) -> dict[tuple, Any]:
     """The exact state in which each slice of a hot group is entered. ``piece`` is the slice, then the keys.
 
     All slices first run side by side as if each began its group, and then from the state in which their
     predecessor ended. As soon as a slice has run from its true state, the next one's is known. That takes two or
-    three passes if the recurrence forgets its start within a slice, as an average does with time and a throttle
-    does at a pause or restart. For one that does not, guessing is given up and the slices run one after another.
+    three passes if the recurrence forgets its start within a slice, as a throttle does at a pause or restart. For
+    one that does not, guessing is given up: the slices are stored apart, and each is then read once, in its turn.
     """
+    if isinstance(recurrence, MovingAverage):
+        return _entry_averages(rows.select(*piece, recurrence.column), piece, recurrence)
     inputs = rows.select(*dict.fromkeys([*piece, *recurrence.inputs, *filter(None, [recurrence.seed])]))
     reached = _exit_states(inputs, piece, recurrence, {})
-    slices_of = defaultdict(list)
-    for key in sorted(reached, key=lambda key: key[0]):
-        slices_of[key[1:]].append(key)
+    slices_of = _slices_by_group(reached)
     successors = {key: successor for keys in slices_of.values() for key, successor in pairwise(keys)}
 
     # States are compared by their text, in which NaN equals NaN.
     exits = {(key, repr(None)): state for key, state in reached.items()}
-    known = {keys[0]: None for keys in slices_of.values()}
+    known, stored = {keys[0]: None for keys in slices_of.values()}, None
     for n_passes in count(1):
         for key, successor in successors.items():
             if key in known and (key, repr(known[key])) in exits:
@@ -81,45 +157,83 @@ def entry_states(rows: DataFrame, piece: Sequence[str], recurrence: Recurrence)
         due = {key: known[key] for key, successor in successors.items() if key in known and successor not in known}
         if not due:
             return {key: known[key] for key in successors.values()}
+        if n_passes == 3 and recurrence.forecast:
+            reached = _forecast_exits(inputs, piece, recurrence, slices_of, known)
         if n_passes <= MAX_GUESSING_PASSES:
             for key, state in reached.items():
                 successor = successors.get(key)
                 if successor in successors and successor not in known and (successor, repr(state)) not in exits:
                     due[successor] = state
-        ran = _exit_states(inputs.where(F.col(piece[0]).isin({key[0] for key in due})), piece, recurrence, due)
+        wanted = F.col(piece[0]).isin({key[0] for key in due})
+        if n_passes <= MAX_GUESSING_PASSES:
+            ran = _exit_states(inputs.where(wanted), piece, recurrence, due)
+        else:
+            stored = stored or materialize(inputs.withColumn("_row", F.monotonically_increasing_id()), piece[0])
+            in_order = stored.where(wanted).repartition(piece[0]).sortWithinPartitions("_row")
+            ran = _exit_states(in_order, piece, recurrence, due)
         reached = {key: ran[key] for key in due}
         exits |= {(key, repr(due[key])): state for key, state in reached.items()}
 
 
+def _slices_by_group(pieces: Iterable[tuple]) -> dict[tuple, list[tuple]]:
+    slices_of = defaultdict(list)
+    for key in sorted(pieces, key=lambda key: key[0]):
+        slices_of[key[1:]].append(key)
+    return slices_of
+
+
+def _entry_averages(rows: DataFrame, piece: Sequence[str], average: MovingAverage) -> dict[tuple, Any]:
+    maps, entries = _exit_states(rows, piece, average, {}), {}
+    for keys in _slices_by_group(maps).values():
+        so_far = None
+        for key in keys:
+            entries[key] = None if so_far is None else (so_far, 1.0, 0.0)
+            if maps[key]:
+                first, decay, offset = maps[key]
+                so_far = decay * (first if so_far is None else so_far) + offset
+    return entries
+
+
+def _forecast_exits(
+    rows: DataFrame, piece: Sequence[str], recurrence: Recurrence, slices_of: dict, known: Mapping[tuple, Any]
+) -> dict[tuple, Any]:
+    """Chain the slices' own forecasts, from the states that are known."""
+
+    def forecasts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = ((key, batch[start : start + n]) for batch in batches for key, start, n in runs_of(batch, piece))
+        for key, parts in groupby(runs, lambda run: run[0]):
+            whole = pa.concat_batches([part for _, part in parts]).select(recurrence.inputs)
+            yield pa.record_batch({"forecast": [cloudpickle.dumps((key, recurrence.forecast(*whole.columns)))]})
+
+    exit_of = dict(pickle.loads(row.forecast) for row in rows.mapInArrow(forecasts, "forecast binary").collect())
+    exits = {}
+    for keys in slices_of.values():
+        state = None
+        for key in keys:
+            exits[key] = state = exit_of[key](known.get(key, state))
+    return exits
+
+
+def _compose_in_runs(decay: np.ndarray, offset: np.ndarray, place_in_run: np.ndarray) -> None:
+    """Replace each map by the composition of its run's maps up to it, doubling the reach at every step."""
+    # A decay never rounds to 0, so that an infinite average stays infinite as it does row by row.
+    floor = np.where(decay.min(axis=0) > 0, np.finfo(float).tiny, 0)
+    for reach in 1 << np.arange(int(place_in_run.max()).bit_length()):
+        later = np.flatnonzero(place_in_run >= reach)
+        offset[later] += decay[later] * offset[later - reach]
+        decay[later] = np.maximum(decay[later] * decay[later - reach], floor)
+
+
 def _exit_states(
-    rows: DataFrame, piece: Sequence[str], recurrence: Recurrence, entries: Mapping[tuple, Any]
+    rows: DataFrame, piece: Sequence[str], recurrence: Recurrence | MovingAverage, entries: Mapping[tuple, Any]
 ) -> dict[tuple, Any]:
     """Each piece's last state: one per slice, plus one per hot key at most."""
 
     def last_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         exits = {}
-        for _, _, reached in _fold(batches, piece, recurrence, entries):
+        for _, _, reached in recurrence.fold(batches, piece, entries):
             exits.update(reached)
         yield pa.record_batch({"exits": [pickle.dumps(exits)]})
 
     per_slice = rows.mapInArrow(last_states, "exits binary").collect()
     return {key: state for row in per_slice for key, state in pickle.loads(row.exits).items()}
-
-
-def _fold(
-    batches: Iterator[pa.RecordBatch], piece: Sequence[str], recurrence: Recurrence, entries: Mapping[tuple, Any]
-) -> Iterator[tuple[pa.RecordBatch, list, dict[tuple, Any]]]:
-    """Each batch with the states of its rows and the state that each of its pieces has reached."""
-    current, state = None, None
-    for batch in batches:
-        values = zip(*(to_values(batch[name]) for name in recurrence.inputs))
-        seeds = to_values(batch[recurrence.seed]) if recurrence.seed else [None] * batch.num_rows
-        states, reached = [], {}
-        for key, start, length in runs_of(batch, piece):
-            if key != current:
-                seed = seeds[start]
-                current, state = key, entries.get(key, tuple(seed.values()) if isinstance(seed, dict) else seed)
-            trail = list(accumulate(chain([state], islice(values, length)), recurrence.step))
-            states += trail[:-1] if recurrence.before else trail[1:]
-            reached[key] = state = trail[-1]
-        yield batch, states, reached

@@ -4,21 +4,27 @@ Results live in a table on shared storage and are found again by key. Any proces
 continues the job; a different folder is a different job.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.functions.python import TypeLike, fallible_function
+from boxsift.operators.concurrency import side_by_side
 from boxsift.operators.waves import Waves
-from boxsift.sources.scratch import materialize
+from boxsift.sources.scratch import materialize, temporary_tables
+from boxsift.sources.storage import Storage
 from boxsift.sources.stores import BatchTable
 
 log = logging.getLogger(__name__)
 
+COLUMNS_AT_ONCE = 8
+
 
 class RunReport(NamedTuple):
     n_tried: int
@@ -38,14 +44,31 @@ class RowsFailed(RuntimeError):
         self.report = report
 
 
+class ColumnsFailed(RuntimeError):
+    """The function failed on the columns ``names``. The results of all other columns have been stored."""
+
+    def __init__(self, names: Sequence[str]) -> None:
+        super().__init__(f"{len(names)} of the columns failed, the first being {names[0]}.")
+        self.names = list(names)
+
+
+def count_keys(df: DataFrame, key: str) -> int:
+    """The number of rows. A null or repeated ``key`` is refused, because results could not be found again by it."""
+    n_rows, n_present, n_distinct = df.agg(F.count("*"), F.count(key), F.count_distinct(key)).first()
+    if n_distinct < n_rows:
+        raise ValueError(f"The key {key} is null in {n_rows - n_present} rows and repeated in {n_present - n_distinct}.")
+    return n_rows
+
+
 class ResumableJob:
-    """A function applied row by row. ``key`` names a column of the input that is unique and never null."""
+    """A function applied row by row. ``key`` names a column of the input, which must be unique and never null."""
 
     def __init__(self, spark: SparkSession, folder: str, key: str, waves: Waves = Waves()) -> None:
         self.key = key
         self._waves = waves
         self._table = BatchTable(spark, folder)
 
+    @temporary_tables()
     def map(
         self, df: DataFrame, column: Column | str, fn: Callable[..., Any], result_type: TypeLike, /, **arguments: Any
     ) -> RunReport:
@@ -55,10 +78,11 @@ class ResumableJob:
         end, naming the lowest key that failed; repair the input or the function and call again.
         """
         outcome = fallible_function(partial(fn, **arguments), result_type)("_value").alias("_outcome")
+        n_rows = count_keys(df, self.key)
         work = self.pending_rows(df.select(self.key, column).toDF(self.key, "_value"))
         batches = [
             self._table.append(wave.select(self.key, outcome, "attempt").select(self.key, "_outcome.*", "attempt"))
-            for wave in self._waves.split(work, [self.key], work.count())
+            for wave in self._waves.split(work, [self.key], work.count() if self._table.n_batches() else n_rows)
         ]
         failed_key = F.when(F.col("error_text").isNotNull(), F.col(self.key))
         figures = F.count("*"), F.count("error_text"), F.min(failed_key), F.min_by("error_text", failed_key)
@@ -108,7 +132,7 @@ class ResumableJob:
 
 
 class ResumableColumnJob:
-    """A function that reduces whole columns, one at a time. Results are keyed by column name."""
+    """A function that reduces or transforms whole columns, one at a time. Results are keyed by column name."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = BatchTable(spark, folder)
@@ -122,10 +146,48 @@ class ResumableColumnJob:
                 result = fn(F.col(name), **arguments).alias("result")
                 self._table.append(df.agg(F.lit(name).alias("column_name"), result, run_no))
 
+    @temporary_tables()
+    def transform(
+        self, df: DataFrame, key: str, columns: Sequence[str], fn: Callable[..., DataFrame], /, **arguments: Any
+    ) -> list[str]:
+        """Store a new column for each of ``columns`` that has none yet, and return the names of those.
+
+        ``fn`` gets a whole column as a table of ``key`` and ``value``, and returns such a table. If it fails on some
+        columns, the others are stored before ``ColumnsFailed`` is raised.
+        """
+        count_keys(df, key)
+        pending = [name for name in dict.fromkeys(columns) if not self._column(name).n_batches()]
+
+        def attempt(name: str) -> Exception | None:
+            try:
+                column = df.select(F.col(key).alias("key"), F.col(name).alias("value"))
+                self._column(name).replace(fn(column, **arguments).select("key", "value"))
+            except Exception as error:
+                return error
+            return None
+
+        errors = {}
+        for names in batched(pending, COLUMNS_AT_ONCE):
+            errors.update(zip(names, side_by_side(df.sparkSession, *(partial(attempt, name) for name in names))))
+        if failed := [name for name in pending if errors[name]]:
+            raise ColumnsFailed(failed) from errors[failed[0]]
+        return pending
+
+    def transformed(self, key: str, columns: Sequence[str]) -> DataFrame:
+        """The stored new ``columns`` side by side, under their old names."""
+        tables = (self._column(name).read().toDF(key, name) for name in columns)
+        return reduce(lambda left, right: left.join(right, key), tables)
+
     def restart(self) -> None:
         """Forget this job's results, so that the next call computes every column."""
         self._table.clear()
+        for stored in Storage().children(f"{self._table.folder}/columns"):
+            BatchTable(self._table.spark, f"{self._table.folder}/columns/{stored.base_name}").clear()
 
     def results(self) -> DataFrame:
         """``column_name``, ``result`` and the ``run_no`` of the call that computed it."""
         return self._table.read()
+
+    def _column(self, name: str) -> BatchTable:
+        folder = hashlib.sha256(name.encode()).hexdigest()[:32]
+        return BatchTable(self._table.spark, f"{self._table.folder}/columns/{folder}")

@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxsift.functions.numbers import whole_quotient
 from boxsift.operators.skew import broadcast_if_small, join_null_safe
 from boxsift.session import shuffle_partitions
 from boxsift.sources.scratch import materialize
@@ -75,18 +74,21 @@ def zip_by_position(*inputs: Ordered) -> DataFrame:
 def cross_product(*inputs: Ordered) -> DataFrame:
     """Every combination of one row per input, numbered by ``pos`` with the last input varying fastest.
 
-    The positions are generated first, evenly over the cluster, and each looks up its rows by an equi-join.
+    The longest input streams through, evenly over the cluster. An input whose stored size is small is broadcast,
+    so that the product is never shuffled; a larger one is joined on its index.
     """
     _require_distinct_columns(inputs)
     counted = [_enumerate(*table, name="_index") for table in inputs]
-    spark = inputs[0].rows.sparkSession
-    stride = math.prod(length for _, length in counted)
-    product = spark.range(stride, numPartitions=shuffle_partitions(spark)).toDF("pos")
-    for rows, length in counted:
-        stride //= max(length, 1)
-        index = whole_quotient(F.col("pos"), max(stride, 1)) % max(length, 1)
-        product = product.withColumn("_index", index).join(broadcast_if_small(rows), "_index").drop("_index")
-    return product
+    lengths = [length for _, length in counted]
+    steps = [F.col("_index") * math.prod(lengths[i + 1 :]) for i in range(len(inputs))]
+    longest, *others = sorted(range(len(inputs)), key=lambda i: -lengths[i])
+    product = counted[longest].rows.repartition(shuffle_partitions(inputs[0].rows.sparkSession), "_index")
+    product = product.withColumn("pos", steps[longest])
+    for i in others:
+        indexes = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(lengths[i] - 1, 0))))
+        product = product.withColumn("_index", indexes).join(broadcast_if_small(counted[i].rows), "_index")
+        product = product.withColumn("pos", F.col("pos") + steps[i])
+    return product.select("pos", *(name for table in inputs for name in table.rows.columns))
 
 
 def scan_range(spark: SparkSession, start: int, stop: int, step: int = 1) -> Counted:

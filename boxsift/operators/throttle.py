@@ -1,12 +1,17 @@
 """Thinning out progress updates, and the status lines that a meter shows for the ones it keeps."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.formats import clock_text, count_text, decimal_text, pad_left, rate_text
-from boxsift.functions.numbers import MICROS_PER_SECOND, to_seconds
+from boxsift.functions.numbers import MICROS_PER_SECOND, to_micros, to_seconds
 from boxsift.operators.meters import (
     CLOSE,
     RESET,
@@ -29,6 +34,9 @@ THROTTLE_STATE = "mark_us bigint, unreported double, threshold double, advance d
 
 _INPUTS = ("kind", "at_us", "gain")
 
+# A forecast holds this many rows from each end of a slice. One that needs more is wrong, and is then not used.
+_FORECAST_ROWS = 2048
+
 
 @dataclass(frozen=True)
 class Throttle:
@@ -58,6 +66,37 @@ class Throttle:
             mark_us, unreported = at_us, 0.0
         return mark_us, unreported, threshold, None, None
 
+    def forecast(self, kind: pa.Array, at_us: pa.Array, gain: pa.Array) -> Callable[[tuple | None], tuple | None]:
+        """For a fixed threshold: the state after a slice of updates, as a function of the state before it.
+
+        What follows a kept update does not depend on the past. So each update points at the one that would be kept
+        next, and doubling the pointers leads from any first kept update to the last.
+        """
+        updates = pc.equal(kind, UPDATE)
+        at, gains = at_us.filter(updates).to_numpy(), gain.filter(updates).to_numpy()
+        gained, rows, interval_us = np.cumsum(gains), np.arange(len(at)), to_micros(self.min_interval)
+        following = np.maximum.reduce(
+            [np.searchsorted(gained, gained + self.min_advance), np.searchsorted(at, at + interval_us), rows + 1]
+        )
+        last = np.where(following < len(at), following, rows)
+        for _ in range(len(at).bit_length()):
+            last = last[last]
+        head, tail = (
+            [(UPDATE, *event) for event in zip(at[part].tolist(), gains[part].tolist())]
+            for part in (slice(_FORECAST_ROWS), slice(-_FORECAST_ROWS, None))
+        )
+        rows_left = (len(at) - last[:_FORECAST_ROWS]).tolist()
+
+        def exit_state(state: tuple | None) -> tuple | None:
+            for event, n_rows in zip(head, rows_left):
+                state = self.step(state, event)
+                if state[3] is not None:
+                    (_, mark_us, _), *unreported = tail[-n_rows:]
+                    return reduce(self.step, unreported, (mark_us, 0.0, state[2]))[:3]
+            return state and state[:3]
+
+        return exit_state
+
     def _next_threshold(self, threshold: float, advance: float, gap_s: float) -> float:
         if self.min_advance is not None:
             return threshold
@@ -69,19 +108,12 @@ class Throttle:
         return self.smoothing * advance * share_of_gap + (1 - self.smoothing) * threshold
 
 
-def with_throttle_state(timelines: OrderedGroups, throttle: Throttle, seed: str | None = None) -> DataFrame:
-    """The events of ``timelines`` with the throttle's ``state`` after each, continuing from the column ``seed``."""
-    inputs = timelines.with_columns(gain=_gain()).keep(*_INPUTS, "applied", *filter(None, [seed]))
-    return inputs.scan("state", Recurrence(throttle.step, _INPUTS, THROTTLE_STATE, seed)).to_df()
-
-
-def kept_updates(states: DataFrame) -> DataFrame:
-    return states.where(_is_kept()).select("event_id", "task_id", "state.advance", "state.gap_s", "state.threshold")
-
-
 def throttle_events(events: DataFrame, throttle: Throttle = Throttle()) -> DataFrame:
     """The kept updates, with the ``advance`` and ``gap_s`` since the one before and the new ``threshold``."""
-    return kept_updates(with_throttle_state(applied_events(events), throttle))
+    forecast = None if throttle.min_advance is None else throttle.forecast
+    rule = Recurrence(throttle.step, _INPUTS, THROTTLE_STATE, forecast=forecast, handed_on=lambda state: state[:3])
+    states = applied_events(events).with_columns(gain=_gain()).keep(*_INPUTS).scan("state", rule).to_df()
+    return states.where(_is_kept()).select("event_id", "task_id", "state.advance", "state.gap_s", "state.threshold")
 
 
 def with_status_line(readings: DataFrame, unit: str = "it") -> DataFrame:

@@ -3,19 +3,23 @@
 ``drop_copies`` is for logs that are delivered at least once: rows equal in all columns then count once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from boxsift.functions.nulls import all_present
 from boxsift.functions.numbers import whole_quotient
-from boxsift.functions.python import TypeLike, python_function
-from boxsift.operators.grouped import group_transform
+from boxsift.functions.python import OnArrays, TypeLike, arrow_type, run_hash, spark_type, whole_runs
+from boxsift.operators.observe import observe_rows
 from boxsift.operators.ordered import (
     OrderedGroups,
+    Running,
     earliest,
     latest,
     running_count,
@@ -23,11 +27,15 @@ from boxsift.operators.ordered import (
     running_min,
     running_sum,
 )
-from boxsift.operators.recurrence import Recurrence
+from boxsift.operators.recurrence import MovingAverage
 from boxsift.operators.sequences import enumerate_rows
+from boxsift.operators.skew import join_summary
+from boxsift.sources.scratch import materialize
 
 DEFAULT_SMOOTHING = 0.3
 
+_CELLS_AT_ONCE = 1 << 20
+
 
 class SoFar(NamedTuple):
     """What an expanding function can use of the non-null values up to a row. Unused parts cost nothing."""
@@ -46,7 +54,7 @@ def rolling_apply(
     order: Sequence[str],
     column: str,
     length: int,
-    fn: Callable[[list], Any],
+    fn: Callable[[list], Any] | OnArrays,
     result_type: TypeLike,
     keys: Sequence[str] = (),
     name: str = "result",
@@ -54,7 +62,8 @@ def rolling_apply(
 ) -> DataFrame:
     """Add ``name = fn(the last length values, oldest first)``; null unless all of them exist and are not null.
 
-    Each series is cut into blocks that overlap by ``length - 1`` rows, so a long one runs in many tasks.
+    Each series is cut into blocks that overlap by ``length - 1`` rows, so a long one runs in many tasks. A
+    block goes to Python once. With ``OnArrays``, ``fn`` gets a numpy matrix with one window in each row.
     """
     if length < 1:
         raise ValueError("A window holds at least one row.")
@@ -65,30 +74,47 @@ def rolling_apply(
     block_rows = max(block_rows, length)
     own_block = whole_quotient(F.col("_pos"), block_rows)
     last_block_reached = whole_quotient(F.col("_pos") + (length - 1), block_rows)
-    recent = Window.partitionBy(*keys, "_block").orderBy("_pos").rowsBetween(1 - length, Window.currentRow)
-    on_window = python_function(lambda values: fn(values) if len(values) == length else None, result_type)
-    return (
+    result, on_arrays = arrow_type(result_type), isinstance(fn, OnArrays)
+
+    def on_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_runs(batches, "_run"):
+            runs, present = batch["_run"].to_numpy(), batch[column].is_valid().to_numpy(zero_copy_only=False)
+            n_present, ends = np.append(0, np.cumsum(present)), np.arange(length - 1, len(batch))
+            is_whole = (runs[ends] == runs[ends + 1 - length]) & (n_present[length:] - n_present[:-length] == length)
+            ends, values, results = ends[is_whole], batch[column].drop_null().to_numpy(zero_copy_only=False), []
+            for some in filter(len, np.array_split(ends, len(ends) * length // _CELLS_AT_ONCE + 1)):
+                windows = sliding_window_view(values, length)[n_present[some + 1] - length]
+                results.append(pa.array(fn.fn(windows) if on_arrays else list(map(fn, windows.tolist())), result))
+            result_no = np.full(len(batch), -1)
+            result_no[ends] = np.arange(len(ends))
+            per_row = pa.chunked_array(results, result).combine_chunks().take(pa.array(result_no, mask=result_no < 0))
+            yield batch.drop_columns("_run").append_column(name, per_row)
+
+    blocks = (
         numbered.withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))
-        .withColumn("_values", F.collect_list(column).over(recent))
-        .where(F.col("_block") == own_block)
-        .withColumn(name, on_window("_values"))
-        .drop("_pos", "_block", "_values")
+        .repartition(*keys, "_block")
+        .sortWithinPartitions(*keys, "_block", "_pos")
+        .select(*df.columns, (F.col("_block") == own_block).alias("_own"), run_hash(*keys, "_block").alias("_run"))
     )
+    schema = StructType([*blocks.drop("_run").schema, StructField(name, spark_type(result_type))])
+    return blocks.mapInArrow(on_blocks, schema).where("_own").drop("_own")
 
 
 def expanding_apply(
     df: DataFrame,
     order: Sequence[str],
     column: str,
-    fn: Callable[[SoFar], Column],
+    fn: Callable[..., Column],
     keys: Sequence[str] = (),
     min_values: int = 1,
     name: str = "result",
     drop_copies: bool = False,
+    own_figures: Mapping[str, Running] = {},
 ) -> DataFrame:
     """Add ``n_values``, the count of non-null values so far, and ``name = fn(so_far)`` from ``min_values`` on.
 
     ``fn`` builds its result from running figures, which keeps the work linear and lets hot keys be sliced.
+    Any other figure that merges can be given in ``own_figures``, and reaches ``fn`` as a named argument.
     For a function that needs the values themselves, see ``expanding_apply_to_values``.
     """
     value, number = F.col(column), F.col(column).try_cast("double")
@@ -101,29 +127,56 @@ def expanding_apply(
         earliest(value),
         latest(value),
     )
-    names = [f"_{field}" for field in SoFar._fields]
-    so_far = SoFar(*map(F.col, names))
-    rows = OrderedGroups.of(df, keys, order, drop_copies).running(**dict(zip(names, figures))).to_df()
-    return rows.withColumns({"n_values": so_far.n, name: F.when(so_far.n >= min_values, fn(so_far))}).drop(*names)
+    running = {f"_{field}": figure for field, figure in {**figures._asdict(), **own_figures}.items()}
+    so_far = SoFar(*(F.col(f"_{field}") for field in SoFar._fields))
+    result = fn(so_far, **{field: F.col(f"_{field}") for field in own_figures})
+    rows = OrderedGroups.of(df, keys, order, drop_copies).running(**running).to_df()
+    return rows.withColumns({"n_values": so_far.n, name: F.when(so_far.n >= min_values, result)}).drop(*running)
 
 
 def expanding_apply_to_values(
     df: DataFrame,
     order: Sequence[str],
     column: str,
-    fn: Callable[[np.ndarray], float],
-    keys: Sequence[str],
+    fn: Callable[[np.ndarray], Any],
+    keys: Sequence[str] = (),
     min_values: int = 1,
     name: str = "result",
-    max_group_rows: int = 100_000,
+    result_type: TypeLike = "double",
+    drop_copies: bool = False,
+    block_rows: int = 2048,
+    observation: Observation | None = None,
 ) -> DataFrame:
-    """Add ``name = fn(the non-null numbers so far)``. The work is quadratic, so long groups are refused up front."""
+    """Add ``n_values`` and, from ``min_values`` on, ``name = fn(the non-null values so far, oldest first)``.
 
-    def on_group(rows: pd.DataFrame) -> pd.Series:
-        values = rows.sort_values(list(order))[column].astype(float)
-        return values.expanding(min_values).apply(lambda so_far: fn(so_far[~np.isnan(so_far)]), raw=True)
+    Rows with a null key belong to no series. The work is quadratic in a series' length, so a series is cut into
+    blocks that run side by side. Each holds its own rows and the bare values up to its end. Reports ``n_windows``.
+    """
+    series, result = [*keys, "_all"], arrow_type(result_type)
+    counts = {"_pos": running_count(), "n_values": running_count(F.col(column).isNotNull())}
+    counted = OrderedGroups.of(df.where(all_present(keys)), keys, order, drop_copies).running(**counts).to_df()
+    rows = materialize(counted.withColumns({"_all": F.lit(0), "_block": whole_quotient(F.col("_pos"), block_rows)}))
+
+    entry = F.when(F.col(column).isNotNull(), F.struct("_pos", F.col(column).alias("value")))
+    chunks = rows.groupBy(*series, F.col("_block").alias("_chunk")).agg(
+        F.sort_array(F.collect_list(entry))["value"].alias("_values")
+    )
+    last_blocks = rows.groupBy(series).agg(F.max("_block").alias("_last"))
+    needed = join_summary(chunks, last_blocks, series).withColumn("_block", F.explode(F.sequence("_chunk", "_last")))
+
+    def on_block(block: pa.Table, earlier: pa.Table) -> pa.Table:
+        values = earlier.sort_by("_chunk")["_values"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        lengths, of_row = np.unique(block["n_values"], return_inverse=True)
+        results = [fn(values[:n].copy()) if n >= min_values else None for n in lengths]
+        return block.append_column(name, pa.array(results, result).take(of_row))
 
-    return group_transform(df, keys, on_group, "double", name, max_group_rows=max_group_rows)
+    schema = StructType([*rows.schema, StructField(name, spark_type(result_type))])
+    # Renaming gives the second side columns of its own, which Spark needs to tell the two groupings apart.
+    both = rows.groupBy(*series, "_block").cogroup(needed.toDF(*needed.columns).groupBy(*series, "_block"))
+    applied = both.applyInArrow(on_block, schema).drop("_all", "_block", "_pos")
+    applied = observe_rows(applied, observation, n_windows=F.count_if(F.col("n_values") >= min_values))
+    keyless = df.where(~all_present(keys))
+    return applied.unionByName(keyless.distinct() if drop_copies else keyless, allowMissingColumns=True)
 
 
 def blend(average: float | None, value: float | None, smoothing: float) -> float | None:
@@ -133,13 +186,6 @@ def blend(average: float | None, value: float | None, smoothing: float) -> float
     return smoothing * value + (1 - smoothing) * average
 
 
-def moving_average(column: str, smoothing: float, seed: str | None = None) -> Recurrence:
-    """The exponential moving average of ``column``, in which the newest value has the weight ``smoothing``."""
-    if not 0 <= smoothing <= 1:
-        raise ValueError(f"A smoothing factor lies between 0 and 1, not at {smoothing}.")
-    return Recurrence(lambda average, row: blend(average, row[0], smoothing), [column], "double", seed)
-
-
 def ema(
     df: DataFrame,
     keys: Sequence[str],
@@ -151,4 +197,4 @@ def ema(
 ) -> DataFrame:
     """Add the exponential moving average of ``column`` after each row; a null repeats the previous average."""
     groups = OrderedGroups.of(df, keys, order, drop_copies)
-    return groups.scan(name, moving_average(column, smoothing)).to_df()
+    return groups.scan(name, MovingAverage(column, smoothing)).to_df()

@@ -7,14 +7,15 @@ import logging
 import math
 import os
 import re
-import statistics
 import unicodedata
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.functions.numbers import whole_quotient
+from boxsift.functions.python import OnArrays, OnColumns
 from boxsift.operators import apply, grouped, observe, sequences, windows
 from boxsift.operators.journal import distinct_calls
 from boxsift.operators.sequences import Ordered
@@ -34,8 +35,8 @@ def tidy_title(title: str | None) -> str | None:
     return title and _SPACES.sub(" ", unicodedata.normalize("NFC", title)).strip(" ")
 
 
-def to_pixels(edge: float | None) -> int | None:
-    return None if edge is None else math.floor(min(max(edge, 0.0), 1.0) * IMAGE_SIDE)
+def to_pixels(edge: Column) -> Column:
+    return F.floor(F.when(edge < 0, 0.0).when(edge > 1, 1.0).otherwise(edge) * IMAGE_SIDE)
 
 
 def credit(image: dict) -> dict:
@@ -53,6 +54,20 @@ def unusually_large(boxes: pd.DataFrame) -> pd.DataFrame:
     return boxes[boxes["area"] > 8 * boxes["median_area"]]
 
 
+def enclosing_rectangle(boxes: pd.DataFrame) -> dict | None:
+    """The rectangle around the boxes that are not occluded and have an area, if there are any."""
+    occluded, x_min, x_max, y_min, y_max = (boxes[name].to_numpy(float) for name in ("is_occluded", *EDGES))
+    clear = (occluded == 0) & (x_min < x_max) & (y_min < y_max)
+    if not clear.any():
+        return None
+    edges = x_min[clear].min(), x_max[clear].max(), y_min[clear].min(), y_max[clear].max()
+    return {"n_boxes": len(boxes), "n_clear": clear.sum(), **dict(zip(EDGES, edges))}
+
+
+def median_absolute_deviation(values: np.ndarray) -> float:
+    return np.median(np.abs(values - np.median(values)))
+
+
 def relative_area(boxes: pd.DataFrame) -> pd.Series:
     return boxes["area"] / (boxes["mean_area"].iat[0] or math.nan)
 
@@ -82,7 +97,7 @@ def map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the four relative edges of every box into whole pixels."""
     boxes = _boxes(spark, data_dir).select("line_no", "image_id", *EDGES)
     counted = Observation()
-    return _store(apply.map_cells(boxes, EDGES, to_pixels, "int", counted), counted)
+    return _store(apply.map_cells(boxes, EDGES, OnColumns(to_pixels), "int", counted), counted)
 
 
 def apply_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +124,18 @@ def apply_column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boxes that are more than eight times as large as the exact median of their label."""
-    boxes = grouped.with_median(_areas(spark, data_dir, "line_no", "image_id"), ["label_name"], "area", "median_area")
+    areas, counted = _areas(spark, data_dir, "line_no", "image_id"), Observation()
+    boxes = grouped.with_median(areas, ["label_name"], "area", "median_area", counted)
     schema = "line_no bigint, label_name string, image_id string, area double, median_area double"
-    counted = Observation()
-    large = grouped.group_apply(boxes, ["label_name"], unusually_large, schema, in_pieces=True, observation=counted)
-    return _store(large, counted)
+    return _store(grouped.group_apply(boxes, ["label_name"], unusually_large, schema, in_pieces=True), counted)
+
+
+def group_apply_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rectangle that encloses the clearly visible objects of each image that has any."""
+    boxes, counted = _boxes(spark, data_dir).select("image_id", "is_occluded", *EDGES), Observation()
+    record = "n_boxes bigint, n_clear bigint, x_min double, x_max double, y_min double, y_max double"
+    images = grouped.group_apply(boxes, ["image_id"], enclosing_rectangle, record, with_keys=True, observation=counted)
+    return _store(images, counted)
 
 
 def group_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,20 +155,17 @@ def group_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box's area as a multiple of the mean area of its label."""
-    boxes = grouped.with_group_figures(_areas(spark, data_dir, "line_no"), ["label_name"], mean_area=F.avg("area"))
-    counted = Observation()
-    sized = grouped.group_transform(
-        boxes, ["label_name"], relative_area, "double", "relative_area", in_pieces=True, observation=counted
-    )
+    areas, counted = _areas(spark, data_dir, "line_no"), Observation()
+    boxes = grouped.with_group_figures(areas, ["label_name"], counted, mean_area=F.avg("area"))
+    sized = grouped.group_transform(boxes, ["label_name"], relative_area, "double", "relative_area", in_pieces=True)
     return _store(sized.select("line_no", "label_name", "relative_area"), counted)
 
 
 def rolling_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median duration of each call and the nine before it, over all runs as one series."""
     calls = distinct_calls(load_table(spark, data_dir, "fetch_journal"), "called_at", "elapsed_ms")
-    medians = windows.rolling_apply(
-        calls, CALL_ORDER, "elapsed_ms", 10, statistics.median, "double", name="rolling_median"
-    )
+    median = OnArrays(lambda durations: np.median(durations, axis=1))
+    medians = windows.rolling_apply(calls, CALL_ORDER, "elapsed_ms", 10, median, "double", name="rolling_median")
     return medians.select("call_id", "rolling_median")
 
 
@@ -163,6 +182,23 @@ def expanding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("call_id", "run_id", "n_values", "result.*")
 
 
+def expanding_apply_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each call, the median absolute deviation of all its run's durations so far, once there are ten."""
+    calls, counted = load_table(spark, data_dir, "fetch_journal"), Observation()
+    rows = windows.expanding_apply_to_values(
+        calls.select("run_id", *CALL_ORDER, "elapsed_ms"),
+        CALL_ORDER,
+        "elapsed_ms",
+        median_absolute_deviation,
+        ["run_id"],
+        min_values=10,
+        name="deviation_ms",
+        drop_copies=True,
+        observation=counted,
+    )
+    return _store(rows.select("call_id", "run_id", "n_values", "deviation_ms"), counted)
+
+
 def map_zipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the catalogue beside the journal row by row, and measure how far the two URLs of each pair agree."""
     images = Ordered(load_table(spark, data_dir, "image_catalog").select("line_no", "original_url"), ["line_no"])

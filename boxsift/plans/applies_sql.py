@@ -59,6 +59,17 @@ SELECT call_id, run_id, count(elapsed_ms) OVER so_far AS n_values,
        CASE WHEN n_values >= 10 THEN max(elapsed_ms) OVER so_far - min(elapsed_ms) OVER so_far END AS spread_ms
 FROM ({CALLS}) WINDOW so_far AS (PARTITION BY run_id ORDER BY called_at, call_id)"""
 
+EXPANDING_APPLY_VALUES = f"""
+SELECT call_id, run_id, count(elapsed_ms) OVER so_far AS n_values,
+       CASE WHEN n_values >= 10 THEN list_mad(list(elapsed_ms::DOUBLE) OVER so_far) END AS deviation_ms
+FROM ({CALLS}) WINDOW so_far AS (PARTITION BY run_id ORDER BY called_at, call_id)"""
+
+GROUP_APPLY_RECORD = """
+SELECT image_id, any_value(n_boxes) AS n_boxes, count(*) AS n_clear,
+       min(x_min) AS x_min, max(x_max) AS x_max, min(y_min) AS y_min, max(y_max) AS y_max
+FROM (SELECT *, count(*) OVER (PARTITION BY image_id) AS n_boxes FROM box_annotations WHERE image_id IS NOT NULL)
+WHERE is_occluded = 0 AND x_min < x_max AND y_min < y_max GROUP BY image_id"""
+
 MAP_ZIPPED = f"""
 SELECT pos, line_no, call_id,
        len(list_filter(range(1, length(original_url) + 1), lambda n: left(original_url, n) = left(url, n)))::INT

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.functions.nulls import sum_or_zero
-from boxsift.operators.resumable import ResumableColumnJob, ResumableJob, RowsFailed
+from boxsift.operators.ordered import OrderedGroups, running_sum
+from boxsift.operators.resumable import ColumnsFailed, ResumableColumnJob, ResumableJob, RowsFailed
+from boxsift.operators.skew import join_summary
 from boxsift.sources.scratch import scratch_folder
 from boxsift.sources.tables import EDGES, load_table
 
@@ -52,6 +54,17 @@ def summarise_column(column: Column) -> Column:
     )
 
 
+def share_at_or_below(column: DataFrame) -> DataFrame:
+    """Replace each value by the share of the column's non-null values that are not above it. None may be negative."""
+    n_values, lowest = column.agg(F.count("value"), F.min("value")).first()
+    if (lowest or 0) < 0:
+        raise ValueError(f"the column holds {lowest}")
+    counts = column.where(F.col("value").isNotNull()).groupBy("value").count()
+    ranks = OrderedGroups.of(counts, [], ["value"]).running(rank=running_sum(F.col("count"))).to_df()
+    ranked = join_summary(column, ranks.select("value", "rank"), "value", "left")
+    return ranked.select("key", F.try_divide("rank", F.lit(n_values)).alias("value"))
+
+
 def resumable_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the catalogue's sizes; then strip all but the digits and parse only those that failed."""
     job = _parse_sizes(spark, data_dir)
@@ -94,6 +107,18 @@ def resumable_apply_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.results().select("column_name", "result.*", "run_no")
 
 
+def resumable_transform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn five box columns into ranks; then blank the negative values and redo only the columns that had some."""
+    boxes, columns = load_table(spark, data_dir, "box_annotations"), ["is_occluded", *EDGES]
+    folder = scratch_folder(spark, "column-ranks")
+    with _failures_logged():
+        ResumableColumnJob(spark, folder).transform(boxes, "line_no", columns, share_at_or_below)
+    repaired = boxes.withColumns({name: F.when(F.col(name) >= 0, F.col(name)) for name in columns})
+    job = ResumableColumnJob(spark, folder)
+    redone = job.transform(repaired, "line_no", columns, share_at_or_below)
+    return job.transformed("line_no", columns).withColumn("redone", F.lit(",".join(redone)))
+
+
 def restart_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure titles in characters, then restart the job to measure them in bytes, leaving no stale result."""
     catalog = load_table(spark, data_dir, "image_catalog")
@@ -118,7 +143,7 @@ def _parse_sizes(spark: SparkSession, data_dir: str) -> ResumableJob:
 def _failures_logged() -> Iterator[None]:
     try:
         yield
-    except RowsFailed as failure:
+    except (RowsFailed, ColumnsFailed) as failure:
         log.warning("%s", failure)
 
 

@@ -33,3 +33,13 @@ FROM box_annotations"""
 )
 
 RESTART_MAP = "SELECT line_no, strlen(title) AS title_length, title IS NULL AS failed, 1 AS attempt FROM image_catalog"
+
+_RANKED = ("is_occluded", "x_min", "x_max", "y_min", "y_max")
+_SHARES = ", ".join(
+    f"CASE WHEN b.{name} >= 0 THEN cume_dist() OVER (PARTITION BY b.{name} >= 0 ORDER BY b.{name}) END AS {name}"
+    for name in _RANKED
+)
+_REDONE = ", ".join(f"CASE WHEN min({name}) < 0 THEN '{name}' END" for name in _RANKED)
+
+RESUMABLE_TRANSFORM_COLUMNS = f"""
+SELECT line_no, {_SHARES}, (SELECT concat_ws(',', {_REDONE}) FROM box_annotations) AS redone FROM box_annotations b"""

@@ -17,6 +17,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A busy task's events merge into sessions before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -33,7 +35,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        """The job's queries, without checkpoint location or trigger."""
+        """The job's queries, without checkpoint location or trigger. One may read what an earlier one writes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -42,24 +44,23 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start the job with the options of ``DataStreamWriter.trigger``; by default it runs until stopped."""
         trigger = trigger or {"processingTime": "10 seconds"}
-        with default_settings(stream.sparkSession, STATE_SETTINGS):
-            return [
-                writer.option("checkpointLocation", f"{self.folder}/queries/{i}").trigger(**trigger).start()
-                for i, writer in enumerate(self.writers(stream))
-            ]
+        return [self._start(number, writer, trigger) for number, writer in enumerate(self.writers(stream))]
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived, then stop."""
-        queries = self.start(stream, availableNow=True)
-        try:
-            for query in queries:
+        """Process all that has arrived, with one query after another, then stop."""
+        for number, writer in enumerate(self.writers(stream)):
+            query = self._start(number, writer, {"availableNow": True})
+            try:
                 query.awaitTermination()
-        finally:
-            for query in queries:
+            finally:
                 query.stop()
 
     def finish(self) -> None:
-        """Declare that nothing more will arrive, which releases whatever the job still holds back."""
+        """Declare that the next micro-batch is the last. It releases whatever the job still holds back."""
+
+    def _start(self, number: int, writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
+        with default_settings(self.spark, STATE_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.folder}/queries/{number}").trigger(**trigger).start()
 
 
 def replay(job: StreamJob, table: DataFrame, order: str, n_batches: int = 3) -> DataFrame:
@@ -68,8 +69,10 @@ def replay(job: StreamJob, table: DataFrame, order: str, n_batches: int = 3) ->
     The job is stopped after each delivery and continued from its checkpoint for the next.
     """
     inbox = scratch_folder(job.spark, "inbox")
-    for delivery in cut_into_ranges(table, order, n_batches):
+    deliveries = cut_into_ranges(table, order, n_batches)
+    for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
+        if delivery is deliveries[-1]:
+            job.finish()
         job.catch_up(job.spark.readStream.schema(table.schema).parquet(escape_glob(inbox)))
-    job.finish()
     return job.result()

@@ -1,109 +1,93 @@
 """Live progress meters: current readings, throttled updates and stall alerts.
 
 Events must come in the order of ``received_at``; one that is received more than ``max_delay`` seconds after its
-``ts`` is dropped. So nothing older than the newest arrival minus ``max_delay`` can still come. Events behind
-this *horizon* are settled and are applied in order, and the others are held for a later batch. The results
-therefore trail by ``max_delay``, and do not depend on how the stream is cut.
+``ts`` is dropped. So nothing older than the newest arrival minus ``max_delay`` can still come, and that is the
+watermark. Results trail by ``max_delay``, and do not depend on how the stream is cut.
 
-A task's state is one summary event that stands for all its settled ones. Each micro-batch puts it in front of
-the task's new events and runs the batch operators. Unlike ``applyInPandasWithState``, this neither buffers a
-busy task's events in one state value nor sends them through one Python worker.
+All state is in Spark's state store. Stalls are session windows. For readings and throttles, a first query buffers
+events by task and time bucket, which spreads a busy task over many state values and partitions, and releases each
+bucket sorted once the watermark has passed it. A second query carries one small state per task across buckets.
 """
 
-from abc import abstractmethod
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-
-from boxsift.functions.numbers import to_micros, to_seconds
-from boxsift.operators.meters import (
-    CLOSE,
-    STALL_SECONDS,
-    START,
-    applied_events,
-    at_last_event,
-    credible_total,
-    is_kind,
-    speed_sample,
-    with_readings,
-)
-from boxsift.operators.throttle import THROTTLE_STATE, Throttle, kept_updates, with_throttle_state
-from boxsift.operators.windows import DEFAULT_SMOOTHING, moving_average
-from boxsift.sources.scratch import pin, temporary_tables
-from boxsift.sources.stores import BatchTable, KeyedTable
-from boxsift.sources.tables import SCHEMAS
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from boxsift.functions.numbers import MICROS_PER_SECOND, to_micros, to_seconds
+from boxsift.operators.meters import CLOSE, RESET, STALL_SECONDS, START, UNPAUSE, credible_total, increment, is_kind
+from boxsift.operators.throttle import Throttle
+from boxsift.operators.windows import DEFAULT_SMOOTHING, blend
+from boxsift.sources.storage import Storage, escape_glob
+from boxsift.sources.stores import KeyedTable
 from boxsift.streaming.job import StreamJob
 
 MAX_DELAY_SECONDS = 600.0
+BUCKET_SECONDS = 30.0
+REMEMBER_CLOSED_SECONDS = 365 * 86_400.0
 
-_BEGINNING_US = -(1 << 62)
-_MAX_HELD_BATCHES = 32
+# Watermarks count whole milliseconds, but gaps must be exact. So event time runs on a clock that shows each
+# microsecond as a millisecond. It spans the years 1970 to 2200, where the end of a stream is put.
+_END_US = 7_258_118_400_000_000
 
+_READING = "last_us bigint, n double, elapsed_us bigint, total double, average double, closed boolean"
+_KEPT = "event_id bigint, task_id bigint, advance double, gap_s double, threshold double"
 
-class _Step(NamedTuple):
-    """One advance of the horizon, in microseconds, and the name that its output is committed under."""
 
-    name: str
-    old_horizon: int
-    new_horizon: int
+class _Reading(NamedTuple):
+    last_us: int | None = None
+    n: float = 0.0
+    elapsed_us: int = 0
+    total: float | None = None
+    average: float | None = None
+    closed: bool = False
 
 
 class _MeterStream(StreamJob):
-    def __init__(self, spark: SparkSession, folder: str, max_delay: float, *state_columns: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_delay: float) -> None:
         super().__init__(spark, folder)
         self._delay_us = to_micros(max_delay)
-        self._held = BatchTable(spark, f"{self.folder}/held", SCHEMAS["progress_events"])
-        summary = ", ".join(["task_id bigint, event_id bigint, ts timestamp, kind string", *state_columns])
-        self._tasks = KeyedTable(spark, f"{self.folder}/tasks", ["task_id"], summary)
-
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        on_time = stream.where(F.unix_micros("received_at") - F.unix_micros("ts") <= self._delay_us)
-        return [on_time.writeStream.foreachBatch(lambda batch, number: self._advance(f"batch-{number}", batch))]
 
     def finish(self) -> None:
-        self._advance("end", None)
-
-    @abstractmethod
-    def _apply(self, events: DataFrame, step: _Step) -> DataFrame:
-        """Commit the output for summary and settled ``events``, and return their tasks' new summaries."""
-
-    def _tasks_to_update(self, settled: DataFrame, step: _Step) -> DataFrame:
-        return settled.select("task_id")
-
-    @temporary_tables()
-    def _advance(self, name: str, arrived: DataFrame | None) -> None:
-        """Commits go output first, then summaries, then held events: each after all that is computed from it."""
-        if self._held.has(name):
-            return
-        at, received = F.unix_micros("ts"), F.unix_micros("received_at")
-        events = self._held.read().withColumn("was_held", F.lit(True))
-        if arrived is not None:
-            events = events.unionByName(arrived, allowMissingColumns=True)
-        old_horizon, new_horizon, end = events.agg(
-            F.coalesce(F.max(F.when(F.col("was_held"), received)) - self._delay_us, F.lit(_BEGINNING_US)),
-            F.max(received) - self._delay_us,
-            F.max(at),
-        ).first()
-        if end is None:
-            return
-        step = _Step(name, old_horizon, end if arrived is None else new_horizon)
-        events = events.where(at >= old_horizon)
-        is_settled = F.lit(True) if arrived is None else at < new_horizon
-        if not self._tasks.batches.has(name):
-            settled = events.where(is_settled)
-            summaries = pin(self._tasks.lookup(self._tasks_to_update(settled, step)))
-            self._tasks.upsert(self._apply(settled.unionByName(summaries, allowMissingColumns=True), step), name)
-        # Events that have settled since they were stored are skipped above, and cleared out now and then.
-        if arrived is not None and self._held.n_batches() < _MAX_HELD_BATCHES:
-            self._held.append(arrived.where(~is_settled), name)
-        else:
-            self._held.replace(events.where(~is_settled).drop("was_held"), name)
+        if not Storage().exists(f"{self.folder}/end/time"):
+            Storage().write(self.folder, "end/time", [str(_END_US).encode()])
+
+    def _on_time(self, events: DataFrame) -> DataFrame:
+        return events.where(F.unix_micros("received_at") - F.unix_micros("ts") <= self._delay_us)
+
+    def _watermarked(self, stream: DataFrame, end_passes_events: bool) -> DataFrame:
+        """The events that are on time, with their event time as ``clock``.
+
+        Spark takes the lower of two watermarks. The one on arrivals normally is, and it keeps a sender's fast clock
+        from making other events late. The end of the stream lifts it, and with ``end_passes_events`` the other too.
+        """
+        events, clock = self._on_time(stream), F.col("clock")
+        Storage().make_folder(f"{self.folder}/end")
+        end = self.spark.readStream.text(escape_glob(f"{self.folder}/end"))
+        end = end.select(F.timestamp_millis(F.col("value").cast("bigint")).alias("clock"))
+        arrivals = events.select(_clock("received_at").alias("clock")).union(end)
+        events = events.withColumn("clock", _clock("ts"))
+        if end_passes_events:
+            events = events.unionByName(end, allowMissingColumns=True)
+        events = events.withWatermark("clock", "0 seconds").where(F.unix_millis(clock) < _END_US)
+        no_rows = arrivals.withWatermark("clock", _span(self._delay_us)).where(F.unix_millis(clock) > _END_US)
+        return events.unionByName(no_rows, allowMissingColumns=True)
+
+    def _relayed(self, buckets: DataFrame) -> tuple[DataStreamWriter, DataFrame]:
+        """A query that stores ``buckets``, and them as a new stream: Spark allows no custom state after a window."""
+        folder = f"{self.folder}/buckets"
+        Storage().make_folder(folder)
+        relayed = self.spark.readStream.schema(buckets.schema).parquet(escape_glob(folder))
+        return buckets.writeStream.format("parquet").option("path", folder), relayed
 
 
 class ProgressStream(_MeterStream):
-    """Keeps each task's count, speed and time left."""
+    """Keeps each task's count, speed and time left. A bucket is reduced to one row where it was buffered."""
 
     def __init__(
         self,
@@ -111,89 +95,111 @@ class ProgressStream(_MeterStream):
         folder: str,
         smoothing: float = DEFAULT_SMOOTHING,
         max_delay: float = MAX_DELAY_SECONDS,
+        bucket_seconds: float = BUCKET_SECONDS,
     ) -> None:
-        state = "delta double", "total double", "earlier_us bigint", "earlier_average double"
-        super().__init__(spark, folder, max_delay, *state)
-        self._average = moving_average("sample", smoothing, seed="earlier_average")
+        super().__init__(spark, folder, max_delay)
+        self._smoothing, self._bucket_seconds = smoothing, bucket_seconds
+        self._tasks = KeyedTable(spark, f"{self.folder}/tasks", ["task_id"], f"task_id bigint, {_READING}")
+
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        smoothing = self._smoothing
+
+        def advance(key: tuple, summaries: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            reading = _after(_Reading(*state.get if state.exists else ()), summaries, smoothing)
+            state.update(tuple(reading))
+            yield pd.DataFrame([(*key, *reading)], columns=["task_id", *reading._fields])
+
+        buffering, summaries = self._relayed(self._summaries(self._watermarked(stream, end_passes_events=True)))
+        readings = summaries.groupBy("task_id").applyInPandasWithState(
+            advance, f"task_id bigint, {_READING}", _READING, "update", GroupStateTimeout.NoTimeout
+        )
+        # The rows are readings and not increments, so a repeated batch only writes them again.
+        return [buffering, readings.writeStream.outputMode("update").foreachBatch(self._store)]
 
     def result(self) -> DataFrame:
         """``n``, ``closed``, ``rate`` and ``seconds_left``. The rate is smoothed while a task is open, then overall."""
-        return self._readings(self._tasks.read())
-
-    def provisional_result(self) -> DataFrame:
-        """``result`` with the held events applied too: up to date, but open to correction by late arrivals."""
-        held, summaries = self._held.read(), pin(self._tasks.read())
-        settled_until = summaries.select("task_id", F.col("ts").alias("settled_until"))
-        unapplied = held.join(settled_until, "task_id", "left").where("settled_until IS NULL OR ts > settled_until")
-        updated = self._summarise(unapplied.unionByName(summaries, allowMissingColumns=True))
-        return self._readings(updated.unionByName(summaries.where(is_kind(CLOSE))))
-
-    def _readings(self, summaries: DataFrame) -> DataFrame:
-        n = F.col("delta")
-        overall, smoothed = F.try_divide(n, to_seconds(F.col("earlier_us"))), F.try_divide(F.lit(1), "earlier_average")
-        rate = F.when(is_kind(CLOSE) | F.col("earlier_average").isNull(), overall).otherwise(smoothed)
-        seconds_left = F.try_divide(credible_total(n, F.col("total")) - n, rate)
-        return summaries.select(
-            "task_id",
-            n.alias("n"),
-            is_kind(CLOSE).alias("closed"),
-            rate.alias("rate"),
-            seconds_left.alias("seconds_left"),
-        )
+        return _report(self._tasks.read())
 
-    def _apply(self, events: DataFrame, step: _Step) -> DataFrame:
-        return self._summarise(events)
-
-    def _summarise(self, events: DataFrame) -> DataFrame:
-        # An open task's summary is a start at its count. The time before it counts until the next restart.
-        closed_earlier = is_kind(CLOSE) & F.col("earlier_us").isNotNull()
-        applied = applied_events(events, "earlier_us", "earlier_average").where(~closed_earlier)
-        readings = with_readings(applied).with_columns(sample=speed_sample())
-        figures = "kind", "n", "stated_total", "elapsed_us", "stretch_no"
-        rows = (
-            readings.keep(*figures, "applied", "sample", "earlier_us", "earlier_average")
-            .scan("average", self._average)
-            .to_df()
-        )
-        tasks = rows.groupBy("task_id").agg(
-            at_last_event("event_id", "ts", "average", *figures).alias("last"), F.max("earlier_us").alias("earlier_us")
-        )
-        still_counts = F.when(F.col("stretch_no") == 0, F.col("earlier_us"))
-        return tasks.select("task_id", "earlier_us", "last.*").select(
-            "task_id",
-            "event_id",
-            "ts",
-            F.when(is_kind(CLOSE), CLOSE).otherwise(START).alias("kind"),
-            F.col("n").alias("delta"),
-            F.col("stated_total").alias("total"),
-            (F.col("elapsed_us") + F.coalesce(still_counts, F.lit(0))).alias("earlier_us"),
-            F.col("average").alias("earlier_average"),
-        )
+    def provisional_result(self, recent: DataFrame) -> DataFrame:
+        """``result`` with a table of ``recent`` events applied too: up to date, but open to late corrections.
+
+        The table must hold all events received since the watermark's time, and may hold older ones.
+        """
+        tasks, smoothing = self._tasks.read(), self._smoothing
+        events = self._on_time(recent).join(tasks.select("task_id", "last_us"), "task_id", "left")
+        new = events.where(F.col("last_us").isNull() | (F.unix_micros("ts") > F.col("last_us")))
+
+        def advance(key: tuple, stored: pd.DataFrame, summaries: pd.DataFrame) -> pd.DataFrame:
+            fields = [None if pd.isna(value) else value for row in stored.itertuples(False) for value in row[1:]]
+            return pd.DataFrame([(*key, *_after(_Reading(*fields), [summaries], smoothing))], columns=stored.columns)
+
+        summaries = self._summaries(new.withColumn("clock", _clock("ts"))).groupBy("task_id")
+        return _report(self._tasks.read().groupBy("task_id").cogroup(summaries).applyInPandas(advance, tasks.schema))
+
+    def _summaries(self, events: DataFrame) -> DataFrame:
+        return _summarised(_buckets(events, self._bucket_seconds), self._smoothing)
+
+    def _store(self, readings: DataFrame, number: int) -> None:
+        self._tasks.upsert(readings)
 
 
 class ThrottleStream(_MeterStream):
-    """Appends the updates that a ``Throttle`` keeps to a table, each once."""
+    """Appends the updates that a ``Throttle`` keeps to a table, each once.
+
+    Whether an update is kept depends on all before it, so one worker steps through a task's buckets of a batch.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, throttle: Throttle = Throttle(), max_delay: float = MAX_DELAY_SECONDS
+        self,
+        spark: SparkSession,
+        folder: str,
+        throttle: Throttle = Throttle(),
+        max_delay: float = MAX_DELAY_SECONDS,
+        bucket_seconds: float = BUCKET_SECONDS,
     ) -> None:
-        super().__init__(spark, folder, max_delay, f"earlier_state struct<{THROTTLE_STATE}>")
-        self._throttle = throttle
-        schema = "event_id bigint, task_id bigint, advance double, gap_s double, threshold double"
-        self._kept = BatchTable(spark, f"{self.folder}/kept", schema)
+        super().__init__(spark, folder, max_delay)
+        self._throttle, self._bucket_seconds, self._kept = throttle, bucket_seconds, f"{self.folder}/kept"
+        Storage().make_folder(self._kept)
 
-    def result(self) -> DataFrame:
-        return self._kept.read()
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        step = self._throttle.step
+
+        def advance(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            closed, *throttled = state.get if state.exists else [False]
+            buckets = sorted((row[1:] for batch in batches for row in batch.to_numpy()), key=lambda row: row[0][0])
+            kept = []
+            for at_us, event_id, kind, gain in (event for lists in buckets for event in zip(*map(_to_list, lists))):
+                if closed:
+                    break
+                *throttled, advance, gap_s = step(throttled, (kind, at_us, gain))
+                closed = kind == CLOSE
+                if advance is not None:
+                    kept.append((event_id, *key, advance, gap_s, throttled[-1]))
+            state.update((closed, *throttled))
+            if kept:
+                yield pd.DataFrame(kept, columns=["event_id", "task_id", "advance", "gap_s", "threshold"])
+
+        gains = F.transform("events", lambda event: F.greatest(event["increment"], F.lit(0.0))).alias("gain")
+        buckets = _buckets(self._watermarked(stream, end_passes_events=True), self._bucket_seconds)
+        buffering, relayed = self._relayed(
+            buckets.select("task_id", "events.at_us", "events.event_id", "events.kind", gains)
+        )
+        state_type = "closed boolean, mark_us bigint, unreported double, threshold double"
+        kept = relayed.groupBy("task_id").applyInPandasWithState(
+            advance, _KEPT, state_type, "append", GroupStateTimeout.NoTimeout
+        )
+        return [buffering, kept.writeStream.format("parquet").option("path", self._kept)]
 
-    def _apply(self, events: DataFrame, step: _Step) -> DataFrame:
-        states = pin(with_throttle_state(applied_events(events, "earlier_state"), self._throttle, seed="earlier_state"))
-        self._kept.append(kept_updates(states), step.name)
-        kind = F.when(is_kind(CLOSE), CLOSE).otherwise("summary").alias("kind")
-        return _last_per_task(states, kind, F.col("state").alias("earlier_state"))
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(_KEPT).parquet(escape_glob(self._kept))
 
 
 class StallStream(_MeterStream):
-    """Appends one alert for each silence of ``stall_seconds`` in an open task, whether or not it ever ends."""
+    """Appends one alert for each silence of ``stall_seconds`` in an open task, whether or not it ever ends.
+
+    A silence is the end of a session of events. A close keeps its session open for ``remember_closed`` seconds, so
+    that the task's later events fall into it and raise nothing; then the task leaves the state.
+    """
 
     def __init__(
         self,
@@ -201,34 +207,121 @@ class StallStream(_MeterStream):
         folder: str,
         stall_seconds: float = STALL_SECONDS,
         max_delay: float = MAX_DELAY_SECONDS,
+        remember_closed: float = REMEMBER_CLOSED_SECONDS,
     ) -> None:
         super().__init__(spark, folder, max_delay)
-        self._stall_us = to_micros(stall_seconds)
-        self._alerts = BatchTable(spark, f"{self.folder}/alerts", "event_id bigint, task_id bigint, alert_at timestamp")
+        self._stall_us, self._closed_us = to_micros(stall_seconds), to_micros(remember_closed)
+        self._alerts = f"{self.folder}/alerts"
+        Storage().make_folder(self._alerts)
+
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        # Spark joins an event to a session that ends at that very moment, but a gap of exactly this length is a stall.
+        gap = F.when(is_kind(CLOSE), _span(self._closed_us)).otherwise(f"{1000 * self._stall_us - 1} microseconds")
+        sessions = (
+            self._watermarked(stream, end_passes_events=False)
+            .groupBy("task_id", F.session_window("clock", gap))
+            .agg(F.max(F.struct("ts", "event_id")).alias("last"), F.bool_or(is_kind(CLOSE)).alias("closed"))
+        )
+        alert_at = F.timestamp_micros(F.unix_micros("last.ts") + self._stall_us).alias("alert_at")
+        alerts = sessions.where(~F.col("closed")).select("last.event_id", "task_id", alert_at)
+        return [alerts.writeStream.format("parquet").option("path", self._alerts)]
 
     def result(self) -> DataFrame:
         """The ``event_id`` and ``task_id`` of the event before each silence, and the due time ``alert_at``."""
-        return self._alerts.read()
-
-    def _tasks_to_update(self, settled: DataFrame, step: _Step) -> DataFrame:
-        may_fall_due = self._tasks.batches.read().where(F.unix_micros("ts") + self._stall_us > step.old_horizon)
-        return settled.select("task_id").union(may_fall_due.select("task_id"))
-
-    def _apply(self, events: DataFrame, step: _Step) -> DataFrame:
-        applied = applied_events(events).to_df()
-        last = pin(_last_per_task(applied, "kind"))
-        ended = applied.where(F.col("gap_us") >= self._stall_us).select("previous_id", "task_id", "previous_us")
-        lasting = last.where(~is_kind(CLOSE)).select("event_id", "task_id", F.unix_micros("ts").alias("since_us"))
-        # An alert belongs to the one step in which the horizon passes its due time.
-        due = F.col("since_us") + self._stall_us
-        alerts = lasting.union(ended).where((due > step.old_horizon) & (due <= step.new_horizon))
-        self._alerts.append(alerts.select("event_id", "task_id", F.timestamp_micros(due).alias("alert_at")), step.name)
-        return last
-
-
-def _last_per_task(events: DataFrame, *columns: str | Column) -> DataFrame:
-    return (
-        events.groupBy("task_id")
-        .agg(at_last_event("event_id", "ts", *columns).alias("last"))
-        .select("task_id", "last.*")
+        schema = "event_id bigint, task_id bigint, alert_at timestamp"
+        return self.spark.read.schema(schema).parquet(escape_glob(self._alerts))
+
+
+def _clock(time: str) -> Column:
+    return F.timestamp_millis(F.unix_micros(time))
+
+
+def _span(micros: int) -> str:
+    return f"{micros} milliseconds"
+
+
+def _to_list(values: Any) -> list:
+    return values if isinstance(values, list) else values.tolist()
+
+
+def _buckets(events: DataFrame, seconds: float) -> DataFrame:
+    """The distinct ``events`` of each task and stretch of time, in order."""
+    event = F.struct(
+        F.unix_micros("ts").alias("at_us"), "event_id", "kind", increment().alias("increment"), "delta", "total"
+    )
+    buckets = events.groupBy("task_id", F.window("clock", _span(to_micros(seconds))))
+    return buckets.agg(F.sort_array(F.collect_set(event)).alias("events")).drop("window")
+
+
+def _summarised(buckets: DataFrame, smoothing: float) -> DataFrame:
+    """What each bucket, up to its first close, does to a reading. Only the gap before its first event is left open.
+
+    The average becomes ``decay * average + offset``, and starts from ``first_sample`` if there was none.
+    """
+
+    def step(so_far: Column, event: Column) -> Column:
+        gap_us, restarts = event["at_us"] - so_far["last_us"], event["kind"].isin(START, RESET)
+        sample = F.when((event["increment"] > 0) & (gap_us > 0), to_seconds(gap_us) / event["increment"])
+        initial = F.coalesce(F.when(event["kind"] == START, event["delta"]), F.lit(0.0))
+        active_us = F.when(event["kind"] == UNPAUSE, 0).otherwise(gap_us)
+        after = _record(
+            last_us=event["at_us"],
+            restarted=so_far["restarted"] | restarts,
+            n=F.when(restarts, initial).otherwise(so_far["n"] + F.coalesce(event["increment"], F.lit(0.0))),
+            elapsed_us=F.when(restarts, 0).otherwise(so_far["elapsed_us"] + active_us),
+            total=F.coalesce(event["total"], so_far["total"]),
+            first_sample=F.coalesce(so_far["first_sample"], sample),
+            decay=F.when(sample.isNull(), so_far["decay"]).otherwise((1 - smoothing) * so_far["decay"]),
+            offset=F.coalesce(smoothing * sample + (1 - smoothing) * so_far["offset"], so_far["offset"]),
+            closed=event["kind"] == CLOSE,
+        )
+        return F.when(so_far["closed"], so_far).otherwise(after)
+
+    first, unknown = F.col("events")[0], F.lit(None).cast("double")
+    nothing = _record(
+        last_us=first["at_us"],
+        restarted=False,
+        n=0.0,
+        elapsed_us=F.lit(0).cast("bigint"),
+        total=unknown,
+        first_sample=unknown,
+        decay=1.0,
+        offset=0.0,
+        closed=False,
     )
+    opening = _record(first_us=first["at_us"], first_increment=first["increment"], unpauses=first["kind"] == UNPAUSE)
+    both = buckets.select("task_id", opening.alias("opening"), F.aggregate("events", nothing, step).alias("rest"))
+    return both.select("task_id", "opening.*", "rest.*")
+
+
+def _record(**fields: Any) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
+def _after(reading: _Reading, summaries: Iterable[pd.DataFrame], smoothing: float) -> _Reading:
+    buckets = (dict(zip(frame.columns, row)) for frame in summaries for row in frame.to_numpy(object).tolist())
+    return reduce(partial(_merge, smoothing), sorted(buckets, key=lambda bucket: bucket["first_us"]), reading)
+
+
+def _merge(smoothing: float, reading: _Reading, bucket: dict) -> _Reading:
+    """The reading after one more bucket. pandas has turned the bucket's nulls into NaN."""
+    if reading.closed:
+        return reading
+    gap_us, average = 0 if reading.last_us is None else bucket["first_us"] - reading.last_us, reading.average
+    if gap_us > 0 and bucket["first_increment"] > 0:
+        average = blend(average, gap_us / MICROS_PER_SECOND / bucket["first_increment"], smoothing)
+    if pd.notna(bucket["first_sample"]):
+        average = bucket["decay"] * (bucket["first_sample"] if average is None else average) + bucket["offset"]
+    n, elapsed_us = bucket["n"], bucket["elapsed_us"]
+    if not bucket["restarted"]:
+        n, elapsed_us = reading.n + n, reading.elapsed_us + (0 if bucket["unpauses"] else gap_us) + elapsed_us
+    total = bucket["total"] if pd.notna(bucket["total"]) else reading.total
+    return _Reading(bucket["last_us"], n, elapsed_us, total, average, bucket["closed"])
+
+
+def _report(readings: DataFrame) -> DataFrame:
+    n = F.col("n")
+    overall, smoothed = F.try_divide(n, to_seconds(F.col("elapsed_us"))), F.try_divide(F.lit(1), "average")
+    rate = F.when(F.col("closed") | F.col("average").isNull(), overall).otherwise(smoothed)
+    seconds_left = F.try_divide(credible_total(n, F.col("total")) - n, rate)
+    return readings.select("task_id", "n", "closed", rate.alias("rate"), seconds_left.alias("seconds_left"))

@@ -6,15 +6,17 @@ import statistics
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from boxsift.functions.python import to_values
+from boxsift.functions.python import OnArrays, OnColumns, to_values
 from boxsift.operators import apply, grouped, windows
 from boxsift.operators.observe import copy_and_count
+from boxsift.operators.ordered import running_count
 from boxsift.operators.sequences import Ordered
-from tests.support import assert_same_rows, rows_of, table_of
+from tests.support import assert_same_rows, final_plan, rows_of, table_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -102,9 +104,59 @@ def test_whole_groups_are_applied_as_in_pandas(df, frame):
     assert observation.get == {"n_groups": frame["key"].nunique()}
 
 
-def test_a_group_too_large_for_one_task_is_refused(df):
-    with pytest.raises(grouped.GroupTooLarge):
-        grouped.group_apply(df, ["key"], lambda group: group, df.schema, max_group_rows=50)
+def test_a_group_of_millions_of_rows_comes_whole(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10_000})
+    rows = spark.range(2_000_003).select(F.least("id", F.lit(2)).alias("key"))
+    assert rows_of(grouped.group_aggregate(rows, ["key"], len, "int")) == [(0, 1), (1, 1), (2, 2_000_001)]
+
+
+def test_a_group_function_may_return_nothing_a_record_or_a_table(spark):
+    returns = {
+        "a": None,
+        "b": pd.Series({"n": 1, "text": "series"}),
+        "c": {"n": 2**60 + 1, "text": None},
+        "d": pd.DataFrame({"n": [3, 4], "text": "table"}),
+        "e": pd.DataFrame(),
+    }
+    df, observation = table_of(spark, [(key,) for key in [*returns, None] * 9], "key string"), Observation()
+    result = grouped.group_apply(
+        df, ["key"], lambda rows: returns[rows.iat[0, 0]], "n bigint, text string", with_keys=True, observation=observation
+    )
+    assert rows_of(result) == [("b", 1, "series"), ("c", 2**60 + 1, None), ("d", 3, "table"), ("d", 4, "table")]
+    assert observation.get == {"n_groups": 5}
+    assert rows_of(grouped.group_apply(df, ["key"], lambda _: None, "n int")) == []
+
+
+def test_functions_on_arrays_and_columns_make_no_call_per_cell(spark):
+    df = table_of(spark, [(1, None), (2, 3)], "a bigint, b bigint")
+    on_arrays = apply.map_cells(df, ["a", "b"], OnArrays(lambda cells: pc.negate(cells)), "int")
+    on_columns = apply.map_cells(df, ["a", "b"], OnColumns(lambda cell: -cell), "int")
+    assert rows_of(on_arrays) == rows_of(on_columns) == [(-2, -3), (-1, None)]
+    assert "Python" not in final_plan(on_columns)
+
+
+def test_an_expanding_function_of_the_callers_own_figure(df, frame):
+    positives = {"n_positive": running_count(F.col("value") > 0)}
+    result = windows.expanding_apply(
+        df, ["place"], "value", lambda so_far, n_positive: n_positive, min_values=0, own_figures=positives
+    )
+    assert_same_rows(result.drop("n_values"), tuples(frame, (frame["value"] > 0).cumsum()))
+
+
+def test_a_long_series_is_expanded_in_order_and_in_blocks(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10_000})
+    series, observation = spark.range(100_050), Observation()
+    result = windows.expanding_apply_to_values(
+        series,
+        ["id"],
+        "id",
+        lambda values: values.tolist() == list(range(len(values))),
+        min_values=100_001,
+        result_type="boolean",
+        block_rows=20_000,
+        observation=observation,
+    )
+    assert result.toArrow()["result"].drop_null().to_pylist() == [True] * 50 and observation.get == {"n_windows": 50}
 
 
 def test_pieces_are_small_and_hold_one_group_each(df, frame):
@@ -175,7 +227,8 @@ def test_an_expanding_variance(df, frame):
 
 
 def test_an_expanding_function_of_the_values_themselves(df, frame):
-    result = windows.expanding_apply_to_values(df, ["place"], "value", statistics.median, ["key"], min_values=2)
+    result = windows.expanding_apply_to_values(df, ["place"], "value", statistics.median, ["key"], 2, block_rows=9)
+    result = result.drop("n_values")
     wanted = frame.groupby("key")["value"].transform(lambda values: values.expanding(2).median())
     assert_same_rows(result, tuples(frame, wanted))
 

@@ -1,5 +1,6 @@
 """Sliced groups must give exactly what a plain loop over each group gives."""
 
+import math
 import random
 from collections import Counter
 from itertools import accumulate, groupby
@@ -18,7 +19,8 @@ from boxsift.operators.ordered import (
     running_min,
     running_sum,
 )
-from boxsift.operators.recurrence import Recurrence
+from boxsift.operators.recurrence import MovingAverage, Recurrence
+from boxsift.operators.throttle import Throttle, throttle_events
 from tests.support import assert_same_rows, rows_of, table_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -145,3 +147,26 @@ def test_a_group_starts_from_the_seed_on_its_first_row(spark):
     counting = Recurrence(lambda state, _: state + 1, ["id"], "bigint", seed="seed")
     result = OrderedGroups.of(numbers, ["key"], ["id"]).scan("n", counting).to_df()
     assert rows_of(result, "id", "n") == [(n, 1001 + n) for n in range(100)]
+
+
+def test_a_moving_average_takes_one_pass_and_stays_infinite(spark, monkeypatch):
+    passes, values = count_passes(monkeypatch), [math.inf if n == 300 else float(n) for n in range(500)]
+    series = OrderedGroups.of(table_of(spark, enumerate(values), "id int, value double"), [], ["id"])
+    result = series.scan("average", MovingAverage("value", 0.01)).to_df().drop("value")
+    assert_same_rows(result, enumerate(accumulate(values, lambda average, value: 0.01 * value + 0.99 * average)))
+    assert len(passes) == 1
+
+
+@pytest.mark.parametrize(("min_advance", "most_passes"), [(5.0, 5), (None, 16)])
+def test_a_dense_task_is_throttled_exactly_and_in_few_passes_if_the_threshold_is_fixed(
+    spark, monkeypatch, configure, min_advance, most_passes
+):
+    configure({"spark.sql.shuffle.partitions": 16, "spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    passes, throttle = count_passes(monkeypatch), Throttle(min_advance)
+    events = spark.range(4001).selectExpr(
+        "id AS event_id", "1L AS task_id", "timestamp_micros(id * 2711) AS ts", "'update' AS kind", "0.3D AS delta"
+    )
+    states = accumulate([None, *(("update", n * 2711, 0.3) for n in range(4001))], throttle.step)
+    wanted = [(n, 1, *state[3:], state[2]) for n, state in enumerate(states, -1) if state and state[3] is not None]
+    assert rows_of(throttle_events(events.withColumn("total", F.lit(0.0)), throttle)) == wanted
+    assert len(passes) <= most_passes

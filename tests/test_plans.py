@@ -3,13 +3,15 @@
 import bisect
 import importlib
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import timedelta
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
 
 from boxsift.cli import jobs
-from boxsift.plans import downloads_sql, resumable_sql, subsets_sql
+from boxsift.plans import downloads_sql, exports_sql, resumable_sql, subsets_sql
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, tuples_of
 
@@ -23,6 +25,7 @@ WITHOUT_SQL = {
     "approx_fetch_time_quantiles",
     "approx_subset_sizes",
     "download_from_live_hosts",
+    "export_with_call_journal",
     "fetch_paced",
     "list_failed_rows",
     "replay_meter_lines",
@@ -98,6 +101,17 @@ def test_paced_calls_are_a_second_apart_and_waste_no_slot(runs, name):
     assert sorted(calls["start_s"].to_pylist()) == list(range(len(calls)))
 
 
+@of_job("export_with_call_journal")
+def test_journalled_calls_are_paced_and_count_the_urls_done(runs, name):
+    journal = runs.result(name)
+    fixed = journal.drop_columns(["called_at", "elapsed_ms", "n_done"])
+    assert_same_rows(fixed, runs.sql(exports_sql.JOURNALLED_CALLS))
+    calls = journal.sort_by("called_at").to_pylist()
+    assert all(b["called_at"] - a["called_at"] >= timedelta(seconds=1) for a, b in pairwise(calls))
+    ends = sorted({call["original_url"]: call["called_at"] for call in calls}.values())
+    assert all(call["n_done"] == bisect.bisect(ends, call["called_at"]) and call["elapsed_ms"] >= 0 for call in calls)
+
+
 @of_job("resumable_map")
 def test_sizes_are_parsed_in_two_runs(runs, name):
     sizes = runs.result(name)
@@ -118,8 +132,11 @@ def test_unparsed_sizes_are_listed_with_their_errors(runs, name):
     "export_box_table",
     "export_label_tables",
     "export_union_subset",
+    "fetch_urls",
+    "group_apply_record",
     "observe_rows",
     "restart_map",
+    "resumable_transform_columns",
     "retry_until_done",
     "stream_stalls",
     "tune_smoothing_factor",

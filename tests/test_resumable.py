@@ -2,7 +2,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from boxsift.operators.resumable import ResumableColumnJob, ResumableJob, RowsFailed
+from boxsift.operators.resumable import ColumnsFailed, ResumableColumnJob, ResumableJob, RowsFailed
 from boxsift.operators.waves import Waves
 from boxsift.sources.stores import BatchTable
 from tests.support import assert_same_rows, rows_of, table_of
@@ -101,3 +101,26 @@ def test_a_column_job_goes_on_with_the_column_that_failed(spark, tmp_path):
     job.restart()
     job.apply(table, ["a"], total, plus=1)
     assert rows_of(job.results()) == [("a", 4, 1)]
+
+
+def test_new_columns_are_kept_through_a_failure_and_never_made_twice(spark, tmp_path):
+    def as_number(column, plus):
+        return column.withColumn("value", F.col("value").cast("int") + plus)
+
+    table, job = table_of(spark, [(1, "x", "5"), (2, "4", "6")], "id int, a string, b string"), str(tmp_path)
+    with pytest.raises(ColumnsFailed, match="the first being a"):
+        ResumableColumnJob(spark, job).transform(table, "id", ["a", "b"], as_number, plus=0)
+    job = ResumableColumnJob(spark, job)
+    assert job.transform(table.replace("x", "3"), "id", ["a", "b"], as_number, plus=100) == ["a"]
+    assert rows_of(job.transformed("id", ["a", "b"])) == [(1, 103, 5), (2, 104, 6)]
+    job.restart()
+    assert job.transform(table, "id", ["b"], as_number, plus=1) == ["b"]
+
+
+@pytest.mark.parametrize("keys", [[1, 1], [1, None]])
+def test_a_null_or_repeated_key_is_refused(spark, tmp_path, open_job, keys):
+    table = table_of(spark, [(key,) for key in keys], "id int")
+    with pytest.raises(ValueError, match="The key id"):
+        open_job().map(table, "id", str, "string")
+    with pytest.raises(ValueError, match="The key id"):
+        ResumableColumnJob(spark, str(tmp_path)).transform(table, "id", ["id"], lambda column: column)

@@ -53,6 +53,12 @@ def test_in_a_product_the_last_input_varies_fastest(spark, lists):
     assert not any(join in final_plan(product) for join in ("Cartesian", "NestedLoop"))
 
 
+def test_a_product_is_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = final_plan(sequences.cross_product(sequence(spark, "a", [1, 2]), sequence(spark, "b", [3, 4, 5])))
+    assert "hashpartitioning" not in plan[: plan.index("Generate")]
+
+
 def test_inputs_may_not_share_column_names(spark):
     with pytest.raises(ValueError, match="a_place"):
         sequences.zip_by_position(sequence(spark, "a", [1]), sequence(spark, "a", [2]))

@@ -70,29 +70,29 @@ def test_a_stream_with_a_fixed_threshold_equals_the_batch_job(spark, data_root,
     assert rows_of(streamed) == rows_of(throttle_events(on_time, throttle))
 
 
-def test_a_stop_between_any_two_commits_changes_nothing(spark, folder, deliver):
+def test_a_stop_before_a_commit_changes_nothing(spark, tmp_path, folder, deliver):
     for batch in range(3):
-        events = [event(n, 1, n) for n in range(10 * batch, 10 * batch + 10)]
-        deliver(
-            ThrottleStream(spark, folder, Throttle(min_advance=3), max_delay=4),
-            SCHEMAS["progress_events"],
-            events,
-            stop_after=batch + 1,
-        )
-    job = ThrottleStream(spark, folder, Throttle(min_advance=3), max_delay=4)
-    job.finish()
-    job.finish()
+        job = ThrottleStream(spark, folder, Throttle(min_advance=3), max_delay=4, bucket_seconds=2)
+        if batch == 2:
+            job.finish()
+        # Without its last commit a query looks as if it had been stopped after writing its output.
+        for commits in tmp_path.glob("job/queries/*/commits"):
+            last = max(int(file.name) for file in commits.glob("[0-9]*"))
+            (commits / str(last)).unlink()
+            (commits / f".{last}.crc").unlink(missing_ok=True)
+        deliver(job, SCHEMAS["progress_events"], [event(n, 1, n) for n in range(10 * batch, 10 * batch + 10)])
     assert rows_of(job.result(), "event_id", "advance") == [(n, 3) for n in range(2, 30, 3)]
 
 
-def test_provisional_readings_include_the_events_still_held(spark, folder, deliver, monkeypatch):
-    monkeypatch.setattr("boxsift.streaming.meters._MAX_HELD_BATCHES", 1)
-    job, schema = ProgressStream(spark, folder, max_delay=20), SCHEMAS["progress_events"]
+def test_a_busy_task_is_buffered_in_buckets_and_can_be_read_provisionally(spark, tmp_path, folder, deliver):
+    job, schema = ProgressStream(spark, folder, max_delay=20, bucket_seconds=2), SCHEMAS["progress_events"]
     deliver(job, schema, [event(1, 1, 0), event(2, 2, 0, "close"), event(3, 1, 15), event(4, 1, 30)])
+    assert spark.read.format("statestore").load(f"{folder}/queries/0").where("key.task_id = 1").count() == 2
     deliver(job, schema, [event(5, 3, 40), event(6, 2, 40), event(4, 1, 30)])
     assert rows_of(job.result(), "task_id", "n", "closed") == [(1, 2, False), (2, 0, True)]
-    provisional = rows_of(job.provisional_result())
+    provisional = rows_of(job.provisional_result(spark.read.parquet(str(tmp_path / "inbox"))))
     job.finish()
+    deliver(job, schema, [])
     assert rows_of(job.result()) == provisional and [row[:2] for row in provisional] == [(1, 3), (2, 0), (3, 1)]
 
 
@@ -102,11 +102,19 @@ def test_an_alert_does_not_wait_for_the_silent_task(spark, folder, deliver):
     assert rows_of(job.result()) == []
     deliver(job, schema, [event(5, 2, 9, delay=17), event(6, 1, 5, delay=22), event(7, 4, 30)])
     assert rows_of(job.result(), "event_id") == [(1,)]
-    deliver(job, schema, [event(8, 1, 39)])
     job.finish()
+    deliver(job, schema, [event(8, 1, 39), event(9, 3, 25, delay=14)])
     assert rows_of(job.result(), "event_id") == [(1,), (5,)]
 
 
+def test_a_sender_whose_clock_is_ahead_makes_no_other_event_late(spark, folder, deliver):
+    job, schema = StallStream(spark, folder, max_delay=20), SCHEMAS["progress_events"]
+    deliver(job, schema, [event(1, 1, 0), event(2, 2, 5000, delay=-5000)])
+    job.finish()
+    deliver(job, schema, [event(3, 1, 5), event(4, 1, 15), event(5, 1, 24.999999, "close")])
+    assert rows_of(job.result(), "event_id") == [(3,)]
+
+
 def test_a_url_joins_the_manifest_once_as_soon_as_its_image_qualifies(spark, folder, deliver):
     dataset, schema = small_dataset(spark), "line_no bigint, image_id string, label_name string"
     job = IntersectionStream(folder, dataset.classes, dataset.catalog, ["Football", "Person"])

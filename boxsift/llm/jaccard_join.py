@@ -34,7 +34,7 @@ from boxsift.llm.components import relabel
 from boxsift.llm.linking import connect
 from boxsift.llm.shared_keys import shared_keys
 from boxsift.operators.skew import broadcast_if_small, join_summary
-from boxsift.sources.scratch import materialize
+from boxsift.sources.scratch import materialize, stored_alone
 
 PARTS = 3
 
@@ -144,6 +144,7 @@ def drop_near_duplicates(docs: DataFrame, measure: ShingleJaccard = ShingleJacca
     return docs.join(broadcast_if_small(later), docs["doc_id"] == later["id"], "left_anti")
 
 
+@stored_alone
 def _linked_documents(docs: DataFrame, measure: ShingleJaccard) -> DataFrame:
     def signatures(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         rows, keys = measure.keys(batch["text"])

@@ -18,7 +18,7 @@ from boxsift.llm.batches import strings_of, text_function
 from boxsift.llm.columns import with_fields
 from boxsift.llm.sampling import chance_of
 from boxsift.operators.skew import join_summary
-from boxsift.sources.scratch import materialize
+from boxsift.sources.scratch import materialize, temporary_tables
 
 UNDETERMINED = "und"
 PREDICTION = "struct<lang_pred: string, score: double, bits_per_char: double, rejected: boolean>"
@@ -43,6 +43,7 @@ class LanguageModels(NamedTuple):
     sharpness: float
 
 
+@temporary_tables()
 def fit_languages(
     labelled: DataFrame, order: int = 4, chars_per_language: int = 3_000_000, false_rejections: float = 0.001
 ) -> LanguageModels:

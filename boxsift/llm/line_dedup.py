@@ -35,7 +35,7 @@ from boxsift.llm.edit_distance import within_distance
 from boxsift.llm.linking import connect
 from boxsift.llm.shared_keys import shared_keys
 from boxsift.operators.skew import broadcast_if_small, join_null_safe, join_summary
-from boxsift.sources.scratch import materialize
+from boxsift.sources.scratch import materialize, stored_alone
 
 _DOC_KEY = ("doc_id", "text_hash")
 _PLACE = (*_DOC_KEY, "line_no")
@@ -89,6 +89,11 @@ def drop_repeated_lines(docs: DataFrame, measure: FuzzyLines = FuzzyLines(), min
     and a document that loses every line stays with an empty text. Repeated rows are one document and come out alike.
     An empty table gives no rows. Only the text of candidate lines is moved for comparison.
     """
+    return _without_lines(docs, _repeated_lines(docs, measure, min_bytes))
+
+
+@stored_alone
+def _repeated_lines(docs: DataFrame, measure: FuzzyLines, min_bytes: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
 
     def named_lines(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
@@ -113,13 +118,12 @@ def drop_repeated_lines(docs: DataFrame, measure: FuzzyLines = FuzzyLines(), min
         texts.mapInArrow(list_lines, "doc_id bigint, text_hash bigint, line_no int, id bigint, check bigint")
     )
     stars = materialize(shared_keys(texts.select("text"), block_keys))
-    dropped = materialize(
+    return (
         join_summary(occurrences, _keepers(texts, occurrences, stars, measure), _LINE_KEY)
         .where(F.struct(*_PLACE) != F.col("keeper"))
         .groupBy(*_DOC_KEY)
         .agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
     )
-    return _without_lines(docs, dropped)
 
 
 def normalised_lines(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:

@@ -16,7 +16,7 @@ from boxsift.llm.columns import boxed, text_or_empty, unboxed, word_count
 from boxsift.operators.sequences import enumerate_rows
 from boxsift.operators.skew import broadcast_if_small, join_null_safe
 from boxsift.session import shuffle_partitions
-from boxsift.sources.scratch import materialize
+from boxsift.sources.scratch import materialize, stored_alone
 
 _ROW_KEY = ("doc_id", "row_hash")
 
@@ -29,6 +29,7 @@ def schedules_in_turn(docs: DataFrame, schedules: Sequence[Sequence[float]]) ->
     return numbered.select("source", choices[(F.col("pos") % len(schedules)).cast("int")].alias("schedule"))
 
 
+@stored_alone
 def plan_mix(
     docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
 ) -> DataFrame:

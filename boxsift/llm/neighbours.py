@@ -18,7 +18,7 @@ from boxsift.llm.batches import ranges, run_starts
 from boxsift.llm.columns import literal_table
 from boxsift.llm.forest import Forest, grow_forest
 from boxsift.llm.sampling import bounded_sample
-from boxsift.sources.scratch import materialize
+from boxsift.sources.scratch import materialize, stored_alone
 
 _MIN_SAMPLED_ROWS_PER_LEAF = 8
 _SCORES_AT_ONCE = 1 << 20
@@ -45,6 +45,7 @@ class ForestSearch:
     seed: int = 0
 
 
+@stored_alone
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, search: ForestSearch = ForestSearch()) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` best rows found for each query.
 

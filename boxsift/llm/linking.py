@@ -11,13 +11,14 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxsift.functions.numbers import whole_quotient
 from boxsift.llm.batches import Ragged, in_slices, offsets_of, run_starts
 from boxsift.llm.components import connected_components, relabel
-from boxsift.operators.skew import broadcast_if_small, join_summary
+from boxsift.operators.ordered import OrderedGroups, running_sum
+from boxsift.operators.skew import join_summary
 from boxsift.sources.scratch import materialize
 
 HUBS_TRIED = 3
@@ -81,21 +82,24 @@ def _unsettled_items(spokes: DataFrame, items: DataFrame, groups: DataFrame) ->
 def _links_in_tiles(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut the items into blocks. A tile is the items of one or two blocks whose keys span several groups there."""
 
-    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(in_slices(batches, "text", BLOCK_BYTES), TaskContext.get().partitionId() << 32):
-            keys, holders, label, mixed = _buckets(block["text"], block["label"].to_numpy(), similarity)
-            ids = pa.ListArray.from_arrays(holders.offsets, block["id"].take(holders.values))
-            columns = {"block": np.full(len(keys), number), "key": keys.view(np.int64), "ids": ids}
-            yield pa.record_batch({**columns, "label": pa.array(label, mask=mixed)})
+    def list_keys(block: pa.Table) -> pa.Table:
+        keys, holders, label, mixed = _buckets(block["text"].combine_chunks(), block["label"].to_numpy(), similarity)
+        ids = pa.ListArray.from_arrays(holders.offsets, block["id"].to_numpy()[holders.values])
+        columns = {"block": pa.repeat(block["block"][0], len(keys)), "key": keys.view(np.int64), "ids": ids}
+        return pa.table({**columns, "label": pa.array(label, mask=mixed)})
 
     def search(tile: pa.Table) -> pa.Table:
         rows = _search_tile(tile["text"].combine_chunks(), tile["label"].to_numpy(), similarity)
         return pa.table(dict(zip("ab", tile["id"].to_numpy()[rows])))
 
+    # Blocks are cut by a running total of bytes, so all are full however many partitions there are.
+    sizes = items.groupBy("home", "label", "id").agg(F.sum(F.octet_length("text")).alias("n_bytes"))
+    so_far = OrderedGroups.of(sizes, [], ["home", "label", "id"]).running(end=running_sum(F.col("n_bytes"))).to_df()
+    blocks = join_summary(items, so_far.select("id", whole_quotient(F.col("end"), BLOCK_BYTES).alias("block")), "id")
     # One row per key and block. Its label is null if the key's holders in that block are of several groups.
-    order = "home", "label", "id"
-    blocks = items.repartitionByRange(*order).sortWithinPartitions(*order)
-    holdings = materialize(blocks.mapInArrow(list_keys, "block bigint, key bigint, ids array<bigint>, label bigint"))
+    holdings = materialize(
+        blocks.groupBy("block").applyInArrow(list_keys, "block bigint, key bigint, ids array<bigint>, label bigint")
+    )
 
     # The blocks of a key's largest group are paired with its other blocks, but never with each other.
     largest = (

@@ -57,6 +57,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_small_buffers_and_tiles_lose_no_link(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(linking, "HUBS_TRIED", 1)
+    monkeypatch.setattr(linking, "BLOCK_BYTES", 8000)
     monkeypatch.setattr(shared_keys, "_BUFFERED_KEYS", 500)
     rows = hard_corpus()[:-2:2]
     assert_same_rows(near_duplicate_groups(documents(spark, rows)), brute_force(rows))

@@ -32,7 +32,7 @@ from boxsift.llm.batches import (
 )
 from boxsift.llm.components import relabel
 from boxsift.llm.linking import connect
-from boxsift.llm.shared_keys import shared_keys
+from boxsift.llm.shared_keys import members, shared_keys
 from boxsift.operators.skew import broadcast_if_small, join_summary
 from boxsift.sources.scratch import materialize, stored_alone
 
@@ -156,14 +156,14 @@ def _linked_documents(docs: DataFrame, measure: ShingleJaccard) -> DataFrame:
 
     def prune(items: DataFrame) -> DataFrame:
         """Texts that only quote a common passage share signatures, but have too few shingles that others have."""
-        stars = shared_keys(items.select("label", "text"), shingles_by_group)
+        stars = shared_keys(items.select("label", "text"), shingles_by_group, count_hubs=True)
         at_most = stars.groupBy(F.col("id").alias("label")).agg(F.sum("weight").alias("n_shared"))
         possible = 100 * F.col("n_shared") >= measure.percent * _n_shingles(measure)
         return join_summary(items, at_most, "label").where(possible).drop("n_shared")
 
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("id"), "text")
     stars = materialize(shared_keys(texts, signatures))
-    return connect(stars, join_summary(texts, stars.select("id").distinct(), "id", "left_semi"), measure, prune)
+    return connect(stars, join_summary(texts, members(stars), "id", "left_semi"), measure, prune)
 
 
 def _n_shingles(measure: ShingleJaccard) -> Column:

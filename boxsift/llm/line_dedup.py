@@ -33,7 +33,7 @@ from boxsift.llm.batches import (
 from boxsift.llm.columns import boxed, unboxed
 from boxsift.llm.edit_distance import within_distance
 from boxsift.llm.linking import connect
-from boxsift.llm.shared_keys import shared_keys
+from boxsift.llm.shared_keys import members, shared_keys
 from boxsift.operators.skew import broadcast_if_small, join_null_safe, join_summary
 from boxsift.sources.scratch import materialize, stored_alone
 
@@ -182,7 +182,7 @@ def _features(lines: list[bytes]) -> Ragged:
 def _keepers(texts: DataFrame, occurrences: DataFrame, stars: DataFrame, measure: FuzzyLines) -> DataFrame:
     """For each line that has a copy or a link, the place of the occurrence that stays for it, as ``keeper``."""
     lines = occurrences.groupBy(*_LINE_KEY).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
-    wanted = stars.select("id", F.lit(True).alias("wanted")).distinct()
+    wanted = members(stars).withColumn("wanted", F.lit(True))
     lines = materialize(join_summary(lines, wanted, "id", "left").where(F.col("wanted") | (F.col("copies") > 1)))
     candidates = materialize(
         lines.where("wanted").groupBy("id").agg(F.min(F.struct("check", "first")).alias("line")).select("id", "line.*")

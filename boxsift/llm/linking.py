@@ -43,9 +43,9 @@ def connect(
     ``stars`` is the stored result of ``shared_keys``, and ``items`` has the ``id`` and ``text`` of each item in it.
     ``prune`` gets items with the ``label`` of their group so far, and may drop those that cannot link to another.
     """
-    items, spokes = materialize(items), stars.where(F.col("id") != F.col("hub"))
-    groups = connected_components(_links_to_hubs(spokes, items, similarity))
-    unsettled = _unsettled_items(spokes, items, groups)
+    items = materialize(items)
+    groups = connected_components(_links_to_hubs(stars, items, similarity))
+    unsettled = _unsettled_items(stars, items, groups)
     if prune:
         unsettled = materialize(prune(unsettled))
     if unsettled.isEmpty():
@@ -53,7 +53,7 @@ def connect(
     return connected_components(_links_in_tiles(unsettled, similarity).union(groups))
 
 
-def _links_to_hubs(spokes: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_hubs(stars: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in in_slices(batches, "text"):
             texts = pa.concat_arrays([pairs["text"], pairs["hub_text"]]).dictionary_encode()
@@ -62,14 +62,14 @@ def _links_to_hubs(spokes: DataFrame, items: DataFrame, similarity: Similarity)
             yield pa.record_batch({"a": pairs["id"], "b": pairs["hub"]}).filter(similar)
 
     preference = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("weight"), "hub"))
-    tried = spokes.withColumn("preference", preference).where(F.col("preference") <= HUBS_TRIED).select("id", "hub")
+    tried = stars.withColumn("preference", preference).where(F.col("preference") <= HUBS_TRIED).select("id", "hub")
     hubs = items.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
     return tried.join(items, "id").join(hubs, "hub").mapInArrow(verify, _LINKS)
 
 
-def _unsettled_items(spokes: DataFrame, items: DataFrame, groups: DataFrame) -> DataFrame:
+def _unsettled_items(stars: DataFrame, items: DataFrame, groups: DataFrame) -> DataFrame:
     """The items of groups that share a key with another group. Groups with the same ``home`` are neighbours."""
-    crossing = relabel(relabel(spokes, "id", groups), "hub", groups).where(F.col("id") != F.col("hub"))
+    crossing = relabel(relabel(stars, "id", groups), "hub", groups).where(F.col("id") != F.col("hub"))
     homes = (
         crossing.select(F.explode(F.array("id", "hub")).alias("label"), F.least("id", "hub").alias("home"))
         .groupBy("label")

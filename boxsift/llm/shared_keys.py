@@ -7,78 +7,94 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsift.llm.batches import Ragged, bytes_of, in_slices, offsets_of, run_starts
+from boxsift.llm.batches import Ragged, bytes_of, in_slices, offsets_of, run_starts, scramble
 from boxsift.operators.skew import estimated_bytes
 from boxsift.session import shuffle_partitions
 
 KeyFunction = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
+_PARCELS = "route int, ids binary, keys binary, stars binary"
 _BUFFERED_KEYS = 1 << 21
 _STORED_BYTES_PER_ROUTE = 12 << 20
 _MAX_ROUTES_PER_PARTITION = 64
 
 
-def shared_keys(texts: DataFrame, keys_of: KeyFunction) -> DataFrame:
+def shared_keys(texts: DataFrame, keys_of: KeyFunction, count_hubs: bool = False) -> DataFrame:
     """Rows (``id``, ``hub``, ``weight``) that tie together all the items with a common key, as stars and not as pairs.
 
     ``keys_of`` gives the item ids and evenly spread 64-bit keys for a slice of ``texts``. The hub of a key is its
-    smallest item, and has a row with itself; ``weight`` counts the keys behind a row.
+    smallest item, and ``weight`` counts the keys behind a row. With ``count_hubs``, hubs have a row with themselves.
 
     Keys travel in packed arrays, at about nine bytes each. A key that repeats within a task's buffer makes its star
-    there and only the hub goes on, so the task that owns a very frequent key gets one entry for it per buffer.
+    there and only the hub goes on, so the task that owns a very frequent key gets one entry for it per buffer. Near
+    copies meet once for every key they share, each time in another task, so those findings travel packed as well
+    and are added up before they become rows.
     """
-    n_partitions = shuffle_partitions(texts.sparkSession)
-    wanted = estimated_bytes(texts) // _STORED_BYTES_PER_ROUTE
-    n_routes = min(max(wanted, n_partitions), _MAX_ROUTES_PER_PARTITION * n_partitions)
+    most_routes = _MAX_ROUTES_PER_PARTITION * shuffle_partitions(texts.sparkSession)
+    n_routes = min(estimated_bytes(texts) // _STORED_BYTES_PER_ROUTE + 2, most_routes)
+
+    def flush(buffered: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, keys = map(np.concatenate, zip(*buffered))
+        buffered.clear()
+        return _parcels(*_make_stars(ids, keys, count_hubs), n_routes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffered = []
         for batch in in_slices(batches, "text"):
             buffered.append(keys_of(batch))
             if sum(len(keys) for _, keys in buffered) >= _BUFFERED_KEYS:
-                yield _parcels(buffered, n_routes)
+                yield flush(buffered)
         if buffered:
-            yield _parcels(buffered, n_routes)
+            yield flush(buffered)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, keys, known = _unpack(batches)
+        yield _parcels(ids[:0], keys[:0], np.concatenate([known, _make_stars(ids, keys, count_hubs)[2]]), n_routes)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(list(_added_up(*_unpack(batches)[2].T).T.copy()), ["id", "hub", "weight"])
 
     return (
-        texts.mapInArrow(send, "route int, ids binary, keys binary, stars binary")
+        texts.mapInArrow(send, _PARCELS)
         .repartitionById(n_routes, "route")
-        .mapInArrow(_receive, "id bigint, hub bigint, weight bigint")
-        .groupBy("id", "hub")
-        .agg(F.sum("weight").alias("weight"))
+        .mapInArrow(match, _PARCELS)
+        .repartitionById(n_routes, "route")
+        .mapInArrow(add_up, "id bigint, hub bigint, weight bigint")
     )
 
 
-def _parcels(buffered: list[tuple[np.ndarray, np.ndarray]], n_routes: int) -> pa.RecordBatch:
-    """Empty the buffer into one row per route. The stars that are already known ride along, evenly spread."""
-    ids, keys = map(np.concatenate, zip(*buffered))
-    buffered.clear()
-    ids, keys, stars = _make_stars(ids, keys)
-    routes = ((keys >> np.uint64(32)) * np.uint64(n_routes) >> np.uint64(32)).astype(np.min_scalar_type(n_routes))
-    order, offsets = np.argsort(routes, kind="stable"), offsets_of(np.bincount(routes, minlength=n_routes))
-    star_offsets = 3 * (np.arange(n_routes + 1) * len(stars) // n_routes)
+def members(stars: DataFrame) -> DataFrame:
+    """Each ``id`` that is in a row of ``shared_keys``, at either end."""
+    return stars.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
+
+
+def _parcels(ids: np.ndarray, keys: np.ndarray, stars: np.ndarray, n_routes: int) -> pa.RecordBatch:
+    """One row per route that has something to carry. Entries go by their key, and stars by their ``id``."""
+
+    def deal(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        routes = ((hashes >> np.uint64(32)) * np.uint64(n_routes) >> np.uint64(32)).astype(np.min_scalar_type(n_routes))
+        return np.argsort(routes, kind="stable"), offsets_of(np.bincount(routes, minlength=n_routes))
+
+    (order, offsets), (star_order, star_offsets) = deal(keys), deal(scramble(stars[:, 0].astype(np.uint64)))
     parcels = pa.record_batch(
         {
             "route": np.arange(n_routes, dtype=np.int32),
             "ids": Ragged(ids[order], offsets).to_binary(),
             "keys": Ragged(keys[order], offsets).to_binary(),
-            "stars": Ragged(stars.ravel(), star_offsets).to_binary(),
+            "stars": Ragged(stars[star_order].ravel(), 3 * star_offsets).to_binary(),
         }
     )
     return parcels.filter(np.diff(offsets + star_offsets) > 0)
 
 
-def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(parcels: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     columns = {"ids": np.int64, "keys": np.uint64, "stars": np.int64}
-    parts = [[bytes_of(batch[name], kind).values for name, kind in columns.items()] for batch in batches]
-    if parts:
-        ids, keys, known = map(np.concatenate, zip(*parts))
-        parts.clear()
-        stars = np.concatenate([known.reshape(-1, 3), _make_stars(ids, keys)[2]])
-        yield pa.record_batch(list(stars.T.copy()), ["id", "hub", "weight"])
+    parts = [[bytes_of(batch[name], kind).values for name, kind in columns.items()] for batch in parcels]
+    ids, keys, stars = map(np.concatenate, zip((np.empty(0, kind) for kind in columns.values()), *parts))
+    return ids, keys, stars.reshape(-1, 3)
 
 
-def _make_stars(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _make_stars(ids: np.ndarray, keys: np.ndarray, count_hubs: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct key once with its hub, and the (id, hub, weight) rows of the keys that several items have."""
     order = np.argsort(keys)
     first = run_starts(keys[order])
@@ -87,12 +103,18 @@ def _make_stars(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
     holders = ids[places]
     hubs = np.minimum.reduceat(holders, starts)
     hub_of = np.repeat(hubs, np.diff(starts, append=len(holders)))
-    is_spoke, centres = holders != hub_of, hubs[hubs != np.maximum.reduceat(holders, starts)]
-    rows = pa.table({"id": np.append(holders[is_spoke], centres), "hub": np.append(hub_of[is_spoke], centres)})
-    stars = rows.group_by(["id", "hub"], use_threads=False).aggregate([([], "count_all")])
+    is_spoke, centres = holders != hub_of, hubs[(hubs != np.maximum.reduceat(holders, starts)) & count_hubs]
+    spokes = np.append(holders[is_spoke], centres)
+    stars = _added_up(spokes, np.append(hub_of[is_spoke], centres), np.ones(len(spokes), np.int64))
 
     goes_on = np.ones(len(keys), bool)
     goes_on[places] = False
     goes_on[places[starts]] = True
     ids[places[starts]] = hubs
-    return ids[goes_on], keys[goes_on], np.column_stack([stars[name] for name in ("id", "hub", "count_all")])
+    return ids[goes_on], keys[goes_on], stars
+
+
+def _added_up(ids: np.ndarray, hubs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    rows = pa.table({"id": ids, "hub": hubs, "weight": weights})
+    totals = rows.group_by(["id", "hub"], use_threads=False).aggregate([("weight", "sum")])
+    return np.column_stack([totals[name] for name in ("id", "hub", "weight_sum")])

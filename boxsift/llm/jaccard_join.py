@@ -30,8 +30,9 @@ from boxsift.llm.batches import (
     scramble,
     text_function,
 )
+from boxsift.llm.columns import text_or_empty
 from boxsift.llm.components import relabel
-from boxsift.llm.linking import connect
+from boxsift.llm.linking import all_links, connect
 from boxsift.llm.shared_keys import members, shared_keys
 from boxsift.operators.skew import broadcast_if_small, join_summary
 from boxsift.sources.scratch import materialize, stored_alone
@@ -144,8 +145,20 @@ def drop_near_duplicates(docs: DataFrame, measure: ShingleJaccard = ShingleJacca
     return docs.join(broadcast_if_small(later), docs["doc_id"] == later["id"], "left_anti")
 
 
+def similar_pairs(docs: DataFrame, measure: ShingleJaccard = ShingleJaccard()) -> tuple[DataFrame, DataFrame]:
+    """All links (``a``, ``b``) between distinct texts, and each ``doc_id`` with the ``text_id`` that stands for it.
+
+    A text is known by the smallest id that has it, so copies are never expanded into pairs. A group of ``n`` distinct
+    near copies does have up to ``n * n / 2`` links; where only the groups matter, use ``near_duplicate_groups``.
+    """
+    named = materialize(docs.select("doc_id", F.sha2(text_or_empty(), 256).alias("sha")).dropna())
+    firsts = materialize(named.groupBy("sha").agg(F.min("doc_id").alias("text_id")))
+    distinct = join_summary(docs.select("doc_id", "text"), firsts.select(F.col("text_id").alias("doc_id")), "doc_id")
+    return _linked_documents(distinct, measure, all_links), join_summary(named, firsts, "sha").drop("sha")
+
+
 @stored_alone
-def _linked_documents(docs: DataFrame, measure: ShingleJaccard) -> DataFrame:
+def _linked_documents(docs: DataFrame, measure: ShingleJaccard, link: Callable[..., DataFrame] = connect) -> DataFrame:
     def signatures(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         rows, keys = measure.keys(batch["text"])
         return batch["id"].to_numpy()[rows], keys
@@ -163,7 +176,7 @@ def _linked_documents(docs: DataFrame, measure: ShingleJaccard) -> DataFrame:
 
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("id"), "text")
     stars = materialize(shared_keys(texts, signatures))
-    return connect(stars, join_summary(texts, members(stars), "id", "left_semi"), measure, prune)
+    return link(stars, join_summary(texts, members(stars), "id", "left_semi"), measure, prune)
 
 
 def _n_shingles(measure: ShingleJaccard) -> Column:

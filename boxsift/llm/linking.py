@@ -50,7 +50,16 @@ def connect(
         unsettled = materialize(prune(unsettled))
     if unsettled.isEmpty():
         return groups
-    return connected_components(_links_in_tiles(unsettled, similarity).union(groups))
+    return connected_components(_links_in_tiles(unsettled, similarity, every_link=False).union(groups))
+
+
+def all_links(
+    stars: DataFrame, items: DataFrame, similarity: Similarity, prune: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Every link (``a``, ``b``) once, the smaller id first. Unlike ``connect``, its cost follows their number."""
+    no_groups = stars.select("id", F.col("hub").alias("component")).limit(0)
+    links = _links_in_tiles(materialize(prune(_unsettled_items(stars, items, no_groups))), similarity, every_link=True)
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _links_to_hubs(stars: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -79,7 +88,7 @@ def _unsettled_items(stars: DataFrame, items: DataFrame, groups: DataFrame) -> D
     return materialize(join_summary(labelled, homes, "label"))
 
 
-def _links_in_tiles(items: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_in_tiles(items: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     """Cut the items into blocks. A tile is the items of one or two blocks whose keys span several groups there."""
 
     def list_keys(block: pa.Table) -> pa.Table:
@@ -89,7 +98,7 @@ def _links_in_tiles(items: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.table({**columns, "label": pa.array(label, mask=mixed)})
 
     def search(tile: pa.Table) -> pa.Table:
-        rows = _search_tile(tile["text"].combine_chunks(), tile["label"].to_numpy(), similarity)
+        rows = _search_tile(tile["text"].combine_chunks(), tile["label"].to_numpy(), similarity, every_link)
         return pa.table(dict(zip("ab", tile["id"].to_numpy()[rows])))
 
     # Blocks are cut by a running total of bytes, so all are full however many partitions there are.
@@ -139,8 +148,8 @@ def _buckets(
     return keys[starts], Ragged(rows, np.append(starts, len(rows))), lowest, lowest != highest
 
 
-def _search_tile(texts: pa.Array, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Two rows of row numbers: enough links to connect all that can be connected."""
+def _search_tile(texts: pa.Array, labels: np.ndarray, similarity: Similarity, every_link: bool) -> np.ndarray:
+    """Two rows of row numbers: every link between two labels, or just enough to connect all that can be."""
     _, labels, group_sizes = np.unique(labels, return_inverse=True, return_counts=True)
     _, buckets, _, mixed = _buckets(texts, labels, similarity)
     buckets = buckets.take(np.flatnonzero(mixed))
@@ -159,7 +168,7 @@ def _search_tile(texts: pa.Array, labels: np.ndarray, similarity: Similarity) ->
             tried, others = others[:n_next], others[n_next:]
             similar = tried[compare(row, tried)]
             links += [(row, other) for other in similar[np.unique(labels[similar], return_index=True)[1]]]
-            if len(similar):
+            if len(similar) and not every_link:
                 labels[np.isin(labels, labels[similar])] = labels[row]
             others, n_next = others[labels[others] != labels[row]], 8 * n_next
     return np.array(links, np.intp).reshape(-1, 2).T

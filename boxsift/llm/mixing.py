@@ -103,8 +103,9 @@ def moment_when_due(schedule: Column, integral: Column, share: Column) -> Column
 def _targets(sized: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Raise a common level of words per unit of weight until the sources, each up to its limit, hold the budget."""
     given = F.col("schedule").cast("array<double>")
+    start_to_end = F.when(F.size(given) == 1, F.concat(given, given)).otherwise(given)
     curves = (
-        schedules.select("source", F.when(F.size(given) == 1, F.concat(given, given)).otherwise(given).alias("schedule"))
+        schedules.select("source", start_to_end.alias("schedule"))
         .withColumn("integral", running_integral(F.col("schedule")))
         .withColumn("weight", F.try_element_at("integral", F.lit(-1)) / (F.size("schedule") - 1))
     )

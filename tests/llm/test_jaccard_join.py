@@ -7,7 +7,7 @@ import pytest
 
 from boxsift.llm import linking, shared_keys
 from boxsift.llm.components import connected_components
-from boxsift.llm.jaccard_join import ShingleJaccard, drop_near_duplicates, near_duplicate_groups
+from boxsift.llm.jaccard_join import ShingleJaccard, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpus import (
     ODD_TEXTS,
     clashing_columns_survive,
@@ -38,7 +38,8 @@ def brute_force(rows):
 def hard_corpus():
     """Families around the threshold, a chain that drifts, a common passage, and a long text with its near copy."""
     rng = random.Random(0)
-    texts, passage, long = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\nTWO", "É a", "é a"], prose(rng, 70), prose(rng, 30_000)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\nTWO", "É a", "é a"]
+    passage, long = prose(rng, 70), prose(rng, 30_000)
     for n_words, n_copies in (12, 6), (60, 30), (150, 150), (400, 20):
         original = prose(rng, n_words)
         texts += [edited(rng, original, rng.randint(0, n_words // 25 + 1)) for _ in range(n_copies)]
@@ -63,6 +64,16 @@ def test_small_buffers_and_tiles_lose_no_link(spark, monkeypatch, as_if_large):
     assert_same_rows(near_duplicate_groups(documents(spark, rows)), brute_force(rows))
 
 
+def test_every_link_between_distinct_texts_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_BYTES", 50_000)
+    rows = hard_corpus()
+    first = {text or "": doc_id for doc_id, text in sorted(rows, reverse=True)}
+    sets = {doc_id: shingles(text) for text, doc_id in first.items()}
+    pairs, membership = similar_pairs(with_clashing_columns(documents(spark, rows)))
+    assert rows_of(pairs) == [(a, b) for a, b in combinations(sorted(sets), 2) if linked(sets[a], sets[b])]
+    assert_same_rows(membership, [(doc_id, first[text or ""]) for doc_id, text in rows])
+
+
 @pytest.mark.parametrize("percent", [50, 80, 95, 100])
 def test_sets_exactly_at_the_threshold_share_a_signature(percent):
     rng, texts = random.Random(percent), []

@@ -46,7 +46,7 @@ def plain_pattern_spans(text):
 
 
 def test_patterns_match_as_the_plain_expressions_do():
-    parts = ["@", ".", ".", "a", "b.c", "_", "+", "+1", " ", "-", "(", "7", ".25", "0001", "256", "4242", "4242 4242", "é"]
+    parts = [*"@..a_+ -(7é", "b.c", "+1", ".25", "0001", "256", "4242", "4242 4242"]
     texts = ["".join(RNG.choices(parts, k=RNG.randrange(40))) for _ in range(20_000)]
     spans = list(map(pattern_spans, texts))
     assert spans == list(map(plain_pattern_spans, texts))

@@ -21,6 +21,7 @@ from boxsift.operators.skew import join_summary
 from boxsift.sources.scratch import materialize, temporary_tables
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 500
 PREDICTION = "struct<lang_pred: string, score: double, bits_per_char: double, rejected: boolean>"
 
 # However uniform the calibration texts are, a text within this many bits per character of them is not rejected.
@@ -50,12 +51,14 @@ def fit_languages(
     """Learn from ``text`` and ``lang``, leaving out rows without a language or without a letter.
 
     Each language is fitted in a task of its own, on a sample of whole, distinct texts that ends with the text which
-    reaches ``chars_per_language``. That bounds the models, which are collected and broadcast. A third of the sample
-    is set aside to calibrate the scores, and the margins so that at most ``false_rejections`` of it is rejected.
+    reaches ``chars_per_language``. That and ``MAX_LANGUAGES`` bound the models, which are collected and broadcast. A
+    third of the sample calibrates the scores, and the margins so that at most ``false_rejections`` of it is rejected.
     """
     if order < 2:
         raise ValueError("The order of a character model must be at least 2.")
     sample = materialize(_sample(labelled, chars_per_language))
+    if (n_languages := sample.select("lang").distinct().count()) > MAX_LANGUAGES:
+        raise ValueError(f"The column lang has {n_languages} values, too many to be languages.")
 
     def fit_one(rows: pa.Table) -> pa.Table:
         model = kneser_ney.fit(strings_of(rows["text"]), order)

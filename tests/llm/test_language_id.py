@@ -82,6 +82,11 @@ def test_the_sample_bounds_the_models(spark):
     assert all(len(model[-1]["events"]) < 150 * 13 for model in small.models) and len(small.models) == 3
 
 
+def test_a_label_column_of_another_kind_is_refused(spark):
+    with pytest.raises(ValueError, match="501 values"):
+        fit_languages(documents(spark, [(n, "text", str(n)) for n in range(501)]))
+
+
 def test_without_labels_nothing_is_known_and_texts_with_letters_stay(spark):
     nothing = fit_languages(documents(spark, []))
     found = identify_languages(documents(spark, [(1, "words"), (2, None)]), nothing)

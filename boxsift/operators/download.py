@@ -201,7 +201,8 @@ def _call_in_waves(work: DataFrame, receipts: Receipts, fetcher: Fetcher, run_id
 
 
 def _save_responses(responses: DataFrame, storage: Storage) -> DataFrame:
-    plan = {"savepaths": F.when(_can_be_saved(), F.col("savepaths")), "holds_body": _can_be_saved() & F.col("contested")}
+    wanted = _can_be_saved()
+    plan = {"savepaths": F.when(wanted, F.col("savepaths")), "holds_body": wanted & F.col("contested")}
     saved = _save_bodies(responses.withColumn("file_name", file_name("original_url")).withColumns(plan), storage)
     return saved.withColumn("body_uri", F.when(F.col("holds_body"), F.col("body_uri")))
 

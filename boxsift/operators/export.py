@@ -172,7 +172,8 @@ def link_files_to_boxes(spark: SparkSession, savepath: str, url_heading: str = "
     boxes = read_boxes(spark, savepath).groupBy(url.alias("url")).count().withColumn("file_name", file_name("url"))
     own = F.col("url").eqNullSafe(F.col("original_url"))
     counts = join_summary(boxes, saved, "file_name", "left").groupBy("file_name").agg(
-        F.sum(F.when(own, F.col("count"))).alias("n_boxes"), F.sum(F.when(~own, F.col("count"))).alias("n_foreign_boxes")
+        F.sum(F.when(own, F.col("count"))).alias("n_boxes"),
+        F.sum(F.when(~own, F.col("count"))).alias("n_foreign_boxes")
     )
     files = with_file_digest(scan_files(spark, f"{savepath}/{IMAGES_FOLDER}"), "uri")
     return (

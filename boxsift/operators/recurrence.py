@@ -103,8 +103,8 @@ class MovingAverage:
 
             at = n_before + run + (0 if self.before else present)
             averages, unknown = decay[at] * origin[run] + offset[at], (at == heads[run]) & ~begun[run]
-            ends = ((index, heads[index] + counts[index]) for index in {0, len(keys) - 1})
-            reached = {keys[i]: (origin[i], decay[end], offset[end]) if begun[i] or counts[i] else None for i, end in ends}
+            states = zip(origin, decay[heads + counts], offset[heads + counts])
+            reached = {key: state if known else None for key, state, known in zip(keys, states, begun | (counts > 0))}
             if np.ndim(self.smoothing):
                 bounds = np.arange(len(batch) + 1) * len(factors)
                 yield batch, pa.ListArray.from_arrays(bounds, averages.ravel(), mask=pa.array(unknown)), reached

@@ -56,7 +56,7 @@ def count_keys(df: DataFrame, key: str) -> int:
     """The number of rows. A null or repeated ``key`` is refused, because results could not be found again by it."""
     n_rows, n_present, n_distinct = df.agg(F.count("*"), F.count(key), F.count_distinct(key)).first()
     if n_distinct < n_rows:
-        raise ValueError(f"The key {key} is null in {n_rows - n_present} rows and repeated in {n_present - n_distinct}.")
+        raise ValueError(f"The key {key} has {n_rows - n_present} nulls and {n_present - n_distinct} repeats.")
     return n_rows
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from boxsift.operators.download import download_images
 from boxsift.operators.fetch import Fetcher
 from boxsift.operators.receipts import Receipts
-from boxsift.operators.selection import INTERSECTION, Categories, Selection, catalog_urls, manifest_of
+from boxsift.operators.selection import INTERSECTION, Categories, Selection, drop_null_urls, manifest_of
 from boxsift.sources.scratch import materialize, temporary_tables
 from boxsift.sources.stores import BatchTable, KeyedTable
 from boxsift.streaming.job import StreamJob
@@ -50,6 +50,7 @@ class DownloadStream(StreamJob):
     """Downloads each URL of a stream of catalogue rows once, into ``<folder>/images``, and keeps a receipt table.
 
     Rows must come in the order of ``line_no``. As in an export, the last URL with a file name gets the file.
+    Spark's state store remembers the URLs seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fetcher: Fetcher) -> None:
@@ -59,19 +60,20 @@ class DownloadStream(StreamJob):
         self._receipts = KeyedTable(spark, f"{self.folder}/receipts/outcomes", ["original_url"], schema)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        return [stream.select("line_no", "original_url").writeStream.foreachBatch(self._download)]
+        # In a stream the current time is that of the micro-batch, so a URL is new while it has met only one.
+        is_new = F.min(F.current_timestamp()) == F.max(F.current_timestamp())
+        urls = drop_null_urls(stream).groupBy("original_url").agg(F.min("line_no").alias("pos"), is_new.alias("is_new"))
+        return [urls.where("is_new").drop("is_new").writeStream.outputMode("update").foreachBatch(self._download)]
 
     def result(self) -> DataFrame:
         """Each URL with its ``first_line_no``, ``file_name``, ``outcome`` and, if saved, ``body_md5``."""
         return self._receipts.read()
 
     @temporary_tables()
-    def _download(self, rows: DataFrame, number: int) -> None:
-        name = f"batch-{number}"
+    def _download(self, new_urls: DataFrame, number: int) -> None:
+        name, targets = f"batch-{number}", materialize(new_urls).withColumn("savepath", F.lit(self.folder))
         if self._receipts.batches.has(name):
             return
-        new = catalog_urls(rows, "line_no").join(self._receipts.batches.read(), "original_url", "left_anti")
-        targets = materialize(new.withColumnRenamed("line_no", "pos")).withColumn("savepath", F.lit(self.folder))
         calls = Receipts(self.spark, f"{self.folder}/receipts/batches/{name}")
         outcomes = materialize(download_images(targets, calls, self._fetcher))
 

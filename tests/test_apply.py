@@ -119,8 +119,9 @@ def test_a_group_function_may_return_nothing_a_record_or_a_table(spark):
         "e": pd.DataFrame(),
     }
     df, observation = table_of(spark, [(key,) for key in [*returns, None] * 9], "key string"), Observation()
+    schema = "n bigint, text string"
     result = grouped.group_apply(
-        df, ["key"], lambda rows: returns[rows.iat[0, 0]], "n bigint, text string", with_keys=True, observation=observation
+        df, ["key"], lambda rows: returns[rows.iat[0, 0]], schema, with_keys=True, observation=observation
     )
     assert rows_of(result) == [("b", 1, "series"), ("c", 2**60 + 1, None), ("d", 3, "table"), ("d", 4, "table")]
     assert observation.get == {"n_groups": 5}

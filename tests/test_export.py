@@ -201,7 +201,8 @@ def test_a_rerun_checks_lengths_and_reads_files_only_on_request(spark, network,
 
 def test_a_body_of_any_length_is_streamed_to_its_file(spark, out):
     transport = function_transport(lambda url: (200, (bytes(1 << 20) for _ in range(int(url.split("/")[0])))))
-    outcomes = download_manifest(manifest(spark, ["257/a", "1/b", "33/b"]), str(out), Fetcher(transport, clock=VirtualClock))
+    urls = manifest(spark, ["257/a", "1/b", "33/b"])
+    outcomes = download_manifest(urls, str(out), Fetcher(transport, clock=VirtualClock))
     assert rows_of(outcomes, "pos", "outcome") == [(0, "saved"), (1, "overwritten"), (2, "saved")]
     assert {file.name: file.stat().st_size >> 20 for file in out.glob("images/*")} == {"a": 257, "b": 33}
     assert [file.stat().st_size >> 20 for file in out.glob("receipts/bodies/[!.]*")] == [33]
@@ -229,8 +230,8 @@ def test_own_tables_at_default_locations_are_exported_and_linked(spark, network,
         table_of(spark, rows, schema).coalesce(1).write.parquet(str(tmp_path / f"{role}.parquet"))
         configure({f"spark.boxsift.input.{role}": str(tmp_path / f"{role}.parquet")})
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(scratch.glob("table-*"))
-    export(spark, categories=["Person"], savepath=str(out), fetcher=network.fetcher(), columns={"image_id": "photo.key"})
+    before, columns = set(scratch.glob("table-*")), {"image_id": "photo.key"}
+    export(spark, categories=["Person"], savepath=str(out), fetcher=network.fetcher(), columns=columns)
     assert set(scratch.glob("table-*")) == before
     assert box_export(out)[0] == ["photo.key", "LabelName", "OriginalURL"]
     assert rows_of(link_files_to_boxes(spark, str(out)).drop("body_md5")) == [

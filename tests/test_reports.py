@@ -87,7 +87,8 @@ def test_archive_listings(spark):
         "cut off": ["....A 100 40 a.jpg", "....A 20 5 c.jpg"],
         "broken": ["Cannot open the archive"],
     }
-    lines = [(name, "list", text) for name, texts in listings.items() for text in texts] + [("other", "extract", "1 2 ")]
+    lines = [(name, "list", text) for name, texts in listings.items() for text in texts]
+    lines.append(("other", "extract", "1 2 "))
     table = table_of(spark, [(n, *line) for n, line in enumerate(lines)], SCHEMAS["archive_lines"])
     assert rows_of(archives.audit_listings(table)) == [
         ("broken", 0, 0, 0, None, None, "unreadable"),

@@ -1,13 +1,19 @@
 """Deciding whether two strings are within a Levenshtein distance."""
 
 from collections import defaultdict
+from os.path import commonprefix
 
-_ANCHOR_LENGTH = 12
 _SHORT = 64
 
 
 def within_distance(a: str, b: str, limit: int) -> bool:
     """Exactly ``distance(a, b) <= limit``, but in about linear time for near copies."""
+    start = len(commonprefix([a, b]))
+    a, b = a[start:][::-1], b[start:][::-1]
+    end = len(commonprefix([a, b]))
+    a, b = a[end:], b[end:]
+    if max(len(a), len(b)) <= limit:
+        return True
     return abs(len(a) - len(b)) <= limit and (_upper_bound(a, b) <= limit or distance(a, b) <= limit)
 
 
@@ -34,9 +40,10 @@ def _upper_bound(a: str, b: str) -> int:
     if max(len(a), len(b)) <= _SHORT:
         return distance(a, b)
     for cut in len(a) // 2, len(a) // 3, 2 * len(a) // 3:
-        anchor = a[cut : cut + _ANCHOR_LENGTH]
-        found = b.find(anchor, max(0, min(cut, cut + len(b) - len(a)) - _SHORT - cut // 16))
-        if anchor and found >= 0:
+        anchor, expected = a[cut : cut + 2 * len(a).bit_length()], cut * len(b) // max(len(a), 1)
+        places = {b.find(anchor, expected), b.rfind(anchor, 0, expected + len(anchor))} - {-1}
+        if anchor and places:
+            found = min(sorted(places), key=lambda place: abs(place - expected))
             rest = a[cut + len(anchor) :], b[found + len(anchor) :]
             return _upper_bound(a[:cut], b[:found]) + _upper_bound(*rest)
     return max(len(a), len(b))

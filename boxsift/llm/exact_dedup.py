@@ -63,7 +63,8 @@ def with_chunks(rows: DataFrame, sentences_per_chunk: int = SENTENCES_PER_CHUNK)
         return F.reverse(F.sequence(end, start(index) + 1, F.lit(-longest)))
 
     def chunk(end: Column, index: Column) -> Column:
-        return F.concat_ws("", F.slice(sentences, start(index) + 1, end - start(index)))
+        # ``slice`` would copy all sentences for each chunk, which is quadratic in a long text.
+        return F.concat_ws("", F.transform(F.sequence(start(index), end - 1), lambda number: sentences[number]))
 
     return (
         rows.withColumn("sentences", F.regexp_extract_all("text", F.lit(SENTENCE), 0))

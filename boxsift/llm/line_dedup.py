@@ -43,6 +43,7 @@ _PLACE = (*_DOC_KEY, "line_no")
 _LINE_KEY = ("id", "check")
 
 _SHORT_WORD_BYTES = 3
+_RARE_REPEATS = 3
 # In UTF-8, the scripts that are written without spaces start with this byte or a higher one.
 _UNSPACED_LEAD = 0xE3
 _LOWEST_BIT_OF_BYTES = np.uint64(0x0101010101010101)
@@ -160,7 +161,8 @@ def _features(lines: list[bytes]) -> Ragged:
     """Hashes of each line's distinct words, with all digits alike. The first votes twice where that avoids ties.
 
     Short words are in most lines and would make unrelated lines agree, so each is hashed with the word after it.
-    A character of an unspaced script is a short word.
+    A character of an unspaced script is a short word. Likewise very long lines all have the same words, so what
+    repeats often within a line is hashed with the three features after it.
     """
     data, offsets = bytes_of(pa.array(lines, pa.large_binary()))
     starts, lengths = find_runs(data != SPACE, np.append(offsets, np.flatnonzero(data >= _UNSPACED_LEAD)))
@@ -171,7 +173,18 @@ def _features(lines: list[bytes]) -> Ragged:
     words += following * GOLDEN * (lengths <= _SHORT_WORD_BYTES)
 
     line = np.arange(len(offsets), dtype=np.uint64) << _FEATURE_BITS
-    tagged = np.sort(np.repeat(line[:-1], np.diff(first_word)) | words >> (64 - _FEATURE_BITS))
+    line_of = np.repeat(line[:-1], np.diff(first_word))
+    tagged = line_of | words >> (64 - _FEATURE_BITS)
+    in_order = np.sort(tagged)
+    repeats = np.append(in_order[_RARE_REPEATS:][in_order[_RARE_REPEATS:] == in_order[:-_RARE_REPEATS]], line[-1])
+    again = np.flatnonzero(repeats[np.searchsorted(repeats, tagged)] == tagged)
+    context = words[again]
+    for ahead in 1, 2, 3:
+        in_line = (again + ahead < len(words)) & (line_of.take(again + ahead, mode="clip") == line_of[again])
+        context = context * GOLDEN + words.take(again + ahead, mode="clip") * in_line
+    tagged[again] = line_of[again] | context >> (64 - _FEATURE_BITS)
+
+    tagged.sort()
     tagged = tagged[run_starts(tagged)]
     offsets = np.searchsorted(tagged, line)
     doubled = offsets[:-1][np.diff(offsets) % 2 == 0]

@@ -52,6 +52,16 @@ def test_blocks_are_shared_by_most_near_copies_and_by_no_unrelated_lines():
     assert (own == near).any(axis=1).mean() > 0.9 and len(np.unique(own)) == own.size
 
 
+def test_very_long_lines_of_the_same_words_are_candidates_only_if_they_are_near_copies():
+    rng = random.Random(0)
+    words = prose(rng, 50).split()
+    first, other = (" ".join(rng.choices(words, k=100_000)) for _ in range(2))
+    near = edited(rng, first, 100)
+    blocks = FuzzyLines().blocks([line.encode() for line in (first, other, near)])
+    assert (blocks[1:] == blocks[0]).any(axis=1).tolist() == [False, True]
+    assert within_distance(first, near, 5000) and within_distance("x" + "ab " * 100_000, "ab " * 110_000 + "y", 60_000)
+
+
 def test_each_connected_group_keeps_its_first_occurrence(spark):
     rng = random.Random(0)
     originals = [prose(rng, n) for n in (3, 20, 40, 60, 5000)]

@@ -1,11 +1,12 @@
 """Packing documents into training sequences: concatenate all token ids, and cut every ``length`` of them.
 
-The first pass tokenizes and notes each document's offset within its run, the rows that one task read from one
-file. A prefix sum over the runs' totals makes the offsets global, and the second pass cuts. No id is shuffled.
+The first pass tokenizes and notes each document's offset within its run, the rows that one task read in one
+go. A prefix sum over the runs' totals makes the offsets global, and the second pass cuts. No id is shuffled.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import accumulate
 from pathlib import Path
 
@@ -27,27 +28,32 @@ PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequenc
 _SLICE_BYTES = 4 << 20
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 0) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 0, in_file_order: bool = False
+) -> DataFrame:
     """One boundary record for each piece of a document that falls into one sequence.
 
     A piece is ``length`` of its document's ``doc_tokens`` ids from ``start``, and lies at ``offset`` in sequence
     ``sequence_id``. ``ids`` holds them as little-endian unsigned 32-bit integers. Only the last sequence can be short.
 
-    Every document ends with ``end_id``, so a null or empty text is that id alone. Rows follow each other as they
-    are stored: by file name and place in the file, or else by partition. Repeated rows are packed each time, ids
-    are only passed on and may be null, other columns are ignored, and an empty table gives no rows.
+    Every document ends with ``end_id``, so a null or empty text is that id alone. Rows follow each other
+    partition by partition. Spark reads files by size, so for a table that was written sorted, ``in_file_order`` goes by
+    file name and place in the file instead. Repeated rows are packed each time, ids are only passed on and may be
+    null, other columns are ignored, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("A sequence must have room for at least one token.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     id_type = "H" if max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id) < 1 << 16 else "I"
-    tokenized = materialize(_tokenize(docs, definition, id_type, end_id))
+    texts = docs.select(_run_name(docs, in_file_order).alias("run"), F.col("doc_id").cast("bigint"), "text")
+    tokenized = materialize(_tokenize(texts, definition, id_type, end_id))
 
-    # One row for each input split, which bounds what is collected and broadcast.
-    totals = dict(sorted(tokenized.groupBy("run").agg(F.sum("doc_tokens")).collect()))
+    # Two numbers for each input split, which bounds what is collected and broadcast.
+    runs = tokenized.groupBy("run").agg(F.sum("doc_tokens").alias("total")).orderBy("run")
+    totals = dict(runs.select(F.xxhash64("run"), "total").collect())
     starts = [{"run": run, "run_start": start} for run, start in zip(totals, accumulate(totals.values(), initial=0))]
-    run_starts = F.broadcast(literal_table(docs.sparkSession, starts, "run: string, run_start: bigint"))
-    placed = tokenized.join(run_starts, "run").select(
+    run_starts = F.broadcast(literal_table(docs.sparkSession, starts, "run: bigint, run_start: bigint"))
+    placed = tokenized.withColumn("run", F.xxhash64("run")).join(run_starts, "run").select(
         "doc_id", (F.col("run_start") + F.col("offset_in_run")).alias("position"), "ids"
     )
 
@@ -75,17 +81,17 @@ def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -
     )
 
 
-def _run_name(docs: DataFrame) -> Column:
-    """A name for the run that a row is in. Names sort in the stored order of the rows."""
-    try:
-        file = docs.metadataColumn("_metadata")
-    except AnalysisException:
-        return F.format_string("%010d", F.spark_partition_id())
-    return F.format_string("%s %020d %010d", file["file_path"], file["file_block_start"], F.spark_partition_id())
+def _run_name(docs: DataFrame, in_file_order: bool) -> Column:
+    """A name for the run that a row is in. Names sort in the order of packing; a table without files has partitions."""
+    if in_file_order:
+        with suppress(AnalysisException):
+            file = docs.metadataColumn("_metadata")
+            return F.format_string("%s %020d %010d", file.file_path, file.file_block_start, F.spark_partition_id())
+    return F.format_string("%010d", F.spark_partition_id())
 
 
-def _tokenize(docs: DataFrame, definition: str, id_type: str, end_id: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+def _tokenize(texts: DataFrame, definition: str, id_type: str, end_id: int) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(definition)
     word_by_word = encodes_word_by_word(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +109,6 @@ def _tokenize(docs: DataFrame, definition: str, id_type: str, end_id: int) -> Da
                 ["run", "doc_id", "offset_in_run", "doc_tokens", "ids"],
             )
 
-    texts = docs.select(_run_name(docs).alias("run"), F.col("doc_id").cast("bigint"), "text")
     return texts.mapInArrow(tokenize, "run string, doc_id bigint, offset_in_run bigint, doc_tokens bigint, ids binary")
 
 

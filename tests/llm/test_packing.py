@@ -46,7 +46,8 @@ def test_stored_order_is_kept_without_a_shuffle(spark, tmp_path):
     documents(spark, ROWS[:-1]).repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(
         str(tmp_path / "sorted")
     )
-    packed = pack_documents(spark.read.parquet(str(tmp_path / "sorted")), tokenizer_file(PACKING_TOKENIZER))
+    stored = spark.read.parquet(str(tmp_path / "sorted"))
+    packed = pack_documents(stored, tokenizer_file(PACKING_TOKENIZER), in_file_order=True)
     order = [doc_id for _, _, doc_id in rows_of(packed, "sequence_id", "offset", "doc_id")]
     assert order == sorted(order) and "ShuffleQueryStage" not in final_plan(packed)
 

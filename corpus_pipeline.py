@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the rows in their stored order, repeats included, and cut them into the pieces of sequences."""
-    pieces = packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_LENGTH)
+    pieces = packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_LENGTH, in_file_order=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

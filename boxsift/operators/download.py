@@ -203,15 +203,14 @@ def _call_in_waves(work: DataFrame, receipts: Receipts, fetcher: Fetcher, run_id
 def _save_responses(responses: DataFrame, storage: Storage) -> DataFrame:
     wanted = _can_be_saved()
     plan = {"savepaths": F.when(wanted, F.col("savepaths")), "holds_body": wanted & F.col("contested")}
-    saved = _save_bodies(responses.withColumn("file_name", file_name("original_url")).withColumns(plan), storage)
-    return saved.withColumn("body_uri", F.when(F.col("holds_body"), F.col("body_uri")))
+    return _save_bodies(responses.withColumn("file_name", file_name("original_url")).withColumns(plan), storage)
 
 
 def _place_held_bodies(winners: DataFrame, receipts: Receipts, storage: Storage, run_id: int) -> DataFrame:
     """Write the files of ``winners``, and return those that failed with the ``later_error``."""
     body_of = ["original_url", "body_md5"]
     files = winners.select(*body_of, "file_name", F.array("savepath").alias("savepaths"))
-    bodies = receipts.calls.batches.read().where("holds_body").select(*body_of, "body", "body_uri")
+    bodies = receipts.calls.batches.read().where("holds_body").select(*body_of, "body", "body_uri", "holds_body")
     placed = _save_bodies(join_summary(bodies, files, body_of), storage)
     batch = receipts.placements.append(
         placed.select("original_url", F.lit(run_id).cast("bigint").alias("run_id"), "writes")
@@ -228,29 +227,28 @@ def _place_held_bodies(winners: DataFrame, receipts: Receipts, storage: Storage,
 def _save_bodies(rows: DataFrame, storage: Storage) -> DataFrame:
     """Write each row's body as ``file_name`` into all its ``savepaths``, and add the ``writes``, failed ones too.
 
-    Fresh responses have a column ``holds_body``. Their bodies are kept where it is true, and are let go otherwise,
-    with the file that this same task has put a long one in.
+    Unless the row ``holds_body``, it lets the body go, and a body that has a file of its own is moved into place.
     """
-    writes_type, fresh = arrow_type(WRITES), "holds_body" in rows.columns
+    writes_type = arrow_type(WRITES)
 
-    def write(savepath: str, name: str, body: bytes | None, body_uri: str | None) -> tuple[str, str | None]:
+    def write(savepath: str, path: str, body: bytes | None, body_uri: str | None, last_use: bool) -> tuple:
         try:
-            storage.write(savepath, f"{IMAGES_FOLDER}/{name}", storage.chunks(body_uri) if body_uri else [body])
+            if body_uri and last_use:
+                storage.move(body_uri, f"{savepath}/{path}")
+            else:
+                storage.write(savepath, path, storage.chunks(body_uri) if body_uri else [body])
         except OSError as error:
             return savepath, describe_error(error)
         return savepath, None
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [to_values(batch[name]) for name in ("savepaths", "file_name", "body", "body_uri")]
-            held = to_values(batch["holds_body"]) if fresh else [False] * len(batch)
+            columns = [to_values(batch[name]) for name in ("savepaths", "file_name", "body", "body_uri", "holds_body")]
             writes, kept = [], []
-            for savepaths, name, body, body_uri, holds_body in zip(*columns, held):
-                writes.append([write(savepath, name, body, body_uri) for savepath in savepaths or ()])
-                kept.append(body if holds_body else None)
-                if fresh and body_uri and not holds_body:
-                    client, path = storage.locate(body_uri)
-                    client.delete_file(path)
+            for folders, name, body, body_uri, held in zip(*columns):
+                path, last = f"{IMAGES_FOLDER}/{name}", None if held or not folders else folders[-1]
+                writes.append([write(folder, path, body, body_uri, folder == last) for folder in folders or ()])
+                kept.append(body if held else None)
             batch = batch.set_column(batch.schema.get_field_index("body"), "body", pa.array(kept, batch["body"].type))
             yield batch.append_column("writes", pa.array(writes, writes_type))
 

@@ -25,7 +25,6 @@ from boxsift.operators.meters import (
     is_kind,
     with_readings,
 )
-from boxsift.operators.ordered import OrderedGroups
 from boxsift.operators.recurrence import Recurrence
 from boxsift.operators.windows import DEFAULT_SMOOTHING, blend
 

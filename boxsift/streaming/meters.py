@@ -107,11 +107,11 @@ class ProgressStream(_MeterStream):
         def advance(key: tuple, summaries: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             reading = _after(_Reading(*state.get if state.exists else ()), summaries, smoothing)
             state.update(tuple(reading))
-            yield pd.DataFrame([(*key, *reading)], columns=["task_id", *reading._fields])
+            yield pd.DataFrame({"row": [{"task_id": key[0], **reading._asdict()}]})
 
         buffering, summaries = self._relayed(self._summaries(self._watermarked(stream, end_passes_events=True)))
         readings = summaries.groupBy("task_id").applyInPandasWithState(
-            advance, f"task_id bigint, {_READING}", _READING, "update", GroupStateTimeout.NoTimeout
+            advance, f"row struct<task_id bigint, {_READING}>", _READING, "update", GroupStateTimeout.NoTimeout
         )
         # The rows are readings and not increments, so a repeated batch only writes them again.
         return [buffering, readings.writeStream.outputMode("update").foreachBatch(self._store)]
@@ -140,7 +140,7 @@ class ProgressStream(_MeterStream):
         return _summarised(_buckets(events, self._bucket_seconds), self._smoothing)
 
     def _store(self, readings: DataFrame, number: int) -> None:
-        self._tasks.upsert(readings)
+        self._tasks.upsert(readings.select("row.*"))
 
 
 class ThrottleStream(_MeterStream):
@@ -166,24 +166,23 @@ class ThrottleStream(_MeterStream):
 
         def advance(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             closed, *throttled = state.get if state.exists else [False]
-            buckets = sorted((row[1:] for batch in batches for row in batch.to_numpy()), key=lambda row: row[0][0])
+            buckets = sorted(list(map(_to_list, row.values())) for batch in batches for row in batch["bucket"])
             kept = []
-            for at_us, event_id, kind, gain in (event for lists in buckets for event in zip(*map(_to_list, lists))):
+            for at_us, event_id, kind, gain in (event for lists in buckets for event in zip(*lists)):
                 if closed:
                     break
-                *throttled, advance, gap_s = step(throttled, (kind, at_us, gain))
+                *throttled, gained, gap_s = step(throttled, (kind, at_us, gain))
                 closed = kind == CLOSE
-                if advance is not None:
-                    kept.append((event_id, *key, advance, gap_s, throttled[-1]))
+                if gained is not None:
+                    kept.append((event_id, *key, gained, gap_s, throttled[-1]))
             state.update((closed, *throttled))
             if kept:
                 yield pd.DataFrame(kept, columns=["event_id", "task_id", "advance", "gap_s", "threshold"])
 
         gains = F.transform("events", lambda event: F.greatest(event["increment"], F.lit(0.0))).alias("gain")
         buckets = _buckets(self._watermarked(stream, end_passes_events=True), self._bucket_seconds)
-        buffering, relayed = self._relayed(
-            buckets.select("task_id", "events.at_us", "events.event_id", "events.kind", gains)
-        )
+        bucket = F.struct(*(F.col("events")[name].alias(name) for name in ("at_us", "event_id", "kind")), gains)
+        buffering, relayed = self._relayed(buckets.select("task_id", bucket.alias("bucket")))
         state_type = "closed boolean, mark_us bigint, unreported double, threshold double"
         kept = relayed.groupBy("task_id").applyInPandasWithState(
             advance, _KEPT, state_type, "append", GroupStateTimeout.NoTimeout
@@ -291,7 +290,8 @@ def _summarised(buckets: DataFrame, smoothing: float) -> DataFrame:
     )
     opening = _record(first_us=first["at_us"], first_increment=first["increment"], unpauses=first["kind"] == UNPAUSE)
     both = buckets.select("task_id", opening.alias("opening"), F.aggregate("events", nothing, step).alias("rest"))
-    return both.select("task_id", "opening.*", "rest.*")
+    # A stateful function pays for every column once per task, so the fields travel as one.
+    return both.select("task_id", F.struct("opening.*", "rest.*").alias("summary"))
 
 
 def _record(**fields: Any) -> Column:
@@ -299,23 +299,23 @@ def _record(**fields: Any) -> Column:
 
 
 def _after(reading: _Reading, summaries: Iterable[pd.DataFrame], smoothing: float) -> _Reading:
-    buckets = (dict(zip(frame.columns, row)) for frame in summaries for row in frame.to_numpy(object).tolist())
+    buckets = (bucket for frame in summaries for bucket in frame["summary"])
     return reduce(partial(_merge, smoothing), sorted(buckets, key=lambda bucket: bucket["first_us"]), reading)
 
 
 def _merge(smoothing: float, reading: _Reading, bucket: dict) -> _Reading:
-    """The reading after one more bucket. pandas has turned the bucket's nulls into NaN."""
+    """The reading after one more bucket."""
     if reading.closed:
         return reading
     gap_us, average = 0 if reading.last_us is None else bucket["first_us"] - reading.last_us, reading.average
-    if gap_us > 0 and bucket["first_increment"] > 0:
+    if gap_us > 0 and (bucket["first_increment"] or 0) > 0:
         average = blend(average, gap_us / MICROS_PER_SECOND / bucket["first_increment"], smoothing)
-    if pd.notna(bucket["first_sample"]):
+    if bucket["first_sample"] is not None:
         average = bucket["decay"] * (bucket["first_sample"] if average is None else average) + bucket["offset"]
     n, elapsed_us = bucket["n"], bucket["elapsed_us"]
     if not bucket["restarted"]:
         n, elapsed_us = reading.n + n, reading.elapsed_us + (0 if bucket["unpauses"] else gap_us) + elapsed_us
-    total = bucket["total"] if pd.notna(bucket["total"]) else reading.total
+    total = reading.total if bucket["total"] is None else bucket["total"]
     return _Reading(bucket["last_us"], n, elapsed_us, total, average, bucket["closed"])
 
 

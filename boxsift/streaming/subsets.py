@@ -61,8 +61,9 @@ class DownloadStream(StreamJob):
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         # In a stream the current time is that of the micro-batch, so a URL is new while it has met only one.
-        is_new = F.min(F.current_timestamp()) == F.max(F.current_timestamp())
-        urls = drop_null_urls(stream).groupBy("original_url").agg(F.min("line_no").alias("pos"), is_new.alias("is_new"))
+        rows = drop_null_urls(stream).withColumn("batch_time", F.current_timestamp())
+        is_new = F.min("batch_time") == F.max("batch_time")
+        urls = rows.groupBy("original_url").agg(F.min("line_no").alias("pos"), is_new.alias("is_new"))
         return [urls.where("is_new").drop("is_new").writeStream.outputMode("update").foreachBatch(self._download)]
 
     def result(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from boxsift.operators.sequences import cut_into_ranges
-from boxsift.session import default_settings
+from boxsift.session import default_settings, n_cores
 from boxsift.sources.scratch import scratch_folder
 from boxsift.sources.storage import escape_glob, qualify
 
@@ -61,7 +61,9 @@ class StreamJob(ABC):
         """Declare that the next micro-batch is the last. It releases whatever the job still holds back."""
 
     def _start(self, number: int, writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
-        with default_settings(self.spark, STATE_SETTINGS):
+        # Every state partition commits in every batch, and adaptive execution cannot merge them.
+        partitions = {"spark.sql.shuffle.partitions": str(n_cores(self.spark))}
+        with default_settings(self.spark, STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", f"{self.folder}/queries/{number}").trigger(**trigger).start()
 
 

@@ -1,4 +1,4 @@
-"""Token ids for many texts at once, from a ``tokenizers`` definition."""
+"""Token ids for many texts at once, from a tokenizer of the ``tokenizers`` library."""
 
 import json
 from collections.abc import Callable, Iterator
@@ -19,9 +19,9 @@ _BYTE_ALPHABET = [byte if byte in _VISIBLE_BYTES else 0x100 + _HIDDEN_BYTES.inde
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
-def encodes_word_by_word(definition: str) -> bool:
+def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     """Whether this is a plain byte-level tokenizer, whose ids for a word do not depend on the words around it."""
-    parts = json.loads(definition)
+    parts = json.loads(tokenizer.to_str())
     splitter = parts["pre_tokenizer"] or {}
     return (
         parts["normalizer"] is None
@@ -31,12 +31,11 @@ def encodes_word_by_word(definition: str) -> bool:
     )
 
 
-def text_encoder(definition: str, word_by_word: bool, id_type: str) -> Callable[[pa.Array], Ragged]:
+def text_encoder(tokenizer: Tokenizer, word_by_word: bool, id_type: str) -> Callable[[pa.Array], Ragged]:
     """A function that gives ``encode(text, add_special_tokens=False).ids`` of each text; a null is empty.
 
     With ``word_by_word`` it encodes each distinct word once. ``id_type`` is "H" for 16-bit ids or "I" for 32-bit ones.
     """
-    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenize = tokenizer.model.tokenize

@@ -8,7 +8,6 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import suppress
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from boxsift.sources.scratch import materialize
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def pack_documents(
@@ -43,10 +42,10 @@ def pack_documents(
     """
     if length < 1:
         raise ValueError("A sequence must have room for at least one token.")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    id_type = "H" if max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id) < 1 << 16 else "I"
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    id_type = "H" if max(tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "I"
     texts = docs.select(_run_name(docs, in_file_order).alias("run"), F.col("doc_id").cast("bigint"), "text")
-    tokenized = materialize(_tokenize(texts, definition, id_type, end_id))
+    tokenized = materialize(_tokenize(texts, tokenizer, id_type, end_id))
 
     # Two numbers for each input split, which bounds what is collected and broadcast.
     runs = tokenized.groupBy("run").agg(F.sum("doc_tokens").alias("total")).orderBy("run")
@@ -90,9 +89,10 @@ def _run_name(docs: DataFrame, in_file_order: bool) -> Column:
     return F.format_string("%010d", F.spark_partition_id())
 
 
-def _tokenize(texts: DataFrame, definition: str, id_type: str, end_id: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
-    word_by_word = encodes_word_by_word(definition)
+def _tokenize(texts: DataFrame, tokenizer: Tokenizer, id_type: str, end_id: int) -> DataFrame:
+    # A worker keeps a broadcast for all its tasks. Every further tokenizer would leave its word cache behind.
+    shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
+    word_by_word = encodes_word_by_word(tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, so_far = None, Counter()

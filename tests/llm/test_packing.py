@@ -62,13 +62,12 @@ def test_only_the_last_sequence_is_padded_and_not_at_a_power_of_two(spark, n_wor
 
 
 def test_encoding_word_by_word_equals_encoding_whole_texts():
-    definition = tokenizer(PACKING_TOKENIZER).to_str()
     parts = [" ", " ", "\n", "\t", " ", " ", "\x85", "\x1c", "a", "Z", "é", "ж", "語", "1", "'", "s", "ll", "."]
     texts = ["".join(RNG.choices([*parts * 9, "<|endoftext|>"], k=RNG.randrange(20))) for _ in range(8000)]
     letters = [chr(point) for point in range(0, sys.maxunicode, 7) if chr(point).isalpha()]
     texts.append(" ".join(f"a{letter}b" for letter in letters))
-    ids = text_encoder(definition, encodes_word_by_word(definition), "H")(pa.array(texts))
-    assert encodes_word_by_word(definition)
+    ids = text_encoder(tokenizer(PACKING_TOKENIZER), True, "H")(pa.array(texts))
+    assert encodes_word_by_word(tokenizer(PACKING_TOKENIZER))
     assert [ids.row(row).tolist() for row in range(len(texts))] == list(map(ids_of, texts))
 
 

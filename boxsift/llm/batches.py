@@ -1,7 +1,8 @@
 """Texts as numpy arrays inside tasks. Working memory follows the slice size, or the longest text if that is more."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -94,8 +95,21 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
 
+def releasing[T](batches: Iterable[T]) -> Iterator[T]:
+    """``batches``, with freed memory handed back to the system before each and after the last.
+
+    Spark reuses Python workers, and each of their allocators would keep the most it ever held for any operator.
+    """
+    gc.collect()
+    for batch in chain(batches, [None]):
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        if batch is not None:
+            yield batch
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in slices(batch[column], size))
+    return (batch[rows] for batch in releasing(batches) for rows in slices(batch[column], size))
 
 
 def text_function(
@@ -105,7 +119,7 @@ def text_function(
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         on_slice = prepare()
-        for texts in batches:
+        for texts in releasing(batches):
             yield pa.concat_arrays([on_slice(texts[rows]) for rows in slices(texts, size)])
 
     return F.arrow_udf(on_batches, result_type)

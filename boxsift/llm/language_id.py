@@ -30,7 +30,6 @@ MIN_MARGIN_BITS = 1.0
 _NOISY_LENGTH = 200
 _ONE_FOR_CALIBRATION_IN = 3
 _SHARPNESS_CHOICES = 2.0 ** np.arange(-6, 2.5, 0.5)
-_SLICE_BYTES = 2 << 20
 
 
 class LanguageModels(NamedTuple):
@@ -106,7 +105,7 @@ def _prediction(docs: DataFrame, models: LanguageModels) -> Column:
     def prepare() -> Callable[[pa.Array], pa.Array]:
         return lambda texts: predict(LanguageModels(*shared.value), strings_of(texts))
 
-    return text_function(prepare, PREDICTION, _SLICE_BYTES)("text")
+    return text_function(prepare, PREDICTION)("text")
 
 
 def _sample(labelled: DataFrame, chars_per_language: int) -> DataFrame:
@@ -139,7 +138,7 @@ def _calibrate(
         entropies, lengths = kneser_ney.cross_entropies(shared.value, strings_of(texts), order)
         return pa.array(np.column_stack([lengths, entropies]).tolist())
 
-    figures = text_function(lambda: measure, "array<double>", _SLICE_BYTES)("text")
+    figures = text_function(lambda: measure, "array<double>")("text")
     rows = sorted(sample.where("set_aside").select("lang", figures).collect())
     if not rows:
         return LanguageModels(order, languages, models, usual_bits, margins, 1.0)

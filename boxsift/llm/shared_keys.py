@@ -7,15 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsift.llm.batches import Ragged, bytes_of, in_slices, offsets_of, run_starts, scramble
+from boxsift.llm.batches import Ragged, bytes_of, in_slices, offsets_of, releasing, run_starts, scramble
 from boxsift.operators.skew import estimated_bytes
 from boxsift.session import shuffle_partitions
 
 KeyFunction = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 _PARCELS = "route int, ids binary, keys binary, stars binary"
-_BUFFERED_KEYS = 1 << 21
-_STORED_BYTES_PER_ROUTE = 12 << 20
+_BUFFERED_KEYS = 1 << 20
+_STORED_BYTES_PER_ROUTE = 3 << 20
 _MAX_ROUTES_PER_PARTITION = 64
 
 
@@ -28,7 +28,8 @@ def shared_keys(texts: DataFrame, keys_of: KeyFunction, count_hubs: bool = False
     Keys travel in packed arrays, at about nine bytes each. A key that repeats within a task's buffer makes its star
     there and only the hub goes on, so the task that owns a very frequent key gets one entry for it per buffer. Near
     copies meet once for every key they share, each time in another task, so those findings travel packed as well
-    and are added up before they become rows.
+    and are added up before they become rows. ``texts`` should be stored or sorted, so that a task which is run again
+    fills the same buffers.
     """
     most_routes = _MAX_ROUTES_PER_PARTITION * shuffle_partitions(texts.sparkSession)
     n_routes = min(estimated_bytes(texts) // _STORED_BYTES_PER_ROUTE + 2, most_routes)
@@ -89,7 +90,7 @@ def _parcels(ids: np.ndarray, keys: np.ndarray, stars: np.ndarray, n_routes: int
 
 def _unpack(parcels: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     columns = {"ids": np.int64, "keys": np.uint64, "stars": np.int64}
-    parts = [[bytes_of(batch[name], kind).values for name, kind in columns.items()] for batch in parcels]
+    parts = [[bytes_of(batch[name], kind).values for name, kind in columns.items()] for batch in releasing(parcels)]
     ids, keys, stars = map(np.concatenate, zip((np.empty(0, kind) for kind in columns.values()), *parts))
     return ids, keys, stars.reshape(-1, 3)
 

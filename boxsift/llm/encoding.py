@@ -1,14 +1,15 @@
 """Token ids for many texts at once, from a tokenizer of the ``tokenizers`` library."""
 
 import json
-from collections.abc import Callable, Iterator
-from struct import pack
+from array import array
+from collections.abc import Callable
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from boxsift.llm.batches import SPACE, Ragged, bytes_of, distinct_words, remembering, strings_of
+from boxsift.llm.batches import NEWLINE, SPACE, Ragged, bytes_of, distinct_words, remembering, strings_of
 
 # Byte-level tokenizers write these bytes as themselves, and the others, in order, as U+0100 and up.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -28,6 +29,7 @@ def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and not any(f"{token['content']}a".removeprefix(" ").isalpha() for token in parts["added_tokens"])
     )
 
 
@@ -38,26 +40,23 @@ def text_encoder(tokenizer: Tokenizer, word_by_word: bool, id_type: str) -> Call
     """
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenize = tokenizer.model.tokenize
+    tokenize, id_of = tokenizer.model.tokenize, attrgetter("id")
     added_tokens = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
 
-    def packed(ids: list[int]) -> bytes:
-        return pack(f"<{len(ids)}{id_type}", *ids)
-
     def unpacked(rows: list[bytes]) -> Ragged:
-        return bytes_of(pa.array(rows, pa.large_binary()), f"<{id_type}")
+        return bytes_of(pa.array(rows, pa.large_binary()), id_type)
 
     def encode(text: str) -> bytes:
-        return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        return array(id_type, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def encode_new(words: list[bytes]) -> Iterator[bytes]:
-        for word in words:
-            text = word.decode(errors="replace")
-            if text.removeprefix(" ").isalpha() and not any(map(word.__contains__, added_tokens)):
-                # The pre-tokenizer would leave this word whole, so the model can have it at once.
-                yield packed([token.id for token in tokenize(word.decode("latin-1").translate(_BYTE_ALPHABET))])
-            else:
-                yield encode(text)
+    def encode_new(words: list[bytes]) -> list[bytes]:
+        # The pre-tokenizer would leave a word of letters whole, so the model can have it at once.
+        return [
+            array(id_type, map(id_of, tokenize(word.decode("latin-1").translate(_BYTE_ALPHABET)))).tobytes()
+            if (text := word.decode("utf-8", "replace")).removeprefix(" ").isalpha()
+            else encode(text)
+            for word in words
+        ]
 
     ids_of = remembering(encode_new)
 
@@ -73,13 +72,15 @@ def text_encoder(tokenizer: Tokenizer, word_by_word: bool, id_type: str) -> Call
 def _sure_token_starts(texts: Ragged, added_tokens: list[bytes]) -> np.ndarray:
     """Bytes before which the byte-level pre-tokenizer always cuts; none in a text that holds an added token.
 
-    These are a space before something that is not white space, and an ASCII non-letter after an ASCII letter.
+    These are a space before something that is not white space, such a thing after a lone line feed, and an ASCII
+    non-letter after an ASCII letter.
     """
     data = texts.values
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     solid = np.logical_and.reduce([data > SPACE, *(data != lead for lead in _WIDE_SPACE_LEADS)])
     starts = np.zeros(len(data), bool)
     starts[:-1] = (data[:-1] == SPACE) & solid[1:]
+    starts[1:] |= (data[:-1] == NEWLINE) & solid[1:] & np.roll(solid & (data < 0x80), 2)[1:]
     starts[1:] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     for row in range(len(texts.offsets) - 1):
         if any(map(texts.row(row).tobytes().__contains__, added_tokens)):

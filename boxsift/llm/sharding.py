@@ -1,9 +1,12 @@
 """A uniform shuffle into shards of exact sizes, with one exchange and no global sort.
 
-Under a uniform permutation, the numbers of rows that each input partition sends to each destination follow a
+Under a uniform permutation, the numbers of rows that each input partition sends to each shard follow a
 multivariate hypergeometric law. So that matrix can be drawn first. Each partition then permutes its own rows and
-deals them out by its row of the matrix, and each destination permutes what it gets (Gustedt, "Randomized
-permutations in a coarse grained parallel environment", 2003).
+deals them out by its row of the matrix, and each shard permutes what it gets (Gustedt, "Randomized permutations in
+a coarse grained parallel environment", 2003).
+
+A shard is too large for one task. Its rows are scattered at random over parts, which are permuted on their own and
+put end to end. That is again uniform (Rao, 1961; Sandelius, 1962), and the matrix does not grow with the parts.
 """
 
 import math
@@ -13,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.llm.columns import boxed, literal_table, row_in_partition, unboxed
-from boxsift.session import shuffle_partitions
+from boxsift.session import n_cores, shuffle_partitions
 from boxsift.sources.scratch import pin
 
 # The matrix is drawn in one place and broadcast. Partitions are merged so that it has at most this many entries.
 MAX_MATRIX_ENTRIES = 1 << 22
 
 _LARGEST_NUMPY_URN = 10**9 - 1
+_RANKS_AT_ONCE = 1 << 16
 
 
 def shard_documents(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -32,30 +36,30 @@ def shard_documents(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     if not 1 <= n_shards <= MAX_MATRIX_ENTRIES:
         raise ValueError(f"The number of shards must be from 1 to {MAX_MATRIX_ENTRIES}.")
     spark = docs.sparkSession
-    parts_per_shard = math.ceil(min(shuffle_partitions(spark), math.isqrt(MAX_MATRIX_ENTRIES)) / n_shards)
-    n_destinations = n_shards * parts_per_shard
+    parts_per_shard = math.ceil(shuffle_partitions(spark) / n_shards)
 
     # The counts hold only if a retried task sees the same rows in the same order, which the checkpoint ensures.
-    rows = pin(boxed(docs).coalesce(MAX_MATRIX_ENTRIES // n_destinations))
+    rows = pin(boxed(docs).coalesce(MAX_MATRIX_ENTRIES // n_shards))
     rows = rows.select("row", F.spark_partition_id().alias("origin"), F.monotonically_increasing_id().alias("ticket"))
     supply = dict(sorted(rows.groupBy("origin").count().collect()))
-    demand = np.array([_even_split(size, parts_per_shard) for size in _even_split(sum(supply.values()), n_shards)])
-    matrix = draw_matrix(list(supply.values()), demand.ravel(), np.random.default_rng(seed))
-
-    routes = [{"origin": origin, "ends": ends} for origin, ends in zip(supply, matrix.cumsum(axis=1).tolist())]
-    dealt = (
-        _permuted(rows, seed, "before")
-        .join(F.broadcast(literal_table(spark, routes, "origin: int, ends: array<bigint>")), "origin")
-        .transform(_with_destination, n_destinations)
-        .select("row", "ticket", "destination")
-    )
-    first_slots = ",".join(map(str, (demand.cumsum(axis=1) - demand).ravel()))
-    placed = _permuted(dealt.repartitionById(n_destinations, "destination"), seed, "after").withColumns(
-        {
-            "shard": (F.col("destination") / parts_per_shard).cast("int"),
-            "slot": F.split(F.lit(first_slots), ",").cast("array<bigint>")[F.col("destination")] + F.col("rank"),
-        }
-    )
+    demand = np.array(_even_split(sum(supply.values()), n_shards))
+    matrix = draw_matrix(list(supply.values()), demand, np.random.default_rng(seed))
+    by_origin = [{"origin": origin, "ends": ends} for origin, ends in zip(supply, matrix.cumsum(axis=1).tolist())]
+    routes = literal_table(spark, by_origin, "origin: int, ends: array<bigint>")
+
+    def with_part(ranked: DataFrame) -> DataFrame:
+        within = F.pmod(F.xxhash64(F.lit(seed), "origin", "rank"), F.lit(parts_per_shard))
+        return _with_shard(ranked, n_shards).withColumn("part", (F.col("shard") * parts_per_shard + within).cast("int"))
+
+    # A row's part follows from its origin and rank alone, so the parts are counted without reading a document.
+    sizes = np.zeros((n_shards, parts_per_shard), np.int64)
+    for part, n_rows in with_part(_every_rank(routes)).groupBy("part").count().collect():
+        sizes.flat[part] = n_rows
+    first_slots = F.split(F.lit(",".join(map(str, (sizes.cumsum(axis=1) - sizes).ravel()))), ",").cast("array<bigint>")
+
+    dealt = with_part(_permuted(rows, seed, "before").join(F.broadcast(routes), "origin"))
+    exchanged = dealt.select("row", "ticket", "shard", "part").repartitionById(sizes.size, "part")
+    placed = _permuted(exchanged, seed, "after").withColumn("slot", first_slots[F.col("part")] + F.col("rank"))
     return unboxed(placed, "shard", "slot")
 
 
@@ -66,7 +70,7 @@ def write_shards(docs: DataFrame, folder: str, n_shards: int, seed: int = 0) ->
 
 
 def draw_matrix(supply: list[int], demand: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """How many rows each origin sends to each destination: it draws its rows' places from those still free."""
+    """How many rows each origin sends to each shard: it draws its rows' places from those still free."""
     free = np.array(demand, np.int64)
     matrix = np.zeros((len(supply), len(free)), np.int64)
     for origin, n_rows in enumerate(supply):
@@ -110,11 +114,19 @@ def _permuted(rows: DataFrame, seed: int, step: str) -> DataFrame:
     return rows.sortWithinPartitions(chance, "ticket").withColumn("rank", row_in_partition())
 
 
-def _with_destination(rows: DataFrame, n_destinations: int) -> DataFrame:
+def _every_rank(routes: DataFrame) -> DataFrame:
+    """Each route once for every ``rank`` of its origin, made in stretches so that no array grows with the rows."""
+    last = F.element_at("ends", -1) - 1
+    stretches = routes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_AT_ONCE))))
+    ranks = F.sequence("first", F.least(F.col("first") + _RANKS_AT_ONCE - 1, last))
+    return stretches.repartition(n_cores(routes.sparkSession)).withColumn("rank", F.explode(ranks))
+
+
+def _with_shard(rows: DataFrame, n_shards: int) -> DataFrame:
     """Count, by binary search, the cumulative ``ends`` that each row's ``rank`` has reached."""
-    rows = rows.withColumn("destination", F.lit(0))
-    for bit in reversed(range(n_destinations.bit_length())):
-        further = F.col("destination") + (1 << bit)
+    rows = rows.withColumn("shard", F.lit(0))
+    for bit in reversed(range(n_shards.bit_length())):
+        further = F.col("shard") + (1 << bit)
         reached = F.get("ends", further - 1) <= F.col("rank")
-        rows = rows.withColumn("destination", F.when(reached, further).otherwise(F.col("destination")))
+        rows = rows.withColumn("shard", F.when(reached, further).otherwise(F.col("shard")))
     return rows

@@ -2,7 +2,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from boxsift.llm import sharding
 from boxsift.llm.sharding import draw_matrix, hypergeometric, shard_documents, write_shards
 from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, documents, with_clashing_columns
 from tests.support import final_plan, rows_of
@@ -27,6 +29,17 @@ def test_the_order_is_unrelated_to_the_input_and_follows_the_seed(spark):
     assert abs(np.mean(shards[1:] == shards[:-1]) - 0.25) < 0.03
 
 
+def test_the_size_of_the_matrix_does_not_limit_the_receiving_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_MATRIX_ENTRIES", 16)
+    monkeypatch.setattr(sharding, "_RANKS_AT_ONCE", 100)
+    configure({"spark.sql.shuffle.partitions": 30})
+    sharded = shard_documents(spark.range(4001, numPartitions=5), 3).withColumn("task", F.spark_partition_id())
+    ids, shards, slots, tasks = np.array(rows_of(sharded)).T
+    assert sorted(zip(shards, slots)) == sorted((i % 3, i // 3) for i in range(4001))
+    assert np.bincount(tasks) == pytest.approx([4001 / 30] * 30, rel=0.35)
+    assert np.abs(np.corrcoef([ids, shards, slots])[0, 1:]).max() < 0.06
+
+
 def test_the_matrix_has_the_given_margins_and_the_law_of_a_permutation():
     random = np.random.default_rng(0)
     corners = Counter(int(draw_matrix([2, 2], np.array([2, 2]), random)[0, 0]) for _ in range(3000))

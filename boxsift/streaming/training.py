@@ -1,72 +1,80 @@
 """Following training runs live."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from boxsift.functions.nulls import sum_or_zero
-from boxsift.operators.training import BATCH_END, EPOCH_END, batch_samples, log_place
-from boxsift.sources.scratch import temporary_tables
+from boxsift.operators.training import BATCH_END, EPOCH_END, batch_samples
 from boxsift.sources.stores import KeyedTable
 from boxsift.streaming.job import StreamJob
 
-_EPOCH_SCHEMA = (
-    "run_id bigint, epoch int, n_ends bigint, n_samples double, "
-    "plan struct<place: struct<ts: timestamp, log_id: bigint>, epochs: int>"
-)
+_SUMMARY = "has_plan boolean, at_us bigint, log_id bigint, planned int, n_ends bigint, epoch int, n_samples double"
 _RUN_SCHEMA = (
     "run_id bigint, epochs_done bigint, epochs_planned int, current_epoch int, n_samples double, finished boolean"
 )
 
 
+class _Summary(NamedTuple):
+    """Some logs of a run: their latest plan, their epoch ends, and their highest epoch with its samples.
+
+    The plan's fields come first, so that the greatest of several summaries has the latest plan.
+    """
+
+    has_plan: bool
+    at_us: int
+    log_id: int
+    planned: int
+    n_ends: int
+    epoch: int
+    n_samples: float
+
+
 class TrainingStream(StreamJob):
     """Keeps a row per run: the epochs finished and planned, and the samples seen in the current epoch.
 
-    Logs may come in any order and any time late. The price is that the state remembers every ``log_id``.
+    A run is one summary in Spark's state store, so a micro-batch looks up its own runs and no others. Logs may come in
+    any order and any time late. The price is that the state remembers every ``log_id``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._epochs = KeyedTable(spark, f"{self.folder}/epochs", ["run_id", "epoch"], _EPOCH_SCHEMA)
         self._runs = KeyedTable(spark, f"{self.folder}/runs", ["run_id"], _RUN_SCHEMA)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         planned = F.col("params.epochs")
         logs = stream.select(
-            "log_id",
             "run_id",
+            planned.isNotNull().alias("has_plan"),
+            F.unix_micros("ts").alias("at_us"),
+            "log_id",
+            F.coalesce(planned, F.lit(0)).alias("planned"),
+            (F.col("hook") == EPOCH_END).cast("bigint").alias("n_ends"),
             "epoch",
-            (F.col("hook") == EPOCH_END).alias("ends_epoch"),
-            F.when(F.col("hook") == BATCH_END, batch_samples()).alias("n_samples"),
-            F.when(planned.isNotNull(), F.struct(log_place().alias("place"), planned)).alias("plan"),
+            F.when(F.col("hook") == BATCH_END, batch_samples()).otherwise(0.0).alias("n_samples"),
         )
         distinct = logs.mapInArrow(_drop_nearby_copies, logs.schema).dropDuplicates(["log_id"])
-        epochs = distinct.groupBy("run_id", "epoch").agg(
-            F.count_if("ends_epoch").alias("n_ends"),
-            sum_or_zero("n_samples").alias("n_samples"),
-            F.max("plan").alias("plan"),
+        summaries = distinct.mapInPandas(_summarise, f"run_id bigint, {_SUMMARY}")
+        runs = summaries.groupBy("run_id").applyInPandasWithState(
+            _advance, f"row struct<run_id bigint, {_SUMMARY}>", _SUMMARY, "update", GroupStateTimeout.NoTimeout
         )
-        return [epochs.writeStream.outputMode("update").foreachBatch(self._update)]
+        return [runs.select("row.*").writeStream.outputMode("update").foreachBatch(self._store)]
 
     def result(self) -> DataFrame:
         return self._runs.read()
 
-    @temporary_tables()
-    def _update(self, epochs: DataFrame, number: int) -> None:
+    def _store(self, runs: DataFrame, number: int) -> None:
         # The rows are totals and not increments, so a repeated batch only writes them again.
-        changed = self._epochs.batches.read_batches(self._epochs.upsert(epochs))
-        runs = self._epochs.lookup(changed.select("run_id")).groupBy("run_id").agg(
-            F.sum("n_ends").alias("epochs_done"),
-            F.max("plan")["epochs"].alias("epochs_planned"),
-            F.max("epoch").alias("current_epoch"),
-            F.max_by("n_samples", "epoch").alias("n_samples"),
-        )
         self._runs.upsert(
-            runs.withColumn("finished", (F.col("epochs_done") >= F.col("epochs_planned")).eqNullSafe(True))
+            runs.withColumnsRenamed({"n_ends": "epochs_done", "epoch": "current_epoch"})
+            .withColumn("epochs_planned", F.when(F.col("has_plan"), F.col("planned")))
+            .withColumn("finished", F.col("has_plan") & (F.col("epochs_done") >= F.col("planned")))
         )
 
 
@@ -75,3 +83,22 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         _, first_rows = np.unique(batch["log_id"].to_numpy(), return_index=True)
         yield batch.take(first_rows)
+
+
+def _summarise(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per run and batch, so that a busy run sends few rows to the task that holds its state."""
+    merging = dict.fromkeys(_Summary._fields, "last") | {"n_ends": "sum", "epoch": "max", "n_samples": "sum"}
+    for logs in batches:
+        is_current = logs["epoch"] == logs.groupby("run_id")["epoch"].transform("max")
+        logs = logs.assign(n_samples=logs["n_samples"].where(is_current, 0.0))
+        yield logs.sort_values(["has_plan", "at_us", "log_id"]).groupby("run_id", as_index=False).agg(merging)
+
+
+def _advance(key: tuple, summaries: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    parts = [_Summary(*state.get)] if state.exists else []
+    parts += [_Summary(*row[1:]) for batch in summaries for row in batch.itertuples(False, None)]
+    epoch = max(part.epoch for part in parts)
+    n_samples = sum(part.n_samples for part in parts if part.epoch == epoch)
+    run = max(parts)._replace(n_ends=sum(part.n_ends for part in parts), epoch=epoch, n_samples=n_samples)
+    state.update(tuple(run))
+    yield pd.DataFrame({"row": [{"run_id": key[0], **run._asdict()}]})

@@ -159,3 +159,15 @@ def test_training_logs_count_once_in_any_order(spark, folder, deliver):
         stop_after=1,
     )
     assert rows_of(job.result()) == [(1, 2, 2, 1, 8, True)]
+
+
+def test_a_batch_of_training_logs_reads_no_stored_table(spark, folder, deliver, monkeypatch):
+    def log(log_id, run_id, hook, epoch, planned=None):
+        return 2**60 + log_id, run_id, EPOCH, hook, epoch, (planned, None, None), {"size": 8.0}, None
+
+    job, schema = TrainingStream(spark, folder), SCHEMAS["training_logs"]
+    with monkeypatch.context() as patch:
+        patch.delattr(BatchTable, "_scan")
+        deliver(job, schema, [log(2, 1, "batch_end", 0, planned=1), log(3, 2, "batch_end", 4)])
+        deliver(job, schema, [log(1, 1, "epoch_end", 1, planned=7), log(4, 2, "batch_end", 4)])
+    assert rows_of(job.result()) == [(1, 1, 1, 1, 0, True), (2, 0, None, 4, 16, False)]

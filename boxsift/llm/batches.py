@@ -166,13 +166,19 @@ def find_runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[Ragged, np.ndarr
     return Ragged(starts, np.searchsorted(starts, offsets)), np.flatnonzero(inside & ~joined[1:]) + 1 - starts
 
 
-def distinct_words(texts: Ragged, cut_before: np.ndarray) -> tuple[list[bytes], Ragged]:
-    """Cut texts before the marked bytes. Returns the distinct words, and each text as indexes into them."""
+def cut_into_words(texts: Ragged, cut_before: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before the marked bytes. Returns all words, and the offsets of the texts among them."""
     cut_before[texts.offsets[:-1][texts.lengths > 0]] = True
     starts = np.flatnonzero(cut_before)
-    words = Ragged(texts.values, np.append(starts, len(texts.values))).to_binary().dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return distinct, Ragged(words.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
+    words = Ragged(texts.values, np.append(starts, len(texts.values)))
+    return words.to_binary(), np.searchsorted(starts, texts.offsets)
+
+
+def distinct_words(texts: Ragged, cut_before: np.ndarray) -> tuple[list[bytes], Ragged]:
+    """The distinct words of ``cut_into_words``, and each text as indexes into them."""
+    words, offsets = cut_into_words(texts, cut_before)
+    numbered = words.dictionary_encode()
+    return numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), Ragged(numbered.indices.to_numpy(), offsets)
 
 
 def remembering(compute: Callable[[list], Iterable], max_entries: int = 500_000) -> Callable[[list], list]:

@@ -3,13 +3,14 @@
 import json
 from array import array
 from collections.abc import Callable
-from operator import attrgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from boxsift.llm.batches import NEWLINE, SPACE, Ragged, bytes_of, distinct_words, remembering, strings_of
+from boxsift.llm.batches import NEWLINE, SPACE, Ragged, bytes_of, cut_into_words, offsets_of, strings_of
 
 # Byte-level tokenizers write these bytes as themselves, and the others, in order, as U+0100 and up.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -19,54 +20,77 @@ _BYTE_ALPHABET = [byte if byte in _VISIBLE_BYTES else 0x100 + _HIDDEN_BYTES.inde
 # White space beyond ASCII starts with one of these bytes in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
+# UTF-8 never uses this byte, so a vocabulary learned from text merges it with nothing.
+_SEPARATOR = 0xFF
+
+_WORDS_PER_CALL = 128
+_MAX_KNOWN_WORDS = 250_000
+
 
 def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose ids for a word do not depend on the words around it."""
+    """Whether this is plain byte-level BPE, whose ids for a word do not depend on the words around it."""
     parts = json.loads(tokenizer.to_str())
-    splitter = parts["pre_tokenizer"] or {}
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
     return (
         parts["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(f"{token['content']}a".removeprefix(" ").isalpha() for token in parts["added_tokens"])
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
+        and [token for token in model["vocab"] if chr(_SEPARATOR) in token] == [chr(_SEPARATOR)]
     )
 
 
 def text_encoder(tokenizer: Tokenizer, word_by_word: bool, id_type: str) -> Callable[[pa.Array], Ragged]:
     """A function that gives ``encode(text, add_special_tokens=False).ids`` of each text; a null is empty.
 
-    With ``word_by_word`` it encodes each distinct word once. ``id_type`` is "H" for 16-bit ids or "I" for 32-bit ones.
+    With ``word_by_word`` it encodes each distinct word of a call once, and keeps the first words it met, among which
+    are the frequent ones, for later calls. ``id_type`` is "H" for 16-bit ids or "I" for 32-bit ones.
     """
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenize, id_of = tokenizer.model.tokenize, attrgetter("id")
+    model_alone = Tokenizer(tokenizer.model)
     added_tokens = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    known_words = known_ids = pa.array([], pa.binary())
 
-    def unpacked(rows: list[bytes]) -> Ragged:
-        return bytes_of(pa.array(rows, pa.large_binary()), id_type)
-
-    def encode(text: str) -> bytes:
-        return array(id_type, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def encode_new(words: list[bytes]) -> list[bytes]:
-        # The pre-tokenizer would leave a word of letters whole, so the model can have it at once.
-        return [
-            array(id_type, map(id_of, tokenize(word.decode("latin-1").translate(_BYTE_ALPHABET)))).tobytes()
-            if (text := word.decode("utf-8", "replace")).removeprefix(" ").isalpha()
-            else encode(text)
-            for word in words
-        ]
-
-    ids_of = remembering(encode_new)
+    def encode(texts: pa.Array) -> Ragged:
+        rows = [array(id_type, tokenizer.encode(text, add_special_tokens=False).ids) for text in strings_of(texts)]
+        return Ragged(np.frombuffer(b"".join(rows), id_type), offsets_of(np.fromiter(map(len, rows), int)))
 
     def encode_by_word(texts: pa.Array) -> Ragged:
-        content = bytes_of(texts)
-        words, uses = distinct_words(content, _sure_token_starts(content, added_tokens))
-        ids = unpacked(ids_of(words)).take(uses.values)
-        return Ragged(ids.values, ids.offsets[uses.offsets])
-
-    return encode_by_word if word_by_word else lambda texts: unpacked(list(map(encode, strings_of(texts))))
+        nonlocal known_words, known_ids
+        content, n_known = bytes_of(texts), len(known_words)
+        words, first_words = cut_into_words(content, _sure_token_starts(content, added_tokens))
+        # Words are numbered as they first appear, so the known ones keep their numbers.
+        numbered = pa.concat_arrays([known_words, words]).dictionary_encode()
+        new = numbered.dictionary[n_known:]
+        # The pre-tokenizer would leave a word of letters whole, so the model can have it at once.
+        plain = pc.match_substring_regex(new.view(pa.string()), r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        of_plain = _merge_words(model_alone, bytes_of(new.filter(plain)), id_type).to_binary()
+        ids = pa.concat_arrays([known_ids, of_plain, encode(new.filter(~plain)).to_binary()])
+        new_rows = np.where(plain, np.cumsum(plain), len(of_plain) + np.cumsum(~plain)) + n_known - 1
+        rows = np.append(np.arange(n_known), new_rows)[numbered.indices.to_numpy()[n_known:]]
+        known_words = pa.concat_arrays([known_words, new.filter(plain)])[:_MAX_KNOWN_WORDS]
+        known_ids = ids[: len(known_words)]
+        in_texts = bytes_of(ids, id_type).take(rows)
+        return Ragged(in_texts.values, in_texts.offsets[first_words])
+
+    return encode_by_word if word_by_word else encode
+
+
+def _merge_words(model_alone: Tokenizer, words: Ragged, id_type: str) -> Ragged:
+    """The ids of each word. Words go to the model in strings of several, which costs far less than a call each."""
+    separated = np.insert(words.values, words.offsets[1:], _SEPARATOR)
+    text = np.array(_BYTE_ALPHABET, "<u2")[separated].tobytes().decode("utf-16-le")
+    starts = (words.offsets + np.arange(len(words.offsets)))[::_WORDS_PER_CALL].tolist()
+    found = array(id_type)
+    for start, stop in pairwise([*starts, len(text)]):
+        found.fromlist(model_alone.encode_batch_fast([text[start:stop]])[0].ids)
+    ids = np.frombuffer(found, id_type)
+    ends = np.flatnonzero(ids == model_alone.token_to_id(chr(_SEPARATOR)))
+    return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def _sure_token_starts(texts: Ragged, added_tokens: list[bytes]) -> np.ndarray:

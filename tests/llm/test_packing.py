@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from boxsift.llm import encoding
 from boxsift.llm.encoding import encodes_word_by_word, text_encoder
 from boxsift.llm.packing import assemble_sequences, pack_documents
 from boxsift.llm.queries import PACKING_TOKENIZER
@@ -71,5 +72,15 @@ def test_encoding_word_by_word_equals_encoding_whole_texts():
     assert [ids.row(row).tolist() for row in range(len(texts))] == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("max_known", [0, 50, 100_000])
+def test_words_kept_from_earlier_calls_change_no_id(monkeypatch, max_known):
+    monkeypatch.setattr(encoding, "_MAX_KNOWN_WORDS", max_known)
+    encode = text_encoder(tokenizer(PACKING_TOKENIZER), True, "I")
+    calls = [[None], ["ÿ aÿb word\n"], ODD_TEXTS, *([prose(RNG, 300, lang), "1, 2"] for lang in ("aa", "cc", "aa"))]
+    for texts in calls * 2:
+        ids = encode(pa.array(texts, pa.string()))
+        assert [ids.row(row).tolist() for row in range(len(texts))] == list(map(ids_of, texts))
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(PACKING_TOKENIZER)).collect() == []

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxsift.operators.skew import broadcast_if_small, join_null_safe
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # ``monotonically_increasing_id`` keeps a row's number within its partition in this many low bits.
@@ -49,6 +51,15 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
     return unboxed(both, *both.columns[1:])
 
 
+def once_each(rows: DataFrame, keys: Sequence[str], repeated: DataFrame) -> DataFrame:
+    """One row per key, given a stored table of the ``repeated`` keys. Only the rows of those are aggregated."""
+    if repeated.isEmpty():
+        return rows
+    repeated = broadcast_if_small(repeated)
+    single, repeats = (join_null_safe(rows, repeated, keys, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(repeats.dropDuplicates(list(keys)))
+
+
 def literal_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:
     """A small table held by the JVM, so that reading it starts no Python worker."""
     return spark.range(1, numPartitions=1).select(

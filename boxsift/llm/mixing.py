@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxsift.llm.columns import boxed, text_or_empty, unboxed, word_count
+from boxsift.llm.columns import boxed, once_each, text_or_empty, unboxed, word_count
 from boxsift.operators.sequences import enumerate_rows
 from boxsift.operators.skew import broadcast_if_small, join_null_safe
 from boxsift.session import shuffle_partitions
@@ -73,9 +73,11 @@ def plan_mix(
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents, each as often as its ``plan_mix`` takes it, unchanged and range-sorted by position.
 
-    Rows that agree in id, source and text stand for each other.
+    Rows that agree in id, source and text stand for each other. The plan tells which those are, so no text is
+    shuffled to find them.
     """
-    rows = boxed(docs, "doc_id", _row_hash()).dropDuplicates(list(_ROW_KEY))
+    repeated = materialize(plan.groupBy(*_ROW_KEY).count().where(F.col("count") > 1))
+    rows = once_each(boxed(docs, "doc_id", _row_hash()), _ROW_KEY, repeated)
     uses = materialize(plan.select(*_ROW_KEY, F.explode("positions").alias("position")))
     placed = join_null_safe(rows, broadcast_if_small(uses), _ROW_KEY, "inner")
     return unboxed(placed.orderBy("position", *_ROW_KEY))

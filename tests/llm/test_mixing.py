@@ -7,7 +7,7 @@ import pytest
 from boxsift.llm.mixing import in_training_order, plan_mix, schedules_in_turn
 from boxsift.llm.queries import CURRICULUM
 from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, documents, with_clashing_columns
-from tests.support import rows_of, table_of
+from tests.support import final_plan, rows_of, table_of
 
 RNG = random.Random(0)
 SOURCES = ["B"] * 8 + ["a"] * 1500 + ["b"] * 300 + ["é"] * 500 + [None] * 400
@@ -63,6 +63,12 @@ def test_documents_come_out_in_the_order_of_their_positions(docs, plan):
     assert mixed.columns == docs.columns and clashing_columns_survive(mixed)
 
 
+def test_distinct_documents_are_exchanged_only_for_the_sort(spark):
+    docs = spark.range(200).selectExpr("id as doc_id", "'some words' as text", "string(id % 3) as source")
+    physical = final_plan(in_training_order(docs, plan_mix(docs, schedules_in_turn(docs, CURRICULUM))))
+    assert physical.count("ShuffleQueryStage") == 1 and "rangepartitioning" in physical
+
+
 def test_the_words_so_far_follow_the_integral_of_each_schedule(spark):
     curves = {"rising": [0.0, 4.0], "pausing": [3.0, 0.0, 0.0, 3.0], "flat": [1.0]}
     docs = documents(spark, [(i, "w w", None, source) for i, source in enumerate([*curves, "unlisted"] * 400)])

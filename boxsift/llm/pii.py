@@ -1,7 +1,7 @@
 """Finding personal data: fixed patterns, and a skip-chain tagger for what only its context gives away.
 
-The tagger adds names, secrets, and phone and card numbers that no pattern accepts. Its skip edges tie together the
-mentions of a value across a whole document, so "Dr. Okafor" on the first page also marks "Okafor" on the last.
+The tagger adds names, secrets, and phone and card numbers that no pattern accepts. Its skip edges tie all mentions
+of a value in a document to one hub, so "Dr. Okafor" on the first page also marks "Okafor" on the last.
 """
 
 import string
@@ -40,8 +40,6 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: bool
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 _SLICE_BYTES = 1 << 17
 _TEXTS_PER_STEP = 16
-# Between neighbours, a skip edge would close a tight loop with the chain, in which a guess confirms itself.
-_MIN_SKIP = 2
 
 # A token is letters and digits, with single joiners between them. Its shape has one bit for each of the first
 # classes of characters that it holds, and the gap after it has one bit for each of the second.
@@ -81,7 +79,10 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 6,
     vocabulary, graphs = words[counts >= min_word_count], []
     for part, tokens in steps:
         graph, n_features = _graph(tokens, _labels(tokens, [pattern_spans(text) for text, _ in part]), vocabulary)
-        graphs.append((graph, _labels(tokens, [spans for _, spans in part])))
+        labels = np.zeros(graph.features.shape[1], np.intp)
+        labels[: len(tokens.word)] = _labels(tokens, [spans for _, spans in part])
+        np.maximum.at(labels, graph.earlier, labels[graph.later])
+        graphs.append((graph, labels))
     return Tagger(vocabulary, skip_chain.train(graphs, n_features, len(KINDS) + 1, epochs))
 
 
@@ -131,7 +132,7 @@ def tag(tagger: Tagger, texts: Sequence[str], confidence: float) -> list[list[tu
     """The spans of each text, as ``find_personal_data`` gives them."""
     matches, tokens = list(map(pattern_spans, texts)), _tokenize(texts)
     matched = _labels(tokens, matches)
-    beliefs = skip_chain.marginals(_graph(tokens, matched, tagger.vocabulary)[0], tagger.weights)
+    beliefs = skip_chain.marginals(_graph(tokens, matched, tagger.vocabulary)[0], tagger.weights)[:, : len(matched)]
     added = np.flatnonzero((beliefs[1:].max(axis=0) >= confidence) & (matched == 0))
     kinds, rows = beliefs[1:, added].argmax(axis=0), tokens.text[added]
     opens = run_starts(added - np.arange(len(added)), kinds, rows)
@@ -188,7 +189,7 @@ def _labels(tokens: _Tokens, spans_by_text: Sequence[Sequence[Span]]) -> np.ndar
 
 
 def _graph(tokens: _Tokens, matched: np.ndarray, vocabulary: np.ndarray) -> tuple[skip_chain.Graph, int]:
-    """The tokens' graph, and the number of features that there can be."""
+    """The graph of the tokens and then a hub per repeated value of a text, and the number of features that there can be."""
     known = pc.index_in(tokens.word, pa.array(vocabulary)).fill_null(len(vocabulary)).to_numpy()
     length_class = _LENGTH_CLASS.take(tokens.end - tokens.start, mode="clip")
     # Each observation with the number of its values, and the distances from a token at which it is looked at.
@@ -209,7 +210,11 @@ def _graph(tokens: _Tokens, matched: np.ndarray, vocabulary: np.ndarray) -> tupl
 
     keys = tokens.mention_keys + tokens.text[tokens.mentions].astype(np.uint64) * GOLDEN
     order = np.argsort(keys, kind="stable")
-    mentions = tokens.mentions[order]
-    repeats = np.flatnonzero(~run_starts(keys[order]) & (np.diff(mentions, prepend=0) >= _MIN_SKIP))
-    breaks = np.flatnonzero(np.diff(tokens.text))
-    return skip_chain.Graph(np.array(features), breaks, mentions[repeats - 1], mentions[repeats]), n_features
+    opens = run_starts(keys[order])
+    repeated = ~(opens & np.roll(opens, -1))
+    mentions, opens = tokens.mentions[order][repeated], opens[repeated]
+    n_tokens, n_hubs = len(tokens.text), opens.sum()
+    # All hubs have the same features, which no token has.
+    features = np.hstack([features, np.repeat(n_features + np.arange(len(features))[:, None], n_hubs, axis=1)])
+    breaks = np.append(np.flatnonzero(np.diff(tokens.text)), n_tokens - 1 + np.arange(n_hubs))
+    return skip_chain.Graph(features, breaks, n_tokens - 1 + np.cumsum(opens), mentions), n_features + len(features)

@@ -29,6 +29,8 @@ NEUTRAL = ("{}", "{}", "{}", "{},", "{}.", '"{}"', "in {}", "is {}", "order {}",
 
 _MIN_WORDS = 40
 _PLANTS_PER_TEXT = 5
+_MANY_REPEATS = 50
+_SHARE_WITH_MANY_REPEATS = 0.01
 
 
 def planted_examples(texts: Sequence[str], n_examples: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
@@ -52,7 +54,8 @@ def _plant(text: str, rng: random.Random) -> tuple[str, list[Span]]:
         value, label = _value(kind, rng), kind if rng.random() < 0.5 else None
         before, after = rng.choice(CUES[kind] if label else NEUTRAL).split("{}")
         pieces.insert(rng.randrange(len(pieces)), (before, value, after, label))
-        for _ in range(rng.choice((0, 0, 1, 1, 2, 3 if label else 9))):
+        n_repeats = rng.choice((0, 0, 1, 1, 2, 3 if label else 9))
+        for _ in range(_MANY_REPEATS if rng.random() < _SHARE_WITH_MANY_REPEATS else n_repeats):
             again = "", _mentioned_again(kind, value, rng), rng.choice(("", "", ",", ".")), label
             pieces.insert(rng.randrange(len(pieces)), again)
 

@@ -1,26 +1,35 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004), with loopy belief propagation.
 
-Besides the chain of neighbouring tokens, the graph has an edge between distant mentions of the same thing. All
+Besides the chain of neighbouring tokens, the graph has skip edges from a hub to all mentions of the same thing. All
 chain edges share one table of potentials, and all skip edges another. So a mention whose context gives it away
-passes its label on to mentions whose context does not. Arrays over labels and tokens have one row per label.
+passes its label on, in two hops, to mentions whose context does not. Repeats are not independent witnesses: for each
+label a hub hears its strongest mention and the mean of the others, and gives its verdict to all. So no number of bare
+mentions can outvote a telling one, or add up to a label. Arrays over labels and nodes have one row per label.
 """
 
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-SWEEPS = 6
+from boxsift.llm.batches import run_starts
 
+TOLERANCE = 1e-3
+
+_UNDAMPED_SWEEPS = 20
 _LEARNING_RATE = 0.5
 _WEIGHT_DECAY = 0.002
+_INITIAL_DISAGREEMENT = -8
+# In training, the mentions of a hub together count as this many at most, or one value would drown out all others.
+_MENTIONS_COUNTED = 2
 
 
 class Graph(NamedTuple):
-    """Tokens of several texts in a row.
+    """The nodes of several texts in a row: their tokens and their hubs.
 
-    ``features`` has a row of feature numbers for each template. Tokens ``i`` and ``i + 1`` are neighbours unless ``i``
-    is in ``breaks``. Skip edges run from ``earlier`` to ``later``, and no token is twice in either.
+    ``features`` has a row of feature numbers for each template. Nodes ``i`` and ``i + 1`` are neighbours unless ``i``
+    is in ``breaks``. Skip edges run from the hubs in ``earlier``, in rising order, to distinct nodes in ``later``.
     """
 
     features: np.ndarray
@@ -37,14 +46,15 @@ class Weights(NamedTuple):
     skip: np.ndarray
 
 
-def marginals(graph: Graph, weights: Weights, sweeps: int = SWEEPS) -> np.ndarray:
-    """The probability of each label for each token. Evidence travels one chain edge and one skip edge per sweep."""
-    return _propagate(graph, weights, sweeps)[0]
+def marginals(graph: Graph, weights: Weights) -> np.ndarray:
+    """The probability of each label for each node, once no message changes by more than the share ``TOLERANCE``."""
+    return _propagate(graph, weights)[0]
 
 
 def train(examples: Sequence[tuple[Graph, np.ndarray]], n_features: int, n_labels: int, epochs: int) -> Weights:
     """Maximise the likelihood of the given labels with AdaGrad, taking expected counts from the beliefs."""
     weights = Weights(*(np.zeros((size, n_labels), np.float32) for size in (n_features, n_labels, n_labels)))
+    weights.skip[~np.eye(n_labels, dtype=bool)] = _INITIAL_DISAGREEMENT
     squares = [np.full_like(table, 0.1) for table in weights]
     for graph, labels in [*examples] * epochs:
         for table, square, gradient in zip(weights, squares, _gradient(graph, labels, weights)):
@@ -54,8 +64,11 @@ def train(examples: Sequence[tuple[Graph, np.ndarray]], n_features: int, n_label
     return weights
 
 
-def _propagate(graph: Graph, weights: Weights, sweeps: int) -> tuple[np.ndarray, ...]:
-    """Beliefs, and the messages into tokens from the left and the right, and from earlier and later mentions."""
+def _propagate(graph: Graph, weights: Weights) -> tuple[np.ndarray, ...]:
+    """Beliefs, the messages from the left and the right, and what each end of a skip edge believes without that edge.
+
+    Messages can swing in a loop, so late sweeps take ever smaller steps. The sum of those steps has no bound.
+    """
     scores = weights.unary.take(graph.features[0], axis=0)
     for numbers in graph.features[1:]:
         scores += weights.unary.take(numbers, axis=0)
@@ -63,40 +76,67 @@ def _propagate(graph: Graph, weights: Weights, sweeps: int) -> tuple[np.ndarray,
     own = np.exp(np.maximum(scores - scores.max(axis=0), -30))
     chain, skip = np.exp(weights.chain), np.exp(weights.skip)
     from_left, from_right, local = np.ones_like(own), np.ones_like(own), own.copy()
-    own_earlier, own_later = own.take(graph.earlier, axis=1), own.take(graph.later, axis=1)
-    from_earlier, from_later = np.ones_like(own_earlier), np.ones_like(own_later)
-
-    for _ in range(sweeps):
-        from_left[:, 1:] = _normalised(chain.T @ (local * from_left))[:, :-1]
-        from_left[:, graph.breaks + 1] = 1
-        from_right[:, :-1] = _normalised(chain @ (local * from_right))[:, 1:]
-        from_right[:, graph.breaks] = 1
-        beliefs = local * from_left * from_right
-        from_earlier, from_later = (
-            _normalised(skip.T @ (beliefs.take(graph.earlier, axis=1) / from_later)),
-            _normalised(skip @ (beliefs.take(graph.later, axis=1) / from_earlier)),
-        )
+    opens = run_starts(graph.earlier)
+    starts, hub_of, hubs = np.flatnonzero(opens), np.cumsum(opens) - 1, graph.earlier[opens]
+    own_hubs, own_later = own.take(hubs, axis=1), own.take(graph.later, axis=1)
+    pooled, from_hub = np.ones_like(own_hubs), np.ones_like(own_later)
+
+    for sweep in count(1):
+        step = min(1, _UNDAMPED_SWEEPS / sweep)
+        rightwards = _normalised(chain.T @ (local * from_left))[:, :-1]
+        leftwards = _normalised(chain @ (local * from_right))[:, 1:]
+        rightwards[:, graph.breaks] = leftwards[:, graph.breaks] = 1
+        changes = [_move(from_left[:, 1:], rightwards, step), _move(from_right[:, :-1], leftwards, step)]
+
+        at_hubs, at_later = (local[:, at] * from_left[:, at] * from_right[:, at] for at in (hubs, graph.later))
+        at_later = _normalised(at_later / from_hub)
+        to_hub = skip @ at_later
+        to_hub = to_hub / to_hub[0]
+        heard = _pooled(to_hub, starts)
+        at_earlier = _normalised((at_hubs / pooled * heard)[:, hub_of] / to_hub)
+        changes += [_move(pooled, heard, step), _move(from_hub, _normalised(skip.T @ at_earlier), step)]
         local[:, graph.later] = own_later
-        local[:, graph.earlier] = own_earlier * from_later
-        local[:, graph.later] *= from_earlier
-    return _normalised(local * from_left * from_right), from_left, from_right, from_earlier, from_later
+        local[:, hubs] = own_hubs * pooled
+        local[:, graph.later] *= from_hub
+        if not max(changes) > TOLERANCE:
+            return _normalised(local * from_left * from_right), from_left, from_right, at_earlier, at_later
+
+
+def _move(messages: np.ndarray, target: np.ndarray, step: float) -> float:
+    """Take ``messages`` the share ``step`` of the way to ``target``, on a log scale. Returns the largest change."""
+    factors = target / messages
+    if step < 1:
+        factors **= step
+    messages *= factors
+    return max(factors.max(initial=1), 1 / factors.min(initial=1)) - 1
+
+
+def _pooled(odds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each label and hub, the highest odds among its edges times the mean of the others, if it has any."""
+    highest, n_others = np.maximum.reduceat(odds, starts, axis=1), np.diff(starts, append=odds.shape[1]) - 1
+    others = np.add.reduceat(odds, starts, axis=1, dtype=np.float64) - highest
+    return highest * np.where(n_others > 0, others / np.maximum(n_others, 1), 1).astype(odds.dtype)
 
 
 def _gradient(graph: Graph, labels: np.ndarray, weights: Weights) -> tuple[np.ndarray, ...]:
     """Observed minus expected counts."""
-    beliefs, from_left, from_right, from_earlier, from_later = _propagate(graph, weights, SWEEPS)
+    beliefs, from_left, from_right, at_earlier, at_later = _propagate(graph, weights)
     truth = np.eye(len(beliefs), dtype=np.float32)[:, labels]
     numbers, n_templates = graph.features.ravel(), len(graph.features)
-    unary = [np.bincount(numbers, np.tile(error, n_templates), len(weights.unary)) for error in truth - beliefs]
+    share = np.ones(len(labels))
+    share[graph.later] = np.minimum(1, _MENTIONS_COUNTED / np.bincount(graph.earlier)[graph.earlier])
+    errors = (truth - beliefs) * share
+    unary = [np.bincount(numbers, np.tile(error, n_templates), len(weights.unary)) for error in errors]
 
-    def on_edges(table: np.ndarray, a: np.ndarray, b: np.ndarray, to_a: np.ndarray, to_b: np.ndarray) -> np.ndarray:
-        potential, at_a, at_b = np.exp(table), _normalised(beliefs[:, a] / to_a), _normalised(beliefs[:, b] / to_b)
+    def on_edges(table: np.ndarray, a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> np.ndarray:
+        potential = np.exp(table)
         totals = (at_a * (potential @ at_b)).sum(axis=0)
-        return truth[:, a] @ truth[:, b].T - potential * ((at_a / totals) @ at_b.T)
+        return (truth[:, a] * share[b]) @ truth[:, b].T - potential * ((at_a * share[b] / totals) @ at_b.T)
 
     left = np.delete(np.arange(len(labels) - 1), graph.breaks)
-    chain = on_edges(weights.chain, left, left + 1, from_right[:, left], from_left[:, left + 1])
-    skip = on_edges(weights.skip, graph.earlier, graph.later, from_later, from_earlier)
+    at_left, at_right = _normalised((beliefs / from_right)[:, left]), _normalised((beliefs / from_left)[:, left + 1])
+    chain = on_edges(weights.chain, left, left + 1, at_left, at_right)
+    skip = on_edges(weights.skip, graph.earlier, graph.later, at_earlier, at_later)
     return np.transpose(unary), chain, skip + skip.T
 
 

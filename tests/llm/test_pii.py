@@ -73,6 +73,28 @@ def test_a_telling_mention_marks_a_distant_one_in_the_same_text_only(tagger):
     assert len(found_in(without_skips, f"{telling} {bare}")) == 1
 
 
+@pytest.mark.parametrize("n_repeats", [20, 50, 1000])
+@pytest.mark.parametrize(
+    "kind, cue, value",
+    [("name", "Dr.", "Okafor"), ("secret", "password:", "x7Kq92LmPz41"), ("phone", "phone:", "555-201-7788")],
+)
+def test_one_cue_marks_every_repeat_and_repeats_alone_mark_nothing(tagger, kind, cue, value, n_repeats):
+    rng = random.Random(0)
+    bare = [f"{prose(rng, 6)} {value} {prose(rng, 6)}." for _ in range(n_repeats)]
+    telling = f"{prose(rng, 5)} {cue} {value} {prose(rng, 5)}."
+    for place in 0, n_repeats // 2, n_repeats:
+        text = " ".join([*bare[:place], telling, *bare[place:]])
+        assert found_in(tagger, text) == [(kind, value)] * (n_repeats + 1)
+    assert found_in(tagger, " ".join(bare)) == []
+
+
+def test_propagation_goes_on_until_evidence_has_crossed_a_long_chain():
+    unary, sticky = np.array([[0, 9], [0, 0]], np.float32), 9 * np.eye(2, dtype=np.float32)
+    nowhere = np.empty(0, np.intp)
+    graph = skip_chain.Graph(np.array([[0] + [1] * 40]), nowhere, nowhere, nowhere)
+    assert skip_chain.marginals(graph, skip_chain.Weights(unary, sticky, sticky))[1].min() > 0.99
+
+
 def test_context_adds_what_no_pattern_accepts_and_clean_text_is_left_alone(tagger):
     text = "é kalo password: x7Kq92LmPz41 mitu phone: 555-201-7788 saren 555.201.7788 poni order 555-999-1234 veda"
     assert found_in(tagger, text) == [("phone", "555-201-7788"), ("phone", "555.201.7788"), ("secret", "x7Kq92LmPz41")]

@@ -1,13 +1,15 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 Each normalised line gets a SimHash, which is cut into blocks. By the pigeonhole principle, two hashes that differ in
-fewer bits than there are blocks agree on a whole block, and those a little further apart usually do. Lines with a
-common block are linked if their edit similarity is high enough, and each connected group keeps its first occurrence.
+fewer bits than there are blocks agree on a whole block. That finds lines with nearly the same words, whatever their
+digits; ``edit_keys`` reach down to the threshold. Lines with a common block or key are linked if their edit similarity
+is high enough, and each connected group keeps its first occurrence.
 """
 
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,11 @@ from boxsift.llm.batches import (
 )
 from boxsift.llm.columns import boxed, unboxed
 from boxsift.llm.edit_distance import within_distance
+from boxsift.llm.edit_keys import edit_keys
 from boxsift.llm.linking import connect
 from boxsift.llm.shared_keys import members, shared_keys
 from boxsift.operators.skew import broadcast_if_small, join_null_safe, join_summary
+from boxsift.session import default_settings
 from boxsift.sources.scratch import materialize, stored_alone
 
 _DOC_KEY = ("doc_id", "text_hash")
@@ -42,6 +46,10 @@ _PLACE = (*_DOC_KEY, "line_no")
 # The two halves of a 128-bit hash name a normalised line. The first alone names it among the candidates.
 _LINE_KEY = ("id", "check")
 
+# A line's keys outweigh its text, so they are matched in parts, and Spark frees the shuffle of each before the next.
+_KEY_PARTS = 4
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SHORT_WORD_BYTES = 3
 _RARE_REPEATS = 3
 # In UTF-8, the scripts that are written without spaces start with this byte or a higher one.
@@ -63,7 +71,14 @@ class FuzzyLines:
     block_bytes: int = 4
 
     def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(np.arange(len(texts)), self.n_blocks), self.blocks(normalised_lines(texts)[0]).ravel()
+        return self.line_keys(normalised_lines(texts)[0])
+
+    def line_keys(self, lines: list[bytes], part: int = 0, n_parts: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """Line numbers, and beside each a key of that line. The ``n_parts`` parts together hold all the keys."""
+        rows, keys = edit_keys([line.decode() for line in lines], self.percent, part, n_parts)
+        if part < n_parts - 1:
+            return rows, keys
+        return np.append(rows, np.repeat(np.arange(len(lines)), self.n_blocks)), np.append(keys, self.blocks(lines))
 
     def comparer(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         lines = [line.decode() for line in normalised_lines(texts)[0]]
@@ -111,14 +126,18 @@ def _repeated_lines(docs: DataFrame, measure: FuzzyLines, min_bytes: int) -> Dat
             places = [*batch.select(_DOC_KEY).take(rows).columns, numbers.astype(np.int32)]
             yield pa.record_batch([*places, *names], [*_PLACE, *_LINE_KEY])
 
-    def block_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def line_keys(part: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         lines, names, _, _ = named_lines(batch)
-        return np.repeat(names[0], measure.n_blocks), measure.blocks(lines).ravel()
+        ids, firsts = np.unique(names[0], return_index=True)
+        rows, keys = measure.line_keys([lines[index] for index in firsts.tolist()], part, _KEY_PARTS)
+        return ids[rows], keys
 
     occurrences = materialize(
         texts.mapInArrow(list_lines, "doc_id bigint, text_hash bigint, line_no int, id bigint, check bigint")
     )
-    stars = materialize(shared_keys(texts.select("text"), block_keys))
+    with default_settings(docs.sparkSession, _FREE_SHUFFLES):
+        parts = [materialize(shared_keys(texts.select("text"), partial(line_keys, part))) for part in range(_KEY_PARTS)]
+    stars = materialize(reduce(DataFrame.union, parts).groupBy("id", "hub").agg(F.sum("weight").alias("weight")))
     return (
         join_summary(occurrences, _keepers(texts, occurrences, stars, measure), _LINE_KEY)
         .where(F.struct(*_PLACE) != F.col("keeper"))

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from boxsift.llm.batches import Ragged, scramble
 from boxsift.llm.edit_distance import distance, within_distance
@@ -28,6 +29,18 @@ def levenshtein(a, b):
     return row[-1]
 
 
+def are_similar(a, b):
+    limit = max(len(a), len(b)) // 5
+    return abs(len(a) - len(b)) <= limit and distance(a, b) <= limit
+
+
+def keys_by_line(lines):
+    held = {line: set() for line in lines}
+    for row, key in zip(*FuzzyLines().keys(pa.array(lines))):
+        held[lines[row]].add(key)
+    return held
+
+
 def test_edit_distance_equals_the_full_table():
     rng = random.Random(0)
     for _ in range(200):
@@ -52,6 +65,24 @@ def test_blocks_are_shared_by_most_near_copies_and_by_no_unrelated_lines():
     assert (own == near).any(axis=1).mean() > 0.9 and len(np.unique(own)) == own.size
 
 
+@pytest.mark.parametrize("n_words", [5, 10, 27, 60])
+def test_keys_find_the_pairs_that_comparing_all_lines_finds(n_words):
+    rng = random.Random(0)
+    # Made-up lines, each with copies that are damaged on purpose.
+    originals = [prose(rng, n_words) for _ in range(30)]
+    copies = [edited(rng, line, rng.randint(1, n_words // 5)) for line in originals for _ in range(3)]
+    keys = keys_by_line(originals + copies)
+    found = [bool(keys[a] & keys[b]) for a, b in combinations(keys, 2) if are_similar(a, b)]
+    assert len(found) > 20 and np.mean(found) >= 0.95
+
+
+def test_similar_very_short_lines_always_share_a_key():
+    rng = random.Random(0)
+    keys = keys_by_line(["".join(rng.choices("aж", k=rng.randint(1, 14))) for _ in range(400)])
+    found = [bool(keys[a] & keys[b]) for a, b in combinations(keys, 2) if are_similar(a, b)]
+    assert len(found) > 500 and all(found)
+
+
 def test_very_long_lines_of_the_same_words_are_candidates_only_if_they_are_near_copies():
     rng = random.Random(0)
     words = prose(rng, 50).split()
@@ -69,9 +100,7 @@ def test_each_connected_group_keeps_its_first_occurrence(spark):
     lines += [" ".join(reversed(line.split())) for line in originals[:4]] + [prose(rng, 30) for _ in range(40)]
     lines = [line for line in [*lines, originals[4], edited(rng, originals[4], 9)] if line]
     rng.shuffle(lines)
-    blocks = FuzzyLines().blocks([line.encode() for line in lines])
-    candidates = (pair for pair in combinations(range(len(lines)), 2) if np.equal(*blocks[list(pair)]).any())
-    links = [(a, b) for a, b in candidates if 5 * distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))]
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if are_similar(lines[a], lines[b])]
     first = components(range(len(lines)), links)
     groups = [range(start, min(start + 4, len(lines))) for start in range(0, len(lines), 4)]
     docs = documents(spark, [(group[0], "\n".join(lines[i] for i in group)) for group in groups])

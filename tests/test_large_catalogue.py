@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, final_plan, rows_of, run_sql
 EXPORTS = [
     "export_all_classes",
     "export_box_table",
+    "export_into_existing_folder",
 ]
 
 

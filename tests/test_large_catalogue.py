@@ -14,6 +14,7 @@ EXPORTS = [
     "export_box_table",
     "export_into_existing_folder",
     "export_intersection_subset",
+    "export_limited_subset",
 ]
 
 

@@ -15,6 +15,7 @@ EXPORTS = [
     "export_into_existing_folder",
     "export_intersection_subset",
     "export_limited_subset",
+    "export_requested_subsets",
 ]
 
 

@@ -16,6 +16,7 @@ EXPORTS = [
     "export_intersection_subset",
     "export_limited_subset",
     "export_requested_subsets",
+    "export_resume_after_stop",
 ]
 
 

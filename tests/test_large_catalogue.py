@@ -40,3 +40,9 @@ def test_a_short_list_of_images_filters_the_catalogue_and_loses_no_box(spark, ta
 def test_export_returns_what_its_sql_states(spark, tables, configure, name):
     configure({BROADCAST_SETTING: 0})
     assert_same_rows(getattr(exports, name)(spark, tables), run_sql(tables, getattr(exports_sql, name.upper())))
+
+
+def test_every_call_is_journalled(spark, tables, configure):
+    configure({BROADCAST_SETTING: 0})
+    calls = exports.export_with_call_journal(spark, tables).drop("called_at", "elapsed_ms", "n_done")
+    assert_same_rows(calls, run_sql(tables, exports_sql.JOURNALLED_CALLS))

@@ -18,6 +18,7 @@ EXPORTS = [
     "export_requested_subsets",
     "export_resume_after_stop",
     "export_union_subset",
+    "repair_failed_export",
 ]
 
 

@@ -1,9 +1,19 @@
 """Deciding whether two strings are within a Levenshtein distance."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 from os.path import commonprefix
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
 _SHORT = 64
+# Longer strings gain more from the shortcuts of ``within_distance`` than from being compared side by side.
+_LONGEST_SIDE_BY_SIDE = 2048
+_BITS_SIDE_BY_SIDE = 1 << 15
+_CELLS_AT_ONCE = 1 << 19
+# Two values that are no code points.
+_BEFORE, _AFTER = 0x110000, 0x110001
 
 
 def within_distance(a: str, b: str, limit: int) -> bool:
@@ -14,7 +24,28 @@ def within_distance(a: str, b: str, limit: int) -> bool:
     a, b = a[end:], b[end:]
     if max(len(a), len(b)) <= limit:
         return True
-    return abs(len(a) - len(b)) <= limit and (_upper_bound(a, b) <= limit or distance(a, b) <= limit)
+    if abs(len(a) - len(b)) > limit:
+        return False
+    if max(len(a), len(b)) > _SHORT and _upper_bound(a, b) <= limit:
+        return True
+    return distance(*_beginnings(a, b, limit)) <= limit and distance(a, b) <= limit
+
+
+def within_distances(a: Sequence[str], b: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """``within_distance`` for many pairs. Those of about equal length are compared side by side."""
+    lengths = np.array([np.fromiter(map(len, strings), int) for strings in (a, b)])
+    longer, within = lengths.max(axis=0), np.zeros(len(limits), bool)
+    rows = np.flatnonzero(np.ptp(lengths, axis=0) <= limits)
+    rows = rows[np.argsort(-longer[rows])]
+    while len(rows):
+        batch = rows[: _BITS_SIDE_BY_SIDE // (limits[rows[0]] + 8) + 1]
+        batch = batch[3 * longer[batch] >= 2 * longer[batch[0]]].tolist()
+        if len(batch) == 1 or longer[batch[0]] > _LONGEST_SIDE_BY_SIDE:
+            within[batch] = [within_distance(a[row], b[row], int(limits[row])) for row in batch]
+        else:
+            within[batch] = _within_band([(a[row], b[row]) for row in batch], limits[batch])
+        rows = rows[len(batch) :]
+    return within
 
 
 def distance(a: str, b: str) -> int:
@@ -33,6 +64,63 @@ def distance(a: str, b: str) -> int:
     return len(b) + rises.bit_count() - falls.bit_count()
 
 
+def _beginnings(a: str, b: str, limit: int) -> tuple[str, str]:
+    """Both with equally much cut off, which never raises the distance. Unrelated strings stay over the limit."""
+    spare = max(len(a), len(b)) - 7 * limit // 4 - 4
+    return (a[:-spare], b[:-spare]) if spare > 0 else (a, b)
+
+
+def _within_band(pairs: list[tuple[str, str]], limits: np.ndarray) -> np.ndarray:
+    beginnings = [_beginnings(*pair, limit) for pair, limit in zip(pairs, limits.tolist())]
+    within = _banded_distances(*zip(*beginnings), limits) <= limits
+    if left := np.flatnonzero(within).tolist():
+        within[left] = _banded_distances(*zip(*(pairs[row] for row in left)), limits[left]) <= limits[left]
+    return within
+
+
+def _banded_distances(a: Sequence[str], b: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """Distances that are exact up to the limits and never too low. Lengths may differ by the limits at most.
+
+    This is Hyyrö's form of ``distance`` for the band of diagonals that a path within the limit can reach. Each pair
+    has a lane of bits in the same long integers, and the last bit of a lane stays clear to stop carries.
+    """
+    n_columns = max(map(len, b))
+    width = (max(int(limits.max()) + 1, n_columns.bit_length()) // 8 + 1) * 8
+    surplus, bits = np.array([len(x) - len(y) for x, y in zip(a, b)]), np.tile(np.arange(width), (len(a), 1))
+    above = (limits - surplus) // 2
+
+    def packed(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags, bitorder="little"), "little")
+
+    def lanes(number: int) -> np.ndarray:
+        data = np.frombuffer(number.to_bytes(bits.size // 8, "little"), np.uint8)
+        return np.unpackbits(data, bitorder="little").reshape(bits.shape).astype(int)
+
+    bands = sliding_window_view(_padded(a, above, n_columns + width), width, axis=1)[:, :n_columns].swapaxes(0, 1)
+    characters, step = _padded(b, np.zeros_like(above), n_columns).T[:, :, None], _CELLS_AT_ONCE // bits.size + 1
+    everything, tops = packed(bits < width - 1), packed(bits == 0)
+    rises, falls, saved = packed(bits >= above[:, None]) & everything, 0, 0
+    for start in range(0, n_columns, step):
+        matches = np.equal(bands[start : start + step], characters[start : start + step], order="C")
+        for column in np.packbits(matches, bitorder="little").reshape(len(matches), -1):
+            equal = int.from_bytes(column, "little")
+            unchanged = ((((equal & rises) + rises) ^ rises) | equal | falls) & everything
+            grown, below = falls | (everything ^ (unchanged | rises)), (unchanged >> 1) & everything
+            rises, falls = (rises & unchanged) | (everything ^ (below | grown)), below & grown
+            saved += unchanged & tops
+    at_top = n_columns - lanes(saved)[:, : n_columns.bit_length()] @ (1 << np.arange(n_columns.bit_length()))
+    return at_top + (lanes(rises) - lanes(falls)).sum(axis=1, where=bits < (above + surplus)[:, None])
+
+
+def _padded(strings: list[str], indents: np.ndarray, size: int) -> np.ndarray:
+    """A row of code points for each string. All end in the same filler, which changes no distance."""
+    places, ends = np.arange(size), indents + np.fromiter(map(len, strings), int)
+    begun = places >= indents[:, None]
+    rows = np.where(begun, np.uint32(_AFTER), np.uint32(_BEFORE))
+    rows[begun & (places < ends[:, None])] = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+    return rows
+
+
 def _upper_bound(a: str, b: str) -> int:
     """The cost of the best alignment that matches up a stretch from the middle of ``a``, and so on in both halves."""
     if a == b:

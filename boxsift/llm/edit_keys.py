@@ -11,7 +11,7 @@ from itertools import combinations
 
 import numpy as np
 
-from boxsift.llm.batches import GOLDEN, Ragged, offsets_of, ranges, scramble
+from boxsift.llm.batches import GOLDEN, scramble
 
 # The chance that a pair right at the threshold shares a band, if its edits come in runs as long as a word.
 RECALL_AT_THRESHOLD = 0.95
@@ -26,6 +26,9 @@ _TIERS = (
     (1024, 65_535, 12, 4),
     (65_536, math.inf, 20, 4),
 )
+# Every n-gram is permuted hundreds of times, so they are taken in batches that stay in the processor's cache.
+_BATCH_GRAMS = 80_000
+_LAYERS = 32
 
 
 def edit_keys(lines: list[str], percent: int, part: int = 0, n_parts: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -58,8 +61,17 @@ def _key_tables(lines: list[str], percent: int, part: int, n_parts: int) -> Iter
     for shortest, longest, gram_length, band_width in _TIERS:
         rows = np.flatnonzero((lengths >= unedited(shortest)) & (lengths <= longest))
         bands = range(part, n_bands(percent, gram_length, band_width), n_parts)
-        if len(rows) and bands:
-            yield rows, _bands(_grams([lines[row] for row in rows], gram_length), bands, band_width)
+        for batch in _by_length(rows, lengths) if bands else ():
+            yield batch, _bands(_grams([lines[row] for row in batch.tolist()], gram_length), bands, band_width)
+
+
+def _by_length(rows: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """``rows`` in batches of about equally long lines."""
+    rows = rows[np.argsort(-lengths[rows])]
+    while len(rows):
+        n_lines = max(_BATCH_GRAMS // (lengths[rows[0]] + _LAYERS), 1)
+        yield rows[:n_lines]
+        rows = rows[n_lines:]
 
 
 def _code_points(lines: list[str]) -> np.ndarray:
@@ -74,27 +86,32 @@ def _subsequences(points: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
-def _grams(lines: list[str], length: int) -> Ragged:
-    """Hashes of each line's n-grams. They wrap around, so that every character is in equally many."""
-    rings = [f"{line}\n{(line * length if len(line) < length else line)[: length - 1]}" for line in lines]
-    points, sizes = _code_points(rings), np.fromiter(map(len, rings), int)
-    hashes = np.zeros(len(points) - length + 1, np.uint32)
-    for ahead in range(length):
+def _grams(lines: list[str], length: int) -> np.ndarray:
+    """Hashes of n-grams, a column for each line. They wrap around, so that every character is in equally many.
+
+    A shorter line goes round again to fill its column, which changes no minimum.
+    """
+    n_grams = (max(map(len, lines)) // _LAYERS + 1) * _LAYERS
+    size = n_grams + length - 1
+    rings = [(f"{line}\n" * (size // (len(line) + 1) + 1))[:size] for line in lines]
+    points = _code_points(rings).reshape(-1, size).T.copy()
+    hashes = points[:n_grams].copy()
+    for ahead in range(1, length):
         hashes *= np.uint32(GOLDEN >> 32)
-        hashes += points[ahead:][: len(hashes)]
-    counts = sizes - length + 1
-    inside = hashes[ranges(offsets_of(sizes)[:-1], counts)]
-    return Ragged(scramble(inside.astype(np.uint64)).astype(np.uint32), offsets_of(counts))
+        hashes += points[ahead:][:n_grams]
+    return scramble(hashes.astype(np.uint64)).astype(np.uint32)
 
 
-def _bands(grams: Ragged, bands: range, width: int) -> np.ndarray:
-    """A hash of ``width`` MinHashes for each row and band."""
-    keys = np.repeat(np.array(bands, np.uint64)[:, None] * GOLDEN, len(grams.lengths), axis=1)
-    permuted, minima = np.empty_like(grams.values), np.empty(keys.shape, np.uint32)
+def _bands(grams: np.ndarray, bands: range, width: int) -> np.ndarray:
+    """A hash of ``width`` MinHashes for each column of ``grams`` and each band."""
+    numbers, n_lines = np.array(bands, np.uint64), grams.shape[1]
+    keys = np.repeat(numbers[:, None] * GOLDEN, n_lines, axis=1)
+    # Minima are fastest along long rows, so the columns are first folded in a few layers.
+    layers = grams.reshape(_LAYERS, -1)
+    permuted, folded = np.empty_like(layers), np.empty((len(bands), layers.shape[1]), np.uint32)
     for place in range(1, width + 1):
-        factors = scramble(np.array(bands, np.uint64) * width + place).astype(np.uint32) | 1
-        for factor, lowest in zip(factors, minima):
-            np.minimum.reduceat(np.multiply(grams.values, factor, out=permuted), grams.offsets[:-1], out=lowest)
+        for factor, lowest in zip(scramble(numbers * width + place).astype(np.uint32) | 1, folded):
+            np.minimum.reduce(np.multiply(layers, factor, out=permuted), out=lowest)
         keys *= GOLDEN
-        keys += minima
+        keys += folded.reshape(len(bands), -1, n_lines).min(axis=1)
     return scramble(keys).T

@@ -36,12 +36,17 @@ class Similarity(Protocol):
 
 
 def connect(
-    stars: DataFrame, items: DataFrame, similarity: Similarity, prune: Callable[[DataFrame], DataFrame] | None = None
+    stars: DataFrame,
+    items: DataFrame,
+    similarity: Similarity,
+    prune: Callable[[DataFrame], DataFrame] | None = None,
+    prune_keys: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``id`` and ``component``, the smallest id of its group, for every item that has a link.
 
     ``stars`` is the stored result of ``shared_keys``, and ``items`` has the ``id`` and ``text`` of each item in it.
     ``prune`` gets items with the ``label`` of their group so far, and may drop those that cannot link to another.
+    ``prune_keys`` gets rows with a ``key``, and may drop the keys whose holders the caller compares itself.
     """
     items = materialize(items)
     groups = connected_components(_links_to_hubs(stars, items, similarity))
@@ -50,7 +55,8 @@ def connect(
         unsettled = materialize(prune(unsettled))
     if unsettled.isEmpty():
         return groups
-    return connected_components(_links_in_tiles(unsettled, similarity, every_link=False).union(groups))
+    links = _links_in_tiles(unsettled, similarity, every_link=False, prune_keys=prune_keys)
+    return connected_components(links.union(groups))
 
 
 def all_links(
@@ -88,7 +94,12 @@ def _unsettled_items(stars: DataFrame, items: DataFrame, groups: DataFrame) -> D
     return materialize(join_summary(labelled, homes, "label"))
 
 
-def _links_in_tiles(items: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+def _links_in_tiles(
+    items: DataFrame,
+    similarity: Similarity,
+    every_link: bool,
+    prune_keys: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Cut the items into blocks. A tile is the items of one or two blocks whose keys span several groups there."""
 
     def list_keys(block: pa.Table) -> pa.Table:
@@ -106,9 +117,8 @@ def _links_in_tiles(items: DataFrame, similarity: Similarity, every_link: bool)
     so_far = OrderedGroups.of(sizes, [], ["home", "label", "id"]).running(end=running_sum(F.col("n_bytes"))).to_df()
     blocks = join_summary(items, so_far.select("id", whole_quotient(F.col("end"), BLOCK_BYTES).alias("block")), "id")
     # One row per key and block. Its label is null if the key's holders in that block are of several groups.
-    holdings = materialize(
-        blocks.groupBy("block").applyInArrow(list_keys, "block bigint, key bigint, ids array<bigint>, label bigint")
-    )
+    held = blocks.groupBy("block").applyInArrow(list_keys, "block bigint, key bigint, ids array<bigint>, label bigint")
+    holdings = materialize(prune_keys(held) if prune_keys else held)
 
     # The blocks of a key's largest group are paired with its other blocks, but never with each other.
     largest = (

@@ -1,13 +1,16 @@
 """Finding the items that have a key in common, when there are hundreds of keys per item and most occur once."""
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxsift.llm.batches import Ragged, bytes_of, in_slices, offsets_of, releasing, run_starts, scramble
+from boxsift.llm.batches import Ragged, bytes_of, in_slices, offsets_of, ranges, releasing, run_starts, scramble
 from boxsift.operators.skew import estimated_bytes
 from boxsift.session import shuffle_partitions
 
@@ -18,6 +21,16 @@ _BUFFERED_KEYS = 1 << 20
 _STORED_BYTES_PER_ROUTE = 3 << 20
 _MAX_ROUTES_PER_PARTITION = 64
 
+# A key with more holders than this is crowded: they are tied together as a star, and not pair by pair.
+MAX_PAIRED = 32
+CROWDED = -1
+
+_ENTRIES = "route int, base bigint, entries binary, sizes binary, stars binary"
+# An entry is a key whose last bits are replaced by those of its holder's id.
+_ID_MASK = (1 << 16) - 1
+_SIZES_PER_DOUBLING = 16
+_SIEVE_SLOTS = 1 << 22
+
 
 def shared_keys(texts: DataFrame, keys_of: KeyFunction, count_hubs: bool = False) -> DataFrame:
     """Rows (``id``, ``hub``, ``weight``) that tie together all the items with a common key, as stars and not as pairs.
@@ -31,8 +44,7 @@ def shared_keys(texts: DataFrame, keys_of: KeyFunction, count_hubs: bool = False
     and are added up before they become rows. ``texts`` should be stored or sorted, so that a task which is run again
     fills the same buffers.
     """
-    most_routes = _MAX_ROUTES_PER_PARTITION * shuffle_partitions(texts.sparkSession)
-    n_routes = min(estimated_bytes(texts) // _STORED_BYTES_PER_ROUTE + 2, most_routes)
+    n_routes = _n_routes(texts)
 
     def flush(buffered: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         ids, keys = map(np.concatenate, zip(*buffered))
@@ -52,16 +64,52 @@ def shared_keys(texts: DataFrame, keys_of: KeyFunction, count_hubs: bool = False
         ids, keys, known = _unpack(batches)
         yield _parcels(ids[:0], keys[:0], np.concatenate([known, _make_stars(ids, keys, count_hubs)[2]]), n_routes)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(list(_added_up(*_unpack(batches)[2].T).T.copy()), ["id", "hub", "weight"])
+    findings = texts.mapInArrow(send, _PARCELS).repartitionById(n_routes, "route").mapInArrow(match, _PARCELS)
+    return findings.repartitionById(n_routes, "route").mapInArrow(_add_up, "id bigint, hub bigint, weight bigint")
 
-    return (
-        texts.mapInArrow(send, _PARCELS)
-        .repartitionById(n_routes, "route")
-        .mapInArrow(match, _PARCELS)
-        .repartitionById(n_routes, "route")
-        .mapInArrow(add_up, "id bigint, hub bigint, weight bigint")
-    )
+
+def pairs_and_stars(items: DataFrame, keys_of: KeyFunction, percent: int) -> DataFrame:
+    """Like ``shared_keys``, but the holders of a key that is not crowded come as pairs, whose ``weight`` is 0.
+
+    ``items`` is a stored table of ``text`` whose ``id`` mostly counts up, and ``keys_of`` gives row numbers and keys.
+    A pair is left out if the shorter text has less than ``percent`` of the other's length. Further rows, whose
+    ``hub`` is ``CROWDED``, have the ``key_name`` of a crowded key as their ``id``.
+
+    A key and its holder share eight bytes, so that plain sorting finds the repeats. Of a key that is crowded within
+    one buffer, only enough entries go on to show that; the others make their star there.
+    """
+    n_routes = -(-_n_routes(items) // 2)
+    reach = math.floor(_SIZES_PER_DOUBLING * math.log2(100 / percent)) + 1
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buffered, base, sizes = [], 0, np.zeros(_ID_MASK + 1, np.uint8)
+        for batch in in_slices(batches, "text"):
+            bases = batch["id"].to_numpy() & ~_ID_MASK
+            for start, stop in pairwise([*np.flatnonzero(run_starts(bases)), len(batch)]):
+                if buffered and (bases[start] != base or sum(map(len, buffered)) >= _BUFFERED_KEYS):
+                    yield _entry_parcels(np.concatenate(buffered), base, sizes, n_routes)
+                    buffered.clear()
+                run, base = batch[start:stop], bases[start]
+                places, (rows, keys) = run["id"].to_numpy() - base, keys_of(run)
+                sizes[places] = np.minimum(_SIZES_PER_DOUBLING * np.log2(pc.utf8_length(run["text"])), 255)
+                buffered.append(keys.view(np.int64) & ~_ID_MASK | places[rows])
+        if buffered:
+            yield _entry_parcels(np.concatenate(buffered), base, sizes, n_routes)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(releasing(batches)):
+            found = _pair_up(*_repeated_entries(batches), reach)
+            known = [bytes_of(batch["stars"], np.int64).values.reshape(-1, 3) for batch in batches]
+            yield _parcels(np.empty(0, np.int64), np.empty(0, np.uint64), np.concatenate([found, *known]), n_sums)
+
+    n_sums = -(-n_routes // 4)
+    findings = items.mapInArrow(send, _ENTRIES).repartitionById(n_routes, "route").mapInArrow(match, _PARCELS)
+    return findings.repartitionById(n_sums, "route").mapInArrow(_add_up, "id bigint, hub bigint, weight bigint")
+
+
+def key_name(key: Column) -> Column:
+    """The part of a key that ``pairs_and_stars`` tells it by."""
+    return key.bitwiseAND(~_ID_MASK)
 
 
 def members(stars: DataFrame) -> DataFrame:
@@ -69,6 +117,74 @@ def members(stars: DataFrame) -> DataFrame:
     return stars.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
 
 
+def _n_routes(texts: DataFrame) -> int:
+    most_routes = _MAX_ROUTES_PER_PARTITION * shuffle_partitions(texts.sparkSession)
+    return min(estimated_bytes(texts) // _STORED_BYTES_PER_ROUTE + 2, most_routes)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch(list(_added_up(*_unpack(batches)[2].T).T.copy()), ["id", "hub", "weight"])
+
+
+def _entry_parcels(entries: np.ndarray, base: int, sizes: np.ndarray, n_routes: int) -> pa.RecordBatch:
+    """One row per route that has something to carry. Each route takes a range of keys, and a share of the stars."""
+    entries.view(np.uint64).sort()
+    keys, places = entries & ~_ID_MASK, entries & _ID_MASK
+    surplus = np.flatnonzero(keys[MAX_PAIRED + 1 :] == keys[: -MAX_PAIRED - 1]) + MAX_PAIRED + 1
+    firsts = np.searchsorted(keys.view(np.uint64), keys[surplus].view(np.uint64))
+    stars = _added_up(base + places[surplus], base + places[firsts], np.ones(len(surplus), np.int64))
+
+    entries = np.delete(entries, surplus)
+    lowest_keys = (np.arange(n_routes, dtype=np.uint64) << np.uint64(32)) // np.uint64(n_routes) << np.uint64(32)
+    offsets = np.append(np.searchsorted(entries.view(np.uint64), lowest_keys), len(entries))
+    star_offsets = np.arange(n_routes + 1) * len(stars) // n_routes
+    parcels = pa.record_batch(
+        {
+            "route": np.arange(n_routes, dtype=np.int32),
+            "base": np.full(n_routes, base),
+            "entries": Ragged(entries, offsets).to_binary(),
+            "sizes": Ragged(sizes[entries & _ID_MASK], offsets).to_binary(),
+            "stars": Ragged(stars.ravel(), 3 * star_offsets).to_binary(),
+        }
+    )
+    return parcels.filter(np.diff(offsets + star_offsets) > 0)
+
+
+def _repeated_entries(parcels: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, ids and sizes of the entries whose key repeats, and of a few more, sorted by key and id."""
+    loads = [bytes_of(batch["entries"], np.int64) for batch in parcels]
+    keys = np.concatenate([entries.values for entries in loads])
+    keys >>= _ID_MASK.bit_length()
+    keys.sort()
+    sieve, found = np.zeros(_SIEVE_SLOTS, bool), []
+    sieve[keys[1:][keys[1:] == keys[:-1]] & _SIEVE_SLOTS - 1] = True
+    for batch, entries in zip(parcels, loads):
+        places = np.flatnonzero(sieve[entries.values >> _ID_MASK.bit_length() & _SIEVE_SLOTS - 1])
+        bases = batch["base"].to_numpy()[np.searchsorted(entries.offsets, places, "right") - 1]
+        kept = entries.values[places]
+        found.append((kept & ~_ID_MASK, bases | kept & _ID_MASK, bytes_of(batch["sizes"]).values[places]))
+    keys, ids, sizes = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, keys))
+    return keys[order], ids[order], sizes[order].astype(np.int16)
+
+
+def _pair_up(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, reach: int) -> np.ndarray:
+    """The rows of ``pairs_and_stars`` for sorted entries. The sizes of a pair are at most ``reach`` apart."""
+    starts = np.flatnonzero(run_starts(keys))
+    counts = np.diff(starts, append=len(keys))
+    crowded = counts > MAX_PAIRED
+    spokes, hubs = ranges(starts[crowded] + 1, counts[crowded] - 1), np.repeat(starts[crowded], counts[crowded] - 1)
+    found = [(ids[spokes], ids[hubs], 1), (keys[starts[crowded]], CROWDED, 1)]
+    n_before = ranges(0, counts) * np.repeat(~crowded, counts)
+    later = np.arange(len(keys))
+    for gap in range(1, MAX_PAIRED):
+        later = later[n_before[later] >= gap]
+        close = later[np.abs(sizes[later] - sizes[later - gap]) <= reach]
+        found.append((ids[close], ids[close - gap], 0))
+    rows = np.concatenate([np.column_stack(np.broadcast_arrays(*columns)) for columns in found])
+    return _added_up(*rows[rows[:, 0] != rows[:, 1]].T)
+
+
 def _parcels(ids: np.ndarray, keys: np.ndarray, stars: np.ndarray, n_routes: int) -> pa.RecordBatch:
     """One row per route that has something to carry. Entries go by their key, and stars by their ``id``."""
 

@@ -1,13 +1,16 @@
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from boxsift.llm import linking
 from boxsift.llm.batches import Ragged, scramble
-from boxsift.llm.edit_distance import distance, within_distance
+from boxsift.llm.edit_distance import distance, within_distance, within_distances
 from boxsift.llm.line_dedup import FuzzyLines, drop_repeated_lines, normalised_lines, simhash
+from boxsift.llm.shared_keys import CROWDED, MAX_PAIRED, pairs_and_stars
 from tests.llm.corpus import (
     ODD_TEXTS,
     clashing_columns_survive,
@@ -17,7 +20,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, table_of
 
 
 def levenshtein(a, b):
@@ -50,6 +53,27 @@ def test_edit_distance_equals_the_full_table():
         assert distance(a, b) == wanted and within_distance(a, b, wanted) and not within_distance(a, b, wanted - 1)
 
 
+def test_pairs_compared_side_by_side_are_decided_as_one_by_one():
+    rng = random.Random(0)
+    # Made-up strings, with copies that are damaged on purpose.
+    a = [prose(rng, rng.choice([0, 3, 20, 60, 400])) for _ in range(300)]
+    b = [rng.choice([edited(rng, x, rng.randint(0, 9)), x[9:] + x[:9], x[7:], "zz" + x, x[::-1]]) for x in a]
+    for strings in a, b:
+        strings += ["".join(rng.choices("a😀", k=rng.randint(0, 20))) for _ in range(1000)]
+    wanted = np.array(list(map(distance, a, b)))
+    assert within_distances(a, b, wanted).all() and not within_distances(a, b, wanted - 1).any()
+    for limit in 0, 6, 7, 14, 90:
+        assert within_distances(a, b, np.full(len(a), limit)).tolist() == (wanted <= limit).tolist()
+
+
+def test_a_line_has_the_same_keys_alone_and_among_others_and_in_parts():
+    rng = random.Random(0)
+    lines = [prose(rng, n_words).encode() for n_words in (1, 3, 7, 8, 25, 30, 140, 200, 900)]
+    parts = [FuzzyLines().line_keys(lines, part, 4) for part in range(4)]
+    alone = [(row, key) for row, line in enumerate(lines) for key in FuzzyLines().line_keys([line])[1]]
+    assert sorted(entry for part in parts for entry in zip(*part)) == sorted(alone)
+
+
 def test_simhash_bits_are_majority_votes_also_in_long_lines():
     features = Ragged(np.random.default_rng(0).integers(0, 2**63, 1006).astype(np.uint64), np.array([0, 5, 1006]))
     bits = np.unpackbits(scramble(features.values ^ scramble(np.ones(1, np.uint64))).view(np.uint8)).reshape(-1, 64)
@@ -111,6 +135,41 @@ def test_each_connected_group_keeps_its_first_occurrence(spark):
     )
 
 
+@pytest.mark.parametrize("n_variants", [8, 150])
+def test_lines_around_the_threshold_lose_no_link_and_only_crowded_keys_need_tiles(spark, monkeypatch, n_variants):
+    rng = random.Random(0)
+    # Made-up lines, damaged on purpose so that many share keys without being similar.
+    originals = [prose(rng, 20) for _ in range(300 // n_variants)]
+    lines = list(dict.fromkeys(edited(rng, line, rng.randint(1, 7)) for line in originals * n_variants))
+    held = list(keys_by_line(lines).values())
+    candidates = [(a, b) for a, b in combinations(range(len(lines)), 2) if held[a] & held[b]]
+    first = components(range(len(lines)), [(a, b) for a, b in candidates if are_similar(lines[a], lines[b])])
+    assert any(first[a] != first[b] for a, b in candidates)
+    tiles = Mock(wraps=linking._links_in_tiles)
+    monkeypatch.setattr(linking, "_links_in_tiles", tiles)
+    monkeypatch.setattr(linking, "BLOCK_BYTES", 10_000)
+    assert_same_rows(
+        drop_repeated_lines(documents(spark, enumerate(lines))).select("doc_id", "dropped_lines"),
+        [(row, [] if first[row] == row else [0]) for row in range(len(lines))],
+    )
+    assert tiles.called == (n_variants > MAX_PAIRED)
+
+
+def test_rare_keys_give_pairs_of_fitting_length_and_crowded_keys_give_stars(spark):
+    rare = [(65_535, "a" * 80), (65_536, "a" * 100), (1 << 40, "a" * 90), (7, "a" * 200), (8, "b" * 90)]
+    crowd = range(100, 100 + 3 * MAX_PAIRED)
+    items = table_of(spark, rare + [(number, "c") for number in crowd], "id bigint, text string").coalesce(1)
+
+    def first_letter(batch):
+        letters = [ord(text[0]) for text in batch["text"].to_pylist()]
+        return np.arange(len(batch)), scramble(np.array(letters, np.uint64))
+
+    found = rows_of(pairs_and_stars(items, first_letter, 80))
+    assert [row[:2] for row in found if not row[2]] == [(65_536, 65_535), (1 << 40, 65_535), (1 << 40, 65_536)]
+    assert [row[:2] for row in found if row[2] and row[1] != CROWDED] == [(number, 100) for number in crowd[1:]]
+    assert sum(row[1] == CROWDED for row in found) == 1
+
+
 def test_odd_rows_have_the_stated_results(spark):
     footer = "Page 17 of 40. All rights reserved by the publisher."
     rows = [

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from os.path import commonprefix
+from itertools import product
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -12,16 +12,15 @@ _SHORT = 64
 _LONGEST_SIDE_BY_SIDE = 2048
 _BITS_SIDE_BY_SIDE = 1 << 15
 _CELLS_AT_ONCE = 1 << 19
-# Two values that are no code points.
-_BEFORE, _AFTER = 0x110000, 0x110001
+# Two surrogates, which are no characters of any text.
+_BEFORE, _AFTER = 0xD800, 0xD801
+# The numbers of words that two strings may skip to agree again, fewest first.
+_SKIPS = sorted(product(range(6), repeat=2), key=lambda skips: (max(skips), -min(skips)))[1:]
 
 
 def within_distance(a: str, b: str, limit: int) -> bool:
     """Exactly ``distance(a, b) <= limit``, but in about linear time for near copies."""
-    start = len(commonprefix([a, b]))
-    a, b = a[start:][::-1], b[start:][::-1]
-    end = len(commonprefix([a, b]))
-    a, b = a[end:], b[end:]
+    a, b = _middles(a, b)
     if max(len(a), len(b)) <= limit:
         return True
     if abs(len(a) - len(b)) > limit:
@@ -31,19 +30,29 @@ def within_distance(a: str, b: str, limit: int) -> bool:
     return distance(*_beginnings(a, b, limit)) <= limit and distance(a, b) <= limit
 
 
-def within_distances(a: Sequence[str], b: Sequence[str], limits: np.ndarray) -> np.ndarray:
-    """``within_distance`` for many pairs. Those of about equal length are compared side by side."""
+def within_distances(a: Sequence[str], b: Sequence[str], limits: np.ndarray, likely: bool = True) -> np.ndarray:
+    """``within_distance`` for many pairs. Those of about equal length are compared side by side.
+
+    If most are ``likely`` to be within their limits, a cheap proof of that is tried first. The result is the same.
+    """
     lengths = np.array([np.fromiter(map(len, strings), int) for strings in (a, b)])
     longer, within = lengths.max(axis=0), np.zeros(len(limits), bool)
     rows = np.flatnonzero(np.ptp(lengths, axis=0) <= limits)
+    if likely:
+        within[rows] = [_aligns_by_words(a[row], b[row], int(limits[row])) for row in rows.tolist()]
+        rows = rows[~within[rows]]
+    pairs = {row: _middles(a[row], b[row]) for row in rows.tolist()}
+    longer[rows] = [max(map(len, pair)) for pair in pairs.values()]
+    within[rows] = longer[rows] <= limits[rows]
+    rows = rows[~within[rows]]
     rows = rows[np.argsort(-longer[rows])]
     while len(rows):
         batch = rows[: _BITS_SIDE_BY_SIDE // (limits[rows[0]] + 8) + 1]
         batch = batch[3 * longer[batch] >= 2 * longer[batch[0]]].tolist()
         if len(batch) == 1 or longer[batch[0]] > _LONGEST_SIDE_BY_SIDE:
-            within[batch] = [within_distance(a[row], b[row], int(limits[row])) for row in batch]
+            within[batch] = [within_distance(*pairs[row], int(limits[row])) for row in batch]
         else:
-            within[batch] = _within_band([(a[row], b[row]) for row in batch], limits[batch])
+            within[batch] = _within_band([pairs[row] for row in batch], limits[batch])
         rows = rows[len(batch) :]
     return within
 
@@ -64,6 +73,36 @@ def distance(a: str, b: str) -> int:
     return len(b) + rises.bit_count() - falls.bit_count()
 
 
+def _aligns_by_words(a: str, b: str, limit: int) -> bool:
+    """Whether matching up equal words greedily and rewriting the others is within the limit. False proves nothing."""
+    xs, ys, i, j = a.split(" "), b.split(" "), 0, 0
+    n_xs, n_ys = len(xs), len(ys)
+    while limit >= 0 and (i < n_xs or j < n_ys):
+        while i < n_xs and j < n_ys and xs[i] == ys[j]:
+            i, j = i + 1, j + 1
+        for skip_x, skip_y in _SKIPS:
+            if i + skip_x < n_xs and j + skip_y < n_ys and xs[i + skip_x] == ys[j + skip_y]:
+                break
+        else:
+            skip_x, skip_y = n_xs - i, n_ys - j
+        limit -= max(len(" ".join(xs[i : i + skip_x])), len(" ".join(ys[j : j + skip_y])))
+        # Words that only one string has take a space with them.
+        limit -= (skip_x == 0) != (skip_y == 0)
+        i, j = i + skip_x, j + skip_y
+    return limit >= 0
+
+
+def _middles(a: str, b: str) -> tuple[str, str]:
+    """Both without their common beginning and end, which changes no distance."""
+    for _ in range(2):
+        low, high = 0, min(len(a), len(b)) if a[:1] == b[:1] else 0
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+        a, b = a[low:][::-1], b[low:][::-1]
+    return a, b
+
+
 def _beginnings(a: str, b: str, limit: int) -> tuple[str, str]:
     """Both with equally much cut off, which never raises the distance. Unrelated strings stay over the limit."""
     spare = max(len(a), len(b)) - 7 * limit // 4 - 4
@@ -118,7 +157,7 @@ def _padded(strings: list[str], indents: np.ndarray, size: int) -> np.ndarray:
     begun = places >= indents[:, None]
     rows = np.where(begun, np.uint32(_AFTER), np.uint32(_BEFORE))
     rows[begun & (places < ends[:, None])] = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-    return rows
+    return rows.astype(np.min_scalar_type(rows.max(initial=_AFTER)))
 
 
 def _upper_bound(a: str, b: str) -> int:

@@ -27,8 +27,11 @@ _TIERS = (
     (65_536, math.inf, 20, 4),
 )
 # Every n-gram is permuted hundreds of times, so they are taken in batches that stay in the processor's cache.
-_BATCH_GRAMS = 80_000
-_LAYERS = 32
+_BATCH_GRAMS = 140_000
+_SCRAMBLED_AT_ONCE = 16_000
+# Vector instructions are fastest along long rows that start on a cache line, which holds this many hashes.
+_PER_CACHE_LINE = 16
+_SHORTEST_ROW = 1024
 
 
 def edit_keys(lines: list[str], percent: int, part: int = 0, n_parts: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +72,8 @@ def _by_length(rows: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
     """``rows`` in batches of about equally long lines."""
     rows = rows[np.argsort(-lengths[rows])]
     while len(rows):
-        n_lines = max(_BATCH_GRAMS // (lengths[rows[0]] + _LAYERS), 1)
+        n_lines = max(_BATCH_GRAMS // int(lengths[rows[0]] + 1), 1)
+        n_lines = n_lines // _PER_CACHE_LINE * _PER_CACHE_LINE or n_lines
         yield rows[:n_lines]
         rows = rows[n_lines:]
 
@@ -86,32 +90,68 @@ def _subsequences(points: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+def _aligned(*shape: int) -> np.ndarray:
+    """Room for 32-bit hashes that starts on a cache line."""
+    room = np.empty(math.prod(shape) + _PER_CACHE_LINE, np.uint32)
+    return room[-room.ctypes.data // room.itemsize % _PER_CACHE_LINE :][: math.prod(shape)].reshape(shape)
+
+
+def _rows_joined(n_lines: int) -> int:
+    """How many rows of ``n_lines`` hashes are taken together as one long row."""
+    step = _PER_CACHE_LINE // math.gcd(n_lines, _PER_CACHE_LINE) if n_lines < _PER_CACHE_LINE else 1
+    return -(-_SHORTEST_ROW // (n_lines * step)) * step
+
+
 def _grams(lines: list[str], length: int) -> np.ndarray:
     """Hashes of n-grams, a column for each line. They wrap around, so that every character is in equally many.
 
     A shorter line goes round again to fill its column, which changes no minimum.
     """
-    n_grams = (max(map(len, lines)) // _LAYERS + 1) * _LAYERS
+    joined = _rows_joined(len(lines))
+    n_grams = (max(map(len, lines)) // joined + 1) * joined
     size = n_grams + length - 1
     rings = [(f"{line}\n" * (size // (len(line) + 1) + 1))[:size] for line in lines]
-    points = _code_points(rings).reshape(-1, size).T.copy()
-    hashes = points[:n_grams].copy()
-    for ahead in range(1, length):
-        hashes *= np.uint32(GOLDEN >> 32)
-        hashes += points[ahead:][:n_grams]
-    return scramble(hashes.astype(np.uint64)).astype(np.uint32)
+    sums = _polynomials(_code_points(rings).reshape(-1, size).T.copy(), length).ravel()
+    hashes = _aligned(len(sums))
+    for start in range(0, len(sums), _SCRAMBLED_AT_ONCE):
+        some = slice(start, start + _SCRAMBLED_AT_ONCE)
+        hashes[some] = scramble(sums[some].astype(np.uint64))
+    return hashes.reshape(n_grams, -1)
+
+
+def _polynomials(points: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of every ``length`` consecutive rows, put together from those of half as many."""
+    if length == 1:
+        return points
+    n_last = 1 if length % 2 else length // 2
+    firsts = _polynomials(points, length - n_last)
+    sums = firsts[:-n_last] * np.uint32(pow(int(GOLDEN >> 32), n_last, 1 << 32))
+    sums += (points if length % 2 else firsts)[length - n_last :]
+    return sums
 
 
 def _bands(grams: np.ndarray, bands: range, width: int) -> np.ndarray:
     """A hash of ``width`` MinHashes for each column of ``grams`` and each band."""
     numbers, n_lines = np.array(bands, np.uint64), grams.shape[1]
     keys = np.repeat(numbers[:, None] * GOLDEN, n_lines, axis=1)
-    # Minima are fastest along long rows, so the columns are first folded in a few layers.
-    layers = grams.reshape(_LAYERS, -1)
-    permuted, folded = np.empty_like(layers), np.empty((len(bands), layers.shape[1]), np.uint32)
-    for place in range(1, width + 1):
-        for factor, lowest in zip(scramble(numbers * width + place).astype(np.uint32) | 1, folded):
-            np.minimum.reduce(np.multiply(layers, factor, out=permuted), out=lowest)
+    layers = grams.reshape(-1, _rows_joined(n_lines) * n_lines)
+    permuted, folded = _aligned(*layers.shape), _aligned(len(bands), layers.shape[1])
+    np.copyto(permuted, layers)
+    for steps in _factor_steps(bands, width):
+        for step, lowest in zip(steps, folded):
+            np.minimum.reduce(np.multiply(permuted, step, permuted), 0, None, lowest)
         keys *= GOLDEN
         keys += folded.reshape(len(bands), -1, n_lines).min(axis=1)
     return scramble(keys).T
+
+
+def _factor_steps(bands: range, width: int) -> np.ndarray:
+    """Each MinHash permutes by an odd factor. These lead from one permutation to the next, within the same array."""
+    places = np.arange(1, width + 1, dtype=np.uint64)[:, None]
+    factors = (scramble(np.array(bands, np.uint64) * width + places).astype(np.uint32) | 1).ravel()
+    # An odd number is its own inverse in the last three bits, and each of Newton's steps doubles their number.
+    inverses = factors.copy()
+    for _ in range(4):
+        inverses *= 2 - factors * inverses
+    factors[1:] *= inverses[:-1]
+    return factors.reshape(width, -1)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxsift.functions.numbers import whole_quotient
-from boxsift.llm.batches import Ragged, in_slices, offsets_of, run_starts
+from boxsift.llm.batches import Ragged, in_slices, offsets_of, ranges, run_starts
 from boxsift.llm.components import connected_components, relabel
 from boxsift.operators.ordered import OrderedGroups, running_sum
 from boxsift.operators.skew import join_summary
@@ -25,9 +25,12 @@ HUBS_TRIED = 3
 BLOCK_BYTES = 1 << 20
 
 _LINKS = "a bigint, b bigint"
+_PAIRS_PER_WAVE = 1 << 16
 
 
 class Similarity(Protocol):
+    """A measure that is faster on many pairs at once also has ``pair_comparer``, for two arrays of row numbers."""
+
     def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers, and beside each a candidate key of that row."""
 
@@ -72,8 +75,12 @@ def _links_to_hubs(stars: DataFrame, items: DataFrame, similarity: Similarity) -
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in in_slices(batches, "text"):
             texts = pa.concat_arrays([pairs["text"], pairs["hub_text"]]).dictionary_encode()
-            compare, ends = similarity.comparer(texts.dictionary), texts.indices.to_numpy().reshape(2, -1).T
-            similar = [bool(pair[0] == pair[1] or compare(pair[0], pair[1:])[0]) for pair in ends]
+            ends = texts.indices.to_numpy().reshape(2, -1)
+            if hasattr(similarity, "pair_comparer"):
+                similar = similarity.pair_comparer(texts.dictionary)(*ends)
+            else:
+                compare = similarity.comparer(texts.dictionary)
+                similar = [bool(pair[0] == pair[1] or compare(pair[0], pair[1:])[0]) for pair in ends.T]
             yield pa.record_batch({"a": pairs["id"], "b": pairs["hub"]}).filter(similar)
 
     preference = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("weight"), "hub"))
@@ -160,25 +167,70 @@ def _buckets(
 
 def _search_tile(texts: pa.Array, labels: np.ndarray, similarity: Similarity, every_link: bool) -> np.ndarray:
     """Two rows of row numbers: every link between two labels, or just enough to connect all that can be."""
-    _, labels, group_sizes = np.unique(labels, return_inverse=True, return_counts=True)
+    labels = np.unique(labels, return_inverse=True)[1]
+    candidates = _candidates(texts, labels, similarity)
+    if hasattr(similarity, "pair_comparer") and not every_link:
+        links = _links_in_waves(candidates, labels, similarity.pair_comparer(texts))
+    else:
+        links = _links_by_row(candidates, labels, similarity.comparer(texts), every_link)
+    return np.array(list(links), np.intp).reshape(-1, 2).T
+
+
+def _candidates(texts: pa.Array, labels: np.ndarray, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with the later ones that share a key with it and, by the time of its turn, not its label."""
     _, buckets, _, mixed = _buckets(texts, labels, similarity)
     buckets = buckets.take(np.flatnonzero(mixed))
     by_row = np.argsort(buckets.values)
     buckets_of = Ragged(buckets.owners()[by_row], offsets_of(np.bincount(buckets.values, minlength=len(texts))))
-    compare, waiting, links = similarity.comparer(texts), buckets_of.lengths > 0, []
-    for row in np.argsort(group_sizes[labels], kind="stable"):
+    waiting = buckets_of.lengths > 0
+    for row in np.argsort(np.bincount(labels)[labels], kind="stable"):
         waiting[row] = False
         is_candidate = waiting & (labels != labels[row])
-        if not is_candidate.any():
-            continue
-        others = buckets.take(buckets_of.row(row)).values
-        others, n_next = np.flatnonzero(np.bincount(others[is_candidate[others]])), 4
+        if is_candidate.any():
+            others = buckets.take(buckets_of.row(row)).values
+            yield row, np.flatnonzero(np.bincount(others[is_candidate[others]]))
+
+
+def _links_by_row(
+    candidates: Iterator[tuple[int, np.ndarray]], labels: np.ndarray, compare: Callable, every_link: bool
+) -> Iterator[tuple[int, int]]:
+    for row, others in candidates:
+        n_next = 4
         while len(others):
             # A first link into a group spares the comparisons with all its other members.
             tried, others = others[:n_next], others[n_next:]
             similar = tried[compare(row, tried)]
-            links += [(row, other) for other in similar[np.unique(labels[similar], return_index=True)[1]]]
+            yield from ((row, other) for other in similar[np.unique(labels[similar], return_index=True)[1]])
             if len(similar) and not every_link:
                 labels[np.isin(labels, labels[similar])] = labels[row]
             others, n_next = others[labels[others] != labels[row]], 8 * n_next
-    return np.array(links, np.intp).reshape(-1, 2).T
+
+
+def _links_in_waves(
+    candidates: Iterator[tuple[int, np.ndarray]], labels: np.ndarray, compare: Callable
+) -> Iterator[tuple[int, int]]:
+    """Connects the same groups as ``_links_by_row``, but many rows try their next few candidates together."""
+    for pairs, turns in _waves(candidates):
+        reach = 4
+        while len(pairs):
+            tried = pairs[turns < reach]
+            for row, other in tried[compare(*tried.T)].tolist():
+                if labels[row] != labels[other]:
+                    labels[labels == labels[other]] = labels[row]
+                    yield row, other
+            left = (turns >= reach) & np.not_equal(*labels[pairs.T])
+            pairs, turns, reach = pairs[left], turns[left], 8 * reach
+
+
+def _waves(candidates: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """About ``_PAIRS_PER_WAVE`` pairs at a time, and the place of each among the candidates of its row."""
+    while True:
+        wave, n_pairs = {}, 0
+        for row, others in candidates:
+            wave[row], n_pairs = others, n_pairs + len(others)
+            if n_pairs >= _PAIRS_PER_WAVE:
+                break
+        if not wave:
+            return
+        counts = np.fromiter(map(len, wave.values()), int)
+        yield np.column_stack([np.repeat(list(wave), counts), np.concatenate(list(wave.values()))]), ranges(0, counts)

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from boxsift.llm import linking
-from boxsift.llm.batches import Ragged, scramble
+from boxsift.llm import edit_distance, line_dedup, linking
+from boxsift.llm.batches import GOLDEN, Ragged, scramble
 from boxsift.llm.edit_distance import distance, within_distance, within_distances
+from boxsift.llm.edit_keys import edit_keys, n_bands
 from boxsift.llm.line_dedup import FuzzyLines, drop_repeated_lines, normalised_lines, simhash
 from boxsift.llm.shared_keys import CROWDED, MAX_PAIRED, pairs_and_stars
 from tests.llm.corpus import (
@@ -66,6 +67,59 @@ def test_pairs_compared_side_by_side_are_decided_as_one_by_one():
         assert within_distances(a, b, np.full(len(a), limit)).tolist() == (wanted <= limit).tolist()
 
 
+def test_shortcuts_over_words_and_common_ends_never_change_a_decision():
+    rng = random.Random(0)
+    a, b = (["".join(rng.choices("ab  ", k=rng.randint(0, 14))) for _ in range(5000)] for _ in range(2))
+    wanted = np.array(list(map(levenshtein, a, b)))
+    assert within_distances(a, b, wanted).all() and not within_distances(a, b, wanted - 1).any()
+
+
+def test_copies_with_a_few_changed_words_need_no_distance_table(monkeypatch):
+    rng = random.Random(0)
+    # Made-up lines, with copies that are damaged on purpose.
+    lines = [prose(rng, 80) for _ in range(50)]
+    tables = Mock(wraps=edit_distance._banded_distances)
+    monkeypatch.setattr(edit_distance, "_banded_distances", tables)
+    assert FuzzyLines().similar(lines, [edited(rng, line, 3) for line in lines]).all() and not tables.called
+
+
+def test_a_tile_compares_the_candidates_of_many_lines_at_once_and_loses_no_link(monkeypatch):
+    rng = random.Random(0)
+    # Made-up lines, damaged on purpose so that many share keys without being similar.
+    original = prose(rng, 20)
+    lines = list(dict.fromkeys(edited(rng, original, rng.randint(1, 7)) for _ in range(200)))
+    held, rows = list(keys_by_line(lines).values()), range(len(lines))
+    links = [(a, b) for a, b in combinations(rows, 2) if held[a] & held[b] and are_similar(lines[a], lines[b])]
+
+    def groups():
+        found = linking._search_tile(pa.array(lines), np.array(rows), FuzzyLines(), every_link=False)
+        return components(rows, found.T.tolist())
+
+    batches = Mock(wraps=within_distances)
+    monkeypatch.setattr(line_dedup, "within_distances", batches)
+    assert groups() == components(rows, links) and batches.call_count <= 3
+    monkeypatch.setattr(linking, "_PAIRS_PER_WAVE", 50)
+    assert groups() == components(rows, links)
+
+
+@pytest.mark.parametrize(
+    "length, gram_length, width", [(20, 4, 6), (100, 5, 5), (500, 8, 4), (3000, 12, 4), (66_000, 20, 4)]
+)
+def test_band_keys_equal_minhashes_taken_one_by_one(length, gram_length, width):
+    line = prose(random.Random(0), length)[:length]
+    ring, grams = np.array([*map(ord, line + "\n")], np.uint32), np.zeros(length + 1, np.uint32)
+    for ahead in range(gram_length):
+        grams = grams * np.uint32(GOLDEN >> 32) + np.roll(ring, -ahead)
+    grams = scramble(grams.astype(np.uint64)).astype(np.uint32)
+    bands = np.arange(n_bands(80, gram_length, width), dtype=np.uint64)
+    wanted = bands * GOLDEN
+    for place in range(1, width + 1):
+        factors = scramble(bands * width + place).astype(np.uint32) | 1
+        wanted = wanted * GOLDEN + np.array([(grams * factor).min() for factor in factors])
+    for n_lines in 1, 3, 100_000 // length:
+        assert (edit_keys([line] * n_lines, 80)[1].reshape(n_lines, -1) == scramble(wanted)).all()
+
+
 def test_a_line_has_the_same_keys_alone_and_among_others_and_in_parts():
     rng = random.Random(0)
     lines = [prose(rng, n_words).encode() for n_words in (1, 3, 7, 8, 25, 30, 140, 200, 900)]

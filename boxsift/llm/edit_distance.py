@@ -2,21 +2,24 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import product
+from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 _SHORT = 64
-# Longer strings gain more from the shortcuts of ``within_distance`` than from being compared side by side.
-_LONGEST_SIDE_BY_SIDE = 2048
-_BITS_SIDE_BY_SIDE = 1 << 15
-_CELLS_AT_ONCE = 1 << 19
-# Two surrogates, which are no characters of any text.
-_BEFORE, _AFTER = 0xD800, 0xD801
+# Longer strings, and fewer pairs, gain more from shortcuts than from being compared side by side.
+_LONGEST_SIDE_BY_SIDE = 4096
+_FEWEST_SIDE_BY_SIDE = 16
+_CHARACTERS_SIDE_BY_SIDE = 1 << 20
+_FEWEST_STEPS = 24
+# For this many pairs up to this length, a distance table costs less than aligning their words.
+_MANY_PAIRS, _LONGEST_CHEAP_TABLE = 1024, 640
 # The numbers of words that two strings may skip to agree again, fewest first.
 _SKIPS = sorted(product(range(6), repeat=2), key=lambda skips: (max(skips), -min(skips)))[1:]
 
+_pack, _unpack = (partial(convert, bitorder="little") for convert in (np.packbits, np.unpackbits))
+
 
 def within_distance(a: str, b: str, limit: int) -> bool:
     """Exactly ``distance(a, b) <= limit``, but in about linear time for near copies."""
@@ -35,25 +38,25 @@ def within_distances(a: Sequence[str], b: Sequence[str], limits: np.ndarray, lik
 
     If most are ``likely`` to be within their limits, a cheap proof of that is tried first. The result is the same.
     """
-    lengths = np.array([np.fromiter(map(len, strings), int) for strings in (a, b)])
-    longer, within = lengths.max(axis=0), np.zeros(len(limits), bool)
-    rows = np.flatnonzero(np.ptp(lengths, axis=0) <= limits)
+    a, b = np.array(a, object), np.array(b, object)
+    lengths = np.array([_lengths(a), _lengths(b)])
+    longer = lengths.max(axis=0)
+    within = longer <= limits
+    rows = np.flatnonzero(~within & (np.ptp(lengths, axis=0) <= limits))
     if likely:
-        within[rows] = [_aligns_by_words(a[row], b[row], int(limits[row])) for row in rows.tolist()]
+        cheap = longer[rows] <= _LONGEST_CHEAP_TABLE
+        costly = rows[~cheap] if cheap.sum() >= _MANY_PAIRS else rows
+        within[costly] = list(map(_aligns_by_words, a[costly], b[costly], limits[costly].tolist()))
         rows = rows[~within[rows]]
-    pairs = {row: _middles(a[row], b[row]) for row in rows.tolist()}
-    longer[rows] = [max(map(len, pair)) for pair in pairs.values()]
-    within[rows] = longer[rows] <= limits[rows]
-    rows = rows[~within[rows]]
     rows = rows[np.argsort(-longer[rows])]
     while len(rows):
-        batch = rows[: _BITS_SIDE_BY_SIDE // (limits[rows[0]] + 8) + 1]
-        batch = batch[3 * longer[batch] >= 2 * longer[batch[0]]].tolist()
-        if len(batch) == 1 or longer[batch[0]] > _LONGEST_SIDE_BY_SIDE:
-            within[batch] = [within_distance(*pairs[row], int(limits[row])) for row in batch]
-        else:
-            within[batch] = _within_band([pairs[row] for row in batch], limits[batch])
+        batch = rows[: _CHARACTERS_SIDE_BY_SIDE // longer[rows[0]] + 1]
+        batch = batch[3 * longer[batch] >= 2 * longer[batch[0]]]
         rows = rows[len(batch) :]
+        if len(batch) < _FEWEST_SIDE_BY_SIDE or longer[batch[0]] > _LONGEST_SIDE_BY_SIDE:
+            within[batch] = list(map(within_distance, a[batch], b[batch], limits[batch].tolist()))
+        else:
+            within[batch] = _banded_distances(a[batch], b[batch], limits[batch]) <= limits[batch]
     return within
 
 
@@ -109,55 +112,80 @@ def _beginnings(a: str, b: str, limit: int) -> tuple[str, str]:
     return (a[:-spare], b[:-spare]) if spare > 0 else (a, b)
 
 
-def _within_band(pairs: list[tuple[str, str]], limits: np.ndarray) -> np.ndarray:
-    beginnings = [_beginnings(*pair, limit) for pair, limit in zip(pairs, limits.tolist())]
-    within = _banded_distances(*zip(*beginnings), limits) <= limits
-    if left := np.flatnonzero(within).tolist():
-        within[left] = _banded_distances(*zip(*(pairs[row] for row in left)), limits[left]) <= limits[left]
-    return within
+def _lengths(strings: Sequence[str]) -> np.ndarray:
+    return np.fromiter(map(len, strings), int)
 
 
 def _banded_distances(a: Sequence[str], b: Sequence[str], limits: np.ndarray) -> np.ndarray:
-    """Distances that are exact up to the limits and never too low. Lengths may differ by the limits at most.
+    """Distances that are exact up to the limits, and otherwise over them. Lengths may differ by the limits at most.
 
-    This is Hyyrö's form of ``distance`` for the band of diagonals that a path within the limit can reach. Each pair
-    has a lane of bits in the same long integers, and the last bit of a lane stays clear to stop carries.
+    Only the band of diagonals that a path within the limit can reach is filled. No diagonal ever falls, so a pair
+    drops out as soon as the one on which it ends is over the limit.
+    """
+    half, n_a, n_b = int(limits.max()) // 2 + 1, _lengths(a), _lengths(b)
+    start = (limits - n_a + n_b) // 2
+    end, n_steps = start + n_a - n_b, (n_a + n_b + start) // 2 + 1
+    size, stride = int(n_steps.max()) + half, max(half, _FEWEST_STEPS)
+    xs, ys = _padded(a, start, size), _padded(b, np.full(len(b), half - 1), size)
+
+    diagonals = np.abs(np.arange(2 * half, dtype=np.int32)[:, None] - start.astype(np.int32))
+    distances, pairs = np.empty(len(a), int), np.arange(len(a))
+    for step in range(0, size, stride):
+        some = slice(step, step + stride + half)
+        # Pairs are repeated to fill whole bytes.
+        lanes = np.resize(np.arange(len(pairs)), -(-len(pairs) // 8) * 8)
+        diagonals = _advanced(diagonals.take(lanes, axis=1), xs[pairs[lanes], some].T, ys[pairs[lanes], some].T)
+        distances[pairs] = diagonals[end[pairs], np.arange(len(pairs))]
+        left = np.flatnonzero((distances[pairs] <= limits[pairs]) & (n_steps[pairs] > step + stride))
+        pairs, diagonals = pairs[left], diagonals.take(left, axis=1)
+        if not len(pairs):
+            break
+    return distances
+
+
+def _advanced(diagonals: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """The last cells of the ``diagonals`` after more characters of both strings, with a column for each pair.
+
+    Even and odd diagonals get a cell in turns. Neighbours differ by one at most, so ``rises`` and ``falls`` say with
+    a bit per pair how the newer one lies against the older, and one vector instruction serves hundreds of pairs.
     """
-    n_columns = max(map(len, b))
-    width = (max(int(limits.max()) + 1, n_columns.bit_length()) // 8 + 1) * 8
-    surplus, bits = np.array([len(x) - len(y) for x, y in zip(a, b)]), np.tile(np.arange(width), (len(a), 1))
-    above = (limits - surplus) // 2
-
-    def packed(flags: np.ndarray) -> int:
-        return int.from_bytes(np.packbits(flags, bitorder="little"), "little")
-
-    def lanes(number: int) -> np.ndarray:
-        data = np.frombuffer(number.to_bytes(bits.size // 8, "little"), np.uint8)
-        return np.unpackbits(data, bitorder="little").reshape(bits.shape).astype(int)
-
-    bands = sliding_window_view(_padded(a, above, n_columns + width), width, axis=1)[:, :n_columns].swapaxes(0, 1)
-    characters, step = _padded(b, np.zeros_like(above), n_columns).T[:, :, None], _CELLS_AT_ONCE // bits.size + 1
-    everything, tops = packed(bits < width - 1), packed(bits == 0)
-    rises, falls, saved = packed(bits >= above[:, None]) & everything, 0, 0
-    for start in range(0, n_columns, step):
-        matches = np.equal(bands[start : start + step], characters[start : start + step], order="C")
-        for column in np.packbits(matches, bitorder="little").reshape(len(matches), -1):
-            equal = int.from_bytes(column, "little")
-            unchanged = ((((equal & rises) + rises) ^ rises) | equal | falls) & everything
-            grown, below = falls | (everything ^ (unchanged | rises)), (unchanged >> 1) & everything
-            rises, falls = (rises & unchanged) | (everything ^ (below | grown)), below & grown
-            saved += unchanged & tops
-    at_top = n_columns - lanes(saved)[:, : n_columns.bit_length()] @ (1 << np.arange(n_columns.bit_length()))
-    return at_top + (lanes(rises) - lanes(falls)).sum(axis=1, where=bits < (above + surplus)[:, None])
-
-
-def _padded(strings: list[str], indents: np.ndarray, size: int) -> np.ndarray:
-    """A row of code points for each string. All end in the same filler, which changes no distance."""
-    places, ends = np.arange(size), indents + np.fromiter(map(len, strings), int)
-    begun = places >= indents[:, None]
-    rows = np.where(begun, np.uint32(_AFTER), np.uint32(_BEFORE))
-    rows[begun & (places < ends[:, None])] = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-    return rows.astype(np.min_scalar_type(rows.max(initial=_AFTER)))
+    half, n_lanes = len(diagonals) // 2, diagonals.shape[1]
+    n_steps, xs, ys = len(xs) - half, xs.copy(), ys[::-1].copy()
+    gaps = np.zeros((2 * half + 1, n_lanes), np.int8)
+    before, after, between = slice(half), slice(1, half + 1), slice(half + 1, None)
+    gaps[1:half], gaps[between] = diagonals[1:-1:2] - diagonals[2::2], diagonals[1::2] - diagonals[::2]
+    rises, falls = _pack(gaps > 0, axis=1), _pack(gaps < 0, axis=1)
+    turns = [[(rises[side].ravel(), falls[side].ravel()) for side in (outer, between)] for outer in (before, after)]
+
+    equal, saved = np.empty((half, n_lanes), bool), np.empty((n_steps, n_lanes // 8), np.uint8)
+    for step in range(n_steps):
+        falls[: half + 1 : half] = 0
+        others = ys[n_steps - step : n_steps - step + half]
+        for odd, sides in enumerate(turns):
+            unchanged = _pack(np.equal(xs[step + odd : step + odd + half], others, equal))
+            unchanged |= sides[0][1]
+            unchanged |= sides[1][1]
+            if not odd:
+                saved[step] = unchanged[: n_lanes // 8]
+            for rise, fall in sides:
+                grown = ~(unchanged | rise)
+                grown |= fall
+                np.bitwise_and(unchanged, rise, fall)
+                rise[:] = grown
+
+    gaps = (_unpack(rises, axis=1) - _unpack(falls, axis=1)).view(np.int8)
+    diagonals[0] += n_steps - _unpack(saved, axis=1).sum(axis=0, dtype=np.int32)
+    diagonals[1::2], diagonals[2::2] = gaps[between], -gaps[1:half]
+    for previous, diagonal in pairwise(diagonals):
+        diagonal += previous
+    return diagonals
+
+
+def _padded(strings: Sequence[str], indents: np.ndarray, size: int) -> np.ndarray:
+    """A row of code points for each string. All begin and end in the same filler, which changes no distance."""
+    indented = ["\0" * indent + string for indent, string in zip(indents.tolist(), strings)]
+    points = np.array(indented, f"U{size}").view(np.uint32).reshape(-1, size)
+    return points.astype(np.min_scalar_type(points.max()))
 
 
 def _upper_bound(a: str, b: str) -> int:

@@ -6,8 +6,10 @@ n-grams, with high probability. Longer lines have more short n-grams in common b
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,19 +29,58 @@ _TIERS = (
     (65_536, math.inf, 20, 4),
 )
 # Every n-gram is permuted hundreds of times, so they are taken in batches that stay in the processor's cache.
-_BATCH_GRAMS = 140_000
+_BATCH_GRAMS = 200_000
+_MINHASHES_AT_ONCE = 16
 _SCRAMBLED_AT_ONCE = 16_000
 # Vector instructions are fastest along long rows that start on a cache line, which holds this many hashes.
 _PER_CACHE_LINE = 16
-_SHORTEST_ROW = 1024
+_SHORTEST_ROW = 2048
+
+
+class KeyFamily(NamedTuple):
+    """Keys that are made in one way, about ``n_keys`` for each line of ``shortest`` to ``longest`` characters.
+
+    ``tables`` takes such lines, a part and the number of parts. It yields line numbers with a row of keys for each.
+    """
+
+    shortest: int
+    longest: float
+    n_keys: int
+    tables: Callable[[list[str], int, int], Iterator[tuple[np.ndarray, np.ndarray]]]
+
+
+class KeyShare(NamedTuple):
+    """One of the ``n_parts`` parts that together hold all the keys of a family."""
+
+    family: KeyFamily
+    part: int = 0
+    n_parts: int = 1
 
 
 def edit_keys(lines: list[str], percent: int, part: int = 0, n_parts: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Line numbers, and beside each a key of that line. The ``n_parts`` parts together hold all the keys."""
-    rows, keys = [np.empty(0, np.intp)], [np.empty(0, np.uint64)]
-    for holders, table in _key_tables(lines, percent, part, n_parts):
-        rows.append(np.repeat(holders, table.shape[1]))
-        keys.append(table.ravel())
+    return keys_in_shares(lines, [KeyShare(family, part, n_parts) for family in edit_families(percent)])
+
+
+def edit_families(percent: int) -> list[KeyFamily]:
+    """The subsequences of very short lines, and the bands of each tier."""
+    n_subsequences = math.comb(_LONGEST_ENUMERATED, _unedited(_LONGEST_ENUMERATED, percent))
+    families = [KeyFamily(1, _LONGEST_ENUMERATED, n_subsequences, partial(_subsequence_tables, percent))]
+    for shortest, longest, gram_length, band_width in _TIERS:
+        n_keys = n_bands(percent, gram_length, band_width)
+        tables = partial(_band_tables, gram_length, band_width, n_keys)
+        families.append(KeyFamily(_unedited(shortest, percent), longest, n_keys, tables))
+    return families
+
+
+def keys_in_shares(lines: list[str], shares: Iterable[KeyShare]) -> tuple[np.ndarray, np.ndarray]:
+    """Line numbers, and beside each a key of that line from one of the ``shares``."""
+    lengths, rows, keys = np.fromiter(map(len, lines), int), [np.empty(0, np.intp)], [np.empty(0, np.uint64)]
+    for family, part, n_parts in shares:
+        if len(members := np.flatnonzero((lengths >= family.shortest) & (lengths <= family.longest))):
+            for holders, table in family.tables([lines[row] for row in members.tolist()], part, n_parts):
+                rows.append(np.repeat(members[holders], table.shape[1]))
+                keys.append(table.ravel())
     return np.concatenate(rows), np.concatenate(keys)
 
 
@@ -50,30 +91,38 @@ def n_bands(percent: int, gram_length: int, band_width: int) -> int:
     return math.ceil(math.log1p(-RECALL_AT_THRESHOLD) / math.log1p(-agrees)) if agrees < 1 else 1
 
 
-def _key_tables(lines: list[str], percent: int, part: int, n_parts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    def unedited(length: int) -> int:
-        return length - length * (100 - percent) // 100
+def _unedited(length: int, percent: int) -> int:
+    return length - length * (100 - percent) // 100
+
 
+def _subsequence_tables(
+    percent: int, lines: list[str], part: int, n_parts: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     lengths = np.fromiter(map(len, lines), int)
     for length in range(1, _LONGEST_ENUMERATED + 1):
         if len(rows := np.flatnonzero(lengths == length)):
             points = _code_points([lines[row] for row in rows]).reshape(-1, length)
-            for size in {unedited(longer) for longer in range(length, _LONGEST_ENUMERATED + 1)}:
+            for size in {_unedited(longer, percent) for longer in range(length, _LONGEST_ENUMERATED + 1)}:
                 if size <= length and size % n_parts == part:
                     yield rows, _subsequences(points, size)
-    for shortest, longest, gram_length, band_width in _TIERS:
-        rows = np.flatnonzero((lengths >= unedited(shortest)) & (lengths <= longest))
-        bands = range(part, n_bands(percent, gram_length, band_width), n_parts)
-        for batch in _by_length(rows, lengths) if bands else ():
-            yield batch, _bands(_grams([lines[row] for row in batch.tolist()], gram_length), bands, band_width)
 
 
-def _by_length(rows: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """``rows`` in batches of about equally long lines."""
-    rows = rows[np.argsort(-lengths[rows])]
+def _band_tables(
+    gram_length: int, band_width: int, n_keys: int, lines: list[str], part: int, n_parts: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    bands = range(part, n_keys, n_parts)
+    for batch in _by_length(np.fromiter(map(len, lines), int)) if bands else ():
+        yield batch, _bands(_grams([lines[row] for row in batch.tolist()], gram_length), bands, band_width)
+
+
+def _by_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Line numbers in batches of about equally long lines."""
+    rows = np.argsort(-lengths)
     while len(rows):
-        n_lines = max(_BATCH_GRAMS // int(lengths[rows[0]] + 1), 1)
-        n_lines = n_lines // _PER_CACHE_LINE * _PER_CACHE_LINE or n_lines
+        longest = int(lengths[rows[0]])
+        n_lines = np.count_nonzero(5 * lengths[rows[: _BATCH_GRAMS // (longest + 1) + 1]] >= 4 * longest)
+        if n_lines < len(rows):
+            n_lines = n_lines // _PER_CACHE_LINE * _PER_CACHE_LINE or n_lines
         yield rows[:n_lines]
         rows = rows[n_lines:]
 
@@ -98,7 +147,7 @@ def _aligned(*shape: int) -> np.ndarray:
 
 def _rows_joined(n_lines: int) -> int:
     """How many rows of ``n_lines`` hashes are taken together as one long row."""
-    step = _PER_CACHE_LINE // math.gcd(n_lines, _PER_CACHE_LINE) if n_lines < _PER_CACHE_LINE else 1
+    step = _PER_CACHE_LINE // math.gcd(n_lines, _PER_CACHE_LINE) if n_lines < _SHORTEST_ROW // 8 else 1
     return -(-_SHORTEST_ROW // (n_lines * step)) * step
 
 
@@ -131,17 +180,20 @@ def _polynomials(points: np.ndarray, length: int) -> np.ndarray:
 
 
 def _bands(grams: np.ndarray, bands: range, width: int) -> np.ndarray:
-    """A hash of ``width`` MinHashes for each column of ``grams`` and each band."""
-    numbers, n_lines = np.array(bands, np.uint64), grams.shape[1]
-    keys = np.repeat(numbers[:, None] * GOLDEN, n_lines, axis=1)
-    layers = grams.reshape(-1, _rows_joined(n_lines) * n_lines)
-    permuted, folded = _aligned(*layers.shape), _aligned(len(bands), layers.shape[1])
-    np.copyto(permuted, layers)
-    for steps in _factor_steps(bands, width):
-        for step, lowest in zip(steps, folded):
+    """A hash of ``width`` MinHashes for each band and each column of ``grams``, which are overwritten."""
+    steps, n_lines = _factor_steps(bands, width), grams.shape[1]
+    permuted = grams.reshape(-1, _rows_joined(n_lines) * n_lines)
+    folded, minhashes = _aligned(_MINHASHES_AT_ONCE, permuted.shape[1]), np.empty((len(steps), n_lines), np.uint32)
+    for start in range(0, len(steps), len(folded)):
+        some = minhashes[start : start + len(folded)]
+        for step, lowest in zip(steps[start:], folded):
             np.minimum.reduce(np.multiply(permuted, step, permuted), 0, None, lowest)
+        np.minimum.reduce(folded[: len(some)].reshape(len(some), -1, n_lines), 1, None, some)
+
+    keys = np.repeat(np.array(bands, np.uint64)[:, None] * GOLDEN, n_lines, axis=1)
+    for place in minhashes.reshape(width, len(bands), n_lines):
         keys *= GOLDEN
-        keys += folded.reshape(len(bands), -1, n_lines).min(axis=1)
+        keys += place
     return scramble(keys).T
 
 
@@ -154,4 +206,4 @@ def _factor_steps(bands: range, width: int) -> np.ndarray:
     for _ in range(4):
         inverses *= 2 - factors * inverses
     factors[1:] *= inverses[:-1]
-    return factors.reshape(width, -1)
+    return factors

@@ -25,11 +25,15 @@ _MAX_ROUTES_PER_PARTITION = 64
 MAX_PAIRED = 32
 CROWDED = -1
 
-_ENTRIES = "route int, base bigint, entries binary, sizes binary, stars binary"
+_ENTRIES = "route int, base bigint, heads binary, middles binary, places binary, sizes binary, stars binary"
 # An entry is a key whose last bits are replaced by those of its holder's id.
 _ID_MASK = (1 << 16) - 1
+# Sorted entries come in runs with the same first 16 bits. Those travel once per run, as its head.
+_ENTRY = np.dtype([("places", "<u2"), ("middles", "<u4"), ("head", "<u2")])
+_RUN = np.dtype([("head", "<u2"), ("length", "<u4")])
+_BUFFERED_ENTRIES = 1 << 21
 _SIZES_PER_DOUBLING = 16
-_SIEVE_SLOTS = 1 << 22
+_SIEVE_BITS = 22
 
 
 def shared_keys(texts: DataFrame, keys_of: KeyFunction, count_hubs: bool = False) -> DataFrame:
@@ -86,7 +90,7 @@ def pairs_and_stars(items: DataFrame, keys_of: KeyFunction, percent: int) -> Dat
         for batch in in_slices(batches, "text"):
             bases = batch["id"].to_numpy() & ~_ID_MASK
             for start, stop in pairwise([*np.flatnonzero(run_starts(bases)), len(batch)]):
-                if buffered and (bases[start] != base or sum(map(len, buffered)) >= _BUFFERED_KEYS):
+                if buffered and (bases[start] != base or sum(map(len, buffered)) >= _BUFFERED_ENTRIES):
                     yield _entry_parcels(np.concatenate(buffered), base, sizes, n_routes)
                     buffered.clear()
                 run, base = batch[start:stop], bases[start]
@@ -97,7 +101,7 @@ def pairs_and_stars(items: DataFrame, keys_of: KeyFunction, percent: int) -> Dat
             yield _entry_parcels(np.concatenate(buffered), base, sizes, n_routes)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(releasing(batches)):
+        if batches := list(batches):
             found = _pair_up(*_repeated_entries(batches), reach)
             known = [bytes_of(batch["stars"], np.int64).values.reshape(-1, 3) for batch in batches]
             yield _parcels(np.empty(0, np.int64), np.empty(0, np.uint64), np.concatenate([found, *known]), n_sums)
@@ -128,43 +132,55 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _entry_parcels(entries: np.ndarray, base: int, sizes: np.ndarray, n_routes: int) -> pa.RecordBatch:
     """One row per route that has something to carry. Each route takes a range of keys, and a share of the stars."""
-    entries.view(np.uint64).sort()
-    keys, places = entries & ~_ID_MASK, entries & _ID_MASK
-    surplus = np.flatnonzero(keys[MAX_PAIRED + 1 :] == keys[: -MAX_PAIRED - 1]) + MAX_PAIRED + 1
-    firsts = np.searchsorted(keys.view(np.uint64), keys[surplus].view(np.uint64))
-    stars = _added_up(base + places[surplus], base + places[firsts], np.ones(len(surplus), np.int64))
-
-    entries = np.delete(entries, surplus)
+    entries = entries.view(np.uint64)
+    entries.sort()
+    surplus = np.flatnonzero(entries[MAX_PAIRED + 1 :] ^ entries[: -MAX_PAIRED - 1] <= _ID_MASK) + MAX_PAIRED + 1
+    firsts = np.searchsorted(entries, entries[surplus] & ~np.uint64(_ID_MASK))
+    spokes, hubs = (base + (entries[rows] & _ID_MASK).view(np.int64) for rows in (surplus, firsts))
+    stars = _added_up(spokes, hubs, np.ones(len(surplus), np.int64))
+
+    entries = np.delete(entries, surplus) if len(surplus) else entries
     lowest_keys = (np.arange(n_routes, dtype=np.uint64) << np.uint64(32)) // np.uint64(n_routes) << np.uint64(32)
-    offsets = np.append(np.searchsorted(entries.view(np.uint64), lowest_keys), len(entries))
+    offsets = np.append(np.searchsorted(entries, lowest_keys), len(entries))
+    places, middles, heads = (entries.view(_ENTRY)[name].copy() for name in _ENTRY.names)
+    is_bound = np.append(run_starts(heads), True)
+    is_bound[offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    runs = np.empty(len(bounds) - 1, _RUN)
+    runs["head"], runs["length"] = heads[bounds[:-1]], np.diff(bounds)
     star_offsets = np.arange(n_routes + 1) * len(stars) // n_routes
     parcels = pa.record_batch(
         {
             "route": np.arange(n_routes, dtype=np.int32),
             "base": np.full(n_routes, base),
-            "entries": Ragged(entries, offsets).to_binary(),
-            "sizes": Ragged(sizes[entries & _ID_MASK], offsets).to_binary(),
+            "heads": Ragged(runs.view(np.uint8), _RUN.itemsize * np.searchsorted(bounds, offsets)).to_binary(),
+            "middles": Ragged(middles, offsets).to_binary(),
+            "places": Ragged(places, offsets).to_binary(),
+            "sizes": Ragged(sizes[places], offsets).to_binary(),
             "stars": Ragged(stars.ravel(), 3 * star_offsets).to_binary(),
         }
     )
-    return parcels.filter(np.diff(offsets + star_offsets) > 0)
+    is_loaded = np.diff(offsets + star_offsets) > 0
+    return parcels if is_loaded.all() else parcels.filter(is_loaded)
 
 
 def _repeated_entries(parcels: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, ids and sizes of the entries whose key repeats, and of a few more, sorted by key and id."""
-    loads = [bytes_of(batch["entries"], np.int64) for batch in parcels]
-    keys = np.concatenate([entries.values for entries in loads])
-    keys >>= _ID_MASK.bit_length()
-    keys.sort()
-    sieve, found = np.zeros(_SIEVE_SLOTS, bool), []
-    sieve[keys[1:][keys[1:] == keys[:-1]] & _SIEVE_SLOTS - 1] = True
-    for batch, entries in zip(parcels, loads):
-        places = np.flatnonzero(sieve[entries.values >> _ID_MASK.bit_length() & _SIEVE_SLOTS - 1])
-        bases = batch["base"].to_numpy()[np.searchsorted(entries.offsets, places, "right") - 1]
-        kept = entries.values[places]
-        found.append((kept & ~_ID_MASK, bases | kept & _ID_MASK, bytes_of(batch["sizes"]).values[places]))
+    """Keys, ids and sizes of the entries whose key repeats, and of a few more, sorted by key."""
+    loads = [bytes_of(batch["middles"], np.uint32) for batch in parcels]
+    in_order = np.concatenate([middles.values for middles in loads])
+    in_order.sort()
+    sieve, found = np.zeros(1 << _SIEVE_BITS, bool), []
+    sieve[in_order[1:][in_order[1:] == in_order[:-1]] >> 32 - _SIEVE_BITS] = True
+    for batch, middles in zip(parcels, loads):
+        rows = np.flatnonzero(sieve[middles.values >> 32 - _SIEVE_BITS])
+        runs = bytes_of(batch["heads"], _RUN).values
+        entries = np.zeros(len(rows), _ENTRY)
+        entries["head"], entries["middles"] = np.repeat(runs["head"], runs["length"])[rows], middles.values[rows]
+        bases = np.repeat(batch["base"].to_numpy(), np.diff(np.searchsorted(rows, middles.offsets)))
+        ids = bases | bytes_of(batch["places"], np.uint16).values[rows]
+        found.append((entries.view(np.int64), ids, bytes_of(batch["sizes"]).values[rows]))
     keys, ids, sizes = map(np.concatenate, zip(*found))
-    order = np.lexsort((ids, keys))
+    order = np.argsort(keys)
     return keys[order], ids[order], sizes[order].astype(np.int16)
 
 
@@ -173,14 +189,15 @@ def _pair_up(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, reach: int) -
     starts = np.flatnonzero(run_starts(keys))
     counts = np.diff(starts, append=len(keys))
     crowded = counts > MAX_PAIRED
-    spokes, hubs = ranges(starts[crowded] + 1, counts[crowded] - 1), np.repeat(starts[crowded], counts[crowded] - 1)
-    found = [(ids[spokes], ids[hubs], 1), (keys[starts[crowded]], CROWDED, 1)]
+    hubs = np.repeat(np.minimum.reduceat(ids, starts)[crowded], counts[crowded])
+    found = [(ids[ranges(starts[crowded], counts[crowded])], hubs, 1), (keys[starts[crowded]], CROWDED, 1)]
     n_before = ranges(0, counts) * np.repeat(~crowded, counts)
     later = np.arange(len(keys))
     for gap in range(1, MAX_PAIRED):
         later = later[n_before[later] >= gap]
         close = later[np.abs(sizes[later] - sizes[later - gap]) <= reach]
-        found.append((ids[close], ids[close - gap], 0))
+        ends = ids[close], ids[close - gap]
+        found.append((np.maximum(*ends), np.minimum(*ends), 0))
     rows = np.concatenate([np.column_stack(np.broadcast_arrays(*columns)) for columns in found])
     return _added_up(*rows[rows[:, 0] != rows[:, 1]].T)
 

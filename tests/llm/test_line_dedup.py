@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from boxsift.llm import edit_distance, line_dedup, linking
-from boxsift.llm.batches import GOLDEN, Ragged, scramble
+from boxsift.llm import edit_distance, line_dedup, linking, shared_keys
+from boxsift.llm.batches import GOLDEN, Ragged, fold, scramble
 from boxsift.llm.edit_distance import distance, within_distance, within_distances
 from boxsift.llm.edit_keys import edit_keys, n_bands
 from boxsift.llm.line_dedup import FuzzyLines, drop_repeated_lines, normalised_lines, simhash
@@ -83,6 +83,16 @@ def test_copies_with_a_few_changed_words_need_no_distance_table(monkeypatch):
     assert FuzzyLines().similar(lines, [edited(rng, line, 3) for line in lines]).all() and not tables.called
 
 
+def test_unrelated_lines_leave_the_distance_table_early(monkeypatch):
+    rng = random.Random(0)
+    a, b = ([prose(rng, 150)[:600] for _ in range(40)] for _ in range(2))
+    strides = Mock(wraps=edit_distance._advanced)
+    monkeypatch.setattr(edit_distance, "_advanced", strides)
+    assert FuzzyLines().similar(a, a, likely=False).all()
+    for_whole_lines = strides.call_count
+    assert not FuzzyLines().similar(a, b, likely=False).any() and strides.call_count <= 1.5 * for_whole_lines
+
+
 def test_a_tile_compares_the_candidates_of_many_lines_at_once_and_loses_no_link(monkeypatch):
     rng = random.Random(0)
     # Made-up lines, damaged on purpose so that many share keys without being similar.
@@ -224,6 +234,52 @@ def test_rare_keys_give_pairs_of_fitting_length_and_crowded_keys_give_stars(spar
     assert sum(row[1] == CROWDED for row in found) == 1
 
 
+def test_keys_travel_in_under_eight_bytes_and_every_repeat_is_found():
+    keys = np.random.default_rng(0).integers(-(2**47), 2**47, 1 << 20) << 16
+    keys[-1000:] = keys[:1000]
+    places = np.arange(len(keys)) % 65_536
+    parcels = shared_keys._entry_parcels(keys | places, 0, np.zeros(65_536, np.uint8), 7)
+    found = [shared_keys._pair_up(*shared_keys._repeated_entries([parcels[row : row + 1]]), 1) for row in range(7)]
+    assert sorted(np.concatenate(found).tolist()) == [[64_536 + place, place, 0] for place in range(1000)]
+    assert parcels.nbytes < 8 * len(keys)
+
+
+def test_keys_that_fit_take_one_pass_and_more_passes_give_the_same_rows(spark, monkeypatch):
+    rng = random.Random(0)
+    # Made-up lines, each with a copy that is damaged on purpose.
+    originals = [prose(rng, n_words) for n_words in [60] * 30 + [15, 20, 300]]
+    docs = documents(spark, [(row, f"{line}\n{edited(rng, line, 1)}") for row, line in enumerate(originals)])
+    wanted = list(enumerate(originals))
+    passes = Mock(wraps=pairs_and_stars)
+    monkeypatch.setattr(line_dedup, "pairs_and_stars", passes)
+    assert_same_rows(drop_repeated_lines(docs).select("doc_id", "text"), wanted)
+    assert passes.call_count == 1
+    monkeypatch.setattr(line_dedup, "_LEAST_KEYS_PER_PASS", 1)
+    monkeypatch.setattr(line_dedup, "_STORED_BYTES_PER_KEY", 1000)
+    assert_same_rows(drop_repeated_lines(docs).select("doc_id", "text"), wanted)
+    assert passes.call_count >= 4
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 100])
+def test_a_line_is_stored_with_its_first_place_only_however_rows_are_batched(spark, configure, rows_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+    docs = documents(spark, [(3, "b\na"), (0, "a\nA"), (None, "a\nA"), (None, "a\nA"), (-1, "b"), (4, "")])
+    stored = line_dedup._stored_lines(docs.coalesce(1), 1).select("doc_id", "line_no", "text")
+    assert_same_rows(stored.where("text is not null"), [(None, 0, "a"), (-1, 0, "b")])
+    copies = stored.where("text is null").drop("text").distinct()
+    assert_same_rows(copies, [(None, 1), (0, 0), (0, 1), (3, 0), (3, 1)])
+
+
+def test_normalising_bytes_equals_normalising_characters():
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)]))
+    # The last text is made up for the test, and is broken UTF-8 on purpose.
+    texts = [characters.encode(), "İ — Ⱥ\u212a … ẞ\0x".encode(), b"A\xffb \xe2\x82\nc\xc3"]
+    folded = fold(b"\n".join(texts).decode(errors="replace"), line_dedup._normal_character)
+    wanted = [line.strip() for line in "".join(map(chr, folded)).encode().split(b"\n")]
+    lines, counts = normalised_lines(pa.array(texts))
+    assert lines == wanted and counts.tolist() == [2, 1, 2]
+
+
 def test_odd_rows_have_the_stated_results(spark):
     footer = "Page 17 of 40. All rights reserved by the publisher."
     rows = [

@@ -30,7 +30,7 @@ def within_distance(a: str, b: str, limit: int) -> bool:
         return False
     if max(len(a), len(b)) > _SHORT and _upper_bound(a, b) <= limit:
         return True
-    return distance(*_beginnings(a, b, limit)) <= limit and distance(a, b) <= limit
+    return _within_band(a, b, limit)
 
 
 def within_distances(a: Sequence[str], b: Sequence[str], limits: np.ndarray, likely: bool = True) -> np.ndarray:
@@ -62,18 +62,55 @@ def within_distances(a: Sequence[str], b: Sequence[str], limits: np.ndarray, lik
 
 def distance(a: str, b: str) -> int:
     """Myers' bit-parallel algorithm: the bits of two integers say where a column of the table rises and falls."""
+    return len(b) + _growth(*_column_after(b, _places(a), len(a), (1 << len(a)) - 1, 0), len(a))
+
+
+def _places(string: str) -> defaultdict[str, int]:
+    """For each character, the bits of the places where it stands."""
     places = defaultdict(int)
-    for index, character in enumerate(a):
+    for index, character in enumerate(string):
         places[character] |= 1 << index
-    everything = (1 << len(a)) - 1
-    rises, falls = everything, 0
+    return places
+
+
+def _column_after(b: str, places: defaultdict[str, int], n_rows: int, rises: int, falls: int) -> tuple[int, int]:
+    everything = (1 << n_rows) - 1
     for character in b:
         equal = places[character]
         unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
-        grown = (falls | ~(unchanged | rises)) << 1 | 1
+        grown = (falls | everything ^ (unchanged | rises)) << 1 | 1
         shrunk = (rises & unchanged) << 1
-        rises, falls = (shrunk | ~(unchanged | grown)) & everything, grown & unchanged & everything
-    return len(b) + rises.bit_count() - falls.bit_count()
+        rises, falls = (shrunk | everything ^ (unchanged | grown)) & everything, grown & unchanged
+    return rises, falls & everything
+
+
+def _growth(rises: int, falls: int, n_rows: int) -> int:
+    """By how much a column grows over its first rows."""
+    rows = (1 << n_rows) - 1
+    return (rises & rows).bit_count() - (falls & rows).bit_count()
+
+
+def _within_band(a: str, b: str, limit: int) -> bool:
+    """``distance(a, b) <= limit`` for lengths that differ by the limit at most.
+
+    Only the rows that a path within the limit can reach are filled, and only until the last diagonal is over it.
+    """
+    longer_by, stride = len(a) - len(b), max(limit // 4, _SHORT)
+    above, below = (limit - longer_by) // 2, (limit + longer_by) // 2
+    places, top, bottom, rises, falls, top_cell = defaultdict(int), 0, 0, 0, 0, 0
+    for start in range(0, len(b), stride):
+        stop = min(start + stride, len(b))
+        new_rows, n_passed = a[bottom : stop + below], max(start - above, 0) - top
+        for character, bits in _places(new_rows).items():
+            places[character] |= bits << bottom - top
+        rises |= (1 << len(new_rows)) - 1 << bottom - top
+        top_cell += _growth(rises, falls, n_passed) + stop - start
+        top, bottom = top + n_passed, bottom + len(new_rows)
+        places = defaultdict(int, {each: left for each, bits in places.items() if (left := bits >> n_passed)})
+        rises, falls = _column_after(b[start:stop], places, bottom - top, rises >> n_passed, falls >> n_passed)
+        if top_cell + _growth(rises, falls, max(stop + longer_by - top, 0)) > limit:
+            return False
+    return True
 
 
 def _aligns_by_words(a: str, b: str, limit: int) -> bool:
@@ -106,12 +143,6 @@ def _middles(a: str, b: str) -> tuple[str, str]:
     return a, b
 
 
-def _beginnings(a: str, b: str, limit: int) -> tuple[str, str]:
-    """Both with equally much cut off, which never raises the distance. Unrelated strings stay over the limit."""
-    spare = max(len(a), len(b)) - 7 * limit // 4 - 4
-    return (a[:-spare], b[:-spare]) if spare > 0 else (a, b)
-
-
 def _lengths(strings: Sequence[str]) -> np.ndarray:
     return np.fromiter(map(len, strings), int)
 
@@ -146,34 +177,39 @@ def _banded_distances(a: Sequence[str], b: Sequence[str], limits: np.ndarray) ->
 def _advanced(diagonals: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
     """The last cells of the ``diagonals`` after more characters of both strings, with a column for each pair.
 
-    Even and odd diagonals get a cell in turns. Neighbours differ by one at most, so ``rises`` and ``falls`` say with
+    Even and odd diagonals get a cell in turns. Neighbours differ by one at most, so ``no_rises`` and ``falls`` say with
     a bit per pair how the newer one lies against the older, and one vector instruction serves hundreds of pairs.
+    Between the two turns of a step, the same arrays hold where it does not fall and where it rises.
     """
     half, n_lanes = len(diagonals) // 2, diagonals.shape[1]
     n_steps, xs, ys = len(xs) - half, xs.copy(), ys[::-1].copy()
     gaps = np.zeros((2 * half + 1, n_lanes), np.int8)
     before, after, between = slice(half), slice(1, half + 1), slice(half + 1, None)
     gaps[1:half], gaps[between] = diagonals[1:-1:2] - diagonals[2::2], diagonals[1::2] - diagonals[::2]
-    rises, falls = _pack(gaps > 0, axis=1), _pack(gaps < 0, axis=1)
-    turns = [[(rises[side].ravel(), falls[side].ravel()) for side in (outer, between)] for outer in (before, after)]
+    no_rises, falls = _pack(gaps <= 0, axis=1), _pack(gaps < 0, axis=1)
+    left, right, inner = ((no_rises[side].ravel(), falls[side].ravel()) for side in (before, after, between))
 
-    equal, saved = np.empty((half, n_lanes), bool), np.empty((n_steps, n_lanes // 8), np.uint8)
+    compared, saved = np.empty((half, n_lanes), bool), np.empty((n_steps, n_lanes // 8), np.uint8)
     for step in range(n_steps):
-        falls[: half + 1 : half] = 0
+        falls[0], no_rises[half] = 0, 0xFF
         others = ys[n_steps - step : n_steps - step + half]
-        for odd, sides in enumerate(turns):
-            unchanged = _pack(np.equal(xs[step + odd : step + odd + half], others, equal))
-            unchanged |= sides[0][1]
-            unchanged |= sides[1][1]
-            if not odd:
-                saved[step] = unchanged[: n_lanes // 8]
-            for rise, fall in sides:
-                grown = ~(unchanged | rise)
-                grown |= fall
-                np.bitwise_and(unchanged, rise, fall)
-                rise[:] = grown
-
-    gaps = (_unpack(rises, axis=1) - _unpack(falls, axis=1)).view(np.int8)
+        unchanged = _pack(np.equal(xs[step : step + half], others, compared))
+        unchanged |= left[1]
+        unchanged |= inner[1]
+        saved[step], changed = unchanged[: n_lanes // 8], ~unchanged
+        for no_rise, fall in left, inner:
+            fall |= changed & no_rise
+            no_rise |= changed
+
+        changed = _pack(np.not_equal(xs[step + 1 : step + 1 + half], others, compared))
+        changed &= right[0]
+        changed &= inner[0]
+        unchanged = ~changed
+        for no_fall, rise in right, inner:
+            no_fall &= unchanged | rise
+            rise &= unchanged
+
+    gaps = (_unpack(~no_rises, axis=1) - _unpack(falls, axis=1)).view(np.int8)
     diagonals[0] += n_steps - _unpack(saved, axis=1).sum(axis=0, dtype=np.int32)
     diagonals[1::2], diagonals[2::2] = gaps[between], -gaps[1:half]
     for previous, diagonal in pairwise(diagonals):

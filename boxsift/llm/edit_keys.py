@@ -8,12 +8,12 @@ n-grams, with high probability. Longer lines have more short n-grams in common b
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, repeat
 from typing import NamedTuple
 
 import numpy as np
 
-from boxsift.llm.batches import GOLDEN, scramble
+from boxsift.llm.batches import GOLDEN, offsets_of, run_starts, scramble
 
 # The chance that a pair right at the threshold shares a band, if its edits come in runs as long as a word.
 RECALL_AT_THRESHOLD = 0.95
@@ -29,12 +29,14 @@ _TIERS = (
     (65_536, math.inf, 20, 4),
 )
 # Every n-gram is permuted hundreds of times, so they are taken in batches that stay in the processor's cache.
-_BATCH_GRAMS = 200_000
+_BATCH_GRAMS = 110_000
 _MINHASHES_AT_ONCE = 16
 _SCRAMBLED_AT_ONCE = 16_000
 # Vector instructions are fastest along long rows that start on a cache line, which holds this many hashes.
 _PER_CACHE_LINE = 16
 _SHORTEST_ROW = 2048
+# From this length on, a single line keeps vector instructions busy. Shorter ones lie side by side.
+_LONG_LINE = 640
 
 
 class KeyFamily(NamedTuple):
@@ -110,14 +112,20 @@ def _subsequence_tables(
 def _band_tables(
     gram_length: int, band_width: int, n_keys: int, lines: list[str], part: int, n_parts: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    bands = range(part, n_keys, n_parts)
-    for batch in _by_length(np.fromiter(map(len, lines), int)) if bands else ():
-        yield batch, _bands(_grams([lines[row] for row in batch.tolist()], gram_length), bands, band_width)
+    if bands := range(part, n_keys, n_parts):
+        # A ufunc starts sooner with an array of no dimensions than with a scalar.
+        steps = list(np.nditer(_factor_steps(bands, band_width)))
+        for batch in _by_length(np.fromiter(map(len, lines), int)):
+            some = [lines[row] for row in batch.tolist()]
+            minhashes = _minhashes_end_to_end if len(some[0]) >= _LONG_LINE else _minhashes_side_by_side
+            yield batch, _bands(minhashes(some, gram_length, steps), bands)
 
 
 def _by_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """Line numbers in batches of about equally long lines."""
-    rows = np.argsort(-lengths)
+    """Line numbers in batches, first of long lines and then of about equally long ones."""
+    long = np.flatnonzero(lengths >= _LONG_LINE)
+    yield from np.split(long, np.flatnonzero(run_starts(np.cumsum(lengths[long]) // _BATCH_GRAMS)))[1:]
+    rows = np.argsort(-lengths)[len(long) :]
     while len(rows):
         longest = int(lengths[rows[0]])
         n_lines = np.count_nonzero(5 * lengths[rows[: _BATCH_GRAMS // (longest + 1) + 1]] >= 4 * longest)
@@ -151,21 +159,20 @@ def _rows_joined(n_lines: int) -> int:
     return -(-_SHORTEST_ROW // (n_lines * step)) * step
 
 
-def _grams(lines: list[str], length: int) -> np.ndarray:
-    """Hashes of n-grams, a column for each line. They wrap around, so that every character is in equally many.
+def _rings(lines: list[str], sizes: Iterable[int]) -> np.ndarray:
+    """Code points of lines that wrap around, so that every character is in equally many n-grams.
 
-    A shorter line goes round again to fill its column, which changes no minimum.
+    A line goes round again to fill its size, which changes no minimum.
     """
-    joined = _rows_joined(len(lines))
-    n_grams = (max(map(len, lines)) // joined + 1) * joined
-    size = n_grams + length - 1
-    rings = [(f"{line}\n" * (size // (len(line) + 1) + 1))[:size] for line in lines]
-    sums = _polynomials(_code_points(rings).reshape(-1, size).T.copy(), length).ravel()
+    return _code_points([(f"{line}\n" * (size // (len(line) + 1) + 1))[:size] for line, size in zip(lines, sizes)])
+
+
+def _hashed(sums: np.ndarray) -> np.ndarray:
     hashes = _aligned(len(sums))
     for start in range(0, len(sums), _SCRAMBLED_AT_ONCE):
         some = slice(start, start + _SCRAMBLED_AT_ONCE)
         hashes[some] = scramble(sums[some].astype(np.uint64))
-    return hashes.reshape(n_grams, -1)
+    return hashes
 
 
 def _polynomials(points: np.ndarray, length: int) -> np.ndarray:
@@ -179,19 +186,38 @@ def _polynomials(points: np.ndarray, length: int) -> np.ndarray:
     return sums
 
 
-def _bands(grams: np.ndarray, bands: range, width: int) -> np.ndarray:
-    """A hash of ``width`` MinHashes for each band and each column of ``grams``, which are overwritten."""
-    steps, n_lines = _factor_steps(bands, width), grams.shape[1]
-    permuted = grams.reshape(-1, _rows_joined(n_lines) * n_lines)
-    folded, minhashes = _aligned(_MINHASHES_AT_ONCE, permuted.shape[1]), np.empty((len(steps), n_lines), np.uint32)
+def _minhashes_end_to_end(lines: list[str], length: int, steps: list[np.ndarray]) -> np.ndarray:
+    """A MinHash of the n-grams for each step and line. Each line has a stretch of one long row."""
+    # A minimum starts from the first n-gram, and the others fill whole vectors.
+    n_grams = -(-np.fromiter(map(len, lines), int) // _PER_CACHE_LINE) * _PER_CACHE_LINE + 1
+    sizes = n_grams + length - 1
+    sums = _polynomials(_rings(lines, sizes.tolist()), length)
+    permuted = _hashed(np.delete(sums, offsets_of(sizes)[1:-1, None] - np.arange(1, length)))
+    starts, minhashes = offsets_of(n_grams)[:-1], np.empty((len(steps), len(lines)), np.uint32)
+    for step, lowest in zip(steps, minhashes):
+        np.minimum.reduceat(np.multiply(permuted, step, permuted), starts, 0, None, lowest)
+    return minhashes
+
+
+def _minhashes_side_by_side(lines: list[str], length: int, steps: list[np.ndarray]) -> np.ndarray:
+    """The same as ``_minhashes_end_to_end``, with a column of n-grams for each line."""
+    n_lines, joined = len(lines), _rows_joined(len(lines))
+    size = (max(map(len, lines)) // joined + 1) * joined + length - 1
+    sums = _polynomials(_rings(lines, repeat(size)).reshape(-1, size).T.copy(), length)
+    permuted = _hashed(sums.ravel()).reshape(-1, joined * n_lines)
+    folded, minhashes = _aligned(_MINHASHES_AT_ONCE, joined * n_lines), np.empty((len(steps), n_lines), np.uint32)
     for start in range(0, len(steps), len(folded)):
         some = minhashes[start : start + len(folded)]
-        for step, lowest in zip(steps[start:], folded):
+        for step, lowest in zip(steps[start : start + len(folded)], folded):
             np.minimum.reduce(np.multiply(permuted, step, permuted), 0, None, lowest)
         np.minimum.reduce(folded[: len(some)].reshape(len(some), -1, n_lines), 1, None, some)
+    return minhashes
+
 
-    keys = np.repeat(np.array(bands, np.uint64)[:, None] * GOLDEN, n_lines, axis=1)
-    for place in minhashes.reshape(width, len(bands), n_lines):
+def _bands(minhashes: np.ndarray, bands: range) -> np.ndarray:
+    """For each line and band, a hash of the band's MinHashes."""
+    keys = np.repeat(np.array(bands, np.uint64)[:, None] * GOLDEN, minhashes.shape[1], axis=1)
+    for place in minhashes.reshape(-1, *keys.shape):
         keys *= GOLDEN
         keys += place
     return scramble(keys).T

@@ -116,7 +116,9 @@ def _links_in_tiles(
         return pa.table({**columns, "label": pa.array(label, mask=mixed)})
 
     def search(tile: pa.Table) -> pa.Table:
-        rows = _search_tile(tile["text"].combine_chunks(), tile["label"].to_numpy(), similarity, every_link)
+        # The pairs within a block have a tile of their own, so a tile of two blocks compares only across them.
+        sides = None if tile["block"][0] == tile["other_block"][0] else tile["in_other"].to_numpy()
+        rows = _search_tile(tile["text"].combine_chunks(), tile["label"].to_numpy(), similarity, every_link, sides)
         return pa.table(dict(zip("ab", tile["id"].to_numpy()[rows])))
 
     # Blocks are cut by a running total of bytes, so all are full however many partitions there are.
@@ -137,18 +139,23 @@ def _links_in_tiles(
     spread = materialize(join_summary(holdings, largest.where(F.col("n_blocks") > 1), "key"))
     outsiders = spread.where(F.col("label").isNull() | ~F.col("label").eqNullSafe(F.col("largest")))
     one_group = F.coalesce(F.col("x.label") == F.col("y.label"), F.lit(False))
+    ends = F.sort_array(F.array(F.struct("x.block", "x.ids"), F.struct("y.block", "y.ids")))
     between = (
         outsiders.alias("x")
         .join(spread.alias("y"), "key")
         .where((F.col("x.block") != F.col("y.block")) & ~one_group)
-        .select(F.least("x.block", "y.block"), F.greatest("x.block", "y.block"), F.concat("x.ids", "y.ids"))
+        .select(ends[0]["block"], ends[1]["block"], ends[0]["ids"], ends[1]["ids"])
+    )
+    within = holdings.where(F.col("label").isNull()).select(
+        "block", F.col("block").alias("other_block"), "ids", F.array().cast("array<bigint>").alias("other_ids")
     )
-    within = holdings.where(F.col("label").isNull()).select("block", F.col("block").alias("other_block"), "ids")
     members = (
         within.union(between)
         .groupBy("block", "other_block")
-        .agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
-        .select("block", "other_block", F.explode("ids").alias("id"))
+        .agg(*(F.array_distinct(F.flatten(F.collect_set(side))).alias(side) for side in ("ids", "other_ids")))
+        .select("block", "other_block", F.size("ids").alias("n_ids"), F.concat("ids", "other_ids").alias("ids"))
+        .select("block", "other_block", "n_ids", F.posexplode("ids").alias("place", "id"))
+        .select("block", "other_block", "id", (F.col("place") >= F.col("n_ids")).alias("in_other"))
     )
     return members.join(items, "id").groupBy("block", "other_block").applyInArrow(search, _LINKS)
 
@@ -165,10 +172,15 @@ def _buckets(
     return keys[starts], Ragged(rows, np.append(starts, len(rows))), lowest, lowest != highest
 
 
-def _search_tile(texts: pa.Array, labels: np.ndarray, similarity: Similarity, every_link: bool) -> np.ndarray:
-    """Two rows of row numbers: every link between two labels, or just enough to connect all that can be."""
+def _search_tile(
+    texts: pa.Array, labels: np.ndarray, similarity: Similarity, every_link: bool, sides: np.ndarray | None = None
+) -> np.ndarray:
+    """Two rows of row numbers: every link between two labels, or just enough to connect all that can be.
+
+    With ``sides``, rows of the same side are not compared.
+    """
     labels = np.unique(labels, return_inverse=True)[1]
-    candidates = _candidates(texts, labels, similarity)
+    candidates = _candidates(texts, labels, np.arange(len(texts)) if sides is None else sides, similarity)
     if hasattr(similarity, "pair_comparer") and not every_link:
         links = _links_in_waves(candidates, labels, similarity.pair_comparer(texts))
     else:
@@ -176,8 +188,10 @@ def _search_tile(texts: pa.Array, labels: np.ndarray, similarity: Similarity, ev
     return np.array(list(links), np.intp).reshape(-1, 2).T
 
 
-def _candidates(texts: pa.Array, labels: np.ndarray, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row with the later ones that share a key with it and, by the time of its turn, not its label."""
+def _candidates(
+    texts: pa.Array, labels: np.ndarray, sides: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with the later ones that share a key with it, but not its side or, by its turn, its label."""
     _, buckets, _, mixed = _buckets(texts, labels, similarity)
     buckets = buckets.take(np.flatnonzero(mixed))
     by_row = np.argsort(buckets.values)
@@ -185,7 +199,7 @@ def _candidates(texts: pa.Array, labels: np.ndarray, similarity: Similarity) ->
     waiting = buckets_of.lengths > 0
     for row in np.argsort(np.bincount(labels)[labels], kind="stable"):
         waiting[row] = False
-        is_candidate = waiting & (labels != labels[row])
+        is_candidate = waiting & (labels != labels[row]) & (sides != sides[row])
         if is_candidate.any():
             others = buckets.take(buckets_of.row(row)).values
             yield row, np.flatnonzero(np.bincount(others[is_candidate[others]]))

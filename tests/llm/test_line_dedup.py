@@ -93,6 +93,43 @@ def test_unrelated_lines_leave_the_distance_table_early(monkeypatch):
     assert not FuzzyLines().similar(a, b, likely=False).any() and strides.call_count <= 1.5 * for_whole_lines
 
 
+def test_a_long_pair_fills_only_a_band_of_its_table_and_is_decided_exactly(monkeypatch):
+    rng = random.Random(0)
+    # Made-up lines, with copies that are damaged on purpose.
+    for _ in range(150):
+        a = prose(rng, rng.randint(1, 300))
+        b = rng.choice([edited(rng, a, rng.randint(0, 40)), a[99:] + a[:99], a[300:], a[:-300], a[::-1]])
+        wanted = distance(a, b)
+        for pair in (a, b), (b, a):
+            assert edit_distance._within_band(*pair, wanted) and not within_distance(*pair, wanted - 1)
+    columns = Mock(wraps=edit_distance._column_after)
+    monkeypatch.setattr(edit_distance, "_column_after", columns)
+    line = prose(rng, 5000)[:5000]
+    assert not within_distance(line, line[::-1], 1000)
+    assert sum(len(call.args[0]) * call.args[2] for call in columns.call_args_list) < 5000**2 / 10
+
+
+def test_no_pair_is_compared_in_two_tiles(spark, monkeypatch):
+    n_compared = spark.sparkContext.accumulator(0)
+
+    class NeverSimilar:
+        def keys(self, texts):
+            return np.arange(len(texts)), np.zeros(len(texts), np.uint64)
+
+        def comparer(self, texts):
+            def compare(row, others):
+                n_compared.add(len(others))
+                return np.zeros(len(others), bool)
+
+            return compare
+
+    items = table_of(spark, [(row, f"line {row:5}") for row in range(20)], "id bigint, text string")
+    stars = table_of(spark, [(row, 0, 1) for row in range(1, 20)], "id bigint, hub bigint, weight bigint")
+    monkeypatch.setattr(linking, "BLOCK_BYTES", 50)
+    assert linking.all_links(stars, items, NeverSimilar(), lambda rows: rows).collect() == []
+    assert n_compared.value == 20 * 19 // 2
+
+
 def test_a_tile_compares_the_candidates_of_many_lines_at_once_and_loses_no_link(monkeypatch):
     rng = random.Random(0)
     # Made-up lines, damaged on purpose so that many share keys without being similar.
@@ -145,6 +182,15 @@ def test_simhash_bits_are_majority_votes_also_in_long_lines():
     assert np.unpackbits(simhash(features, 1), axis=1).sum(axis=1).tolist() == majorities
 
 
+def test_every_simhash_bit_is_the_majority_in_its_place_and_ties_lose():
+    offsets = np.cumsum([0, *range(1, 70), 255, 256, 20_001, 1])
+    features = Ragged(np.random.default_rng(0).integers(0, 2**63, offsets[-1]).astype(np.uint64), offsets)
+    hashes = scramble(features.values[:, None] ^ scramble(np.arange(1, 3, dtype=np.uint64)))
+    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 2, 8, 8).swapaxes(2, 3)
+    votes = np.add.reduceat(bits.reshape(-1, 128), offsets[:-1], dtype=int)
+    assert (np.unpackbits(simhash(features, 2), axis=1) == (2 * votes > features.lengths[:, None])).all()
+
+
 def test_blocks_are_shared_by_most_near_copies_and_by_no_unrelated_lines():
     rng = random.Random(0)
     lines = [prose(rng, 80) for _ in range(300)]

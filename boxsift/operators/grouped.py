group_apply_record: hand each image's boxes over as arrays

Symptom: Finding one rectangle per image took 2,263 CPU seconds per GB, nine tenths of it in Python.
Evidence: In a profile of 5,867 images, copying a pandas frame per image and reading its columns took 2.6 of 3.1 s.
Fix: group_apply has a new option, as_arrays, that gives the function numpy slices of the batch. The query uses it and still calls its function once per image with all of its boxes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 925 -> 348 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 72 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4319 -> 1142 s, shuffle 4.05 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 82 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 852 -> 322 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 78 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import groupby
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -27,6 +28,8 @@ from boxsift.operators.ordered import OrderedGroups, running_sum
 from boxsift.operators.skew import broadcast_if_small, join_summary
 from boxsift.sources.scratch import materialize, pin
 
+Group = pd.DataFrame | dict[str, np.ndarray]
+
 # Doubles span about 2,100 powers of two on either side of zero, so a histogram has under 70,000 bins.
 _BINS_PER_DOUBLING = 16
 _LOWEST_EXPONENT = -1075
@@ -92,17 +95,21 @@ def with_median(
 def group_apply(
     df: DataFrame,
     keys: Sequence[str],
-    fn: Callable[[pd.DataFrame], pd.DataFrame | pd.Series | Mapping | None],
+    fn: Callable[[Group], pd.DataFrame | pd.Series | Mapping | None],
     schema: TypeLike,
     *,
     with_keys: bool = False,
     in_pieces: bool = False,
+    as_arrays: bool = False,
     observation: Observation | None = None,
 ) -> DataFrame:
     """Turn each group, or each piece of it, into zero or more rows of ``schema``.
 
     ``fn`` returns a table, one record as a Series or a mapping, or None for no row. ``with_keys`` puts the
     group's keys in front of them.
+
+    With ``as_arrays``, ``fn`` gets the same values as a dict of numpy arrays by column name. That is far cheaper
+    for small groups, where making a DataFrame and reading its columns costs more than the work on them.
     """
     result = pa.schema(arrow_type(schema))
     added_keys = list(keys) if with_keys else []
@@ -110,8 +117,8 @@ def group_apply(
     def as_table(frame: pd.DataFrame) -> pa.Table:
         return pa.table([pa.array(frame[field.name], field.type) for field in result], schema=result)
 
-    def on_groups(rows: pa.Table, groups: dict[int, pd.DataFrame]) -> pa.Table:
-        returned = [(start, fn(frame)) for start, frame in groups.items()]
+    def on_groups(rows: pa.Table, groups: dict[int, Group]) -> pa.Table:
+        returned = [(start, fn(group)) for start, group in groups.items()]
         tables, origins = [result.empty_table()], []
         filled = ((start, value) for start, value in returned if value is not None and len(value))
         for are_tables, run in groupby(filled, lambda pair: isinstance(pair[1], pd.DataFrame)):
@@ -123,7 +130,7 @@ def group_apply(
         return pa.table([*of_keys, *pa.concat_tables(tables).columns], [*added_keys, *result.names])
 
     fields = StructType([*df.select(added_keys).schema, *spark_type(schema)])
-    return _per_group(df, keys, on_groups, fields, in_pieces, observation)
+    return _per_group(df, keys, on_groups, fields, in_pieces, observation, as_arrays)
 
 
 def group_transform(
@@ -178,10 +185,11 @@ def group_aggregate(
 def _per_group(
     df: DataFrame,
     keys: Sequence[str],
-    on_groups: Callable[[pa.Table, dict[int, pd.DataFrame]], pa.Table],
+    on_groups: Callable[[pa.Table, dict[int, Group]], pa.Table],
     schema: StructType,
     in_pieces: bool,
     observation: Observation | None,
+    as_arrays: bool = False,
 ) -> DataFrame:
     """Call ``on_groups`` with batches of sorted rows, and the groups in each by their first row.
 
@@ -192,7 +200,12 @@ def _per_group(
         for batch in batches if in_pieces else whole_runs(batches, "_group"):
             rows = pa.table(batch).drop_columns("_group")
             frame = rows.to_pandas(use_threads=False, integer_object_nulls=True)
-            groups = {start: frame[start : start + length].copy() for _, start, length in runs_of(batch, ["_group"])}
+            spans = (slice(start, start + length) for _, start, length in runs_of(batch, ["_group"]))
+            if as_arrays:
+                arrays = [(name, column.to_numpy()) for name, column in frame.items()]
+                groups = {span.start: {name: array[span] for name, array in arrays} for span in spans}
+            else:
+                groups = {span.start: frame[span].copy() for span in spans}
             results = on_groups(rows, groups)
             tally = pa.table({"_n_groups": [len(groups)]})
             yield from pa.concat_tables([results, tally], promote_options="default").combine_chunks().to_batches()

@@ -54,14 +54,21 @@ def unusually_large(boxes: pd.DataFrame) -> pd.DataFrame:
     return boxes[boxes["area"] > 8 * boxes["median_area"]]
 
 
-def enclosing_rectangle(boxes: pd.DataFrame) -> dict | None:
+def enclosing_rectangle(boxes: dict[str, np.ndarray]) -> dict | None:
     """The rectangle around the boxes that are not occluded and have an area, if there are any."""
-    occluded, x_min, x_max, y_min, y_max = (boxes[name].to_numpy(float) for name in ("is_occluded", *EDGES))
-    clear = (occluded == 0) & (x_min < x_max) & (y_min < y_max)
-    if not clear.any():
+    x_min, x_max, y_min, y_max = boxes["x_min"], boxes["x_max"], boxes["y_min"], boxes["y_max"]
+    clear = (boxes["is_occluded"] == 0) & (x_min < x_max) & (y_min < y_max)
+    n_clear = np.count_nonzero(clear)
+    if not n_clear:
         return None
-    edges = x_min[clear].min(), x_max[clear].max(), y_min[clear].min(), y_max[clear].max()
-    return {"n_boxes": len(boxes), "n_clear": clear.sum(), **dict(zip(EDGES, edges))}
+    return {
+        "n_boxes": len(clear),
+        "n_clear": n_clear,
+        "x_min": x_min[clear].min(),
+        "x_max": x_max[clear].max(),
+        "y_min": y_min[clear].min(),
+        "y_max": y_max[clear].max(),
+    }
 
 
 def median_absolute_deviation(values: np.ndarray) -> float:
@@ -134,7 +141,9 @@ def group_apply_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rectangle that encloses the clearly visible objects of each image that has any."""
     boxes, counted = _boxes(spark, data_dir).select("image_id", "is_occluded", *EDGES), Observation()
     record = "n_boxes bigint, n_clear bigint, x_min double, x_max double, y_min double, y_max double"
-    images = grouped.group_apply(boxes, ["image_id"], enclosing_rectangle, record, with_keys=True, observation=counted)
+    images = grouped.group_apply(
+        boxes, ["image_id"], enclosing_rectangle, record, with_keys=True, as_arrays=True, observation=counted
+    )
     return _store(images, counted)
 
 

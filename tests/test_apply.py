@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +17,8 @@ from boxsift.operators import apply, grouped, windows
 from boxsift.operators.observe import copy_and_count
 from boxsift.operators.ordered import running_count
 from boxsift.operators.sequences import Ordered
+from boxsift.plans import applies
+from boxsift.sources.tables import table_path
 from tests.support import assert_same_rows, final_plan, rows_of, table_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -128,6 +131,48 @@ def test_a_group_function_may_return_nothing_a_record_or_a_table(spark):
     assert rows_of(grouped.group_apply(df, ["key"], lambda _: None, "n int")) == []
 
 
+def test_groups_as_arrays_hold_what_their_frames_hold(spark):
+    def describe(group):
+        text = repr([group[name].tolist() for name in group])
+        np.asarray(group["x"])[:] = 0
+        return {"text": text}
+
+    rows = [("a", 2**60 + 1, 0.5, "é"), ("A", None, None, None), ("", 1, math.inf, ""), (None, 2, 1.0, "no key")]
+    df = table_of(spark, rows * 9, "key string, n bigint, x double, word string").coalesce(1)
+    observation = Observation()
+    as_frames = grouped.group_apply(df, ["key"], describe, "text string", with_keys=True)
+    as_arrays = grouped.group_apply(
+        df, ["key"], describe, "text string", with_keys=True, as_arrays=True, observation=observation
+    )
+    assert rows_of(as_arrays) == rows_of(as_frames)
+    assert observation.get == {"n_groups": 3}
+    assert rows_of(grouped.group_apply(df, ["key"], lambda _: None, "n int", as_arrays=True)) == []
+
+
+def test_rectangles_of_odd_boxes_are_found_without_a_frame_per_image(spark, tmp_path, monkeypatch):
+    def only_on_arrays(boxes, fn=applies.enclosing_rectangle):
+        return fn(boxes) if isinstance(boxes["x_min"], np.ndarray) else None
+
+    boxes = [
+        *[("a", 0, 0.25, 0.5, 0.25, 0.5)] * 9,
+        ("a", 0, -1.0, 0.3, 0.4, 2.0),
+        ("a", None, -9.0, 9.0, -9.0, 9.0),
+        ("a", -1, -9.0, 9.0, -9.0, 9.0),
+        ("a", 0, None, 9.0, -9.0, 9.0),
+        ("a", 0, -9.0, math.nan, -9.0, 9.0),
+        ("a ", 0, 0.0, 1.0, 0.0, 1.0),
+        ("flat", 0, 0.1, 0.2, 0.5, 0.5),
+        ("unknown", None, None, None, None, None),
+        (None, 0, 0.0, 1.0, 0.0, 1.0),
+    ]
+    schema = "image_id string, is_occluded int, x_min double, x_max double, y_min double, y_max double"
+    table_of(spark, boxes, schema).write.parquet(table_path(tmp_path, "box_annotations"))
+    monkeypatch.setattr(applies, "enclosing_rectangle", only_on_arrays)
+    assert rows_of(applies.group_apply_record(spark, str(tmp_path))) == [
+        ("a", 14, 10, -1.0, 0.5, 0.25, 2.0), ("a ", 1, 1, 0.0, 1.0, 0.0, 1.0)
+    ]
+
+
 def test_functions_on_arrays_and_columns_make_no_call_per_cell(spark):
     df = table_of(spark, [(1, None), (2, 3)], "a bigint, b bigint")
     on_arrays = apply.map_cells(df, ["a", "b"], OnArrays(lambda cells: pc.negate(cells)), "int")

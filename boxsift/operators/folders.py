match_files_to_boxes: shuffle the boxes once, and names as numbers

Symptom: Linking saved files to their boxes shuffled 86 MB for 46 MB of input.
Evidence: Boxes were shuffled by image and label (29 MB), again by image (29 MB), and then with a full file name beside every label (17 MB).
Fix: Boxes go straight to their image in one shuffle and stream through a hash join whose share per partition is checked; a number stands in for the file name. Only images with many names still have their boxes counted first, so a hot id cannot multiply them. Every broadcast keeps the 10 MiB size check.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 341 s, shuffle 1.15 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 187 -> 107 MB; at 6 GB of input CPU 1044 -> 851 s, shuffle 6.95 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.87 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 312 -> 349 s, shuffle 1.03 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.36 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 178 -> 107 MB.

@@ -9,9 +9,12 @@ from boxsift.functions.nulls import all_present
 from boxsift.functions.urls import file_name, is_usable_name
 from boxsift.operators.download import IMAGES_FOLDER
 from boxsift.operators.selection import catalog_urls
-from boxsift.operators.skew import broadcast_if_small, join_summary
+from boxsift.operators.skew import broadcast_if_small, hash_if_small, join_summary
 from boxsift.sources.scratch import materialize, pin
 
+# A join repeats each box for every file name of its image. Beyond this many names, the boxes are counted first.
+_FEW_NAMES = 8
+
 
 def walk_folder_tree(entries: DataFrame) -> DataFrame:
     """Every file that a root leads to, with ``root_id``, its full ``file_path`` and its ``depth``.
@@ -61,18 +64,23 @@ def match_files(entries: DataFrame, catalog: DataFrame, annotations: DataFrame)
     ``image_id`` is given only where ``n_images`` is 1.
     """
     files = saved_images(entries)
+    # A name is shuffled once for each of its labels, so a number stands in for it. Storing fixes the numbers.
+    names = materialize(files.select("file_name").distinct().withColumn("name_no", F.monotonically_increasing_id()))
     named = catalog.where(all_present(["image_id", "original_url"])).select(_url_name(), "image_id")
-    images = materialize(join_summary(named.distinct(), files.select("file_name").distinct(), "file_name", "left_semi"))
+    images = materialize(join_summary(named, names, "file_name").dropDuplicates(["name_no", "image_id"]))
     n_images = F.count("*")
-    image_figures = images.groupBy("file_name").agg(
-        n_images.alias("n_images"), F.when(n_images == 1, F.max("image_id")).alias("image_id")
+    image_figures = images.groupBy("name_no").agg(
+        F.first("file_name").alias("file_name"),
+        n_images.alias("n_images"),
+        F.when(n_images == 1, F.max("image_id")).alias("image_id"),
     )
     box_figures = (
-        images.join(annotations.groupBy("image_id", "label_name").count(), "image_id")
-        .groupBy("file_name")
+        _boxes_on(images, annotations)
+        .groupBy("name_no")
         .agg(F.sum("count").alias("n_boxes"), F.count_distinct("label_name").alias("n_labels"))
     )
-    matched = join_summary(files, image_figures.join(box_figures, "file_name", "left"), "file_name", "left")
+    figures = image_figures.join(box_figures, "name_no", "left").drop("name_no")
+    matched = join_summary(files, figures, "file_name", "left")
     return matched.select("entry_id", "file_name", "n_images", "image_id", "n_boxes", "n_labels").fillna(0)
 
 
@@ -98,6 +106,20 @@ def _url_name() -> Column:
     return file_name("original_url").alias("file_name")
 
 
+def _boxes_on(images: DataFrame, annotations: DataFrame) -> DataFrame:
+    """The stored ``images`` joined to the labels of their boxes. Each row stands for ``count`` boxes.
+
+    Boxes are shuffled once, straight to their image. Counting them by label first takes a second shuffle, which
+    pays only for an image with many names.
+    """
+    boxes = annotations.select("image_id", "label_name")
+    crowded = materialize(images.groupBy("image_id").count().where(F.col("count") > _FEW_NAMES).drop("count"))
+    few_names, many_names = (join_summary(images, crowded, "image_id", how) for how in ("left_anti", "left_semi"))
+    single = boxes.join(hash_if_small(few_names), "image_id").withColumn("count", F.lit(1))
+    counted = join_summary(boxes, crowded, "image_id", "left_semi").groupBy("image_id", "label_name").count()
+    return single.unionByName(counted.join(many_names, "image_id"))
+
+
 def _climb(entries: DataFrame, folders: DataFrame) -> DataFrame:
     """Lengthen each entry's path by that of the folder above it. Entries without such a folder drop out."""
     below, above = entries.alias("below"), folders.alias("above")

@@ -23,6 +23,16 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else df
 
 
+def hash_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked as the hashed side of a shuffled join, so that the other side streams past it unsorted.
+
+    A hash table cannot spill. So ``df`` must have few rows per key, and is marked only if its share per shuffle
+    partition is no more than may be broadcast.
+    """
+    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return df.hint("shuffle_hash") if estimated_bytes(df) <= limit * shuffle_partitions(df.sparkSession) else df
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join skewed ``rows`` to a ``summary`` that was aggregated on the join key.
 

@@ -1,15 +1,17 @@
 """Reports on a few made-up rows, against results worked out by hand."""
 
 import math
+import re
 from datetime import timedelta
 
 import pytest
 
 from boxsift.operators import archives, folders, journal, sizing, training, transfers
+from boxsift.operators.skew import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, join_summary
 from boxsift.sources.tables import SCHEMAS
 from tests.awkward_tables import EPOCH
 from tests.small_collection import URLS, small_dataset
-from tests.support import rows_of, table_of
+from tests.support import final_plan, rows_of, table_of
 
 
 def at(seconds):
@@ -81,6 +83,64 @@ def test_saved_images_against_the_catalogue(spark, entries):
     ]
 
 
+def matched_files(spark, files, listings, boxes):
+    """``match_files`` on pairs of entry id and name, of image and URL, and of image and label."""
+    entries = [(0, None, "images", True, None), *((entry_id, 0, name, False, 1) for entry_id, name in files)]
+    return folders.match_files(
+        table_of(spark, entries, SCHEMAS["dir_entries"]),
+        table_of(spark, listings, "image_id string, original_url string"),
+        table_of(spark, boxes, "image_id string, label_name string"),
+    )
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, DEFAULT_BROADCAST_BYTES])
+def test_files_are_matched_despite_nulls_repeats_and_shared_names(spark, configure, broadcast_bytes):
+    configure({BROADCAST_SETTING: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": -1})
+    aliases = [(n, f"alias{n}") for n in range(10, 30)]
+    files = [(1, "one"), (1, "one"), (1, "shared"), (2, "bare"), (3, "stray"), (4, None), (5, ""), *aliases]
+    listings = [
+        ("a", "x/one"), ("a", "y/one"), ("a", "x/shared"), ("b", "x/shared"), ("many", "x/shared"), ("c", "bare"),
+        ("b", "x/"), (None, "x/stray"), ("a", None), ("d", "x/unsaved"), *(("many", name) for _, name in aliases),
+    ]
+    boxes = [
+        ("a", "cat"), ("a", "cat"), ("a", "dog"), ("a", None), ("b", None), ("d", "cat"), (None, "cat"),
+        ("many", "cat"), ("many", "owl"), ("many", "owl"), ("many", None),
+    ]
+    assert rows_of(matched_files(spark, files, listings, boxes)) == [
+        *[(1, "one", 1, "a", 4, 2)] * 2,
+        (1, "shared", 3, None, 9, 3),
+        (2, "bare", 1, "c", 0, 0),
+        (3, "stray", 0, None, 0, 0),
+        (4, None, 0, None, 0, 0),
+        (5, "", 1, "b", 1, 0),
+        *((*alias, 1, "many", 4, 2) for alias in aliases),
+    ]
+
+
+def test_files_are_matched_against_empty_tables(spark):
+    assert rows_of(matched_files(spark, [(1, "one")], [], [])) == [(1, "one", 0, None, 0, 0)]
+    assert rows_of(matched_files(spark, [], [("a", "x/one")], [("a", "cat")])) == []
+
+
+@pytest.mark.parametrize("n_names, counted_first", [(2, False), (20, True)])
+def test_boxes_are_shuffled_once_unless_their_image_has_many_names(
+    spark, configure, monkeypatch, n_names, counted_first
+):
+    plans = []
+
+    def recording(rows, summary, *options):
+        plans.append(final_plan(summary))
+        return join_summary(rows, summary, *options)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(folders, "join_summary", recording)
+    files = [(n + 1, f"{n}.jpg") for n in range(n_names)]
+    listings = [("b", "0.jpg"), *(("a", name) for _, name in files)]
+    matched_files(spark, files, listings, [("a", "cat"), ("a", "dog"), ("b", "cat")] * 5)
+    assert "ShuffledHashJoin [image_id" in plans[-1]
+    assert bool(re.search(r"hashpartitioning\(image_id#\d+, label_name", plans[-1])) == counted_first
+
+
 def test_archive_listings(spark):
     listings = {
         "sound": ["Size Packed Name", "....A 100 40 a 1 2 b.jpg", "....A 20 5 c.jpg", "120 45 2 files"],

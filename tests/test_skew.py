@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from boxsift.operators.skew import BROADCAST_SETTING, join_summary, split_hot_groups, tiled_join
+from boxsift.operators.skew import BROADCAST_SETTING, hash_if_small, join_summary, split_hot_groups, tiled_join
 from tests.support import final_plan, rows_of, table_of
 
 
@@ -33,6 +33,13 @@ def test_a_summary_that_turns_out_small_is_broadcast(spark, configure):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("n_partitions, join", [(2, "SortMergeJoin"), (8, "ShuffledHashJoin")])
+def test_a_side_is_hashed_only_if_its_share_per_partition_is_small(spark, configure, n_partitions, join):
+    configure({BROADCAST_SETTING: 2000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.shuffle.partitions": n_partitions})
+    assert join in final_plan(spark.range(5000).join(hash_if_small(spark.range(1000)), "id"))
+
+
 @pytest.mark.parametrize("n_rows, n_hot", [(300, None), (450_000, None), (900_000, 300_000)])
 def test_a_group_is_hot_only_if_it_is_large_in_itself(spark, n_rows, n_hot):
     ordinary, hot = split_hot_groups(skewed(spark, n_rows), ["key"])

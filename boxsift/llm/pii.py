@@ -10,8 +10,8 @@ from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ _N_SHAPES, _N_GAPS = 2 << len(_TOKEN_CLASSES), 1 << len(_GAP_CLASSES)
 class Tagger(NamedTuple):
     """Hashes of the words that have features of their own, and the weights of the field."""
 
-    vocabulary: np.ndarray
+    vocabulary: pd.Index
     weights: skip_chain.Weights
 
 
@@ -76,7 +76,7 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 6,
     """Train on texts with all their spans."""
     steps = [(part, _tokenize([text for text, _ in part])) for part in batched(examples, _TEXTS_PER_STEP)]
     words, counts = np.unique(np.concatenate([tokens.word for _, tokens in steps]), return_counts=True)
-    vocabulary, graphs = words[counts >= min_word_count], []
+    vocabulary, graphs = pd.Index(words[counts >= min_word_count]), []
     for part, tokens in steps:
         graph, n_features = _graph(tokens, _labels(tokens, [pattern_spans(text) for text, _ in part]), vocabulary)
         labels = np.zeros(graph.features.shape[1], np.intp)
@@ -144,16 +144,17 @@ def tag(tagger: Tagger, texts: Sequence[str], confidence: float) -> list[list[tu
     return [sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1])) for spans in found]
 
 
-def _class_bits(classes: Sequence[str]) -> np.ndarray:
+def _class_bits(data: np.ndarray, classes: Sequence[str]) -> np.ndarray:
+    """For each byte, the bit of the class that it is in, or 0."""
     table = np.zeros(256, np.uint8)
     for bit, characters in enumerate(classes):
         table[list(characters.encode("latin-1"))] = 1 << bit
-    return table
+    return np.frombuffer(bytearray(data).translate(table), np.uint8)
 
 
 def _tokenize(texts: Sequence[str]) -> _Tokens:
     data, offsets = bytes_of(pa.array(texts, pa.large_string()))
-    classes = _class_bits(_TOKEN_CLASSES).take(data)
+    classes = _class_bits(data, _TOKEN_CLASSES)
     plain = classes & _LETTER_OR_DIGIT > 0
     joins = np.roll(plain, 1) & np.roll(plain, -1) & (classes > 0)
     joins[np.concatenate([offsets[offsets < len(data)], offsets[offsets > 0] - 1])] = False
@@ -161,20 +162,25 @@ def _tokenize(texts: Sequence[str]) -> _Tokens:
     (starts, first_token), lengths = find_runs(inside, offsets)
     capitalised = classes[starts] == _UPPER
     held = np.bitwise_or.reduceat(classes * inside, starts)
-    gap_after = np.bitwise_or.reduceat(_class_bits(_GAP_CLASSES).take(data) * ~inside, starts)
+    gap_after = np.bitwise_or.reduceat(_class_bits(data, _GAP_CLASSES) * ~inside, starts)
     gap_after[first_token[first_token > 0] - 1] = 0
 
     # Capitalised words and anything with a digit are mentions. They are similar if only case and joiners differ.
     lowered = lower_ascii(data)
+    word = hash_spans(lowered, starts, lengths)
     mentions = np.flatnonzero((capitalised | (held & _DIGIT > 0)) & (lengths >= 3))
-    places = Ragged(ranges(starts[mentions], lengths[mentions]), offsets_of(lengths[mentions]))
+    mention_keys, has_joiner = word[mentions], held[mentions] > _LETTER_OR_DIGIT
+    joined = mentions[has_joiner]
+    places = Ragged(ranges(starts[joined], lengths[joined]), offsets_of(lengths[joined]))
     bare = offsets_of(Ragged(plain[places.values], places.offsets).sums())
-    mention_keys = hash_spans(lowered[places.values[plain[places.values]]], bare[:-1], np.diff(bare))
+    mention_keys[has_joiner] = hash_spans(lowered[places.values[plain[places.values]]], bare[:-1], np.diff(bare))
 
+    # Bytes that continue a character lie only inside tokens, so as many precede a token's end as the next one's start.
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
-    text_starts, start, end = (at - np.searchsorted(continuations, at) for at in (offsets, starts, starts + lengths))
-    text, word = Ragged(starts, first_token).owners(), hash_spans(lowered, starts, lengths)
-    shape = 2 * held.astype(np.intp) + capitalised
+    n_before = np.append(np.searchsorted(continuations, starts), len(continuations))
+    start, end = starts - n_before[:-1], starts + lengths - n_before[1:]
+    text_starts = offsets - np.searchsorted(continuations, offsets)
+    text, shape = Ragged(starts, first_token).owners(), 2 * held.astype(np.intp) + capitalised
     return _Tokens(text_starts, text, start, end, word, shape, gap_after.astype(np.intp), mentions, mention_keys)
 
 
@@ -188,9 +194,17 @@ def _labels(tokens: _Tokens, spans_by_text: Sequence[Sequence[Span]]) -> np.ndar
     return labels
 
 
-def _graph(tokens: _Tokens, matched: np.ndarray, vocabulary: np.ndarray) -> tuple[skip_chain.Graph, int]:
+def _graph(tokens: _Tokens, matched: np.ndarray, vocabulary: pd.Index) -> tuple[skip_chain.Graph, int]:
     """The graph of the tokens and then a hub per repeated value of a text, and the number of features that there can be."""
-    known = pc.index_in(tokens.word, pa.array(vocabulary)).fill_null(len(vocabulary)).to_numpy()
+    keys = tokens.mention_keys + tokens.text[tokens.mentions].astype(np.uint64) * GOLDEN
+    order = np.argsort(keys, kind="stable")
+    opens = run_starts(keys[order])
+    repeated = ~(opens & np.roll(opens, -1))
+    mentions, opens = tokens.mentions[order][repeated], opens[repeated]
+    n_tokens, n_hubs = len(tokens.text), opens.sum()
+
+    known = vocabulary.get_indexer(tokens.word)
+    known[known < 0] = len(vocabulary)
     length_class = _LENGTH_CLASS.take(tokens.end - tokens.start, mode="clip")
     # Each observation with the number of its values, and the distances from a token at which it is looked at.
     templates = (
@@ -200,21 +214,17 @@ def _graph(tokens: _Tokens, matched: np.ndarray, vocabulary: np.ndarray) -> tupl
         (tokens.gap_after, _N_GAPS, (-1, 0)),
         (matched, len(KINDS) + 1, (0,)),
     )
-    features, n_features = [], 0
+    looks = [(values, n_values, distance) for values, n_values, distances in templates for distance in distances]
     text = np.pad(tokens.text, 2, constant_values=-1)
-    for values, n_values, distances in templates:
-        for distance in distances:
-            same_text = text[2 + distance :][: len(values)] == tokens.text
-            features.append(n_features + np.where(same_text, np.roll(values, -distance), n_values))
-            n_features += n_values + 1
-
-    keys = tokens.mention_keys + tokens.text[tokens.mentions].astype(np.uint64) * GOLDEN
-    order = np.argsort(keys, kind="stable")
-    opens = run_starts(keys[order])
-    repeated = ~(opens & np.roll(opens, -1))
-    mentions, opens = tokens.mentions[order][repeated], opens[repeated]
-    n_tokens, n_hubs = len(tokens.text), opens.sum()
+    off_text = {distance: np.flatnonzero(text[2 + distance :][:n_tokens] != tokens.text) for distance in range(-2, 3)}
+    features, n_features = np.empty((len(looks), n_tokens + n_hubs), np.int32), 0
+    for row, (values, n_values, distance) in zip(features, looks):
+        seen = values[distance:] if distance >= 0 else values[:distance]
+        row[max(-distance, 0) :][: len(seen)] = seen
+        row[off_text[distance]] = n_values
+        row[:n_tokens] += n_features
+        n_features += int(n_values) + 1
     # All hubs have the same features, which no token has.
-    features = np.hstack([features, np.repeat(n_features + np.arange(len(features))[:, None], n_hubs, axis=1)])
-    breaks = np.append(np.flatnonzero(np.diff(tokens.text)), n_tokens - 1 + np.arange(n_hubs))
+    features[:, n_tokens:] = n_features + np.arange(len(features))[:, None]
+    breaks = np.append(off_text[1][:-1], n_tokens - 1 + np.arange(n_hubs))
     return skip_chain.Graph(features, breaks, n_tokens - 1 + np.cumsum(opens), mentions), n_features + len(features)

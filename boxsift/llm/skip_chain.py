@@ -69,51 +69,72 @@ def _propagate(graph: Graph, weights: Weights) -> tuple[np.ndarray, ...]:
 
     Messages can swing in a loop, so late sweeps take ever smaller steps. The sum of those steps has no bound.
     """
-    scores = weights.unary.take(graph.features[0], axis=0)
-    for numbers in graph.features[1:]:
-        scores += weights.unary.take(numbers, axis=0)
-    scores = scores.T.copy()
-    own = np.exp(np.maximum(scores - scores.max(axis=0), -30))
     chain, skip = np.exp(weights.chain), np.exp(weights.skip)
-    from_left, from_right, local = np.ones_like(own), np.ones_like(own), own.copy()
+    # The tables over all nodes are made once and overwritten: a fresh one costs more than the arithmetic on it.
+    local, from_left, from_right, belief, sent = np.ones((5, len(chain), graph.features.shape[1]), chain.dtype)
+    local[:] = _scores(graph, weights)
+    local -= local.max(axis=0)
+    np.exp(local.clip(-30, 0, out=local), out=local)
     opens = run_starts(graph.earlier)
     starts, hub_of, hubs = np.flatnonzero(opens), np.cumsum(opens) - 1, graph.earlier[opens]
-    own_hubs, own_later = own.take(hubs, axis=1), own.take(graph.later, axis=1)
+    n_others = np.diff(starts, append=len(opens)) - 1
+    own_hubs, own_later = local.take(hubs, axis=1), local.take(graph.later, axis=1)
     pooled, from_hub = np.ones_like(own_hubs), np.ones_like(own_later)
 
+    def along_chain(potentials: np.ndarray, messages: np.ndarray, senders: slice) -> np.ndarray:
+        np.matmul(potentials, np.multiply(local, messages, out=belief), out=sent)
+        target = _normalised(sent)[:, senders]
+        target[:, graph.breaks] = 1
+        return target
+
+    def believed(nodes: np.ndarray) -> np.ndarray:
+        return local.take(nodes, axis=1) * from_left.take(nodes, axis=1) * from_right.take(nodes, axis=1)
+
     for sweep in count(1):
         step = min(1, _UNDAMPED_SWEEPS / sweep)
-        rightwards = _normalised(chain.T @ (local * from_left))[:, :-1]
-        leftwards = _normalised(chain @ (local * from_right))[:, 1:]
-        rightwards[:, graph.breaks] = leftwards[:, graph.breaks] = 1
-        changes = [_move(from_left[:, 1:], rightwards, step), _move(from_right[:, :-1], leftwards, step)]
+        changes = [
+            _move(from_left[:, 1:], along_chain(chain.T, from_left, slice(None, -1)), step),
+            _move(from_right[:, :-1], along_chain(chain, from_right, slice(1, None)), step),
+        ]
 
-        at_hubs, at_later = (local[:, at] * from_left[:, at] * from_right[:, at] for at in (hubs, graph.later))
-        at_later = _normalised(at_later / from_hub)
+        at_later = _normalised(believed(graph.later) / from_hub)
         to_hub = skip @ at_later
         to_hub = to_hub / to_hub[0]
-        heard = _pooled(to_hub, starts)
-        at_earlier = _normalised((at_hubs / pooled * heard)[:, hub_of] / to_hub)
+        heard = _pooled(to_hub, starts, n_others)
+        at_earlier = _normalised((believed(hubs) / pooled * heard).take(hub_of, axis=1) / to_hub)
         changes += [_move(pooled, heard, step), _move(from_hub, _normalised(skip.T @ at_earlier), step)]
         local[:, graph.later] = own_later
         local[:, hubs] = own_hubs * pooled
         local[:, graph.later] *= from_hub
         if not max(changes) > TOLERANCE:
-            return _normalised(local * from_left * from_right), from_left, from_right, at_earlier, at_later
+            local *= from_left
+            local *= from_right
+            return _normalised(local), from_left, from_right, at_earlier, at_later
+
+
+def _scores(graph: Graph, weights: Weights) -> np.ndarray:
+    """For each label and node, the sum of the weights of the node's features."""
+    scores = weights.unary.take(graph.features[0], axis=0)
+    for numbers in graph.features[1:]:
+        scores += weights.unary.take(numbers, axis=0)
+    return scores.T
 
 
 def _move(messages: np.ndarray, target: np.ndarray, step: float) -> float:
-    """Take ``messages`` the share ``step`` of the way to ``target``, on a log scale. Returns the largest change."""
-    factors = target / messages
+    """Take ``messages`` the share ``step`` of the way to ``target``, on a log scale.
+
+    Returns the largest change, and overwrites ``target``.
+    """
+    factors = np.divide(target, messages, out=target)
     if step < 1:
         factors **= step
     messages *= factors
     return max(factors.max(initial=1), 1 / factors.min(initial=1)) - 1
 
 
-def _pooled(odds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _pooled(odds: np.ndarray, starts: np.ndarray, n_others: np.ndarray) -> np.ndarray:
     """For each label and hub, the highest odds among its edges times the mean of the others, if it has any."""
-    highest, n_others = np.maximum.reduceat(odds, starts, axis=1), np.diff(starts, append=odds.shape[1]) - 1
+    highest = np.maximum.reduceat(odds, starts, axis=1)
     others = np.add.reduceat(odds, starts, axis=1, dtype=np.float64) - highest
     return highest * np.where(n_others > 0, others / np.maximum(n_others, 1), 1).astype(odds.dtype)
 
@@ -122,7 +143,7 @@ def _gradient(graph: Graph, labels: np.ndarray, weights: Weights) -> tuple[np.nd
     """Observed minus expected counts."""
     beliefs, from_left, from_right, at_earlier, at_later = _propagate(graph, weights)
     truth = np.eye(len(beliefs), dtype=np.float32)[:, labels]
-    numbers, n_templates = graph.features.ravel(), len(graph.features)
+    numbers, n_templates = graph.features.ravel().astype(np.intp), len(graph.features)
     share = np.ones(len(labels))
     share[graph.later] = np.minimum(1, _MENTIONS_COUNTED / np.bincount(graph.earlier)[graph.earlier])
     errors = (truth - beliefs) * share

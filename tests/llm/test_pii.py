@@ -2,12 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from itertools import product
 
 import numpy as np
 import pytest
 
-from boxsift.llm import skip_chain
+from boxsift.llm import pii, skip_chain
 from boxsift.llm.pii import find_personal_data, fit_tagger_to_corpus, redacted, tag
 from boxsift.llm.pii_patterns import pattern_spans
 from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, documents, prose, with_clashing_columns
@@ -101,6 +102,35 @@ def test_context_adds_what_no_pattern_accepts_and_clean_text_is_left_alone(tagge
     assert found_in(tagger, sentences(3000)) == []
 
 
+def test_tokens_are_placed_by_code_points():
+    texts = ["", "é", " ü.x 😀, -a- ", "", "...", "a.", ".b", "naïve 漢字_1 é "]
+    tokens, letters = pii._tokenize(texts), r"[A-Za-z0-9\x80-\U0010ffff]+"
+    found = ["".join(texts)[start:end] for start, end in zip(tokens.start, tokens.end)]
+    assert found == [word for text in texts for word in re.findall(f"{letters}(?:[@._%+-]{letters})*", text)]
+
+
+def test_the_features_of_a_text_do_not_depend_on_its_neighbours(tagger):
+    def features(texts):
+        tokens = pii._tokenize(texts)
+        graph, _ = pii._graph(tokens, np.zeros_like(tokens.text), tagger.vocabulary)
+        return graph.features[:, : len(tokens.text)]
+
+    texts = ["", "one", "Two words.", " . ", "", *[f"{sentences(2)} Okafor, é Oka-for"] * 2, "é"]
+    assert np.array_equal(features(texts), np.hstack([features([text]) for text in texts]))
+
+
+def test_tagging_holds_few_tables_over_all_tokens(tagger):
+    n_tokens = 50_000
+    text = prose(random.Random(0), n_tokens)
+    tracemalloc.start()
+    try:
+        tag(tagger, [text], 0.7)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes / n_tokens < 340
+
+
 def test_odd_and_long_rows_are_tagged_and_redacted(spark, tagger):
     long = f"{'a' * 200_000} {'1' * 9000} {sentences(5000)} "
     rows = [*enumerate(ODD_TEXTS), *[(None, "😀 jo@mail.example, 10.0.0.1")] * 2, (50, long + "4242 4242 4242 4242")]

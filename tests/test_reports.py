@@ -141,6 +141,22 @@ def test_boxes_are_shuffled_once_unless_their_image_has_many_names(
     assert bool(re.search(r"hashpartitioning\(image_id#\d+, label_name", plans[-1])) == counted_first
 
 
+def test_the_boxes_of_a_hot_image_are_joined_by_several_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    images = table_of(spark, [(str(n), n) for n in range(100)], "image_id string, name_no bigint")
+    boxes = spark.range(60_000, numPartitions=8).selectExpr("string(id % 2 * id) image_id", "string(id) label_name")
+    labels = folders._boxes_on(images, boxes).groupBy("name_no", "label_name").sum("count")
+    assert "ShuffledHashJoin(skew=true)" in final_plan(labels)
+
+
 def test_archive_listings(spark):
     listings = {
         "sound": ["Size Packed Name", "....A 100 40 a 1 2 b.jpg", "....A 20 5 c.jpg", "120 45 2 files"],

@@ -151,9 +151,9 @@ def test_the_boxes_of_a_hot_image_are_joined_by_several_tasks(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    images = table_of(spark, [(str(n), n) for n in range(100)], "image_id string, name_no bigint")
+    images = table_of(spark, [(str(n), f"{n}.jpg") for n in range(100)], "image_id string, file_name string")
     boxes = spark.range(60_000, numPartitions=8).selectExpr("string(id % 2 * id) image_id", "string(id) label_name")
-    labels = folders._boxes_on(images, boxes).groupBy("name_no", "label_name").sum("count")
+    labels = folders._boxes_on(images, boxes).groupBy("file_name", "label_name").sum("count")
     assert "ShuffledHashJoin(skew=true)" in final_plan(labels)
 
 
